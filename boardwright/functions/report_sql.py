@@ -7,6 +7,15 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# SQL words that can stand where a column or a table's short name could.
+_KEYWORDS = (
+    "all and anti as asc between by case cross current_date current_timestamp desc distinct else"
+    " end except exists false filter first from full group having ilike in inner intersect interval"
+    " is join last left like limit natural not null nulls offset on or order outer over partition"
+    " qualify right select semi then true union using when where window with"
+).split()
+
+PLAIN_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})\b)[a-z_]\w*+"
 TABLE_NAME = r'"\w+"\."\w+"\."\w+"'
 
 
@@ -26,6 +35,12 @@ def table_names(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TABLE_NAME), 0), F.lower)
 
 
+def with_short_names(sql: Column | str) -> Column:
+    """A query in which each table that had no short name goes by its own last name."""
+    unnamed = rf'(?i)"\w+"\."\w+"\.("\w+")(?!\s*(?:as\b|"|{PLAIN_NAME}))'
+    return F.regexp_replace(sql, unnamed, "$0 AS $1")
+
+
 def declared_table(name: Column, resources: Column | str = "required_resources") -> Column:
     """A lower-case table name's parts, with the ``url`` that a report declares for its alias.
 

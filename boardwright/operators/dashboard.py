@@ -20,6 +20,7 @@ from boardwright.operators.charts import (
 )
 from boardwright.operators.sales import (
     category_totals,
+    is_first_of_order,
     order_month,
     order_revenue,
     revenue_by,
@@ -51,14 +52,21 @@ def revenue_in_millions(places: int) -> Column:
 
 def sales_kpis(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row of all-time figures, over the orders that have lines."""
-    return (
-        order_revenue(orders, lines, ["ship_country"])
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            *distinct_counts({"total_orders": "order_id", "countries": "ship_country"}),
-        )
-        .select(*headline_figures(), "countries")
+    counted = order_revenue(orders, lines, ["ship_country"]).withColumn(
+        "total_orders", is_first_of_order(["ship_country"]).cast("bigint")
     )
+    return headline_row(country_totals(counted))
+
+
+def country_totals(parts: DataFrame) -> DataFrame:
+    """Add up ``revenue`` and ``total_orders`` per country, from rows that count each order once."""
+    return parts.groupBy("ship_country").agg(*_sums())
+
+
+def headline_row(per_country: DataFrame) -> DataFrame:
+    """The all-time figures from :func:`country_totals`."""
+    totals = per_country.agg(*_sums(), F.count("ship_country").alias("countries"))
+    return totals.select(*headline_figures(), "countries")
 
 
 def monthly_revenue(
@@ -97,6 +105,11 @@ def dashboard_panels(kpis: DataFrame, monthly: DataFrame, categories: DataFrame)
     )
 
 
+def _sums() -> list[Column]:
+    orders = zero_fill(F.sum("total_orders"))
+    return [F.sum("revenue").alias("revenue"), orders.alias("total_orders")]
+
+
 def _tiles(kpis: DataFrame) -> DataFrame:
     tiles = [
         ("Total Revenue", "total_revenue", format_currency("total_revenue")),

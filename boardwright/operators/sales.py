@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -27,6 +27,14 @@ def order_month() -> Column:
     return month_bucket("order_date").alias("month")
 
 
+def is_first_of_order(attributes: Sequence[str], per: Sequence[str] = ()) -> Column:
+    """True for one row per order and ``per``, among rows that differ in ``attributes``.
+
+    Counting these marks gives exact distinct order counts without another shuffle of the ids.
+    """
+    return F.row_number().over(Window.partitionBy("order_id", *per).orderBy(*attributes)) == 1
+
+
 def revenue_by(lines: DataFrame, keys: Keys) -> DataFrame:
     """The number of ``lines`` and their exact ``revenue`` per key; null if no line has any."""
     return lines.groupBy(*keys).agg(

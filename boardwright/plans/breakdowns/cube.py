@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.money import as_double
 from boardwright.operators.sales import (
+    is_first_of_order,
     join_order_lines,
     order_category_revenue,
     order_copies,
@@ -32,11 +33,15 @@ def revenue_cube(spark: SparkSession, source: Source, output: str | None = None)
     """
     sales = SalesTables(spark, source)
     headers = order_copies(sales.orders, [order_month(), "ship_country"]).withColumns(
-        {"--": _first_of_order(), "m-": _first_of_order("month")}
-        | {"-s": _first_of_order("ship_country"), "ms": F.lit(True)}
+        {
+            "ms": F.lit(True),
+            "m-": is_first_of_order(["ship_country"], per=["month"]),
+            "-s": is_first_of_order(["month"], per=["ship_country"]),
+            "--": is_first_of_order(["month", "ship_country"]),
+        }
     )
     filed = order_category_revenue(sales.lines, sales.products, sales.categories).withColumns(
-        {"-": _first_of_order(), "c": F.lit(True)}
+        {"c": F.lit(True), "-": is_first_of_order(["category_name"])}
     )
     sums = [F.sum(name).alias(name) for name in ("lines", "revenue")]
     marks = [F.count_if(F.col(level[:2]) & F.col(level[2])).alias(level) for level in LEVELS]
@@ -54,8 +59,3 @@ def revenue_cube(spark: SparkSession, source: Source, output: str | None = None)
         .select("level", *DIMENSIONS, "lines", "orders", as_double("revenue"))
     )
     return TableStore(spark, output).save("revenue_cube", cube)
-
-
-def _first_of_order(*dimensions: str) -> Column:
-    """True for one row per order and value of ``dimensions``; it doesn't matter for which."""
-    return F.row_number().over(Window.partitionBy("order_id", *dimensions).orderBy("order_id")) == 1

@@ -120,26 +120,26 @@ def approx_frequent_products(spark: SparkSession, source: Source, limit: int = 1
         .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
         .selectExpr(f"approx_top_k_estimate(sketch, {limit:d}) AS leaders", "total_lines")
     )
-    leaders = F.col("leaders")
-    if summary.where(F.size(leaders) == limit).isEmpty():
-        leaders = _filled_up(leaders, sold, limit)
+    if summary.where(F.size("leaders") == limit).isEmpty():
+        summary = _filled_up(summary, sold, limit)
     ranked = F.sort_array(
-        F.transform(leaders, lambda top: F.struct((-top["count"]).alias("rank"), top["item"]))
+        F.transform("leaders", lambda top: F.struct((-top["count"]).alias("rank"), top.alias("top")))
     )
-    return summary.select(F.posexplode(ranked).alias("index", "top"), "total_lines").selectExpr(
+    return summary.select(F.posexplode(ranked).alias("index", "entry"), "total_lines").selectExpr(
         "index + 1 AS position",
-        "top.item AS product_id",
-        "-top.rank AS lines_estimate",
+        "entry.top.item AS product_id",
+        "entry.top.count AS lines_estimate",
         "total_lines",
     )
 
 
-def _filled_up(leaders: Column, sold: DataFrame, limit: int) -> Column:
+def _filled_up(summary: DataFrame, sold: DataFrame, limit: int) -> DataFrame:
     """The sketch omits products that are rarer than its error. Any of those may fill the list."""
     some_products = sold.distinct().orderBy("product_id").limit(limit)
-    others = F.array_except(
-        some_products.agg(F.sort_array(F.collect_list("product_id"))).scalar(), leaders["item"]
-    )
     once = F.lit(1).cast("bigint").alias("count")
-    filler = F.transform(others, lambda product: F.struct(product.alias("item"), once))
-    return F.slice(F.concat(leaders, filler), 1, limit)
+    filler = F.transform(
+        F.array_except("others", "leaders.item"), lambda other: F.struct(other.alias("item"), once)
+    )
+    return summary.withColumn(
+        "others", some_products.agg(F.sort_array(F.collect_list("product_id"))).scalar()
+    ).withColumn("leaders", F.slice(F.concat("leaders", filler), 1, limit))

@@ -9,25 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.functions.report_sql import TABLE_NAME, declared_table
+from boardwright.functions.report_sql import PLAIN_NAME, TABLE_NAME, declared_table
 from boardwright.operators.report_sql import report_queries, with_table_status
 from boardwright.sources.tables import Source, read_table, scan_registry
 
-# SQL words that can stand where a column or a table's short name could.
-_KEYWORDS = (
-    "all and anti as asc between by case cross current_date current_timestamp desc distinct else"
-    " end except exists false filter first from full group having ilike in inner intersect interval"
-    " is join last left like limit natural not null nulls offset on or order outer over partition"
-    " qualify right select semi then true union using when where window with"
-).split()
-_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})\b)[a-z_]\w*+"
-
-_LITERALS_AND_COMMENTS = r"'[^']*'|--.*|(?s:/\*.*?\*/)"
-_BINDING = rf"({TABLE_NAME})(?:\s+(?:as\s+)?({_NAME}))?"
+_UNIT = r"(?:year|quarter|month|week|day|hour|minute|second)s?\b"
+# Text that holds words but no columns: intervals, literals, comments and the field of an extract.
+_NO_COLUMNS = (
+    rf"\binterval\s+(?:'[^']*'|\d+)(?:\s+{_UNIT})?|(?:\b(?:date|timestamp)\s*)?'[^']*'"
+    r"|--.*|(?s:/\*.*?\*/)|(?<=extract\()\s*\w+"
+)
+_BINDING = rf"({TABLE_NAME})(?:\s+(?:as\s+)?({PLAIN_NAME}))?"
 _SELECT_LIST = r"(?s)\bselect\s+(?:distinct\s+)?(.*?)(?=\bfrom\b|\bunion\b|\z)"
 _NAMES_AND_TYPES = r"(?:\bas\s+|::\s*)\w+"
 _QUALIFIED = r"\b[a-z_]\w*+\.(?:\w++|\*)"
-_MENTION = rf"{_QUALIFIED}|\b{_NAME}(?!\s*\()|\A\*\z"
+_MENTION = rf"{_QUALIFIED}|\b{PLAIN_NAME}(?!\s*\()|\A\*\z"
 
 
 def report_column_lineage(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,7 +84,7 @@ def _doubt(qualifier: Column) -> Column:
 
 def _mentions(queries: DataFrame) -> DataFrame:
     """One row per output column and column ``mention``, with the query's table ``bindings``."""
-    sql = F.lower(F.regexp_replace("sql", _LITERALS_AND_COMMENTS, " "))
+    sql = F.regexp_replace(F.lower("sql"), _NO_COLUMNS, " ")
     outer = _outer_level(F.translate(F.regexp_replace(sql, TABLE_NAME, " "), '"', ""))
     bindings = F.transform(
         _find_all(sql, _BINDING),
@@ -120,7 +116,7 @@ def _mentions(queries: DataFrame) -> DataFrame:
 
 def _output(item: Column, index: Column) -> Column:
     text = F.trim(F.regexp_replace(item, r"\s+", " "))
-    name = F.nullif(F.regexp_extract(text, rf"(?:\bas |\A(?:\w+\.)?|\) )({_NAME})\z", 1), F.lit(""))
+    name = F.nullif(F.regexp_extract(text, rf"(?:\bas |\A(?:\w+\.)?|\) )({PLAIN_NAME})\z", 1), F.lit(""))
     expression = F.regexp_replace(text, rf"{_NAMES_AND_TYPES}|(?<=\) )\w+\z", "")
     return F.struct(
         (index + 1).alias("output_position"),

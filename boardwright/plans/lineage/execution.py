@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardwright.functions.money import zero_fill
-from boardwright.functions.report_sql import TABLE_NAME, declared_table, table_names
+from boardwright.functions.report_sql import (
+    TABLE_NAME,
+    declared_table,
+    table_names,
+    with_short_names,
+)
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.report_sql import TABLE_KEY, report_queries, with_table_status
 from boardwright.sources.report_session import RefusedStatement, ReportSession
@@ -73,9 +78,8 @@ def _bound_queries(registry: DataFrame, share_tables: DataFrame, mounted: list[s
         .groupBy("id", "query_number")
         .agg(F.min_by(problem, "place").alias("problem"))
     )
-    pieces = F.zip_with(
-        F.split("sql", TABLE_NAME), "tables.view", lambda text, view: F.concat_ws(" ", text, view)
-    )
+    between_tables = F.split(with_short_names("sql"), TABLE_NAME)
+    pieces = F.zip_with(between_tables, "tables.view", lambda text, view: F.concat_ws(" ", text, view))
     statement = F.array_join(pieces, " ")
     return queries.join(problems, ["id", "query_number"], "left").select(
         "id",

@@ -49,7 +49,7 @@ def season_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def segment_profiles(profiles: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Add a ``segment`` from 1 to ``segments``, and the ``distance`` to its mean ``profile``."""
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)

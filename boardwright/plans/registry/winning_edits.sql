@@ -1,4 +1,8 @@
 -- The last edit of each kind for each report id.
-SELECT lower(report_id) AS id, *
-FROM registry_edits
-QUALIFY row_number() OVER (PARTITION BY id, kind ORDER BY edited_at DESC, edit_id DESC) = 1
+SELECT DISTINCT lower(report_id) AS id, *
+FROM registry_edits edit
+WHERE NOT EXISTS (
+    SELECT 1 FROM registry_edits later
+    WHERE lower(later.report_id) = lower(edit.report_id) AND later.kind = edit.kind
+      AND (later.edited_at, later.edit_id) > (edit.edited_at, edit.edit_id)
+)

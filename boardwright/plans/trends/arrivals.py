@@ -80,7 +80,7 @@ def _daily_gains(orders: DataFrame, lines: DataFrame) -> DataFrame:
     arrivals = order_copies(orders, [day, "ship_country"]).unionByName(
         revenue_by(lines, ["order_id", day]), allowMissingColumns=True
     )
-    in_time = Window.partitionBy("order_id").orderBy("day")
+    in_time = Window.partitionBy("order_id").orderBy("day", "ship_country", "copies")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_order = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_order, first_line = (

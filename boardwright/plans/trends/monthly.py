@@ -17,6 +17,7 @@ from boardwright.functions.money import as_double, line_revenue, zero_fill
 from boardwright.operators.dashboard import avg_order_value, distinct_counts
 from boardwright.operators.sales import (
     category_month_revenue,
+    is_first_of_order,
     join_order_lines,
     order_copies,
     order_month,
@@ -36,10 +37,9 @@ def monthly_kpis(
     sales = SalesTables(spark, source)
     recent = sales.orders.where(in_trailing_months("order_date", as_of, months))
     has_lines = F.col("lines").isNotNull()
-    same_order = Window.partitionBy("order_id", "month").orderBy("ship_country")
     per_month = (
         order_revenue(recent, sales.lines, [order_month(), "ship_country"], keep_empty=True)
-        .withColumn("counts", F.row_number().over(same_order) == 1)
+        .withColumn("counts", is_first_of_order(["ship_country"], per=["month"]))
         .groupBy("month")
         .agg(
             F.count_if(F.col("counts") & has_lines).alias("orders"),

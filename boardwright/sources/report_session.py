@@ -11,18 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from boardwright.sources.shares import read_shared
 from boardwright.sources.tables import Source
 
-_DIALECT_SETTINGS = {
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
-    "spark.sql.parser.escapedStringLiterals": "true",
-    "spark.sql.runSQLOnFiles": "false",
-    "spark.sql.variable.substitute": "false",
-}
+_DIALECT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "false"}
 
-# Spellings that Spark knows under another name. String literals are matched so as to skip them.
+# Words that Spark knows under another name.
 _RESPELLINGS = {"unnest": "explode", "generate_series": "sequence", "varchar": "string"}
 _RESPELLED = re.compile(
-    r"'[^']*'|\b(unnest|generate_series)(?=\s*\()|\bvarchar\b(?!\s*\()", re.IGNORECASE
+    r"""'[^']*'|"[^"]*"|--.*|;\s*\Z|\b(unnest|generate_series)(?=\s*\()|\bvarchar\b(?!\s*\()""",
+    re.IGNORECASE,
 )
 
 # strftime's codes, as Spark's date patterns.
@@ -40,8 +35,8 @@ _DATE_CODES = {
     "%S": "ss",
 }
 
-# Ways for a query to call code, or to name a table or function indirectly.
-_ESCAPE_WORDS = re.compile(r"\b((try_)?reflect|java_method|identifier)\b", re.IGNORECASE)
+# Ways for a query to call code, read settings, or name a table or function indirectly.
+_ESCAPE_WORDS = re.compile(r"\b((try_)?reflect|java_method|identifier)\b|\$\{", re.IGNORECASE)
 _ESCAPE_NODES = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
 _READS = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE | re.DOTALL)
 
@@ -76,7 +71,7 @@ class ReportSession:
 
     def query(self, statement: str) -> DataFrame:
         """The result of a statement, which must be a query that reads attached views only."""
-        text = _RESPELLED.sub(lambda word: _RESPELLINGS.get(word[0].lower(), word[0]), statement)
+        text = _RESPELLED.sub(_respell, statement)
         plan = self.spark._jsparkSession.sessionState().sqlParser().parseQuery(text).toString()
         if escape := _ESCAPE_WORDS.search(text) or _ESCAPE_NODES.search(plan):
             raise RefusedStatement(f"reports may not use {escape[0].strip(' :+-')}")
@@ -93,3 +88,13 @@ class ReportSession:
             "CREATE TEMPORARY FUNCTION strftime(moment TIMESTAMP, pattern STRING)"
             f" RETURNS STRING RETURN {body}"
         )
+
+
+def _respell(found: re.Match[str]) -> str:
+    """A literal, quoted name or word in Spark's spelling; nothing for a comment or semicolon."""
+    text = found[0]
+    if text.startswith("'"):
+        return text.replace("\\", "\\\\")
+    if text.startswith('"'):
+        return f"`{text[1:-1]}`"
+    return _RESPELLINGS.get(text.lower(), "")

@@ -26,9 +26,10 @@ def maintain_daily_orders(orders: DataFrame, store: TableStore) -> list[DataStre
     """
     is_usable = F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
     on_time = F.datediff("loaded_at", "order_date") <= DAYS_UNTIL_LATE
-    batch_time = F.current_timestamp()
+    batch_time = F.col("batch_time")
     sightings = (
         orders.where(is_usable)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(F.to_date("order_date").alias("day"), "ship_country", "order_id")
         .agg(
             (F.min(batch_time) == F.max(batch_time)).alias("is_new"),

@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.operators.dashboard import headline_figures, monthly_line, revenue_in_millions
+from boardwright.operators.dashboard import (
+    country_totals,
+    headline_row,
+    monthly_line,
+    revenue_in_millions,
+)
 from boardwright.operators.incremental import merge_into_summary
-from boardwright.operators.sales import category_totals, order_month, order_revenue, revenue_by
+from boardwright.operators.sales import (
+    category_totals,
+    is_first_of_order,
+    order_month,
+    order_revenue,
+    revenue_by,
+)
 from boardwright.plans import REPORTING_DATE
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.store import TableStore, Transaction
@@ -25,10 +36,7 @@ def maintain_sales_kpis(lines: DataFrame, orders: DataFrame, store: TableStore)
     The distinct counts stay exact, because ``order_log`` remembers which orders were counted and
     ``country_totals`` has a row for each country seen.
     """
-    first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("ship_country")) == 1
-    is_new = (first_of_order & F.col("counted").isNull()).cast("bigint")
-    sums = [F.sum(name).alias(name) for name in ("revenue", "total_orders")]
-    figures = headline_figures()
+    is_new = (is_first_of_order(["ship_country"]) & F.col("counted").isNull()).cast("bigint")
 
     def merge(batch: DataFrame, pending: Transaction) -> None:
         paired = order_revenue(orders, batch, ["ship_country"]).withColumn("total_orders", F.lit(0))
@@ -37,9 +45,8 @@ def maintain_sales_kpis(lines: DataFrame, orders: DataFrame, store: TableStore)
         marked = paired.join(counted, "order_id", "left").withColumn("total_orders", is_new)
         gains = pending.append("order_log", marked.drop("counted", "lines")).drop("order_id")
         so_far = pending.read("country_totals", gains.limit(0)).unionByName(gains)
-        totals = pending.replace("country_totals", so_far.groupBy("ship_country").agg(*sums))
-        kpis = totals.agg(*sums, F.count("ship_country").alias("countries"))
-        pending.replace("sales_kpis", kpis.select(*figures, "countries"))
+        per_country = pending.replace("country_totals", country_totals(so_far))
+        pending.replace("sales_kpis", headline_row(per_country))
 
     return commit_batches(lines, store, merge)
 
