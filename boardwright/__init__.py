@@ -1,3 +1,11 @@
 """Sales dashboards and version-controlled report publishing on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel with those tasks, so that executors don't
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -35,6 +35,14 @@ def table_names(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TABLE_NAME), 0), F.lower)
 
 
+def with_tables_replaced(sql: Column | str, replacements: Column | str) -> Column:
+    """A query with the texts of an array in the places of its table names, in order."""
+    pieces = F.zip_with(
+        F.split(sql, TABLE_NAME), replacements, lambda text, name: F.concat_ws(" ", text, name)
+    )
+    return F.array_join(pieces, " ")
+
+
 def with_short_names(sql: Column | str) -> Column:
     """A query in which each table that had no short name goes by its own last name."""
     unnamed = rf'(?i)"\w+"\."\w+"\.("\w+")(?!\s*(?:as\b|"|{PLAIN_NAME}))'

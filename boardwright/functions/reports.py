@@ -17,6 +17,11 @@ DECLARATION_MARKER = "export const REQUIRED_DATABASES"
 PREVIEW_SUFFIX = " (Preview)"
 
 
+def is_preview_branch() -> Column:
+    """Whether the folders of ``branch`` are published as previews."""
+    return ~F.col("branch").isin(MAIN_BRANCH, "")
+
+
 def folder_name(path: Column | str) -> Column:
     """NAME for any path below ``reports/NAME/``; else null."""
     return F.nullif(F.regexp_extract(path, rf"\A{REPORTS_FOLDER}/([^/]+)/", 1), F.lit(""))

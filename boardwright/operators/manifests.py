@@ -13,6 +13,8 @@ from boardwright.functions.reports import (
     strip_declaration,
 )
 
+FOLDER_KEY = ("branch", "name")
+
 # Members are declared as variants, because a string column would accept a number as text.
 _MEMBERS = "manifest struct<id: variant, title: variant, description: variant>, unreadable string"
 _ENTRIES = "requiredResources array<string>"
@@ -54,13 +56,12 @@ def parse_manifests(rows: DataFrame) -> DataFrame:
     raw = F.col("raw_manifest")
     # Spark stops reading after the first value. Any text that follows it breaks at least one of
     # these two wrappings.
-    as_member = F.from_json(F.format_string('{"manifest":%s}', raw), _MEMBERS, _STRICT_JSON)
-    as_element = F.json_array_length(F.format_string("[%s]", raw))
+    as_member = F.concat(F.lit('{"manifest":'), raw, F.lit("}"))
+    as_element = F.concat(F.lit("["), raw, F.lit("]"))
     readings = F.struct(
-        as_member.alias("document"),
-        as_element.alias("values"),
-        F.from_json(raw, _ENTRIES)["requiredResources"].alias("entries"),
-        F.from_json(raw, _RESOURCES)["requiredResources"].alias("resources"),
+        F.from_json(as_member, _MEMBERS, _STRICT_JSON).alias("document"),
+        F.json_array_length(as_element).alias("values"),
+        normalize_resources(F.from_json(raw, _RESOURCES)["requiredResources"]).alias("resources"),
     )
     # Unlike a projection, a generator isn't copied into every filter that uses its result.
     read = rows.withColumn("json", F.explode(F.array(readings)))
@@ -70,12 +71,13 @@ def parse_manifests(rows: DataFrame) -> DataFrame:
         " AND json.values <=> 1"
     )
     manifest = F.col("json.document.manifest")
+    untyped_entries = F.from_json(raw, _ENTRIES)["requiredResources"]
     members = {
         "id": _text(manifest["id"]),
         "title": _text(manifest["title"]),
         "description": _text(manifest["description"]),
-        "resource_count": F.array_size("json.entries"),
-        "required_resources": normalize_resources(F.col("json.resources")),
+        "resource_count": F.coalesce(F.array_size("json.resources"), F.array_size(untyped_entries)),
+        "required_resources": F.col("json.resources"),
     }
     return read.select(
         *rows.columns,
@@ -119,25 +121,30 @@ def report_folders(files: DataFrame, source: Column | None = None) -> DataFrame:
     )
     folders = (
         parts.where(F.col("name").isNotNull())
-        .groupBy("branch", "name")
+        .groupBy(*FOLDER_KEY)
         .agg(*(F.max(part).alias(part) for part in ("raw_manifest", "source", "has_source")))
     )
     return validate_manifests(parse_manifests(folders))
 
 
 def incoming_reports(files: DataFrame, as_previews: bool = False) -> DataFrame:
-    """Each folder as the report that publishing it would store, with its ``error`` if any."""
+    """What each folder's manifest would publish, or its ``error``. Refused folders get no title."""
     title = preview_title(F.col("title"), F.col("branch")) if as_previews else F.col("title")
     return report_folders(files).select(
-        "branch",
-        "name",
+        *FOLDER_KEY,
         "error",
         F.when(F.col("error").isNull(), title).alias("title"),
         "description",
-        strip_declaration("source").alias("content"),
         "required_resources",
     )
 
 
+def incoming_contents(files: DataFrame) -> DataFrame:
+    """Each folder's source as the ``content`` that publishing would store."""
+    return files.where(is_source()).select(
+        "branch", folder_name("path").alias("name"), strip_declaration("content").alias("content")
+    )
+
+
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

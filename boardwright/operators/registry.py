@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from boardwright.functions.keys import name_uuid, parse_uuid
 from boardwright.functions.reports import preview_branch
 from boardwright.operators.joins import lookup_join
+from boardwright.operators.manifests import FOLDER_KEY
 from boardwright.sources.schemas import SCHEMAS
 from boardwright.sources.workspace import materialize
 
@@ -18,6 +19,9 @@ REGISTRY_COLUMNS = SCHEMAS["report_registry"].names
 CONTENT_FIELDS = ("content", "required_resources")
 METADATA_FIELDS = ("title", "description")
 
+# Writes rows somewhere durable and returns them as written.
+Recorder = Callable[[DataFrame], DataFrame]
+
 
 def lookup_by_title(registry: DataFrame, title: str) -> DataFrame:
     """The ``id`` of every report with exactly this title."""
@@ -73,7 +77,11 @@ def update_metadata(registry: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_by_title(
-    registry: DataFrame, incoming: DataFrame, key: Sequence[str] = ("branch", "name")
+    registry: DataFrame,
+    incoming: DataFrame,
+    contents: DataFrame | None = None,
+    key: Sequence[str] = FOLDER_KEY,
+    record: Recorder = materialize,
 ) -> tuple[DataFrame, DataFrame]:
     """Create or update each incoming report, which ``key`` identifies, by its title alone.
 
@@ -84,11 +92,13 @@ def upsert_by_title(
     - ``update``: one report has its title, and keeps its id;
     - ``create``: none has.
 
-    Outcomes are decided on titles only. The long texts never cross a shuffle by title.
+    Outcomes are decided on titles only and go through ``record`` before the registry is built on
+    them. The long ``content`` may come in a table of its own, ``contents``, which is read once.
     """
-    outcomes = materialize(_decide(registry, incoming.select(*key, "title", "error"), key))
+    outcomes = record(_decide(registry, incoming, key))
     accepted = outcomes.where(F.col("id").isNotNull())
-    published = incoming.drop("id", "title").join(
+    reports = incoming if contents is None else contents.join(incoming, list(key))
+    published = reports.drop("id", "title").join(
         accepted.select(*key, "id", "title", F.col("outcome").alias("change")), list(key)
     )
     untouched = registry.select(*REGISTRY_COLUMNS, F.lit("none").alias("change")).join(
@@ -103,10 +113,12 @@ def previews_of(registry: DataFrame) -> DataFrame:
     return titled.where(F.col("branch").isNotNull())
 
 
-def delete_previews(registry: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The registry without the previews of ``branches``, and the previews removed."""
+def delete_previews(
+    registry: DataFrame, branches: DataFrame, record: Recorder = materialize
+) -> tuple[DataFrame, DataFrame]:
+    """The registry without the previews of ``branches``, and the recorded previews removed."""
     previews = previews_of(registry.select("id", "title"))
-    removed = materialize(lookup_join(previews, branches, ["branch"], "left_semi"))
+    removed = record(lookup_join(previews, branches, ["branch"], "left_semi"))
     return registry.join(removed.select("id"), "id", "left_anti"), removed
 
 

@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardwright.functions.report_sql import ascii_lower, embedded_queries
+from boardwright.functions.report_sql import (
+    ascii_lower,
+    declared_table,
+    embedded_queries,
+    table_names,
+)
 from boardwright.operators.joins import lookup_join
 
 TABLE_KEY = ["url", "schema_name", "table_name"]
 
 
 def report_queries(registry: DataFrame) -> DataFrame:
-    """Each report's queries as ``sql``, with their ``query_number`` and the report's resources."""
+    """Each report's queries as ``sql``, with their ``query_number`` and declared ``tables``."""
     queries = F.posexplode(embedded_queries("content")).alias("index", "sql")
-    return registry.select("id", "required_resources", queries).selectExpr(
-        "id", "index + 1 AS query_number", "sql", "required_resources"
+    return registry.select("id", "required_resources", queries).select(
+        "id",
+        (F.col("index") + 1).alias("query_number"),
+        "sql",
+        F.transform(table_names("sql"), lambda name: declared_table(name)).alias("tables"),
     )
 
 

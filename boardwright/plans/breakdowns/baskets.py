@@ -1,4 +1,9 @@
-"""Products that are ordered together."""
+"""Products that are ordered together.
+
+An ordinary basket is small enough to be one row, whose pairs are counted before any shuffle.
+A huge basket stays one row per product. Its pairs are formed only as far as they can be frequent,
+and in many tasks. Both ways are exact.
+"""
 
 from __future__ import annotations
 
@@ -11,53 +16,96 @@ from boardwright.sources.shares import SalesTables
 from boardwright.sources.tables import Source
 from boardwright.sources.workspace import materialize
 
+# An order with more lines than this is a huge basket.
+ORDINARY_BASKET_LINES = 1_000
+
 
 def product_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` orders, with their lift."""
+    """The pairs of products that share at least ``min_baskets`` orders, with their lift.
+
+    A ``lift`` above 1 means that the two are ordered together more often than by chance.
+    """
     if min_baskets < 1:
         raise ValueError(f"min_baskets must be at least 1, not {min_baskets}")
-    distinct = SalesTables(spark, source).lines.select("order_id", "product_id").dropna().distinct()
-    sizes = distinct.groupBy("order_id").agg(F.count("*").alias("size"))
-    items = materialize(lookup_join(distinct, sizes, ["order_id"], "inner"))
+    sold = SalesTables(spark, source).lines.select("order_id", "product_id").dropna()
+    ordinary, huge = _split_baskets(sold)
 
-    support = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    frequent = support.where(F.col("baskets") >= min_baskets)
-    pairs = _frequent_pairs(items, frequent, min_baskets)
+    items = ordinary.select(F.explode("products").alias("product_id")).unionByName(
+        huge.select("product_id")
+    )
+    is_frequent = F.col("baskets") >= min_baskets
+    frequent = materialize(
+        items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(is_frequent)
+    )
+
+    pairs = _shared_baskets(ordinary, huge, frequent, min_baskets).where(is_frequent)
     for side in "ab":
         counts = frequent.toDF(f"product_{side}", f"baskets_{side}")
-        pairs = lookup_join(pairs, counts, [f"product_{side}"], "inner")
+        pairs = pairs.join(counts, f"product_{side}")
 
-    all_baskets = items.agg(F.count_distinct("order_id").cast("double")).scalar()
+    all_baskets = ordinary.count() + huge.select("order_id").distinct().count()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("baskets") * all_baskets / by_chance)
+    lift = (F.col("baskets") * float(all_baskets) / by_chance).alias("lift")
+    return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift)
+
+
+def _split_baskets(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sorted ``products`` of each ordinary basket, and each product of a huge one as a row."""
+    sizes = sold.groupBy("order_id").agg(F.count("*").alias("size"))
+    huge_orders = materialize(sizes.where(F.col("size") > ORDINARY_BASKET_LINES))
+    ordinary = (
+        sold.join(huge_orders, "order_id", "left_anti")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        .select("products")
+    )
+    return materialize(ordinary), materialize(sold.join(huge_orders, "order_id").distinct())
 
 
-def _frequent_pairs(items: DataFrame, frequent: DataFrame, min_baskets: int) -> DataFrame:
-    """Count shared baskets exactly, without pairing up the products of huge baskets.
+def _shared_baskets(
+    ordinary: DataFrame, huge: DataFrame, frequent: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The exact number of ``baskets`` of at least every pair that reaches ``min_baskets``.
 
-    Each product sets its ``min_baskets - 1`` largest baskets aside and starts pairs only in the
-    others, of which a frequent pair must share at least one (prefix filtering: Chaudhuri et al.,
-    2006). Baskets that both products set aside are counted by comparing the two short lists.
+    Each product sets its ``min_baskets - 1`` largest huge baskets aside and starts pairs only in
+    the others, of which a frequent pair must share at least one (prefix filtering: Chaudhuri et
+    al., 2006). Baskets that both products set aside are counted by comparing the two short lists.
     """
-    largest = top_per_group(items, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
-    set_aside = frequent.join(
-        largest.groupBy("product_id").agg(F.collect_list("order_id").alias("aside")),
-        "product_id",
-        "left",
-    ).select("product_id", F.coalesce("aside", F.array()).alias("aside"))
-    members = lookup_join(items, materialize(set_aside), ["product_id"], "inner").withColumn(
-        "starts_pairs", ~F.array_contains("aside", F.col("order_id"))
+    if huge.isEmpty():
+        return _counted(_ordinary_pairs(ordinary))
+    members = huge.join(frequent, "product_id", "left_semi")
+    largest = top_per_group(members, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
+    aside = materialize(largest.groupBy("product_id").agg(F.collect_list("order_id").alias("aside")))
+    pairs = _counted(_ordinary_pairs(ordinary).unionByName(_huge_pairs(members, aside)))
+    for side in "ab":
+        pairs = pairs.join(aside.toDF(f"product_{side}", f"aside_{side}"), f"product_{side}", "left")
+    both_aside = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
+    return pairs.select("product_a", "product_b", (F.col("baskets") + both_aside).alias("baskets"))
+
+
+def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
+    return (
+        baskets.withColumn("product_a", F.explode("products"))
+        .select("product_a", F.explode("products").alias("product_b"))
+        .where("product_a < product_b")
     )
-    starters = members.where("starts_pairs").selectExpr(
-        "order_id", "size", "product_id AS starter", "aside AS starter_aside"
+
+
+def _huge_pairs(members: DataFrame, aside: DataFrame) -> DataFrame:
+    """Each pair once per huge basket that at least one of the two has not set aside."""
+    marked = lookup_join(members, aside, ["product_id"]).withColumn(
+        "starts_pairs", F.expr("aside IS NULL OR NOT array_contains(aside, order_id)")
     )
+    starters = marked.where("starts_pairs").selectExpr("order_id", "size", "product_id AS starter")
     return (
-        block_join(starters, members, "order_id", "product_id", "size")
+        block_join(starters, marked, "order_id", "product_id", "size")
         .where("starter < product_id OR NOT starts_pairs")
-        .groupBy(
+        .select(
             F.least("starter", "product_id").alias("product_a"),
             F.greatest("starter", "product_id").alias("product_b"),
         )
-        .agg(F.expr("count(*) + max(size(array_intersect(aside, starter_aside))) AS baskets"))
-        .where(F.col("baskets") >= min_baskets)
     )
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("baskets"))

@@ -1,144 +1,59 @@
-"""Which share columns each column of a report comes from.
-
-Shares publish no column lists, so queries cannot be resolved as an engine would. They are read with
-patterns instead, in one pass over the registry, and what patterns cannot settle is marked as such.
-"""
+"""Which share columns each column of a report comes from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.functions.report_sql import PLAIN_NAME, TABLE_NAME, declared_table
-from boardwright.operators.report_sql import report_queries, with_table_status
+from boardwright.operators.column_mentions import column_mentions, query_template
+from boardwright.operators.joins import lookup_join
+from boardwright.operators.report_sql import TABLE_KEY, report_queries, with_table_status
 from boardwright.sources.tables import Source, read_table, scan_registry
-
-_UNIT = r"(?:year|quarter|month|week|day|hour|minute|second)s?\b"
-# Text that holds words but no columns: intervals, literals, comments and the field of an extract.
-_NO_COLUMNS = (
-    rf"\binterval\s+(?:'[^']*'|\d+)(?:\s+{_UNIT})?|(?:\b(?:date|timestamp)\s*)?'[^']*'"
-    r"|--.*|(?s:/\*.*?\*/)|(?<=extract\()\s*\w+"
-)
-_BINDING = rf"({TABLE_NAME})(?:\s+(?:as\s+)?({PLAIN_NAME}))?"
-_SELECT_LIST = r"(?s)\bselect\s+(?:distinct\s+)?(.*?)(?=\bfrom\b|\bunion\b|\z)"
-_NAMES_AND_TYPES = r"(?:\bas\s+|::\s*)\w+"
-_QUALIFIED = r"\b[a-z_]\w*+\.(?:\w++|\*)"
-_MENTION = rf"{_QUALIFIED}|\b{PLAIN_NAME}(?!\s*\()|\A\*\z"
+from boardwright.sources.workspace import materialize
 
 
 def report_column_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each output column of every report's queries back to the share columns it reads.
 
-    Qualified columns that only join, filter or group get a null ``output_position``. Besides a
-    table's own status, a row may be ``constant`` (reads no column), ``ambiguous`` (an unqualified
-    column, listed under each table it may belong to) or ``derived`` (from a nested query).
+    Columns that only join, filter or group get a null ``output_position``. Besides a table's own
+    status, a row may be ``constant`` (reads no column), ``ambiguous`` (an unqualified column,
+    listed under each table it may belong to) or ``derived`` (from a nested query).
+
+    Queries that differ only in their tables are read once, and the findings joined back.
     """
-    qualifier = F.nullif(F.regexp_extract("mention", r"(\w+)\.", 1), F.lit(""))
-    candidates = F.filter(
-        "bindings",
-        lambda table: F.col("mention").isNotNull()
-        & (qualifier.isNull() | (table["qualifier"] == qualifier)),
-    )
+    queries = materialize(
+        report_queries(scan_registry(spark, source)).select(
+            "id", "query_number", "tables", query_template("sql", "tables").alias("template")
+        )
+    ).withColumn("template_id", F.sha2("template", 256))
+    mentions = column_mentions(queries.select("template_id", "template").distinct())
     traced = (
-        _mentions(report_queries(scan_registry(spark, source)))
-        .withColumn("candidates", F.array_distinct(candidates["name"]))
-        .withColumn("table", F.explode_outer("candidates"))
-        .withColumn("table", declared_table(F.col("table")))
+        lookup_join(queries.drop("template"), mentions.drop("template"), ["template_id"], "inner")
+        .withColumn("table", F.get("tables", "table_number"))
         .select("*", "table.*")
-        .withColumn("doubt", _doubt(qualifier))
     )
     return with_table_status(traced, read_table(spark, source, "share_tables")).select(
         "id",
         "query_number",
         "output_position",
         "output_name",
-        "url",
-        "schema_name",
-        "table_name",
-        F.substring_index("mention", ".", -1).alias("column_name"),
+        *TABLE_KEY,
+        "column_name",
         F.coalesce("doubt", "status").alias("status"),
     )
 
 
 def share_column_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """For each share column, how many reports would break if it were dropped or renamed."""
+    """For each share column, how many reports would break if it were dropped or renamed.
+
+    A column that may belong to several tables counts for each, so the warning errs on the safe side.
+    """
     return (
         report_column_lineage(spark, source)
         .where("status IN ('ok', 'ambiguous') AND url IS NOT NULL")
-        .groupBy("url", "schema_name", "table_name", "column_name")
+        .groupBy(*TABLE_KEY, "column_name")
         .agg(
             F.count_distinct("id").alias("reports"),
             F.count("output_position").alias("output_columns"),
         )
     )
-
-
-def _doubt(qualifier: Column) -> Column:
-    several_origins = (F.size("candidates") > 1) | F.col("is_nested")
-    return (
-        F.when(F.col("mention").isNull(), "constant")
-        .when(F.size("candidates") == 0, "derived")
-        .when(qualifier.isNull() & several_origins, "ambiguous")
-    )
-
-
-def _mentions(queries: DataFrame) -> DataFrame:
-    """One row per output column and column ``mention``, with the query's table ``bindings``."""
-    sql = F.regexp_replace(F.lower("sql"), _NO_COLUMNS, " ")
-    outer = _outer_level(F.translate(F.regexp_replace(sql, TABLE_NAME, " "), '"', ""))
-    bindings = F.transform(
-        _find_all(sql, _BINDING),
-        lambda text: F.struct(
-            F.regexp_extract(text, TABLE_NAME, 0).alias("name"),
-            F.regexp_extract(text, r'(\w+)"?\z', 1).alias("qualifier"),
-        ),
-    )
-    parts = F.struct(
-        outer.alias("outer"),
-        bindings.alias("bindings"),
-        sql.rlike(r"\(\s*select\b").alias("is_nested"),
-    )
-    outputs = F.transform(
-        _find_all("outer", _SELECT_LIST, 1), lambda items: F.transform(F.split(items, ","), _output)
-    )
-    conditions = F.struct(
-        F.lit(None).cast("int").alias("output_position"),
-        F.lit(None).cast("string").alias("output_name"),
-        _find_all(F.regexp_replace("outer", _SELECT_LIST, " "), _QUALIFIED).alias("mentions"),
-    )
-    return (
-        queries.select("*", F.inline(F.array(parts)))
-        .select("*", F.inline(F.array_append(F.flatten(outputs), conditions)))
-        .withColumn("mention", F.explode_outer(F.array_distinct("mentions")))
-        .where("output_position IS NOT NULL OR mention IS NOT NULL")
-    )
-
-
-def _output(item: Column, index: Column) -> Column:
-    text = F.trim(F.regexp_replace(item, r"\s+", " "))
-    name = F.nullif(F.regexp_extract(text, rf"(?:\bas |\A(?:\w+\.)?|\) )({PLAIN_NAME})\z", 1), F.lit(""))
-    expression = F.regexp_replace(text, rf"{_NAMES_AND_TYPES}|(?<=\) )\w+\z", "")
-    return F.struct(
-        (index + 1).alias("output_position"),
-        F.coalesce(name, text).alias("output_name"),
-        _find_all(expression, _MENTION).alias("mentions"),
-    )
-
-
-def _outer_level(sql: Column) -> Column:
-    """Blank out the commas and clause words inside parentheses, so that only outer ones split."""
-
-    def step(state: Column, piece: Column) -> Column:
-        depth = state["depth"] + piece.startswith("(").cast("int")
-        blanked = F.regexp_replace(piece, r",|\b(select|from|union)\b", " ")
-        return F.struct(
-            (depth - piece.endswith(")").cast("int")).alias("depth"),
-            F.concat(state["text"], F.when(depth > 0, blanked).otherwise(piece)).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(F.split(sql, r"(?=\()|(?<=\))"), start, step)["text"]
-
-
-def _find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardwright.functions.money import zero_fill
-from boardwright.functions.report_sql import (
-    TABLE_NAME,
-    declared_table,
-    table_names,
-    with_short_names,
-)
+from boardwright.functions.report_sql import with_short_names, with_tables_replaced
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.report_sql import TABLE_KEY, report_queries, with_table_status
 from boardwright.sources.report_session import RefusedStatement, ReportSession
@@ -33,6 +28,7 @@ from boardwright.sources.workspace import materialize
 # Statements that run as one Spark job, in which they share their common scans and shuffles.
 STATEMENTS_PER_JOB = 32
 
+_QUERY_KEY = ["id", "query_number"]
 _RESULTS = "query_results"
 _RESULT_COLUMNS = "statement_id string, row string, error string"
 
@@ -51,50 +47,55 @@ def run_report_queries(
     """
     mounts = {SALES_SHARE_URL: source} if mounts is None else mounts
     share_tables = read_table(spark, source, "share_tables")
-    queries = materialize(_bound_queries(scan_registry(spark, source), share_tables, list(mounts)))
-    runnable = queries.where("problem IS NULL").select("statement_id", "statement", "tables")
+    queries = materialize(_statements(scan_registry(spark, source), list(mounts)))
+    problems = materialize(_problems(queries, share_tables, list(mounts)))
+    runnable = _distinct_statements(queries.join(problems, _QUERY_KEY, "left_anti"))
     session = ReportSession(spark, mounts)
     with TableStore(spark, output).transaction() as pending:
         pending.clear(_RESULTS, StructType.fromDDL(_RESULT_COLUMNS))
-        for statements in batched(runnable.distinct().toLocalIterator(), STATEMENTS_PER_JOB):
+        for statements in batched(runnable.toLocalIterator(), STATEMENTS_PER_JOB):
             _store_results(pending, session, statements)
-        return pending.replace("query_runs", _runs(queries, pending.read(_RESULTS)))
+        checked = queries.join(problems, _QUERY_KEY, "left")
+        return pending.replace("query_runs", _runs(checked, pending.read(_RESULTS)))
+
+
+def _statements(registry: DataFrame, mounted: list[str]) -> DataFrame:
+    """Each query with its ``tables`` and, if all are mounted, a ``statement`` over their views."""
+    views = F.transform("tables", _view_name)
+    is_mounted = F.forall("tables", lambda table: table["url"].isin(mounted))
+    statement = F.when(is_mounted, with_tables_replaced(with_short_names("sql"), views))
+    return (
+        report_queries(registry)
+        .select(*_QUERY_KEY, "tables", statement.alias("statement"))
+        .withColumn("statement_id", F.sha2("statement", 256))
+    )
 
 
-def _bound_queries(registry: DataFrame, share_tables: DataFrame, mounted: list[str]) -> DataFrame:
-    """Each query as a ``statement`` over views of its ``tables``, or with a table's ``problem``."""
-    queries = materialize(
-        report_queries(registry).select(
-            "id", "query_number", "sql", F.transform(table_names("sql"), _bound).alias("tables")
-        )
-    )
-    mentions = queries.select("id", "query_number", F.posexplode("tables").alias("place", "table"))
+def _problems(queries: DataFrame, share_tables: DataFrame, mounted: list[str]) -> DataFrame:
+    """The ``problem`` of each query that can't run: the first table that is out of its reach."""
+    mentions = queries.select(*_QUERY_KEY, F.posexplode("tables").alias("place", "table"))
     status = F.when(F.col("status") != "ok", F.col("status")).otherwise("share_not_mounted")
     name = F.concat_ws(".", "alias", "schema_name", "table_name")
     problem = F.struct(status.alias("status"), name.alias("error"))
-    problems = (
+    return (
         with_table_status(mentions.select("*", "table.*"), share_tables)
         .where((F.col("status") != "ok") | ~F.col("url").isin(mounted))
-        .groupBy("id", "query_number")
+        .groupBy(_QUERY_KEY)
         .agg(F.min_by(problem, "place").alias("problem"))
     )
-    between_tables = F.split(with_short_names("sql"), TABLE_NAME)
-    pieces = F.zip_with(between_tables, "tables.view", lambda text, view: F.concat_ws(" ", text, view))
-    statement = F.array_join(pieces, " ")
-    return queries.join(problems, ["id", "query_number"], "left").select(
-        "id",
-        "query_number",
-        "problem",
-        statement.alias("statement"),
-        F.sha2(statement, 256).alias("statement_id"),
-        F.transform("tables", lambda table: table.dropFields("alias", "declared")).alias("tables"),
-    )
 
 
-def _bound(name: Column) -> Column:
-    table = declared_table(name)
+def _distinct_statements(queries: DataFrame) -> DataFrame:
+    def attachment(table: Column) -> Column:
+        return table.withField("view", _view_name(table)).dropFields("alias", "declared")
+
+    tables = F.transform("tables", attachment).alias("tables")
+    return queries.dropna(subset="statement").select("statement_id", "statement", tables).distinct()
+
+
+def _view_name(table: Column) -> Column:
     identity = F.concat_ws("/", *(table[part] for part in TABLE_KEY))
-    return table.withField("view", F.concat(F.lit("shared_"), F.md5(identity)))
+    return F.concat(F.lit("shared_"), F.md5(identity))
 
 
 def _store_results(pending: Transaction, session: ReportSession, statements: Sequence[Row]) -> None:

@@ -2,35 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.reports import (
     MAIN_BRANCH,
     folder_name,
+    is_preview_branch,
     markdown_link_row,
     resources_text,
 )
 from boardwright.operators import registry as registry_changes
 from boardwright.operators.events import deleted_branches, released_folders
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.manifests import incoming_reports
+from boardwright.operators.manifests import incoming_contents, incoming_reports
 from boardwright.plans.repository.checkout import read_checkout
 from boardwright.plans.stored_registry import REGISTRY, current_registry
-from boardwright.sources.store import TableStore
-from boardwright.sources.tables import Source, read_table
+from boardwright.sources.store import TableStore, Transaction
+from boardwright.sources.tables import Source, read_branch, read_table
+from boardwright.sources.workspace import materialize
 
+OUTCOMES = "outcomes"
 
-def publish_main(files: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next registry and the outcomes of publishing the main branch's folders."""
-    incoming = incoming_reports(files.where(F.col("branch") == MAIN_BRANCH))
-    return registry_changes.upsert_by_title(registry, incoming)
 
+def publish_folders(
+    pending: Transaction,
+    registry: DataFrame,
+    files: DataFrame,
+    as_previews: bool = False,
+    outcomes_table: str = OUTCOMES,
+) -> DataFrame:
+    """Write the registry that publishing ``files`` leads to, and each folder's outcome.
 
-def publish_branches(files: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next registry and the outcomes of publishing all other branches' folders as previews."""
-    on_branches = files.where(~F.col("branch").isin(MAIN_BRANCH, ""))
-    return registry_changes.upsert_by_title(registry, incoming_reports(on_branches, True))
+    Manifests are parsed once, and sources are read only to be written. Returns the outcomes.
+    """
+    next_registry, outcomes = registry_changes.upsert_by_title(
+        registry,
+        materialize(incoming_reports(files, as_previews)),
+        incoming_contents(files),
+        record=partial(pending.replace, outcomes_table),
+    )
+    pending.replace(REGISTRY, next_registry)
+    return outcomes
+
+
+def remove_dead_previews(pending: Transaction, registry: DataFrame, events: DataFrame) -> DataFrame:
+    """Write the registry without the previews of deleted branches, and return those previews."""
+    next_registry, removed = registry_changes.delete_previews(
+        registry, deleted_branches(events), record=partial(pending.replace, "removed_previews")
+    )
+    pending.replace(REGISTRY, next_registry)
+    return removed
 
 
 def publish_reports(
@@ -48,12 +72,9 @@ def publish_reports(
     """
     store = TableStore(spark, output)
     branch = preview_branch or MAIN_BRANCH
-    files = read_checkout(spark, tree, branch) if tree else read_table(spark, source, "report_files")
-    incoming = incoming_reports(files.where(F.col("branch") == branch), bool(preview_branch))
-    registry, outcomes = registry_changes.upsert_by_title(current_registry(store, source), incoming)
+    files = read_checkout(spark, tree, branch) if tree else read_branch(spark, source, branch)
     with store.transaction() as pending:
-        pending.replace(REGISTRY, registry)
-        pending.replace("outcomes", outcomes)
+        publish_folders(pending, current_registry(store, source), files, bool(preview_branch))
     return store.read(REGISTRY).select(
         F.when(F.col("change") != "create", F.col("id")).alias("old_id"),
         "title",
@@ -74,18 +95,15 @@ def publish_changed_reports(
     A folder that has been removed since has the outcome ``missing``.
     """
     store = TableStore(spark, output)
-    due = released_folders(read_table(spark, source, "repo_events"))
-    files = read_table(spark, source, "report_files").withColumn("name", folder_name("path"))
-    registry, published = publish_main(
-        lookup_join(files, due, ["name"], "left_semi"), current_registry(store, source)
-    )
-    outcomes = due.join(published, "name", "left").fillna(
-        {"branch": MAIN_BRANCH, "outcome": "missing"}
-    )
+    due = materialize(released_folders(read_table(spark, source, "repo_events")))
+    files = read_branch(spark, source).withColumn("name", folder_name("path"))
     with store.transaction() as pending:
-        pending.replace(REGISTRY, registry)
-        pending.replace("outcomes", outcomes)
-    return store.read("outcomes").select("name", "outcome", "title", "matches", "matched_id")
+        published = publish_folders(
+            pending, current_registry(store, source), files.join(due, "name", "left_semi")
+        )
+        missing = due.join(published, "name", "left").where("outcome IS NULL")
+        pending.append(OUTCOMES, missing.fillna({"branch": MAIN_BRANCH, "outcome": "missing"}))
+    return store.read(OUTCOMES).select("name", "outcome", "title", "matches", "matched_id")
 
 
 def publish_previews(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -94,28 +112,27 @@ def publish_previews(spark: SparkSession, source: Source, output: str | None = N
     ``preview_links`` gets one Markdown table row per published preview.
     """
     store = TableStore(spark, output)
-    registry, outcomes = publish_branches(
-        read_table(spark, source, "report_files"), current_registry(store, source)
-    )
-    links = outcomes.dropna(subset="id").select(
-        "branch", "name", markdown_link_row("title", "id").alias("markdown")
-    )
+    files = read_table(spark, source, "report_files").where(is_preview_branch())
+    link = markdown_link_row("title", "id").alias("markdown")
     with store.transaction() as pending:
-        pending.replace(REGISTRY, registry)
-        pending.replace("outcomes", outcomes)
+        registry = current_registry(store, source)
+        outcomes = publish_folders(pending, registry, files, as_previews=True)
+        links = outcomes.dropna(subset="id").select("branch", "name", link)
         pending.replace("preview_links", links)
     previews = store.read(REGISTRY).where("change <> 'none'").select("id", "content")
-    return lookup_join(store.read("outcomes"), previews, ["id"]).select(
+    return lookup_join(outcomes, previews, ["id"]).select(
         "branch", "name", F.col("title").alias("preview_title"), "outcome", "matched_id", "content"
     )
 
 
 def delete_previews(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Remove the previews of deleted branches, list them in ``removed_previews``, return the rest."""
+    """Remove the previews of deleted branches, and return the rest of the registry.
+
+    What was removed is listed in ``removed_previews``. A branch that is pushed to again after its
+    delete keeps its previews.
+    """
     store = TableStore(spark, output)
-    branches = deleted_branches(read_table(spark, source, "repo_events"))
-    registry, removed = registry_changes.delete_previews(current_registry(store, source), branches)
+    events = read_table(spark, source, "repo_events")
     with store.transaction() as pending:
-        pending.replace(REGISTRY, registry)
-        pending.replace("removed_previews", removed)
+        remove_dead_previews(pending, current_registry(store, source), events)
     return store.read(REGISTRY).select("*", resources_text()).drop("required_resources")

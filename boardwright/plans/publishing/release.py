@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.operators.events import deleted_branches
-from boardwright.operators.registry import delete_previews
-from boardwright.plans.publishing.publish import publish_branches, publish_main
+from boardwright.functions.reports import is_preview_branch
+from boardwright.plans.publishing.publish import publish_folders, remove_dead_previews
 from boardwright.plans.stored_registry import REGISTRY, current_registry
-from boardwright.sources.store import TableStore
-from boardwright.sources.tables import Source, read_table
+from boardwright.sources.store import TableStore, Transaction
+from boardwright.sources.tables import Source, read_branch, read_table
 
-_PUBLISHING_OUTCOMES = ("create", "update", "conflict", "invalid")
 
+class Stage(NamedTuple):
+    """One step of a release. It writes the next registry and the table ``NAME_outcomes``."""
 
-def clean_up(events: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The registry without the previews of deleted branches, and what became of each report."""
-    kept, removed = delete_previews(registry, deleted_branches(events))
-    outcomes = kept.selectExpr("id", "title", "'kept' AS outcome").unionByName(
-        removed.selectExpr("id", "title", "'removed' AS outcome")
+    name: str
+    run: Callable[[Transaction, DataFrame, Source], None]
+    outcomes: tuple[str, ...]
+
+
+def _publish_main(pending: Transaction, registry: DataFrame, source: Source) -> None:
+    files = read_branch(pending.spark, source)
+    publish_folders(pending, registry, files, outcomes_table="main_outcomes")
+
+
+def _publish_previews(pending: Transaction, registry: DataFrame, source: Source) -> None:
+    files = read_table(pending.spark, source, "report_files").where(is_preview_branch())
+    publish_folders(pending, registry, files, as_previews=True, outcomes_table="previews_outcomes")
+
+
+def _clean_up(pending: Transaction, registry: DataFrame, source: Source) -> None:
+    events = read_table(pending.spark, source, "repo_events")
+    removed = remove_dead_previews(pending, registry, events)
+    outcomes = removed.selectExpr("id", "title", "'removed' AS outcome").unionByName(
+        pending.read(REGISTRY).selectExpr("id", "title", "'kept' AS outcome")
     )
-    return kept, outcomes
+    pending.replace("cleanup_outcomes", outcomes)
 
 
-# The stages in order: the table that each one reads, its step, and the outcomes it can have.
-STAGES = {
-    "main": ("report_files", publish_main, _PUBLISHING_OUTCOMES),
-    "previews": ("report_files", publish_branches, _PUBLISHING_OUTCOMES),
-    "cleanup": ("repo_events", clean_up, ("removed", "kept")),
-}
+STAGES = (
+    Stage("main", _publish_main, ("create", "update", "conflict", "invalid")),
+    Stage("previews", _publish_previews, ("create", "update", "conflict", "invalid")),
+    Stage("cleanup", _clean_up, ("removed", "kept")),
+)
 
 
 def release_cycle(
@@ -49,25 +65,21 @@ def release_cycle(
 def run_stages(store: TableStore, source: Source, cycle: str = "first") -> None:
     """Run the cycle's unfinished stages. Each commits its registry and outcomes together."""
     sizes = store.progress["registry_rows"] if store.progress.get("cycle") == cycle else {}
-    for stage, (table, step, _) in STAGES.items():
-        if stage in sizes:
+    for stage in STAGES:
+        if stage.name in sizes:
             continue
-        registry, outcomes = step(
-            read_table(store.spark, source, table), current_registry(store, source)
-        )
-        with store.transaction(cycle=cycle, stage=stage) as pending:
-            pending.replace(f"{stage}_outcomes", outcomes)
-            sizes = {**sizes, stage: pending.replace(REGISTRY, registry).count()}
+        with store.transaction(cycle=cycle, stage=stage.name) as pending:
+            stage.run(pending, current_registry(store, source), source)
+            sizes = {**sizes, stage.name: pending.read(REGISTRY).count()}
             pending.progress["registry_rows"] = sizes
 
 
-def _outcome_counts(store: TableStore, stage: str) -> DataFrame:
-    *_, outcomes = STAGES[stage]
-    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
-    registry_rows = F.lit(store.progress["registry_rows"][stage]).cast("bigint")
+def _outcome_counts(store: TableStore, stage: Stage) -> DataFrame:
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in stage.outcomes]
+    registry_rows = F.lit(store.progress["registry_rows"][stage.name]).cast("bigint")
     return (
-        store.read(f"{stage}_outcomes")
+        store.read(f"{stage.name}_outcomes")
         .agg(*counts)
-        .unpivot([], list(outcomes), "outcome", "total")
-        .select(F.lit(stage).alias("stage"), "*", registry_rows.alias("registry_rows"))
+        .unpivot([], list(stage.outcomes), "outcome", "total")
+        .select(F.lit(stage.name).alias("stage"), "*", registry_rows.alias("registry_rows"))
     )

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.functions.reports import MAIN_BRANCH, PREVIEW_SUFFIX, fingerprint
+from boardwright.functions.reports import PREVIEW_SUFFIX, fingerprint
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.manifests import incoming_reports, manifests_of
+from boardwright.operators.manifests import (
+    FOLDER_KEY,
+    incoming_contents,
+    incoming_reports,
+    manifests_of,
+)
 from boardwright.operators.registry import title_match_counts
-from boardwright.sources.tables import Source, read_table, scan_registry
+from boardwright.sources.tables import Source, read_branch, scan_registry
 from boardwright.sources.workspace import materialize
 
 # The fields in which a published report can differ from its folder, with the flag for each.
@@ -23,7 +28,7 @@ _DRIFT_FLAGS = {
 def lookup_by_title(spark: SparkSession, source: Source) -> DataFrame:
     """For every title on the main branch, the published reports that carry it, or a null id."""
     registry = scan_registry(spark, source).select("title", "id")
-    counts = title_match_counts(registry, manifests_of(_main_files(spark, source)))
+    counts = materialize(title_match_counts(registry, manifests_of(read_branch(spark, source))))
     unambiguous = counts.where("matches <= 1").withColumn("id", F.col("matched_id"))
     ambiguous = lookup_join(registry, counts.where("matches > 1"), ["title"], "inner")
     return unambiguous.unionByName(ambiguous).selectExpr(
@@ -50,9 +55,14 @@ def duplicate_titles(spark: SparkSession, source: Source) -> DataFrame:
 
 def registry_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the main branch with the registry by title, without publishing anything."""
-    digests = F.struct(*(fingerprint(field).alias(field) for field in _DRIFT_FLAGS))
-    folders = incoming_reports(_main_files(spark, source)).select("title", digests.alias("folder"))
-    reports = scan_registry(spark, source).select("title", digests.alias("report"))
+    files = read_branch(spark, source)
+    compared = F.struct(*_DRIFT_FLAGS)
+    folders = (
+        _digested(incoming_reports(files))
+        .join(_digested(incoming_contents(files)), list(FOLDER_KEY))
+        .select("title", compared.alias("folder"))
+    )
+    reports = _digested(scan_registry(spark, source)).select("title", compared.alias("report"))
 
     def differs(field: str) -> Column:
         different = F.col("folder")[field] != F.col("report")[field]
@@ -85,5 +95,7 @@ def registry_drift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _main_files(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, "report_files").where(F.col("branch") == MAIN_BRANCH)
+def _digested(rows: DataFrame) -> DataFrame:
+    """Replace the compared fields by their digests, so that no long text is shuffled."""
+    present = [field for field in _DRIFT_FLAGS if field in rows.columns]
+    return rows.withColumns({field: fingerprint(field) for field in present})

@@ -9,15 +9,14 @@ from boardwright.functions.reports import MAIN_BRANCH, REPORTS_FOLDER, folder_na
 from boardwright.operators.manifests import is_manifest, is_source, manifests_of
 from boardwright.sources import file_tree
 from boardwright.sources.store import TableStore
-from boardwright.sources.tables import Source, read_table
+from boardwright.sources.tables import Source, read_branch
 from boardwright.sources.workspace import fresh_folder
 
 
 def check_out(spark: SparkSession, source: Source, branch: str = MAIN_BRANCH) -> str:
     """Lay a branch's files out as a tree in a fresh shared folder, and return its root."""
     root = fresh_folder(spark)
-    files = read_table(spark, source, "report_files")
-    file_tree.write_files(files.where(F.col("branch") == branch), root)
+    file_tree.write_files(read_branch(spark, source, branch), root)
     return root
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from boardwright.sources.folder import Folder
 from boardwright.sources.workspace import fresh_folder
 
-# A table that has grown to this many folders is rewritten as one.
+# A table that has grown to this many folders is compacted before the next write.
 MAX_FOLDERS = 32
 
 _SEQUENCE = "_sequence"
@@ -34,11 +34,11 @@ _DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class _Table:
-    """Rows in ``folders``, overridden by key by those in ``changes``."""
+    """Settled rows in ``folders``, and ``recent`` writes: added rows, or changes by ``keys``."""
 
     schema: dict[str, Any]
     folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    recent: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
 
 
@@ -59,11 +59,11 @@ class _Tables:
         if name not in self and default is not None:
             return default
         table = self._tables[name]
+        if not table.keys:
+            return self._scan(StructType.fromJson(table.schema), table.folders + table.recent)
         rows = self._scan(StructType.fromJson(table.schema), table.folders)
-        if not table.changes:
-            return rows
         schema = StructType.fromJson(table.schema).add(_DELETED, "boolean")
-        changes = self._scan(schema.add(_SEQUENCE, "integer"), table.changes)
+        changes = self._scan(schema.add(_SEQUENCE, "integer"), table.recent)
         newest_first = Window.partitionBy(*table.keys).orderBy(F.desc(_SEQUENCE), _DELETED)
         changed = (
             changes.withColumn(_SEQUENCE, F.row_number().over(newest_first))
@@ -97,7 +97,7 @@ class Transaction(_Tables):
         """Add ``rows`` to a table without keys, and return them as written."""
         table = self._with_room(name, rows)
         folder = self._write(name, rows)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        self._tables[name] = replace(table, recent=[*table.recent, folder])
         return self._scan(rows.schema, [folder])
 
     def upsert(
@@ -112,13 +112,19 @@ class Transaction(_Tables):
         if deleted is not None:
             removals = deleted.select(*keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(name, changes.withColumn(_SEQUENCE, F.lit(len(table.changes))))
-        self._tables[name] = replace(table, changes=[*table.changes, folder], keys=list(keys))
+        folder = self._write(name, changes.withColumn(_SEQUENCE, F.lit(len(table.recent))))
+        self._tables[name] = replace(table, recent=[*table.recent, folder], keys=list(keys))
 
     def _with_room(self, name: str, rows: DataFrame) -> _Table:
+        """A table that can take one more folder. Merging appends leaves settled rows alone."""
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue()))
-        if len(table.folders) + len(table.changes) >= MAX_FOLDERS:
+        if len(table.folders) + len(table.recent) < MAX_FOLDERS:
+            return table
+        if table.keys or len(table.recent) <= len(table.folders):
             self.replace(name, self.read(name))
+        else:
+            merged = self._write(name, self._scan(StructType.fromJson(table.schema), table.recent))
+            self._tables[name] = _Table(table.schema, [*table.folders, merged])
         return self._tables[name]
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

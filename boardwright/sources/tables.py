@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from boardwright.functions.keys import parse_key
+from boardwright.functions.reports import MAIN_BRANCH
 from boardwright.sources.schemas import LINE_KEYS, SCHEMAS
 
 # Where tables come from: a folder of ``TABLE.parquet`` files or directories,
@@ -54,6 +55,11 @@ def scan_registry(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "report_registry")
 
 
+def read_branch(spark: SparkSession, source: Source, branch: str = MAIN_BRANCH) -> DataFrame:
+    """The repository's files on one branch."""
+    return read_table(spark, source, "report_files").where(F.col("branch") == branch)
+
+
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Cast the columns that differ from ``types``. Keys are rounded and never silently lost."""
     stored = rows.schema

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,8 @@ from boardwright.sources.tables import Source, read_table
 
 DEFAULT_BATCHES = 3
 
+_STAGED = "staged"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows delivered anywhere below ``folder``, as a stream with the table's declared schema."""
@@ -34,7 +36,7 @@ class Replay:
 
     The tables' common span of arrival times is cut into equal periods. Each period is delivered,
     and the queries then run from their checkpoints until they have caught up. A replay into the
-    same ``folder`` goes on where the last one stopped.
+    same ``folder`` goes on where the last one stopped, with the rows and periods it began with.
     """
 
     def __init__(
@@ -46,7 +48,7 @@ class Replay:
         self._source = source
         self._root = f"{folder}/feeds"
         self._folder = Folder(spark, self._root)
-        self._periods = range(batches)
+        self._batches = batches
         self._tables: dict[str, DataFrame] = {}
 
     def stream(self, table: str) -> DataFrame:
@@ -57,10 +59,11 @@ class Replay:
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Deliver all periods, and return once the ``writers`` have processed them."""
-        staging = self._stage()
-        for period in self._periods:
+        if not self._folder.exists(_STAGED):
+            self._stage()
+        for period in range(int(self._folder.read_text(f"{_STAGED}/periods"))):
             for table in self._tables:
-                self._deliver(staging, table, period)
+                self._deliver(table, period)
             queries = [writer.trigger(availableNow=True).start() for writer in writers]
             try:
                 for query in queries:
@@ -69,29 +72,33 @@ class Replay:
                 for query in queries:
                     query.stop()
 
-    def _stage(self) -> str:
-        """Write every table divided by period, in one pass, and return the staging folder."""
-        spans = [
-            rows.agg(F.min(_arrival(rows)), F.max(_arrival(rows))).first()
-            for rows in self._tables.values()
-        ]
-        moments = [moment for span in spans for moment in span if moment is not None] or [0]
-        length = (max(moments) - min(moments)) // len(self._periods) + 1
-        staging = f"staging/{uuid.uuid4().hex}"
+    def _stage(self) -> None:
+        """Write every table divided by period. The copies appear together, or not at all."""
+        moments = [moment for rows in self._tables.values() for moment in _span(rows)] or [0]
+        length = (max(moments) - min(moments)) // self._batches + 1
+        draft = f"drafts/{uuid.uuid4().hex}"
         for table, rows in self._tables.items():
-            period = F.floor((_arrival(rows) - min(moments)) / length)
+            period = F.floor((epoch_seconds(_arrival(rows)) - min(moments)) / length)
             writer = rows.withColumn("period", period).write.partitionBy("period")
-            writer.parquet(f"{self._root}/{staging}/{table}")
-        return staging
+            writer.parquet(f"{self._root}/{draft}/{table}")
+        self._folder.write_once(f"{draft}/periods", str(self._batches))
+        self._folder.rename(draft, _STAGED)
 
-    def _deliver(self, staging: str, table: str, period: int) -> None:
+    def _deliver(self, table: str, period: int) -> None:
         if self._folder.exists(f"{table}/{period}"):
             return
-        staged = f"{staging}/{table}/period={period}"
+        staged = f"{_STAGED}/{table}/period={period}"
         if not self._folder.exists(staged):
             self._tables[table].limit(0).write.parquet(f"{self._root}/{staged}")
         self._folder.rename(staged, f"{table}/{period}")
 
 
-def _arrival(rows: DataFrame) -> Column:
-    return epoch_seconds("received_at" if "received_at" in rows.columns else "loaded_at")
+def _arrival(rows: DataFrame) -> str:
+    return "received_at" if "received_at" in rows.columns else "loaded_at"
+
+
+def _span(rows: DataFrame) -> list[int]:
+    """The first and last arrival in seconds since 1970; nothing for an empty table."""
+    ends = rows.agg(F.min(_arrival(rows)).alias("first"), F.max(_arrival(rows)).alias("last"))
+    seconds = ends.withColumns({end: epoch_seconds(end) for end in ends.columns})
+    return list(seconds.dropna().first() or [])

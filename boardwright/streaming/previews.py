@@ -36,7 +36,7 @@ def maintain_live_previews(events: DataFrame, store: TableStore) -> DataStreamWr
     def merge(batch: DataFrame, pending: Transaction) -> None:
         new = _log_unseen(batch, pending)
         log = pending.read(_LOG)
-        reset = new.where(is_type(DELETE)).select("branch")
+        reset = new.where(is_type(DELETE)).select("branch").distinct()
         to_count = lookup_join(new, reset, ["branch"], "left_anti").unionByName(
             lookup_join(log, reset, ["branch"], "left_semi")
         )

@@ -14,7 +14,13 @@ from tests.tables import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Small tables are through before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -154,10 +154,20 @@ def test_lineage_of_columns(spark, publish):
     )
     assert_same_rows(
         lineage(1),
-        [(1, "placed", "sales_orders", "order_date", "ok"), (2, "*", "sales_orders", "*", "ok")],
+        [
+            (1, "placed", "sales_orders", "order_date", "ok"),
+            (2, "*", "sales_orders", "*", "ok"),
+            (None, None, "sales_orders", "order_id", "ok"),
+        ],
     )
     assert_same_rows(
-        lineage(2), [(1, "quantity", table, "quantity", "ambiguous") for table in ("order_details", "x")]
+        lineage(2),
+        [
+            (1, "quantity", "order_details", "quantity", "ambiguous"),
+            (1, "quantity", "x", "quantity", "ambiguous"),
+            (None, None, "order_details", "order_id", "ambiguous"),
+            (None, None, "x", "order_id", "ambiguous"),
+        ],
     )
     assert_same_rows(
         lineage(3),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from boardwright import jobs
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.ordered import sorted_slices
+from boardwright.plans.breakdowns import baskets
 from boardwright.sources.tables import read_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 
 
 def plan_of(rows):
@@ -87,6 +88,14 @@ def test_the_products_of_huge_baskets_are_not_paired_up(spark, empty):
     assert_same_rows(pairs, [(0, 1, 3, 3, 3, 3 * 50_001 / 9)])
 
 
+@pytest.mark.parametrize("ordinary_lines", [0, 8])
+def test_pairs_are_the_same_whichever_baskets_count_as_huge(
+    spark, awkward, monkeypatch, ordinary_lines
+):
+    monkeypatch.setattr(baskets, "ORDINARY_BASKET_LINES", ordinary_lines)
+    assert_matches_definition(jobs.product_pairs(spark, awkward), "product_pairs", awkward)
+
+
 def test_the_monthly_line_filters_and_prunes_in_the_scan(spark, settings, sample):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(jobs.monthly_revenue(spark, sample))

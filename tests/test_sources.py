@@ -1,9 +1,12 @@
 """Shares, declared schemas, folder trees and the shared folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -77,6 +80,12 @@ def test_a_path_cannot_leave_its_tree(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(file_tree.write_files)
+    subprocess.run([sys.executable, "-I", "-c", load], input=task, cwd=tmp_path, check=True)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     folder = shared_folder(spark).removeprefix("file:")

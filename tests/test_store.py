@@ -62,3 +62,14 @@ def test_many_small_writes_are_compacted(spark, output, monkeypatch):
     assert_same_rows(store.read("latest"), [(0, 4), (1, 5)])
     for table in ("log", "latest"):
         assert len({file.rpartition("/")[0] for file in store.read(table).inputFiles()}) <= 3
+
+
+def test_compacting_appends_does_not_rewrite_the_settled_rows(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store = TableStore(spark, output)
+    settled = set(store.save("log", spark.range(100)).inputFiles())
+    for number in range(100, 103):
+        with store.transaction() as pending:
+            pending.append("log", spark.range(number, number + 1))
+    assert settled < set(store.read("log").inputFiles())
+    assert_same_rows(store.read("log"), [(number,) for number in range(103)])
