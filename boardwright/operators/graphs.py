@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), which never add edges.
     """
-    pairs = edges.toDF("node", "root")
+    pairs = edges.toDF("node", "root").distinct()
     links = materialize(pairs.mapInPandas(_spanning_stars, pairs.schema).distinct())
     while not _is_star_forest(links):
         links = materialize(_small_star(materialize(_large_star(links))))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwright.functions.money import zero_fill
-from boardwright.operators.joins import null_safe_join
+from boardwright.operators.joins import matching_rows, null_safe_join
 from boardwright.operators.sales import order_copies, revenue_by
 from boardwright.sources.store import Transaction
 
@@ -42,12 +42,12 @@ def merge_into_summary(
     entries = order_copies(orders, keys).unionByName(
         revenue_by(lines, ["order_id"]), allowMissingColumns=True
     )
-    earlier = pending.read(_LEDGER, entries.limit(0))
+    earlier = pending.read(_LEDGER) if _LEDGER in pending else None
     new = pending.append(_LEDGER, entries.where(F.col("order_id").isNotNull()))
-    touched = earlier.join(new.select("order_id"), "order_id", "left_semi")
-    history = touched.withColumn("is_old", F.lit(True)).unionByName(
-        new.withColumn("is_old", F.lit(False))
-    )
+    history = new.withColumn("is_old", F.lit(False))
+    if earlier is not None:
+        touched = matching_rows(earlier, new, "order_id")
+        history = history.unionByName(touched.withColumn("is_old", F.lit(True)))
     add_to_totals(pending, table, _summary_increments(history, keys), keys)
 
 

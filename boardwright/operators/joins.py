@@ -32,6 +32,23 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
+def in_key_range(rows: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies between the smallest and the largest one of ``rows``.
+
+    No row outside can match ``rows``, so this filter on the other side never changes a join. Ids
+    grow with time, so it lets a scan skip the old files when only recent rows are wanted. The two
+    bounds are computed right away, because only literals are sure to reach the scan.
+    """
+    smallest, largest = rows.agg(F.min(key), F.max(key)).collect()[0]
+    return F.col(key).between(smallest, largest)
+
+
+def matching_rows(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history, with few per ``key``, whose key occurs in a new load."""
+    candidates = stored.where(in_key_range(arrived, key))
+    return candidates.join(arrived.select(key).distinct(), key, "left_semi")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,14 +9,15 @@ time it is joined.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from boardwright.functions.calendar import month_bucket
+from boardwright.functions.calendar import in_trailing_months, month_bucket
 from boardwright.functions.money import line_revenue
-from boardwright.operators.joins import lookup_join
+from boardwright.operators.joins import in_key_range, lookup_join
 from boardwright.sources.tables import cast_columns
 
 Keys = Sequence[Column | str]
@@ -35,6 +36,14 @@ def is_first_of_order(attributes: Sequence[str], per: Sequence[str] = ()) -> Col
     return F.row_number().over(Window.partitionBy("order_id", *per).orderBy(*attributes)) == 1
 
 
+def recent_sales(
+    orders: DataFrame, lines: DataFrame, as_of: date | None = None, months: int = 12
+) -> tuple[DataFrame, DataFrame]:
+    """The orders of the trailing months, and the lines that may be theirs. Both scans are pruned."""
+    recent = orders.where(in_trailing_months("order_date", as_of, months))
+    return recent, lines.where(in_key_range(recent, "order_id"))
+
+
 def revenue_by(lines: DataFrame, keys: Keys) -> DataFrame:
     """The number of ``lines`` and their exact ``revenue`` per key; null if no line has any."""
     return lines.groupBy(*keys).agg(
@@ -96,11 +105,12 @@ def order_revenue(
 ) -> DataFrame:
     """``lines`` and ``revenue`` of the pairs of each ``order_id`` and its ``attributes``.
 
-    With ``keep_empty``, orders without lines stay and have null in both.
+    With ``keep_empty``, orders without lines stay and have null in both. Both sides have a row per
+    order and are shuffled anyway, so neither is broadcast, however well its files compress.
     """
     join = left_join_order_lines if keep_empty else join_order_lines
     per_order = revenue_by(cast_columns(lines, {"order_id": LongType()}), ["order_id"])
-    return weighted(join(order_copies(orders, attributes), per_order), "copies")
+    return weighted(join(order_copies(orders, attributes), per_order.hint("merge")), "copies")
 
 
 def category_totals(

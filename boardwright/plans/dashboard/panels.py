@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwright.operators import dashboard
+from boardwright.operators.sales import recent_sales
 from boardwright.plans import REPORTING_DATE
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.store import TableStore
@@ -24,7 +25,8 @@ def monthly_revenue(
 ) -> DataFrame:
     """Revenue in millions for each trailing month, oldest first, with 0 for empty months."""
     sales = SalesTables(spark, source)
-    return dashboard.monthly_revenue(sales.orders, sales.lines, as_of, months)
+    orders, lines = recent_sales(sales.orders, sales.lines, as_of, months)
+    return dashboard.monthly_revenue(orders, lines, as_of, months)
 
 
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,6 +44,7 @@ def sales_dashboard(
     """Refresh tiles, monthly line and category bars, with the text that each one shows.
 
     They are stored as the single table ``panels``, so a reader never sees two refreshes mixed.
+    The tiles and the monthly line share one pass over the order lines.
     """
     sales = SalesTables(spark, source)
     panels = dashboard.dashboard_panels(

@@ -11,7 +11,7 @@ from boardwright.operators import registry as registry_changes
 from boardwright.operators.graphs import connected_components
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.report_sql import with_table_status
-from boardwright.plans.stored_registry import REGISTRY, current_registry
+from boardwright.plans.stored_registry import current_registry, write_registry
 from boardwright.sources.shares import SALES_SHARE_URL
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_table, scan_registry
@@ -52,7 +52,9 @@ def repoint_share(
     """Move all published reports, previews included, from one share to its successor."""
     store = TableStore(spark, output)
     moved = registry_changes.repoint_share(current_registry(store, source), old_url, new_url)
-    return store.save(REGISTRY, moved).select("id", "title", resources_text(), "replaced")
+    with store.transaction() as pending:
+        registry = write_registry(pending, moved, F.col("replaced") > 0)
+    return registry.fillna({"replaced": 0}).select("id", "title", resources_text(), "replaced")
 
 
 def resolve_table_references(spark: SparkSession, source: Source) -> DataFrame:

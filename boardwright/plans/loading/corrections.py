@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwright.operators.joins import matching_rows
 from boardwright.plans.loading.loads import loads_between
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_table
@@ -42,9 +43,7 @@ def merge_order_load(store: TableStore, orders: DataFrame) -> None:
             pending.replace("current_orders", _current_rows(arrived))
             pending.replace("rejected_orders", rejected)
             return
-        touched = pending.read("current_orders").join(
-            arrived.select("order_id").distinct(), "order_id", "left_semi"
-        )
+        touched = matching_rows(pending.read("current_orders"), arrived, "order_id")
         pending.upsert("current_orders", _current_rows(touched.unionByName(arrived)), ["order_id"])
         pending.append("rejected_orders", rejected.subtract(pending.read("rejected_orders")))
 

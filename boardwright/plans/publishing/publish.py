@@ -19,7 +19,7 @@ from boardwright.operators.events import deleted_branches, released_folders
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.manifests import incoming_contents, incoming_reports
 from boardwright.plans.repository.checkout import read_checkout
-from boardwright.plans.stored_registry import REGISTRY, current_registry
+from boardwright.plans.stored_registry import current_registry, write_registry
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source, read_branch, read_table
 from boardwright.sources.workspace import materialize
@@ -33,10 +33,10 @@ def publish_folders(
     files: DataFrame,
     as_previews: bool = False,
     outcomes_table: str = OUTCOMES,
-) -> DataFrame:
-    """Write the registry that publishing ``files`` leads to, and each folder's outcome.
+) -> tuple[DataFrame, DataFrame]:
+    """Write and return the registry that publishing ``files`` leads to, and each folder's outcome.
 
-    Manifests are parsed once, and sources are read only to be written. Returns the outcomes.
+    Manifests are parsed once, and sources are read only to be written.
     """
     next_registry, outcomes = registry_changes.upsert_by_title(
         registry,
@@ -44,17 +44,17 @@ def publish_folders(
         incoming_contents(files),
         record=partial(pending.replace, outcomes_table),
     )
-    pending.replace(REGISTRY, next_registry)
-    return outcomes
+    return write_registry(pending, next_registry, F.col("change") != "none"), outcomes
 
 
-def remove_dead_previews(pending: Transaction, registry: DataFrame, events: DataFrame) -> DataFrame:
-    """Write the registry without the previews of deleted branches, and return those previews."""
+def remove_dead_previews(
+    pending: Transaction, registry: DataFrame, events: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Write and return the registry without the previews of deleted branches, and those previews."""
     next_registry, removed = registry_changes.delete_previews(
         registry, deleted_branches(events), record=partial(pending.replace, "removed_previews")
     )
-    pending.replace(REGISTRY, next_registry)
-    return removed
+    return write_registry(pending, next_registry, F.lit(False), removed), removed
 
 
 def publish_reports(
@@ -74,8 +74,10 @@ def publish_reports(
     branch = preview_branch or MAIN_BRANCH
     files = read_checkout(spark, tree, branch) if tree else read_branch(spark, source, branch)
     with store.transaction() as pending:
-        publish_folders(pending, current_registry(store, source), files, bool(preview_branch))
-    return store.read(REGISTRY).select(
+        registry, _ = publish_folders(
+            pending, current_registry(store, source), files, as_previews=bool(preview_branch)
+        )
+    return registry.fillna({"change": "none"}).select(
         F.when(F.col("change") != "create", F.col("id")).alias("old_id"),
         "title",
         "id",
@@ -98,7 +100,7 @@ def publish_changed_reports(
     due = materialize(released_folders(read_table(spark, source, "repo_events")))
     files = read_branch(spark, source).withColumn("name", folder_name("path"))
     with store.transaction() as pending:
-        published = publish_folders(
+        _, published = publish_folders(
             pending, current_registry(store, source), files.join(due, "name", "left_semi")
         )
         missing = due.join(published, "name", "left").where("outcome IS NULL")
@@ -115,11 +117,12 @@ def publish_previews(spark: SparkSession, source: Source, output: str | None = N
     files = read_table(spark, source, "report_files").where(is_preview_branch())
     link = markdown_link_row("title", "id").alias("markdown")
     with store.transaction() as pending:
-        registry = current_registry(store, source)
-        outcomes = publish_folders(pending, registry, files, as_previews=True)
+        registry, outcomes = publish_folders(
+            pending, current_registry(store, source), files, as_previews=True
+        )
         links = outcomes.dropna(subset="id").select("branch", "name", link)
         pending.replace("preview_links", links)
-    previews = store.read(REGISTRY).where("change <> 'none'").select("id", "content")
+    previews = registry.where("change <> 'none'").select("id", "content")
     return lookup_join(outcomes, previews, ["id"]).select(
         "branch", "name", F.col("title").alias("preview_title"), "outcome", "matched_id", "content"
     )
@@ -134,5 +137,5 @@ def delete_previews(spark: SparkSession, source: Source, output: str | None = No
     store = TableStore(spark, output)
     events = read_table(spark, source, "repo_events")
     with store.transaction() as pending:
-        remove_dead_previews(pending, current_registry(store, source), events)
-    return store.read(REGISTRY).select("*", resources_text()).drop("required_resources")
+        registry, _ = remove_dead_previews(pending, current_registry(store, source), events)
+    return registry.select("*", resources_text()).drop("required_resources")

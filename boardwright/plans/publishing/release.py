@@ -36,9 +36,9 @@ def _publish_previews(pending: Transaction, registry: DataFrame, source: Source)
 
 def _clean_up(pending: Transaction, registry: DataFrame, source: Source) -> None:
     events = read_table(pending.spark, source, "repo_events")
-    removed = remove_dead_previews(pending, registry, events)
+    kept, removed = remove_dead_previews(pending, registry, events)
     outcomes = removed.selectExpr("id", "title", "'removed' AS outcome").unionByName(
-        pending.read(REGISTRY).selectExpr("id", "title", "'kept' AS outcome")
+        kept.selectExpr("id", "title", "'kept' AS outcome")
     )
     pending.replace("cleanup_outcomes", outcomes)
 

@@ -13,7 +13,7 @@ from boardwright.operators.edits import addressed_edits, edit_statuses, latest_e
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.ordered import version_history
 from boardwright.operators.registry import METADATA_FIELDS
-from boardwright.plans.stored_registry import REGISTRY, current_registry
+from boardwright.plans.stored_registry import current_registry, write_registry
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_table, scan_registry
 
@@ -79,6 +79,5 @@ def _apply(
     edits = read_table(store.spark, source, "registry_edits").where(F.col("kind") == kind)
     changes = latest_edits(edits, kind).select("*", "edit.edit_id").drop("edit")
     with store.transaction() as pending:
-        pending.replace(REGISTRY, update(registry, changes))
         pending.replace("rejected_edits", unusable_edits(edits, registry))
-    return store.read(REGISTRY)
+        return write_registry(pending, update(registry, changes), F.col("edit_id").isNotNull())

@@ -6,10 +6,10 @@ So jobs that share an output folder build on each other, and a rerun sees its ow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from boardwright.operators.registry import REGISTRY_COLUMNS
-from boardwright.sources.store import TableStore
+from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source, scan_registry
 
 REGISTRY = "report_registry"
@@ -20,3 +20,20 @@ def current_registry(store: TableStore, source: Source) -> DataFrame:
     if REGISTRY in store:
         return store.read(REGISTRY).select(REGISTRY_COLUMNS)
     return scan_registry(store.spark, source)
+
+
+def write_registry(
+    pending: Transaction, registry: DataFrame, is_changed: Column, removed: DataFrame | None = None
+) -> DataFrame:
+    """Store the next ``registry``, and return it as read back, with any further columns it has.
+
+    Only the first job in an output folder writes every report. Later ones write the rows that meet
+    ``is_changed`` and the ids in ``removed``; the further columns are then null in all other rows.
+    """
+    if REGISTRY not in pending:
+        return pending.replace(REGISTRY, registry)
+    changed = registry.where(is_changed)
+    pending.upsert(REGISTRY, changed.select(REGISTRY_COLUMNS), ["id"], removed)
+    further = [name for name in registry.columns if name not in REGISTRY_COLUMNS]
+    stored = pending.read(REGISTRY)
+    return stored.join(changed.select("id", *further), "id", "left") if further else stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boardwright.functions.calendar import in_trailing_months
 from boardwright.functions.money import as_double, zero_fill
-from boardwright.operators.sales import order_revenue, roll_up
+from boardwright.operators.sales import order_revenue, recent_sales, roll_up
 from boardwright.operators.timeseries import unnest_series
 from boardwright.plans import REPORTING_DATE
 from boardwright.sources.shares import SalesTables
@@ -32,11 +32,9 @@ def daily_revenue_anomalies(
     is handed on to the seven days that look back at it, so days without orders are judged too.
     """
     sales = SalesTables(spark, source)
-    recent = sales.orders.where(
-        in_trailing_months("order_date", as_of, months + _MONTHS_FOR_BASELINE)
-    )
+    orders, lines = recent_sales(sales.orders, sales.lines, as_of, months + _MONTHS_FOR_BASELINE)
     keys = ["ship_country", F.to_date("order_date").alias("day")]
-    daily = roll_up(order_revenue(recent, sales.lines, keys), ["ship_country", "day"])
+    daily = roll_up(order_revenue(orders, lines, keys), ["ship_country", "day"])
     same_day, *weeks_before = [
         zero_fill(F.sum(F.when(F.col("weeks_ago") == weeks, F.col("revenue"))))
         for weeks in range(BASELINE_WEEKS + 1)

@@ -22,6 +22,7 @@ from boardwright.operators.sales import (
     order_copies,
     order_month,
     order_revenue,
+    recent_sales,
     roll_up,
 )
 from boardwright.operators.timeseries import join_spine, month_spine, unnest_series
@@ -35,10 +36,10 @@ def monthly_kpis(
 ) -> DataFrame:
     """The headline figures of each trailing month, and how many of its orders have no lines."""
     sales = SalesTables(spark, source)
-    recent = sales.orders.where(in_trailing_months("order_date", as_of, months))
+    orders, lines = recent_sales(sales.orders, sales.lines, as_of, months)
     has_lines = F.col("lines").isNotNull()
     per_month = (
-        order_revenue(recent, sales.lines, [order_month(), "ship_country"], keep_empty=True)
+        order_revenue(orders, lines, [order_month(), "ship_country"], keep_empty=True)
         .withColumn("counts", is_first_of_order(["ship_country"], per=["month"]))
         .groupBy("month")
         .agg(
@@ -83,9 +84,9 @@ def product_monthly_revenue(
 ) -> DataFrame:
     """Units and revenue of every listed product in each trailing month, sold or not."""
     sales = SalesTables(spark, source)
-    recent = sales.orders.where(in_trailing_months("order_date", as_of, months))
+    orders, lines = recent_sales(sales.orders, sales.lines, as_of, months)
     sold = (
-        join_order_lines(order_copies(recent, [order_month()]), sales.lines)
+        join_order_lines(order_copies(orders, [order_month()]), lines)
         .groupBy("product_id", "month")
         .agg(
             F.sum(F.col("quantity").cast("bigint") * F.col("copies")).alias("units"),

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from boardwright.sources.shares import read_shared
 from boardwright.sources.tables import Source
 
-_DIALECT_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.runSQLOnFiles": "false"}
+_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.runSQLOnFiles": "false",
+    # Authors write plain joins, so a hot key is split even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # Words that Spark knows under another name.
 _RESPELLINGS = {"unnest": "explode", "generate_series": "sequence", "varchar": "string"}
@@ -53,7 +58,7 @@ class ReportSession:
         self._mounts = mounts
         self._views: set[str] = set()
         self.spark = parent.newSession()
-        for key, value in {**parent.conf.getAll, **_DIALECT_SETTINGS}.items():
+        for key, value in {**parent.conf.getAll, **_SETTINGS}.items():
             if self.spark.conf.isModifiable(key):
                 self.spark.conf.set(key, value)
         self._define_strftime()

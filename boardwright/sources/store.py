@@ -105,7 +105,8 @@ class Transaction(_Tables):
     ) -> None:
         """Remove the keys in ``deleted``, then insert or replace ``rows``, one per key.
 
-        Only the changes are written, so the cost doesn't grow with the table.
+        Only the changes are written, so the cost doesn't grow with the table. The table takes on
+        the columns of ``rows``; a column that is new to it is null in the older rows.
         """
         table = self._with_room(name, rows)
         changes = rows.withColumn(_DELETED, F.lit(False))
@@ -113,7 +114,9 @@ class Transaction(_Tables):
             removals = deleted.select(*keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         folder = self._write(name, changes.withColumn(_SEQUENCE, F.lit(len(table.recent))))
-        self._tables[name] = replace(table, recent=[*table.recent, folder], keys=list(keys))
+        self._tables[name] = _Table(
+            rows.schema.jsonValue(), table.folders, [*table.recent, folder], list(keys)
+        )
 
     def _with_room(self, name: str, rows: DataFrame) -> _Table:
         """A table that can take one more folder. Merging appends leaves settled rows alone."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from boardwright.sources.tables import Source, read_table
 
 DEFAULT_BATCHES = 3
 
-_STAGED = "staged"
+_SCHEDULE = "schedule.json"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,11 +60,12 @@ class Replay:
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Deliver all periods, and return once the ``writers`` have processed them."""
-        if not self._folder.exists(_STAGED):
+        if not self._folder.exists(_SCHEDULE):
             self._stage()
-        for period in range(int(self._folder.read_text(f"{_STAGED}/periods"))):
+        schedule = json.loads(self._folder.read_text(_SCHEDULE))
+        for period in range(schedule["periods"]):
             for table in self._tables:
-                self._deliver(table, period)
+                self._deliver(schedule["staging"], table, period)
             queries = [writer.trigger(availableNow=True).start() for writer in writers]
             try:
                 for query in queries:
@@ -73,21 +75,21 @@ class Replay:
                     query.stop()
 
     def _stage(self) -> None:
-        """Write every table divided by period. The copies appear together, or not at all."""
+        """Write every table divided by period. The schedule, written last, names the copies."""
         moments = [moment for rows in self._tables.values() for moment in _span(rows)] or [0]
         length = (max(moments) - min(moments)) // self._batches + 1
-        draft = f"drafts/{uuid.uuid4().hex}"
+        staging = f"staging/{uuid.uuid4().hex}"
         for table, rows in self._tables.items():
             period = F.floor((epoch_seconds(_arrival(rows)) - min(moments)) / length)
             writer = rows.withColumn("period", period).write.partitionBy("period")
-            writer.parquet(f"{self._root}/{draft}/{table}")
-        self._folder.write_once(f"{draft}/periods", str(self._batches))
-        self._folder.rename(draft, _STAGED)
+            writer.parquet(f"{self._root}/{staging}/{table}")
+        schedule = {"staging": staging, "periods": self._batches}
+        self._folder.write_once(_SCHEDULE, json.dumps(schedule))
 
-    def _deliver(self, table: str, period: int) -> None:
+    def _deliver(self, staging: str, table: str, period: int) -> None:
         if self._folder.exists(f"{table}/{period}"):
             return
-        staged = f"{_STAGED}/{table}/period={period}"
+        staged = f"{staging}/{table}/period={period}"
         if not self._folder.exists(staged):
             self._tables[table].limit(0).write.parquet(f"{self._root}/{staged}")
         self._folder.rename(staged, f"{table}/{period}")

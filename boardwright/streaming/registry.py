@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from boardwright.functions.reports import resources_text
 from boardwright.operators.edits import FIELDS_BY_KIND, latest_edits, unusable_edits
 from boardwright.operators.registry import API_VERSION
-from boardwright.plans.stored_registry import REGISTRY
+from boardwright.plans.stored_registry import REGISTRY, current_registry
 from boardwright.sources.store import TableStore, Transaction
-from boardwright.sources.tables import Source, scan_registry
+from boardwright.sources.tables import Source
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
@@ -24,7 +24,7 @@ def maintain_registry(edits: DataFrame, initial: DataFrame, store: TableStore) -
     Each report carries the stamps of the edits in force, ``content_edit`` and ``metadata_edit``,
     and only a later edit replaces them. Edits for no known report go to ``rejected_edits``.
     """
-    if REGISTRY not in store:
+    if "content_edit" not in store.read(REGISTRY, initial).columns:
         unedited = {f"{kind}_edit": F.lit(None).cast(_EDIT_STAMP) for kind in FIELDS_BY_KIND}
         store.save(REGISTRY, initial.withColumns(unedited))
 
@@ -45,7 +45,7 @@ def stream_registry_edits(
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     edits = replay.stream("registry_edits")
-    replay.run(maintain_registry(edits, scan_registry(spark, source), store))
+    replay.run(maintain_registry(edits, current_registry(store, source), store))
     return store.read(REGISTRY).select(
         "id",
         "title",

@@ -15,6 +15,7 @@ from boardwright.operators.dashboard import (
     revenue_in_millions,
 )
 from boardwright.operators.incremental import merge_into_summary
+from boardwright.operators.joins import in_key_range
 from boardwright.operators.sales import (
     category_totals,
     is_first_of_order,
@@ -34,16 +35,19 @@ def maintain_sales_kpis(lines: DataFrame, orders: DataFrame, store: TableStore)
     """Keep the one row of ``sales_kpis`` current as ``lines`` arrive for the fixed ``orders``.
 
     The distinct counts stay exact, because ``order_log`` remembers which orders were counted and
-    ``country_totals`` has a row for each country seen.
+    ``country_totals`` has a row for each country seen. A batch reads only those parts of the
+    orders and of the log that lie in its own range of ids.
     """
     is_new = (is_first_of_order(["ship_country"]) & F.col("counted").isNull()).cast("bigint")
 
     def merge(batch: DataFrame, pending: Transaction) -> None:
-        paired = order_revenue(orders, batch, ["ship_country"]).withColumn("total_orders", F.lit(0))
-        log = pending.read("order_log", paired.limit(0))
-        counted = log.where("total_orders = 1").selectExpr("order_id", "true AS counted")
-        marked = paired.join(counted, "order_id", "left").withColumn("total_orders", is_new)
-        gains = pending.append("order_log", marked.drop("counted", "lines")).drop("order_id")
+        in_batch = in_key_range(batch, "order_id")
+        paired = order_revenue(orders.where(in_batch), batch, ["ship_country"])
+        log = pending.read("order_log", paired.withColumn("total_orders", F.lit(0)).limit(0))
+        counted = log.where(in_batch & (F.col("total_orders") == 1))
+        marked = paired.join(counted.selectExpr("order_id", "true AS counted"), "order_id", "left")
+        entries = marked.withColumn("total_orders", is_new).drop("counted", "lines")
+        gains = pending.append("order_log", entries).drop("order_id")
         so_far = pending.read("country_totals", gains.limit(0)).unionByName(gains)
         per_country = pending.replace("country_totals", country_totals(so_far))
         pending.replace("sales_kpis", headline_row(per_country))

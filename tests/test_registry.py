@@ -87,3 +87,24 @@ def test_a_share_is_repointed_only_once(spark, source, output):
     for replaced in (1, 0):
         moved = jobs.repoint_share(spark, source, output, old_url="share:a", new_url="share:a2")
         assert set(rows_of(moved.select("resources", "replaced"))) == {("a=share:a2", replaced)}
+
+
+def test_later_jobs_write_only_the_reports_they_change(spark, source, output):
+    def registry_files():
+        return set(TableStore(spark, output).read("report_registry").inputFiles())
+
+    jobs.update_content(spark, source, output)
+    first = registry_files()
+    jobs.update_metadata(spark, source, output)
+    assert first < registry_files()
+    written = spark.read.parquet(*(registry_files() - first))
+    assert rows_of(written.select("id", "title")) == [(report_id(2), "A")]
+
+
+def test_a_stream_of_edits_goes_on_from_a_batch_jobs_registry(spark, source, output):
+    jobs.repoint_share(spark, source, output, old_url="share:a", new_url="share:a2")
+    registry = jobs.stream_registry_edits(spark, source, output, batches=1)
+    assert_same_rows(
+        registry.select("title", "content", "resources"),
+        [("A", "latest", "a=share:a"), ("A", "old", "a=share:a2"), ("B", "old", "a=share:a2")],
+    )

@@ -101,6 +101,7 @@ def test_the_monthly_line_filters_and_prunes_in_the_scan(spark, settings, sample
     plan = plan_of(jobs.monthly_revenue(spark, sample))
     assert "GreaterThanOrEqual(order_date,2023-04-01" in plan
     assert "LessThan(order_date,2024-04-01" in plan
+    assert re.search(r"GreaterThanOrEqual\(order_id,\d+\), LessThanOrEqual\(order_id,\d+\)", plan)
     assert not re.search(r"ReadSchema: .*(ship_country|product_id|loaded_at)", plan)
 
 

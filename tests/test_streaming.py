@@ -60,6 +60,13 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward
         assert_same_rows(store.read("rejected_edits").select(unusable.columns), rows_of(unusable))
 
 
+def test_a_resumed_replay_keeps_the_periods_it_began_with(spark, awkward, output):
+    with stop_at_commit(2):
+        jobs.stream_sales_kpis(spark, awkward, output, batches=2)
+    result = jobs.stream_sales_kpis(spark, awkward, output, batches=5)
+    assert_matches_definition(result, "stream_sales_kpis", awkward)
+
+
 def test_a_late_push_joins_two_bursts(inbox, store):
     def push(number, minute, *folders):
         return event(number, "pull_request", "fix", f"2024-01-01 10:{minute:02d}", folders)
