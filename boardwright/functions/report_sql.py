@@ -35,6 +35,11 @@ def table_names(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TABLE_NAME), 0), F.lower)
 
 
+def table_alias(name: Column) -> Column:
+    """The alias in ``"alias"."schema"."table"``."""
+    return _name_part(name, 1)
+
+
 def with_tables_replaced(sql: Column | str, replacements: Column | str) -> Column:
     """A query with the texts of an array in the places of its table names, in order."""
     pieces = F.zip_with(
@@ -54,12 +59,17 @@ def declared_table(name: Column, resources: Column | str = "required_resources")
 
     The first entry with that alias counts, whatever its ASCII case; ``declared`` tells if any does.
     """
-    pieces = F.split(name, '"')
-    entry = F.get(F.filter(resources, lambda entry: ascii_lower(entry["alias"]) == pieces[1]), 0)
+    alias = table_alias(name)
+    entry = F.get(F.filter(resources, lambda entry: ascii_lower(entry["alias"]) == alias), 0)
     return F.struct(
-        pieces[1].alias("alias"),
-        pieces[3].alias("schema_name"),
-        pieces[5].alias("table_name"),
+        alias.alias("alias"),
+        _name_part(name, 2).alias("schema_name"),
+        _name_part(name, 3).alias("table_name"),
         entry["url"].alias("url"),
         entry.isNotNull().alias("declared"),
     )
+
+
+def _name_part(name: Column, number: int) -> Column:
+    """The text inside the first, second or third pair of double quotes."""
+    return F.substring_index(F.substring_index(name, '"', 2 * number), '"', -1)

@@ -16,6 +16,10 @@ SOURCE_SUFFIX = ".tsx"
 DECLARATION_MARKER = "export const REQUIRED_DATABASES"
 PREVIEW_SUFFIX = " (Preview)"
 
+_PREVIEW_ENDING = rf":([^:]+){re.escape(PREVIEW_SUFFIX)}\z"
+_WHOLE_DECLARATION = re.escape(DECLARATION_MARKER) + r"[^\]]*\]"
+_DECLARED_SHARE = r'path:\s*"([^"]*)",\s*alias:\s*"([^"]*)"'
+
 
 def is_preview_branch() -> Column:
     """Whether the folders of ``branch`` are published as previews."""
@@ -56,6 +60,31 @@ def count_declarations(source: Column | str, marker: str = DECLARATION_MARKER) -
     return F.regexp_count(source, F.lit(_through_line_end(marker)))
 
 
+def declared_shares(source: Column | str) -> Column:
+    """The ``url`` and ``alias`` entries of all declarations in a source; null if it has none."""
+
+    def share(entry: Column) -> Column:
+        url, alias = (F.regexp_extract(entry, _DECLARED_SHARE, group) for group in (1, 2))
+        return F.struct(url.alias("url"), alias.alias("alias"))
+
+    declarations = F.regexp_extract_all(source, F.lit(_WHOLE_DECLARATION), 0)
+    entries = F.transform(
+        declarations, lambda text: F.regexp_extract_all(text, F.lit(_DECLARED_SHARE), 0)
+    )
+    return F.when(F.size(declarations) > 0, F.transform(F.flatten(entries), share))
+
+
+def manifest_text(report_id: Column, title: Column, description: Column, resources: Column) -> Column:
+    """A manifest with these members as indented JSON, nulls included."""
+    members = F.struct(
+        report_id.alias("id"),
+        title.alias("title"),
+        description.alias("description"),
+        resources.alias("requiredResources"),
+    )
+    return F.to_json(members, {"ignoreNullFields": "false", "pretty": "true"})
+
+
 def preview_title(title: Column, branch: Column) -> Column:
     """``TITLE:BRANCH (Preview)``, or the plain title if the branch is null or empty."""
     suffixed = F.concat(title, F.lit(":"), branch, F.lit(PREVIEW_SUFFIX))
@@ -64,8 +93,12 @@ def preview_title(title: Column, branch: Column) -> Column:
 
 def preview_branch(title: Column | str) -> Column:
     """The branch that a title is a preview of; null for any other title."""
-    pattern = rf":([^:]+){re.escape(PREVIEW_SUFFIX)}\z"
-    return F.nullif(F.regexp_extract(title, pattern, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(title, _PREVIEW_ENDING, 1), F.lit(""))
+
+
+def live_title(title: Column | str) -> Column:
+    """The title of the report that a preview stands in for; any other title as it is."""
+    return F.regexp_replace(title, _PREVIEW_ENDING, "")
 
 
 def markdown_link_row(title: Column | str, report_id: Column | str) -> Column:

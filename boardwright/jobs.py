@@ -1,6 +1,7 @@
 """Every job in one place. Each is called as ``job(spark, source, **options)``."""
 
 from boardwright.plans.branches.activity import monthly_deploy_activity
+from boardwright.plans.branches.merges import merge_dry_run
 from boardwright.plans.branches.previews import (
     preview_comment_pages,
     preview_comments,
@@ -34,6 +35,7 @@ from boardwright.plans.estimates.sketches import (
     approx_trailing_products,
 )
 from boardwright.plans.lineage.columns import report_column_lineage, share_column_usage
+from boardwright.plans.lineage.comparison import preview_result_changes
 from boardwright.plans.lineage.execution import run_report_queries
 from boardwright.plans.lineage.shares import (
     repoint_share,
@@ -70,6 +72,8 @@ from boardwright.plans.registry.edits import (
 from boardwright.plans.registry.titles import duplicate_titles, lookup_by_title, registry_drift
 from boardwright.plans.repository.changes import preview_changes
 from boardwright.plans.repository.checkout import read_manifests, read_text_files
+from boardwright.plans.repository.scaffold import scaffold_manifests
+from boardwright.plans.repository.source_checks import check_sources
 from boardwright.plans.repository.validation import (
     declaration_mismatches,
     normalize_resources,
@@ -84,6 +88,7 @@ from boardwright.plans.trends.monthly import (
     monthly_kpis,
     product_monthly_revenue,
 )
+from boardwright.streaming.delays import stream_order_delays
 from boardwright.streaming.orders import stream_daily_orders, stream_unmatched_lines
 from boardwright.streaming.previews import stream_preview_lifecycle, stream_push_bursts
 from boardwright.streaming.registry import stream_registry_edits
@@ -137,6 +142,8 @@ __all__ = [
     "normalize_resources",
     "strip_declaration",
     "declaration_mismatches",
+    "check_sources",
+    "scaffold_manifests",
     "preview_changes",
     "publish_reports",
     "publish_changed_reports",
@@ -158,9 +165,11 @@ __all__ = [
     "report_column_lineage",
     "share_column_usage",
     "run_report_queries",
+    "preview_result_changes",
     "preview_comments",
     "preview_comment_pages",
     "stale_previews",
+    "merge_dry_run",
     "contested_folders",
     "branch_collisions",
     "stacked_branch_roots",
@@ -169,6 +178,7 @@ __all__ = [
     "stream_monthly_revenue",
     "stream_category_revenue",
     "stream_daily_orders",
+    "stream_order_delays",
     "stream_unmatched_lines",
     "stream_registry_edits",
     "stream_preview_lifecycle",

@@ -28,8 +28,8 @@ def lookup_by_title(registry: DataFrame, title: str) -> DataFrame:
     return registry.where(F.col("title") == title).select("id")
 
 
-def title_match_counts(registry: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per incoming title, the ``claims`` on it and its ``matches`` in the registry.
+def title_counts(registry: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per title of either table, the incoming ``claims`` on it and its ``matches`` in the registry.
 
     ``matched_id`` is the matching report's id if there is exactly one.
     """
@@ -43,7 +43,21 @@ def title_match_counts(registry: DataFrame, incoming: DataFrame) -> DataFrame:
             F.count("id").alias("matches"),
             F.when(F.count("id") == 1, F.min("id")).alias("matched_id"),
         )
-        .where("claims > 0")
+    )
+
+
+def title_match_counts(registry: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The :func:`title_counts` of the incoming titles only."""
+    return title_counts(registry, incoming).where("claims > 0")
+
+
+def publishing_outcome() -> Column:
+    """What becomes of a folder, given its ``error`` and its title's ``claims`` and ``matches``."""
+    return (
+        F.when(F.col("error").isNotNull(), "invalid")
+        .when(_conflict().isNotNull(), "conflict")
+        .when(F.col("matches") == 1, "update")
+        .otherwise("create")
     )
 
 
@@ -137,30 +151,27 @@ def repoint_share(registry: DataFrame, old_url: str, new_url: str) -> DataFrame:
     )
 
 
+def _conflict() -> Column:
+    return F.when(F.col("claims") > 1, "title_shared_by_folders").when(
+        F.col("matches") > 1, "title_shared_by_reports"
+    )
+
+
 def _decide(registry: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     checked = incoming.selectExpr(
         *key,
         "if(error IS NULL, title, NULL) AS title",
         "coalesce(error, if(title IS NULL, 'no_title', NULL)) AS error",
     )
-    conflict = F.when(F.col("claims") > 1, "title_shared_by_folders").when(
-        F.col("matches") > 1, "title_shared_by_reports"
-    )
-    outcome = (
-        F.when(F.col("error").isNotNull(), "invalid")
-        .when(conflict.isNotNull(), "conflict")
-        .when(F.col("matches") == 1, "update")
-        .otherwise("create")
-    )
     matched_id = F.when(F.col("outcome") == "update", F.col("matched_id"))
     return (
         lookup_join(checked, title_match_counts(registry, checked), ["title"])
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", publishing_outcome())
         .select(
             *key,
             "title",
             "outcome",
-            F.coalesce("error", conflict).alias("reason"),
+            F.coalesce("error", _conflict()).alias("reason"),
             "matches",
             matched_id.alias("matched_id"),
             matched_id.when(F.col("outcome") == "create", unused_id(registry)).alias("id"),

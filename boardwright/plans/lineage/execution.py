@@ -28,8 +28,9 @@ from boardwright.sources.workspace import materialize
 # Statements that run as one Spark job, in which they share their common scans and shuffles.
 STATEMENTS_PER_JOB = 32
 
+QUERY_RESULTS = "query_results"
+
 _QUERY_KEY = ["id", "query_number"]
-_RESULTS = "query_results"
 _RESULT_COLUMNS = "statement_id string, row string, error string"
 
 
@@ -45,18 +46,26 @@ def run_report_queries(
     on ``source``. The outcome is stored as ``query_runs``, and the rows that the queries returned
     as JSON in ``query_results``, under their ``statement_id``.
     """
+    return run_queries(TableStore(spark, output), source, scan_registry(spark, source), mounts)
+
+
+def run_queries(
+    store: TableStore, source: Source, reports: DataFrame, mounts: Mapping[str, Source] | None
+) -> DataFrame:
+    """Run the queries of ``reports``, store their results and runs, and return the runs."""
+    spark = store.spark
     mounts = {SALES_SHARE_URL: source} if mounts is None else mounts
     share_tables = read_table(spark, source, "share_tables")
-    queries = materialize(_statements(scan_registry(spark, source), list(mounts)))
+    queries = materialize(_statements(reports, list(mounts)))
     problems = materialize(_problems(queries, share_tables, list(mounts)))
     runnable = _distinct_statements(queries.join(problems, _QUERY_KEY, "left_anti"))
     session = ReportSession(spark, mounts)
-    with TableStore(spark, output).transaction() as pending:
-        pending.clear(_RESULTS, StructType.fromDDL(_RESULT_COLUMNS))
+    with store.transaction() as pending:
+        pending.clear(QUERY_RESULTS, StructType.fromDDL(_RESULT_COLUMNS))
         for statements in batched(runnable.toLocalIterator(), STATEMENTS_PER_JOB):
             _store_results(pending, session, statements)
         checked = queries.join(problems, _QUERY_KEY, "left")
-        return pending.replace("query_runs", _runs(checked, pending.read(_RESULTS)))
+        return pending.replace("query_runs", _runs(checked, pending.read(QUERY_RESULTS)))
 
 
 def _statements(registry: DataFrame, mounted: list[str]) -> DataFrame:
@@ -102,10 +111,10 @@ def _store_results(pending: Transaction, session: ReportSession, statements: Seq
     """Run statements together. If one fails on the data, halve the group until it stands alone."""
     results = reduce(DataFrame.unionByName, (_result(session, row) for row in statements))
     try:
-        pending.append(_RESULTS, results)
+        pending.append(QUERY_RESULTS, results)
     except PySparkException as error:
         if len(statements) == 1:
-            pending.append(_RESULTS, _failure(session, statements[0], error))
+            pending.append(QUERY_RESULTS, _failure(session, statements[0], error))
             return
         half = len(statements) // 2
         _store_results(pending, session, statements[:half])

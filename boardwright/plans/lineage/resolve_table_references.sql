@@ -13,12 +13,5 @@ declared AS (
     FROM named
 )
 SELECT id, parts[1] AS alias, parts[2] AS schema_name, parts[3] AS table_name, mentions, entry.url,
-       CASE WHEN entry IS NULL THEN 'undeclared_alias'
-            WHEN NOT EXISTS (SELECT 1 FROM share_tables s WHERE s.url = entry.url) THEN 'unknown_share'
-            WHEN NOT EXISTS (
-                SELECT 1 FROM share_tables s
-                WHERE s.url = entry.url AND regexp_full_match(s.schema_name || s.table_name, '\w+')
-                  AND lower(s.schema_name) = parts[2] AND lower(s.table_name) = parts[3]
-            ) THEN 'unknown_table'
-            ELSE 'ok' END AS status
+       {{table_status}} AS status
 FROM declared

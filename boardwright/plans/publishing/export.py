@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.functions.reports import folder_name, manifest_path, resources_text, source_path
+from boardwright.functions.reports import (
+    folder_name,
+    manifest_path,
+    manifest_text,
+    resources_text,
+    source_path,
+)
 from boardwright.operators.manifests import is_manifest, is_source
 from boardwright.plans.stored_registry import current_registry
 from boardwright.sources.file_tree import read_files, write_files
@@ -34,10 +40,7 @@ def export_reports(spark: SparkSession, source: Source, output: str | None = Non
 
 
 def _folder_files(reports: DataFrame) -> DataFrame:
-    members = F.struct(
-        "id", "title", "description", F.col("required_resources").alias("requiredResources")
-    )
-    manifest = F.to_json(members, {"ignoreNullFields": "false", "pretty": "true"})
+    manifest = manifest_text(*map(F.col, ("id", "title", "description", "required_resources")))
     files = F.create_map(source_path("id"), F.col("content"), manifest_path("id"), manifest)
     return reports.select(F.explode(files).alias("path", "content"))
 

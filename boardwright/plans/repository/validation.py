@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions import reports
@@ -12,9 +10,6 @@ from boardwright.operators.manifests import manifests_of, report_folders
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_table
 
-_DECLARATION = re.escape(reports.DECLARATION_MARKER) + r"[^\]]*\]"
-_DECLARED_SHARE = r'path:\s*"([^"]*)",\s*alias:\s*"([^"]*)"'
-
 
 def validate_manifests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Whether each folder could be published, and if not, why.
@@ -62,7 +57,7 @@ def declaration_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     Local preview follows the source and the published report the manifest, so they would differ.
     """
     files = read_table(spark, source, "report_files")
-    folders = report_folders(files, source=_declared_shares(F.col("content")))
+    folders = report_folders(files, source=reports.declared_shares("content"))
     differences = F.create_map(
         F.lit("manifest"),
         F.array_except("required_resources", "source"),
@@ -74,17 +69,3 @@ def declaration_mismatches(spark: SparkSession, source: Source) -> DataFrame:
         .select("branch", "name", F.explode(differences).alias("only_in", "shares"))
         .select("branch", "name", F.inline("shares"), "only_in")
     )
-
-
-def _declared_shares(source: Column) -> Column:
-    """The ``url`` and ``alias`` entries of all declarations in a source; null if it has none."""
-
-    def share(entry: Column) -> Column:
-        url, alias = (F.regexp_extract(entry, _DECLARED_SHARE, group) for group in (1, 2))
-        return F.struct(url.alias("url"), alias.alias("alias"))
-
-    declarations = F.regexp_extract_all(source, F.lit(_DECLARATION), 0)
-    entries = F.transform(
-        declarations, lambda text: F.regexp_extract_all(text, F.lit(_DECLARED_SHARE), 0)
-    )
-    return F.when(F.size(declarations) > 0, F.transform(F.flatten(entries), share))

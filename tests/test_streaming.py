@@ -4,6 +4,7 @@ import pytest
 
 from boardwright import jobs
 from boardwright.sources.store import TableStore
+from boardwright.streaming.delays import maintain_order_delays
 from boardwright.streaming.feeds import read_feed
 from boardwright.streaming.orders import give_up_waiting, maintain_unmatched_lines
 from boardwright.streaming.previews import maintain_live_previews, maintain_push_bursts
@@ -28,7 +29,9 @@ class Inbox:
         self._deliveries += 1
         for table, rows in tables.items():
             write_table(self._root / table / f"{self._deliveries}.parquet", table, rows)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
 
 @pytest.fixture
@@ -51,7 +54,8 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward
     assert_matches_definition(job(spark, awkward, output, batches=4), name, awkward)
 
     store = TableStore(spark, output)
-    assert store.progress["batch"] == 3
+    # Two of the periods have orders. Each advances a watermark, for which Spark runs another batch.
+    assert store.progress["batch"] == (5 if name == "stream_order_delays" else 3)
     if name == "stream_daily_orders":
         unusable = "SELECT * FROM sales_orders WHERE order_id IS NULL OR order_date IS NULL"
         assert_same_rows(spark.read.parquet(f"{output}/rejected_orders"), sql_rows(awkward, unusable))
@@ -117,3 +121,15 @@ def test_alerts_wait_for_a_lagging_feed_and_old_orders_are_forgotten(inbox, stor
     for _ in range(2):
         give_up_waiting(store)
     assert alerts() == [2, 3]
+
+
+def test_old_days_leave_the_state_but_no_late_order_is_dropped(inbox, store):
+    writer = maintain_order_delays(inbox.stream("sales_orders"), store)
+    for day in (1, 2, 10):
+        inbox.deliver(writer, sales_orders=[order(day, "2024-01-01", loaded=f"2024-01-{day:02d}")])
+    query = inbox.deliver(writer, sales_orders=[order(0, "2023-01-10", loaded="2024-01-10")])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert_same_rows(
+        store.read("order_delays").selectExpr("day(day)", "received", "late", "most_days_late"),
+        [(1, 1, 0, 0), (2, 1, 0, 1), (10, 2, 2, 365)],
+    )
