@@ -7,11 +7,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from boardwright import jobs
 from boardwright.session import build_session
+from boardwright.sources.workspace import temporary_results
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
 
 # How each kind of argument is read. Moments default to the present, unlike in a bare Python call.
 _OPTIONS_BY_TYPE = {
@@ -24,27 +34,37 @@ _OPTIONS_BY_TYPE = {
     "date | None": {"type": date.fromisoformat, "default": None, "help": "default: today"},
     "datetime | None": {"type": datetime.fromisoformat, "default": None, "help": "default: now"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "*"},
-    "Mapping[str, Source] | None": {
-        "type": lambda text: tuple(text.split("=", 1)),
-        "nargs": "+",
-        "metavar": "URL=LOCATION",
-    },
+    "Mapping[str, Source] | None": {"type": _assignment, "nargs": "+", "metavar": "URL=LOCATION"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("source", help="a folder of TABLE.parquet, or catalog:DATABASE")
+    common.add_argument("--save", help="a new folder for the result, instead of showing it")
+    common.add_argument("--master", help="where Spark runs; default: as spark-submit says")
+    common.add_argument(
+        "--conf", type=_assignment, action="append", metavar="KEY=VALUE", help="a Spark setting"
+    )
+
     parser = argparse.ArgumentParser(prog="boardwright")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name in jobs.__all__:
         job = getattr(jobs, name)
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.add_argument("source", help="a folder of TABLE.parquet, or catalog:DATABASE")
-        command.add_argument("--save", help="a new folder for the result, instead of showing it")
+        command = commands.add_parser(
+            name,
+            parents=[common],
+            help=description.split("\n")[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _spark, _source, *options = inspect.signature(job).parameters.values()
         for option in options:
             settings = {"default": option.default, **_OPTIONS_BY_TYPE[option.annotation]}
+            if settings["default"]:
+                settings["help"] = "default: %(default)s"
             command.add_argument(f"--{option.name.replace('_', '-')}", **settings)
     return parser
 
@@ -55,8 +75,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, destination = getattr(jobs, options.pop("job")), options.pop("save")
     if options.get("mounts"):
         options["mounts"] = dict(options["mounts"])
-    result = job(build_session(), **options)
-    if destination:
-        result.write.parquet(destination)
-    else:
-        result.show(50, truncate=60)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("boardwright").setLevel(logging.INFO)
+
+    spark = build_session(options.pop("master"), dict(options.pop("conf") or []))
+    with temporary_results():
+        result = job(spark, **options)
+        if destination:
+            result.write.parquet(destination)
+        else:
+            result.show(50, truncate=60)

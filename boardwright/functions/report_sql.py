@@ -17,6 +17,7 @@ _KEYWORDS = (
 
 PLAIN_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})\b)[a-z_]\w*+"
 TABLE_NAME = r'"\w+"\."\w+"\."\w+"'
+UNNAMED_TABLE = rf'(?i)"\w+"\."\w+"\.("\w+")(?!\s*(?:as\b|"|{PLAIN_NAME}))'
 
 
 def ascii_lower(name: Column | str) -> Column:
@@ -50,8 +51,7 @@ def with_tables_replaced(sql: Column | str, replacements: Column | str) -> Colum
 
 def with_short_names(sql: Column | str) -> Column:
     """A query in which each table that had no short name goes by its own last name."""
-    unnamed = rf'(?i)"\w+"\."\w+"\.("\w+")(?!\s*(?:as\b|"|{PLAIN_NAME}))'
-    return F.regexp_replace(sql, unnamed, "$0 AS $1")
+    return F.regexp_replace(sql, UNNAMED_TABLE, "$0 AS $1")
 
 
 def declared_table(name: Column, resources: Column | str = "required_resources") -> Column:

@@ -19,6 +19,7 @@ from boardwright.functions.calendar import in_trailing_months, month_bucket
 from boardwright.functions.money import line_revenue
 from boardwright.operators.joins import in_key_range, lookup_join
 from boardwright.sources.tables import cast_columns
+from boardwright.sources.workspace import materialize
 
 Keys = Sequence[Column | str]
 
@@ -88,10 +89,19 @@ def left_join_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(cast_columns(lines, {"order_id": LongType()}), "order_id", "left")
 
 
-def join_categories(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each line once per ``category_name`` of its product, standing for ``listings`` matches."""
+def join_categories(
+    lines: DataFrame, products: DataFrame, categories: DataFrame, measure_first: bool = False
+) -> DataFrame:
+    """Each line once per ``category_name`` of its product, standing for ``listings`` matches.
+
+    For single lines rather than totals, pass ``measure_first``. The listings are then written out
+    beforehand, and if they turn out small, the lines are never shuffled.
+    """
     keyed = cast_columns(lines, {"product_id": LongType()})
-    return lookup_join(keyed, product_listings(products, categories), ["product_id"], "inner")
+    listings = product_listings(products, categories)
+    if measure_first:
+        listings = materialize(listings)
+    return lookup_join(keyed, listings, ["product_id"], "inner")
 
 
 def weighted(totals: DataFrame, weight: str) -> DataFrame:
@@ -126,8 +136,8 @@ def order_category_revenue(
 ) -> DataFrame:
     """``lines`` and ``revenue`` per ``order_id`` and ``category_name``."""
     amounts = lines.withColumns({"lines": F.lit(1), "revenue": line_revenue()})
-    filed = weighted(join_categories(amounts, products, categories), "listings")
-    return roll_up(filed, ["order_id", "category_name"])
+    filed = join_categories(amounts, products, categories, measure_first=True)
+    return roll_up(weighted(filed, "listings"), ["order_id", "category_name"])
 
 
 def category_month_revenue(

@@ -51,7 +51,7 @@ def discount_response(spark: SparkSession, source: Source) -> DataFrame:
     sales = SalesTables(spark, source)
     usable = sales.lines.where("quantity > 0 AND discount >= 0 AND discount < 1")
     counted = (
-        join_categories(usable, sales.products, sales.categories)
+        join_categories(usable, sales.products, sales.categories, measure_first=True)
         .groupBy("category_name", "discount", "quantity")
         .agg(F.sum("listings").alias("lines"))
         .withColumns({"x": F.col("discount").cast("double"), "y": F.ln("quantity")})

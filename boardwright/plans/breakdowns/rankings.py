@@ -47,23 +47,25 @@ def order_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The exact spread of order values in each country, which the average hides.
 
     A percentile is the value at that share of the sorted orders, rounded up to a whole place.
+    Equal values are counted first, so only the distinct ones are sorted.
     """
     sales = SalesTables(spark, source)
     values = (
         order_revenue(sales.orders, sales.lines, ["ship_country"])
         .where(F.col("revenue").isNotNull())
-        .select("ship_country", "order_id", as_double("revenue"))
+        .groupBy("ship_country", as_double("revenue"))
+        .agg(F.count("*").alias("orders"))
     )
 
     def percentile(percent: int) -> Column:
-        reached = F.col("position") * 100 >= F.col("group_rows") * percent
+        reached = F.col("running_orders") * 100 >= F.col("group_orders") * percent
         return F.min(F.when(reached, F.col("revenue"))).alias(f"p{percent}")
 
     return (
-        running_totals(values, ["ship_country"], ["revenue", "order_id"])
+        running_totals(values, ["ship_country"], ["revenue"], ["orders"])
         .groupBy("ship_country")
         .agg(
-            F.count("*").alias("orders"),
+            F.sum("orders").alias("orders"),
             F.min("revenue").alias("smallest"),
             *map(percentile, PERCENTILES),
             F.max("revenue").alias("largest"),

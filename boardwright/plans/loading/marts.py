@@ -16,6 +16,7 @@ from boardwright.plans.loading.loads import loads_between
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source
+from boardwright.sources.workspace import materialize
 
 SUMMARY_KEYS = ["month", "ship_country"]
 
@@ -31,7 +32,7 @@ def build_sales_fact(spark: SparkSession, source: Source, output: str | None = N
     )
     headers = order_copies(sales.orders, [order_month(), "ship_country"])
     known_categories = sales.categories.withColumn("has_category", F.lit(True))
-    listings = (
+    listings = materialize(
         sales.products.join(known_categories, "category_id", "left")
         .groupBy("product_id", "category_name", "has_category")
         .agg(F.count("*").alias("listings"))

@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.functions.calendar import in_trailing_months, months_apart, trailing_start
+from boardwright.functions.calendar import months_apart, trailing_start
 from boardwright.functions.money import zero_fill
+from boardwright.operators.joins import in_key_range
 from boardwright.operators.sales import category_month_revenue
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.tables import Source
@@ -34,10 +35,11 @@ def forecast_category_revenue(
     """Forecast the ``horizon`` months after ``learn_until``, next to what actually happened."""
     sales = SalesTables(spark, source)
     last_learned = trailing_start(learn_until, 1)
-    ahead = months_apart(last_learned, "order_date").between(1, horizon)
-    orders = sales.orders.where(in_trailing_months("order_date", learn_until, history) | ahead)
+    start, stop = trailing_start(learn_until, history), F.add_months(last_learned, horizon + 1)
+    orders = sales.orders.where((F.col("order_date") >= start) & (F.col("order_date") < stop))
+    lines = sales.lines.where(in_key_range(orders, "order_id"))
     monthly = materialize(
-        category_month_revenue(orders, sales.lines, sales.products, sales.categories).select(
+        category_month_revenue(orders, lines, sales.products, sales.categories).select(
             "category_name",
             months_apart(last_learned, "month").alias("step"),
             zero_fill("revenue").alias("revenue"),

@@ -14,7 +14,7 @@ from boardwright.functions.reports import (
 )
 from boardwright.operators.manifests import is_manifest, is_source
 from boardwright.plans.stored_registry import current_registry
-from boardwright.sources.file_tree import read_files, write_files
+from boardwright.sources.file_tree import read_files, spread_paths, write_files
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source
 
@@ -35,8 +35,7 @@ def export_reports(spark: SparkSession, source: Source, output: str | None = Non
     files = _folder_files(registry.where("content IS NOT NULL"))
     write_files(files, store.root)
     store.save("skipped_reports", registry.where("content IS NULL").select("id", "title"))
-    paths = files.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
-    return _reports_in(read_files(paths, store.root))
+    return _reports_in(read_files(spread_paths(files.select("path")), store.root))
 
 
 def _folder_files(reports: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from boardwright.operators.joins import lookup_join
 from boardwright.operators.sales import order_copies, product_listings, revenue_by, roll_up
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.tables import Source
+from boardwright.sources.workspace import materialize
 
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Why headline revenue and category bars differ: lines by how often each of them counts them."""
     sales = SalesTables(spark, source)
-    listings = (
+    listings = materialize(
         product_listings(sales.products, sales.categories)
         .groupBy("product_id")
         .agg(F.sum("listings").alias("listings"))

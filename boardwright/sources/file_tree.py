@@ -22,6 +22,13 @@ _FILES_PER_BATCH = 256
 _LISTING = "path string, is_folder boolean"
 
 
+def spread_paths(rows: DataFrame) -> DataFrame:
+    """Deal rows out by ``path`` to a fixed number of tasks: a file costs more than its bytes say."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), "path")
+
+
 def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     """The ``path``, relative to ``root``, of every file in the subfolder ``below``.
 
@@ -32,9 +39,9 @@ def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     start = spark.range(1, numPartitions=1).select(
         F.lit(below).alias("path"), F.lit(True).alias("is_folder")
     )
+    top = start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), _LISTING)
     return (
-        start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), _LISTING)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
+        spread_paths(top)
         .mapInArrow(lambda entries: _expand(entries, uri, recursive=True), _LISTING)
         .where("NOT is_folder")
         .select("path")
@@ -63,11 +70,9 @@ def write_files(files: DataFrame, root: str) -> None:
 
     A file gets its name only once it is complete, so retried tasks and reruns are harmless.
     """
-    spark = files.sparkSession
-    uri = Folder(spark, root).uri
-    encoded = files.select("path", F.col("content").cast("binary"))
-    spread = encoded.repartition(spark.sparkContext.defaultParallelism, "path")
-    written = spread.mapInArrow(lambda batches: _write(batches, uri), "files bigint")
+    uri = Folder(files.sparkSession, root).uri
+    encoded = spread_paths(files.select("path", F.col("content").cast("binary")))
+    written = encoded.mapInArrow(lambda batches: _write(batches, uri), "files bigint")
     written.write.format("noop").mode("append").save()
 
 

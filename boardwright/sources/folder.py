@@ -22,6 +22,7 @@ class Folder:
         return self._root.toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
         return self._files.exists(self._path(name))
 
     def create(self, name: str) -> None:
@@ -29,6 +30,7 @@ class Folder:
         self._files.mkdirs(self._path(name))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -54,3 +56,15 @@ class Folder:
 
     def _path(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)
+
+
+class ScratchFolder(Folder):
+    """A new, randomly named subfolder of ``parent``: the only kind of folder that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._root, True)

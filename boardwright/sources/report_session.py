@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardwright.sources.shares import read_shared
+from boardwright.functions.report_sql import TABLE_NAME, UNNAMED_TABLE
+from boardwright.sources.shares import Share, read_shared, resolve_name
 from boardwright.sources.tables import Source
 
 _SETTINGS = {
@@ -95,6 +96,19 @@ class ReportSession:
         )
 
 
+def query_shares(spark: SparkSession, shares: Sequence[Share], sql: str) -> DataFrame:
+    """The result of one report's query over ``shares``, for trying it out before publishing."""
+    session = ReportSession(spark, {share.url: share.location for share in shares})
+
+    def attach(name: re.Match[str]) -> str:
+        share, schema, table = resolve_name(shares, name[0])
+        view = f"shared_{name.start()}"
+        session.attach(view, share.url, schema, table)
+        return f" {view} "
+
+    return session.query(re.sub(TABLE_NAME, attach, re.sub(UNNAMED_TABLE, r"\g<0> AS \1", sql)))
+
+
 def _respell(found: re.Match[str]) -> str:
     """A literal, quoted name or word in Spark's spelling; nothing for a comment or semicolon."""
     text = found[0]

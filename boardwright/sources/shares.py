@@ -29,7 +29,13 @@ class Share:
 
 
 def scan_table(spark: SparkSession, shares: Sequence[Share], name: str) -> DataFrame:
-    """Read ``alias.schema.table`` from the first declared share with that alias.
+    """Read ``alias.schema.table`` from the first declared share with that alias."""
+    share, schema, table = resolve_name(shares, name)
+    return read_shared(spark, share.location, schema, table)
+
+
+def resolve_name(shares: Sequence[Share], name: str) -> tuple[Share, str, str]:
+    """The share, schema and table that ``alias.schema.table`` stands for.
 
     Names may be double-quoted, and their case doesn't matter.
     """
@@ -39,7 +45,7 @@ def scan_table(spark: SparkSession, shares: Sequence[Share], name: str) -> DataF
     alias, schema, table = (part.lower() for part in parts.groups())
     for share in shares:
         if share.alias.lower() == alias:
-            return read_shared(spark, share.location, schema, table)
+            return share, schema, table
     raise LookupError(f"no share is declared under the alias {alias!r}")
 
 

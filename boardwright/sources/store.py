@@ -12,6 +12,7 @@ Output of a stopped job is never named by a commit, and so never read. Nothing i
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -31,6 +32,8 @@ MAX_FOLDERS = 32
 _SEQUENCE = "_sequence"
 _DELETED = "_deleted"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -141,13 +144,16 @@ class TableStore(_Tables):
 
     A store keeps showing that commit until it makes one itself, so its reads never mix two
     states. ``progress`` holds the notes that commits carry, such as the last finished batch.
-    There is one writer at a time: a commit on top of an outdated state is refused.
+    There is one writer at a time: a commit on top of an outdated state is refused. Pass an
+    earlier ``version`` to read the tables as they were then.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, version: int | None = None
+    ) -> None:
         super().__init__(spark, (root or fresh_folder(spark)).rstrip("/"))
         self._folder = Folder(spark, self.root)
-        self.version = self._latest_version()
+        self.version = self._latest_version() if version is None else version
         if self.version:
             commit = json.loads(self._folder.read_text(_commit_file(self.version)))
             self.progress = commit["progress"]
@@ -165,12 +171,18 @@ class TableStore(_Tables):
         self._folder.write_once(_commit_file(self.version + 1), commit)
         self.version += 1
         self.progress, self._tables = pending.progress, pending._tables
+        _log.info("Committed version %d of %s in %s", self.version, sorted(tables), self.root)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a single table, and return it as written."""
         with self.transaction() as pending:
             return pending.replace(name, rows, partition_by)
 
+    def folders_in_use(self) -> list[str]:
+        """The folders that this version's tables consist of, which a cleanup has to keep."""
+        tables = self._tables.values()
+        return [f"{self.root}/{name}" for table in tables for name in table.folders + table.recent]
+
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so bisection finds the last without a listing."""
         present, absent = 0, 1

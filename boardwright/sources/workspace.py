@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwright.sources.folder import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -27,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """A path below the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/boardwright/{uuid.uuid4().hex}"
+    """A path below the shared folder that nothing else uses, for output that is to stay."""
+    return f"{shared_folder(spark)}/boardwright/outputs/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and gives the planner the true size, which decides about broadcasts.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scratch = ScratchFolder(spark, f"{shared_folder(spark)}/boardwright/scratch")
+    if cleanup := _cleanup.get():
+        cleanup.callback(scratch.remove)
+    rows.write.parquet(scratch.path)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block, once the block ends.
+
+    A job's DataFrame may still read such results, so save or collect it inside the block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from boardwright.sources.store import TableStore, Transaction
+from boardwright.sources.workspace import temporary_results
+
+_log = logging.getLogger(__name__)
 
 
 def commit_batches(
@@ -27,9 +31,10 @@ def commit_batches(
         if number < committed:
             raise RuntimeError(f"the checkpoint in {store.root} is older than its tables")
         if number == committed:
+            _log.info("Batch %d is already in %s", number, store.root)
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(batch=number) as pending:
+        with temporary_results(), store.transaction(batch=number) as pending:
             merge(batch, pending)
 
     return (

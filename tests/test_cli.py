@@ -23,6 +23,15 @@ def test_options_follow_the_jobs_arguments():
     assert cutoffs == [date(2024, 2, 1)]
 
 
+def test_settings_and_mounts_are_given_as_assignments(capsys):
+    parse = build_parser().parse_args
+    options = parse(["run_report_queries", "tables", "--conf", "a=b=c", "--mounts", "share:a=/a"])
+    assert (options.conf, options.mounts) == ([("a", "b=c")], [("share:a", "/a")])
+    with pytest.raises(SystemExit):
+        parse(["sales_kpis", "tables", "--conf", "a"])
+    assert "expected NAME=VALUE" in capsys.readouterr().err
+
+
 def test_a_result_is_shown_or_saved(spark, awkward, output, capsys):
     command = ["monthly_revenue", awkward, "--as-of", "2024-03-15"]
     main([*command, "--months", "1"])

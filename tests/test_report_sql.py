@@ -6,6 +6,8 @@ import re
 import pytest
 
 from boardwright import jobs
+from boardwright.sources.report_session import query_shares
+from boardwright.sources.shares import Share
 from boardwright.sources.store import TableStore
 from tests.compare import assert_same_rows, connect, rows_of, sql_rows
 from tests.tables import line, order, report, report_id
@@ -81,6 +83,15 @@ def test_queries_in_duckdbs_dialect_run_unchanged(spark, publish, output):
     assert_same_rows(rows, [(month, "varchar unnest(", *rest) for month, *rest in months])
 
 
+def test_a_single_query_can_be_tried_against_declared_shares(spark, publish):
+    shares = [Share(SALES, "Shop", publish())]
+    units = f"""select sales_orders.ship_country::VARCHAR as country, sum(d.quantity)
+                from {ORDERS} join {LINES} d using (order_id) group by all order by 2"""
+    assert rows_of(query_shares(spark, shares, units)) == [("FR", 4), ("DE", 5)]
+    with pytest.raises(LookupError, match="nobody"):
+        query_shares(spark, shares, 'select * from "nobody"."main"."visits"')
+
+
 def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publish, output):
     expected = {
         f"select count(*) from {ORDERS}": "ok",

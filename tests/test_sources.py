@@ -14,8 +14,9 @@ from boardwright import jobs
 from boardwright.sources import file_tree
 from boardwright.sources.schemas import SCHEMAS, SchemaMismatch
 from boardwright.sources.shares import Share, scan_table
+from boardwright.sources.store import TableStore
 from boardwright.sources.tables import read_table
-from boardwright.sources.workspace import materialize, shared_folder
+from boardwright.sources.workspace import materialize, shared_folder, temporary_results
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -92,6 +93,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(folder) for file in files)
 
 
+def test_a_block_removes_only_its_own_intermediate_results_even_if_it_fails(spark):
+    before = materialize(spark.range(1))
+    with pytest.raises(InterruptedError), temporary_results():
+        inside = materialize(spark.range(2))
+        stored = TableStore(spark).save("numbers", inside)
+        raise InterruptedError
+    after = materialize(spark.range(3))
+    assert not any(Path(file.removeprefix("file:")).parent.exists() for file in inside.inputFiles())
+    assert [rows.count() for rows in (before, stored, after)] == [1, 2, 3]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})

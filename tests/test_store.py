@@ -73,3 +73,13 @@ def test_compacting_appends_does_not_rewrite_the_settled_rows(spark, output, mon
             pending.append("log", spark.range(number, number + 1))
     assert settled < set(store.read("log").inputFiles())
     assert_same_rows(store.read("log"), [(number,) for number in range(103)])
+
+
+def test_an_earlier_version_stays_readable_but_takes_no_commit(spark, output, pairs):
+    for value in (1, 2):
+        TableStore(spark, output).save("table", pairs(("a", value)))
+    earlier, latest = TableStore(spark, output, version=1), TableStore(spark, output)
+    assert_same_rows(earlier.read("table"), [("a", 1)])
+    assert_same_rows(spark.read.parquet(*latest.folders_in_use()), [("a", 2)])
+    with pytest.raises(FileExistsError):
+        earlier.save("table", pairs(("a", 3)))
