@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def epoch_seconds(column: str) -> Column:
-    """A timestamp without a zone as whole seconds since 1970."""
-    return (F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+def calendar_seconds(column: str) -> Column:
+    """A timestamp without a zone as whole seconds since the year 1, which are never negative."""
+    return (F.col(column) - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
 
 
 def month_bucket(moment: Column | str) -> Column:

@@ -15,10 +15,12 @@ from boardwright.functions.reports import (
 
 FOLDER_KEY = ("branch", "name")
 
-# Members are declared as variants, because a string column would accept a number as text.
-_MEMBERS = "manifest struct<id: variant, title: variant, description: variant>, unreadable string"
-_ENTRIES = "requiredResources array<string>"
-_RESOURCES = "requiredResources array<struct<url: variant, alias: variant>>"
+# Read into a string column, the number 7 and the string "7" look alike. So every JSON string,
+# member names included, gets a leading mark before it is parsed.
+_MARK = "_"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MANIFEST = "struct<_id: string, _title: string, _description: string, _requiredResources: string>"
+_RESOURCES = "array<struct<_url: string, _alias: string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,10 +39,10 @@ def is_source() -> Column:
 
 
 def normalize_resources(entries: Column) -> Column:
-    """Each entry's ``url`` and ``alias``, in order; null unless all of them are strings."""
+    """Each parsed entry's ``url`` and ``alias``, in order; null unless all of them are strings."""
     resources = F.transform(
         entries,
-        lambda entry: F.struct(*(_text(entry[name]).alias(name) for name in ("url", "alias"))),
+        lambda entry: F.struct(*(_text(entry, name).alias(name) for name in ("url", "alias"))),
     )
     complete = F.forall(resources, lambda r: r["url"].isNotNull() & r["alias"].isNotNull())
     return F.when(complete, resources)
@@ -53,31 +55,16 @@ def parse_manifests(rows: DataFrame) -> DataFrame:
     ``title``, ``description``, ``resource_count`` and ``required_resources`` filled, each of them
     if the manifest has it with the right type.
     """
-    raw = F.col("raw_manifest")
-    # Spark stops reading after the first value. Any text that follows it breaks at least one of
-    # these two wrappings.
-    as_member = F.concat(F.lit('{"manifest":'), raw, F.lit("}"))
-    as_element = F.concat(F.lit("["), raw, F.lit("]"))
-    readings = F.struct(
-        F.from_json(as_member, _MEMBERS, _STRICT_JSON).alias("document"),
-        F.json_array_length(as_element).alias("values"),
-        normalize_resources(F.from_json(raw, _RESOURCES)["requiredResources"]).alias("resources"),
-    )
     # Unlike a projection, a generator isn't copied into every filter that uses its result.
-    read = rows.withColumn("json", F.explode(F.array(readings)))
-
-    parsed = F.expr(
-        "json.document.manifest IS NOT NULL AND json.document.unreadable IS NULL"
-        " AND json.values <=> 1"
-    )
-    manifest = F.col("json.document.manifest")
-    untyped_entries = F.from_json(raw, _ENTRIES)["requiredResources"]
+    read = rows.select("*", F.inline(F.array(_readings(F.col("raw_manifest")))))
+    parsed = F.expr("member.manifest IS NOT NULL AND member.unreadable IS NULL AND elements <=> 1")
+    manifest = F.col("member.manifest")
+    listed = manifest[f"{_MARK}requiredResources"]
+    entries = F.when(listed.startswith("["), F.from_json(listed, _RESOURCES))
     members = {
-        "id": _text(manifest["id"]),
-        "title": _text(manifest["title"]),
-        "description": _text(manifest["description"]),
-        "resource_count": F.coalesce(F.array_size("json.resources"), F.array_size(untyped_entries)),
-        "required_resources": F.col("json.resources"),
+        **{name: _text(manifest, name) for name in ("id", "title", "description")},
+        "resource_count": F.json_array_length(listed),
+        "required_resources": normalize_resources(entries),
     }
     return read.select(
         *rows.columns,
@@ -146,5 +133,19 @@ def incoming_contents(files: DataFrame) -> DataFrame:
     )
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _readings(raw: Column) -> Column:
+    """A text read as the ``member`` of an object, and counted as the ``elements`` of an array.
+
+    Spark stops reading after the first value. Text that follows it breaks one of the two readings.
+    """
+    marked = F.regexp_replace(raw, _JSON_STRING, f'"{_MARK}$1"')
+    as_member = F.concat(F.lit('{"manifest":'), marked, F.lit("}"))
+    member = F.from_json(as_member, f"manifest {_MANIFEST}, unreadable string", _STRICT_JSON)
+    elements = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]")))
+    return F.struct(member.alias("member"), elements.alias("elements"))
+
+
+def _text(members: Column, name: str) -> Column:
+    """A member's value if it is a JSON string; else null."""
+    value = members[_MARK + name]
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))

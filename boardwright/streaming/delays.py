@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.functions.calendar import epoch_seconds
+from boardwright.functions.calendar import calendar_seconds
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
@@ -25,7 +25,7 @@ def maintain_order_delays(
     """
     days_late = F.datediff("loaded_at", "order_date")
     per_day = (
-        orders.withColumn("arrival", F.timestamp_seconds(epoch_seconds("loaded_at")))
+        orders.withColumn("arrival", F.timestamp_seconds(calendar_seconds("loaded_at")))
         .withWatermark("arrival", disorder)
         .groupBy(F.window("arrival", "1 day"), F.to_date("loaded_at").alias("day"))
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.functions.calendar import epoch_seconds
+from boardwright.functions.calendar import calendar_seconds
 from boardwright.sources.folder import Folder
 from boardwright.sources.schemas import SCHEMAS
 from boardwright.sources.tables import Source, read_table
@@ -80,7 +80,7 @@ class Replay:
         length = (max(moments) - min(moments)) // self._batches + 1
         staging = f"staging/{uuid.uuid4().hex}"
         for table, rows in self._tables.items():
-            period = F.floor((epoch_seconds(_arrival(rows)) - min(moments)) / length)
+            period = F.floor((calendar_seconds(_arrival(rows)) - min(moments)) / length)
             writer = rows.withColumn("period", period).write.partitionBy("period")
             writer.parquet(f"{self._root}/{staging}/{table}")
         schedule = {"staging": staging, "periods": self._batches}
@@ -100,7 +100,7 @@ def _arrival(rows: DataFrame) -> str:
 
 
 def _span(rows: DataFrame) -> list[int]:
-    """The first and last arrival in seconds since 1970; nothing for an empty table."""
+    """The first and last arrival in seconds; nothing for an empty table."""
     ends = rows.agg(F.min(_arrival(rows)).alias("first"), F.max(_arrival(rows)).alias("last"))
-    seconds = ends.withColumns({end: epoch_seconds(end) for end in ends.columns})
+    seconds = ends.withColumns({end: calendar_seconds(end) for end in ends.columns})
     return list(seconds.dropna().first() or [])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.functions.calendar import epoch_seconds
+from boardwright.functions.calendar import calendar_seconds
 from boardwright.functions.reports import folder_names
 from boardwright.operators.events import DELETE, PUSH, is_type, pushes_after
 from boardwright.operators.joins import lookup_join
@@ -144,7 +144,7 @@ def _logged_since(pending: Transaction, rows: DataFrame, moment: str) -> DataFra
 
 def _slot(moment: str) -> Column:
     """A fixed grid as wide as the gap: pushes to one branch in one slot always share a burst."""
-    return F.floor(epoch_seconds(moment) / BURST_GAP_SECONDS)
+    return F.floor(calendar_seconds(moment) / BURST_GAP_SECONDS)
 
 
 def _merged_spans(bursts: DataFrame, new_spans: DataFrame) -> DataFrame:

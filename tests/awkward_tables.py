@@ -58,6 +58,11 @@ BROKEN_MANIFESTS = [
     '{"title": "A", "requiredResources": [{"url": "u", "alias": "a"}, 1]}',
     '{"title": "A", "requiredResources": [{"url": 1, "alias": "a"}]}',
     '{"title": "A", "requiredResources": [{"url": "u", "Alias": "a"}]}',
+    '{"title": "A", "requiredResources": [[{"url": "u", "alias": "a"}]]}',
+    '{"requiredResources": ["", {"url": "u", "alias": "a"}], "title": "A"}',
+    '{"description": [{"a": 1, "a": 2}, {"id": "inner"}], "title": "A"}',
+    r'{"_title": "A", "\u0074itle": "_\"\\", "id": true, "description": "[]"}',
+    r'{"title": "A\"}',
 ]
 SOURCE_PIECES = [
     DECLARATION,

@@ -1,7 +1,7 @@
 """Column expressions, on cases worked out by hand."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from random import Random
 
@@ -105,6 +105,12 @@ def test_ids_from_names_are_repeatable_uuids(apply):
     assert str(uuid.UUID(first)) == first and uuid.UUID(first).version == 3
 
 
+def test_seconds_round_down_on_both_sides_of_1970(check):
+    around = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(1970, 1, 1, 0, 0, 0, 500_000)]
+    seconds = {moment: (moment - datetime.min) // timedelta(seconds=1) for moment in around}
+    check(calendar.calendar_seconds("x"), "timestamp_ntz", seconds)
+
+
 def test_month_series_includes_both_ends(apply):
     series = calendar.month_series("x", F.lit(date(2024, 3, 1)))
     months = [date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)]
