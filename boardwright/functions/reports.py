@@ -74,7 +74,9 @@ def declared_shares(source: Column | str) -> Column:
     return F.when(F.size(declarations) > 0, F.transform(F.flatten(entries), share))
 
 
-def manifest_text(report_id: Column, title: Column, description: Column, resources: Column) -> Column:
+def manifest_text(
+    report_id: Column, title: Column, description: Column, resources: Column
+) -> Column:
     """A manifest with these members as indented JSON, nulls included."""
     members = F.struct(
         report_id.alias("id"),

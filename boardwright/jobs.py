@@ -88,15 +88,17 @@ from boardwright.plans.trends.monthly import (
     monthly_kpis,
     product_monthly_revenue,
 )
+from boardwright.streaming.bursts import stream_push_bursts
 from boardwright.streaming.delays import stream_order_delays
-from boardwright.streaming.orders import stream_daily_orders, stream_unmatched_lines
-from boardwright.streaming.previews import stream_preview_lifecycle, stream_push_bursts
+from boardwright.streaming.orders import stream_daily_orders
+from boardwright.streaming.previews import stream_preview_lifecycle
 from boardwright.streaming.registry import stream_registry_edits
 from boardwright.streaming.revenue import (
     stream_category_revenue,
     stream_monthly_revenue,
     stream_sales_kpis,
 )
+from boardwright.streaming.unmatched import stream_unmatched_lines
 
 __all__ = [
     "sales_kpis",

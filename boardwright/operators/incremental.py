@@ -19,13 +19,13 @@ def add_to_totals(
     pending: Transaction, table: str, increments: DataFrame, keys: Sequence[str]
 ) -> None:
     """Add ``increments``, one row per key, to a stored table. Other keys aren't rewritten."""
-    measures = [field for field in increments.schema if field.name not in keys]
+    measures = dict(increments.drop(*keys).dtypes)
     stored = pending.read(table, increments.limit(0)).select(
-        *keys, F.struct(*(field.name for field in measures)).alias("stored")
+        *keys, F.struct(*measures).alias("stored")
     )
     sums = [
-        (F.col(field.name) + zero_fill(f"stored.{field.name}")).cast(field.dataType).alias(field.name)
-        for field in measures
+        (F.col(name) + zero_fill(f"stored.{name}")).cast(kind).alias(name)
+        for name, kind in measures.items()
     ]
     totals = null_safe_join(increments, stored, keys, "left").select(*keys, *sums)
     pending.upsert(table, totals, keys)

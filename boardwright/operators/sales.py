@@ -40,7 +40,7 @@ def is_first_of_order(attributes: Sequence[str], per: Sequence[str] = ()) -> Col
 def recent_sales(
     orders: DataFrame, lines: DataFrame, as_of: date | None = None, months: int = 12
 ) -> tuple[DataFrame, DataFrame]:
-    """The orders of the trailing months, and the lines that may be theirs. Both scans are pruned."""
+    """The orders of the trailing months, and the lines that may be theirs, from pruned scans."""
     recent = orders.where(in_trailing_months("order_date", as_of, months))
     return recent, lines.where(in_key_range(recent, "order_id"))
 

@@ -19,7 +19,11 @@ from boardwright.sources.tables import Source, read_table
 def monthly_deploy_activity(
     spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE, months: int = 12
 ) -> DataFrame:
-    """Preview and release deployments, folders, branches and deletes in each trailing month."""
+    """Preview and release deployments, folders, branches and deletes in each trailing month.
+
+    Every report folder that a push changes is one preview deployment, and every one that a merge
+    into the main branch changes is one release. The series shows the load on publishing.
+    """
     events = (
         read_table(spark, source, "repo_events")
         .where(in_trailing_months("occurred_at", as_of, months))

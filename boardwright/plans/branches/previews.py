@@ -57,7 +57,12 @@ def stale_previews(
     now: datetime | None = HOUSEKEEPING_TIME,
     idle_days: int = 30,
 ) -> DataFrame:
-    """Previews whose branch is unknown, deleted, merged, or idle at ``now`` (in UTC)."""
+    """Previews whose branch is unknown, deleted, merged, or idle at ``now`` (in UTC).
+
+    Cleanup on branch delete never reaches most of these. Each comes with its ``reason`` and the
+    time of the branch's last event; a branch is idle after ``idle_days`` without a push. Nothing is
+    removed.
+    """
     idle_since = (now or datetime.now(UTC).replace(tzinfo=None)) - timedelta(days=idle_days)
     events = read_table(spark, source, "repo_events").where(is_type(PUSH, MERGE, DELETE))
     last = last_events(events, ["event_type", "occurred_at"])

@@ -44,7 +44,11 @@ def branch_collisions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stacked_branch_roots(spark: SparkSession, source: Source) -> DataFrame:
-    """Where each branch's changes end up, and how many merges away that is; null in a circle."""
+    """Where each branch's changes end up, and how many merges away that is; null in a circle.
+
+    A branch's ``parent`` is the target of its last pull request. Unless it ``reaches_main``, its
+    changes will never be published.
+    """
     targeted = read_table(spark, source, "repo_events").where(
         is_type(PUSH) & F.col("base_branch").isNotNull() & (F.col("branch") != MAIN_BRANCH)
     )

@@ -75,10 +75,13 @@ def _shared_baskets(
         return _counted(_ordinary_pairs(ordinary))
     members = huge.join(frequent, "product_id", "left_semi")
     largest = top_per_group(members, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
-    aside = materialize(largest.groupBy("product_id").agg(F.collect_list("order_id").alias("aside")))
+    aside = materialize(
+        largest.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
+    )
     pairs = _counted(_ordinary_pairs(ordinary).unionByName(_huge_pairs(members, aside)))
     for side in "ab":
-        pairs = pairs.join(aside.toDF(f"product_{side}", f"aside_{side}"), f"product_{side}", "left")
+        product = f"product_{side}"
+        pairs = pairs.join(aside.toDF(product, f"aside_{side}"), product, "left")
     both_aside = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
     return pairs.select("product_a", "product_b", (F.col("baskets") + both_aside).alias("baskets"))
 

@@ -12,7 +12,11 @@ from boardwright.sources.tables import Source
 
 
 def discount_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """The revenue that each category gives away at each discount rate."""
+    """The revenue that each category gives away at each discount rate.
+
+    ``gross`` is the amount at list price, which splits into ``given_away`` and ``revenue``.
+    ``gross_share`` is the part of the category's gross that is sold at the rate.
+    """
     sales = SalesTables(spark, source)
     per_product = (
         sales.lines.dropna(subset=["unit_price", "quantity", "discount"])

@@ -15,7 +15,11 @@ PERCENTILES = (50, 90, 99)
 
 
 def product_revenue_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """All sold products by revenue, with the share of the business that the leaders make up."""
+    """All sold products by revenue, with the share of the business that the leaders make up.
+
+    ``position`` has no gaps, and the smaller id wins a tie. ``running_share`` is the part of all
+    revenue up to that position; it can pass 1 before the products that lose money.
+    """
     lines = SalesTables(spark, source).lines.where(F.col("product_id").isNotNull())
     per_product = revenue_by(lines, ["product_id"]).select(
         "product_id", zero_fill("revenue").alias("revenue")
@@ -27,7 +31,11 @@ def product_revenue_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_products_by_country(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
-    """Each country's best-selling products by revenue, with their names."""
+    """Each country's best-selling products by revenue, with their names.
+
+    A country has up to ``limit`` rows, and the smaller id wins a tie. Products that the catalogue
+    doesn't know are ranked too, without a name.
+    """
     sales = SalesTables(spark, source)
     priced = sales.lines.dropna(subset=["product_id", "unit_price", "quantity", "discount"])
     totals = (

@@ -15,7 +15,12 @@ from boardwright.sources.tables import Source
 
 
 def sales_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """All-time revenue, orders, average order value and countries, as one row."""
+    """All-time revenue, orders, average order value and countries, as one row.
+
+    Only orders that have lines, and lines that have an order, count. Both distinct counts are
+    exact, and the average is per order, from the unrounded revenue. Without any sales the amounts
+    are null and the counts 0.
+    """
     sales = SalesTables(spark, source)
     return dashboard.sales_kpis(sales.orders, sales.lines)
 
@@ -23,14 +28,23 @@ def sales_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_revenue(
     spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE, months: int = 12
 ) -> DataFrame:
-    """Revenue in millions for each trailing month, oldest first, with 0 for empty months."""
+    """Revenue in millions for each trailing month, oldest first, with 0 for empty months.
+
+    There are always ``months`` rows, ending with the whole calendar month of ``as_of``: a sortable
+    ``month``, a readable ``label`` and ``revenue_m`` to two places.
+    """
     sales = SalesTables(spark, source)
     orders, lines = recent_sales(sales.orders, sales.lines, as_of, months)
     return dashboard.monthly_revenue(orders, lines, as_of, months)
 
 
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """All-time revenue in millions per category name, largest first."""
+    """All-time revenue in millions per category name, largest first.
+
+    Categories of one name are one bar, and unsold ones have none. Lines count without an order but
+    not without a category, so the bars need not add up to the headline; ``revenue_reconciliation``
+    tells why.
+    """
     sales = SalesTables(spark, source)
     return dashboard.category_revenue(sales.lines, sales.products, sales.categories)
 

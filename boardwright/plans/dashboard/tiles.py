@@ -15,7 +15,11 @@ from boardwright.sources.tables import Source
 
 
 def country_kpi_tiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue, orders and average order value per country, as numbers and as tile text."""
+    """Revenue, orders and average order value per country, as numbers and as tile text.
+
+    This is the dashboard's top row for each ``ship_country``. An order that was sent with two
+    countries counts in both.
+    """
     sales = SalesTables(spark, source)
     return (
         order_revenue(sales.orders, sales.lines, ["ship_country"])
@@ -33,7 +37,11 @@ def country_kpi_tiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Every order row with its number of lines and its value, also if it has no lines."""
+    """Every order row with its number of lines and its value, also if it has no lines.
+
+    This is the list behind the tiles, for looking up single orders. Repeated order rows stay
+    repeated. ``revenue`` is rounded to cents, and ``display`` is its short text.
+    """
     sales = SalesTables(spark, source)
     per_order = revenue_by(sales.lines, ["order_id"]).withColumn(
         "revenue", scale_round("revenue", places=2)

@@ -30,7 +30,11 @@ def sampled_dashboard_preview(
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a sample of whole orders with their lines, and estimate the category bars from it."""
+    """Store a sample of whole orders with their lines, and estimate the category bars from it.
+
+    The stored ``sales_orders`` and ``order_details`` keep the same ids, so they still join, and
+    authors can try queries on them cheaply. The same ``seed`` always keeps the same orders.
+    """
     sales = SalesTables(spark, source)
     kept = is_sampled(fraction, seed)
     with TableStore(spark, output).transaction() as pending:

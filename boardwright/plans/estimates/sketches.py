@@ -31,7 +31,10 @@ TASKS_PER_MERGE = 1_000
 
 
 def approx_country_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Exact revenue per country, with the number of orders estimated by a sketch."""
+    """Exact revenue per country, with the number of orders estimated by a sketch.
+
+    ``orders_estimate`` has a standard error of 0.6%, and ``avg_order_value`` is based on it.
+    """
     sales = SalesTables(spark, source)
     orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", HLL_PRECISION))
     return (
@@ -75,7 +78,8 @@ def trailing_product_counts(
         return zero_fill(F.hll_sketch_estimate(merged))
 
     return (
-        unnest_series(sketches.withColumnRenamed("month", "sold_in"), trailing_months(as_of, months))
+        sketches.withColumnRenamed("month", "sold_in")
+        .transform(unnest_series, trailing_months(as_of, months))
         .groupBy("ship_country", "month")
         .agg(
             products_within(1).alias("month_products"),
@@ -85,7 +89,11 @@ def trailing_product_counts(
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The median and upper percentiles of order value in every month, without sorting it."""
+    """The median and upper percentiles of order value in every month, without sorting it.
+
+    The number of ``orders`` is exact. Each quantile is the value of a real order, whose rank is off
+    by at most 0.05% of the month's orders.
+    """
     sales = SalesTables(spark, source)
     dated = sales.orders.dropna(subset="order_date")
     quantiles = F.percentile_approx(
@@ -122,13 +130,13 @@ def approx_frequent_products(spark: SparkSession, source: Source, limit: int = 1
     )
     if summary.where(F.size("leaders") == limit).isEmpty():
         summary = _filled_up(summary, sold, limit)
-    ranked = F.sort_array(
-        F.transform("leaders", lambda top: F.struct((-top["count"]).alias("rank"), top.alias("top")))
-    )
-    return summary.select(F.posexplode(ranked).alias("index", "entry"), "total_lines").selectExpr(
+    # Negated counts put the most ordered product first, and the smallest id first among equals.
+    keyed = F.expr("transform(leaders, top -> struct(-top.count AS negated, top.item AS id))")
+    ranked = F.posexplode(F.sort_array(keyed)).alias("index", "leader")
+    return summary.select(ranked, "total_lines").selectExpr(
         "index + 1 AS position",
-        "entry.top.item AS product_id",
-        "entry.top.count AS lines_estimate",
+        "leader.id AS product_id",
+        "-leader.negated AS lines_estimate",
         "total_lines",
     )
 

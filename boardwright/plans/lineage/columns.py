@@ -46,7 +46,7 @@ def report_column_lineage(spark: SparkSession, source: Source) -> DataFrame:
 def share_column_usage(spark: SparkSession, source: Source) -> DataFrame:
     """For each share column, how many reports would break if it were dropped or renamed.
 
-    A column that may belong to several tables counts for each, so the warning errs on the safe side.
+    A column that may belong to several tables counts for each, to err on the safe side.
     """
     return (
         report_column_lineage(spark, source)

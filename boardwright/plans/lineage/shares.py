@@ -19,12 +19,14 @@ from boardwright.sources.workspace import materialize
 
 
 def share_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """How many reports and previews depend on each share, and whether it is unused or withdrawn."""
+    """How many reports and previews depend on each share, and whether it is unused or withdrawn.
+
+    An ``unused`` share can be retired. A ``withdrawn`` one offers no tables any more, so the
+    reports that still list it are broken.
+    """
     registry = scan_registry(spark, source)
-    users = registry.select(
-        F.explode(resource_urls()).alias("url"),
-        F.when(preview_branch("title").isNull(), "reports").otherwise("previews").alias("counts_as"),
-    )
+    role = F.when(preview_branch("title").isNull(), "reports").otherwise("previews")
+    users = registry.select(F.explode(resource_urls()).alias("url"), role.alias("counts_as"))
     aliases = registry.select(F.inline("required_resources")).dropna().distinct()
     tables = read_table(spark, source, "share_tables")
     counts = ("reports", "previews", "aliases", "table_count")
@@ -49,7 +51,11 @@ def repoint_share(
     old_url: str = SALES_SHARE_URL,
     new_url: str = f"{SALES_SHARE_URL}-v2",
 ) -> DataFrame:
-    """Move all published reports, previews included, from one share to its successor."""
+    """Move all published reports, previews included, from one share to its successor.
+
+    Only entries whose url is exactly ``old_url`` change, and they keep their alias, so no source
+    has to. Returns each report's new ``resources`` with the number of entries ``replaced``.
+    """
     store = TableStore(spark, output)
     moved = registry_changes.repoint_share(current_registry(store, source), old_url, new_url)
     with store.transaction() as pending:
@@ -58,7 +64,11 @@ def repoint_share(
 
 
 def resolve_table_references(spark: SparkSession, source: Source) -> DataFrame:
-    """Every table that a published report names, with its share or the reason that it has none."""
+    """Every table that a published report names, with its share or the reason that it has none.
+
+    The ``status`` is ``ok``, ``undeclared_alias`` (the report lists no such alias),
+    ``unknown_share`` (the share is gone) or ``unknown_table`` (the share lacks the table).
+    """
     mentioned = scan_registry(spark, source).select(
         "id", "required_resources", F.explode(table_names("content")).alias("name")
     )

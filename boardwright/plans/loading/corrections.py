@@ -20,7 +20,12 @@ def merge_order_corrections(
     output: str | None = None,
     cutoffs: Sequence[date] = (date(2024, 1, 1),),
 ) -> DataFrame:
-    """Merge the orders, load by load, into ``current_orders``, where the latest row of each wins."""
+    """Merge the orders, load by load, into ``current_orders``, with one row for each id.
+
+    The row loaded last wins; ties go to the later date and then the greater country. ``corrected``
+    marks the orders whose rows disagree. Loads are divided at the dates in ``cutoffs``, which don't
+    change the result.
+    """
     store = TableStore(spark, output)
     orders = read_table(spark, source, "sales_orders")
     for in_load in loads_between(cutoffs).values():

@@ -36,13 +36,21 @@ def convert_deliveries(staged: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def cast_line_keys(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
-    """The keys of each delivered line as integers, and which of them are unusable."""
+    """The keys of each delivered line as integers, and which of them are unusable.
+
+    Spaces around a number, a sign, leading zeros and a fraction are accepted. For anything else the
+    key is null and ``error`` names it, so no line vanishes. With ``strict`` the job fails instead.
+    """
     staged = read_table(spark, source, "staged_details").select("row_id", *LINE_KEYS)
     return convert_deliveries(staged, strict).select("row_id", *LINE_KEYS, "error")
 
 
 def join_staged_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Delivered lines with their orders. Lines with an unusable order key go to ``rejected_lines``."""
+    """Delivered lines with their orders, for looking at a delivery before it is loaded.
+
+    A row that was sent twice counts once. Lines whose order key is unusable are stored in
+    ``rejected_lines``, since a plain join would lose them unnoticed.
+    """
     staged = read_table(spark, source, "staged_details")
     unusable = F.col("order_id").isNotNull() & try_parse_key("order_id").isNull()
     TableStore(spark, output).save("rejected_lines", convert_deliveries(staged.where(unusable)))

@@ -58,7 +58,12 @@ def refresh_revenue_summary(
     output: str | None = None,
     cutoffs: Sequence[date] = (date(2024, 1, 1), date(2024, 3, 1)),
 ) -> DataFrame:
-    """Bring the stored ``revenue_summary`` by month and country up to date, load by load."""
+    """Bring the stored ``revenue_summary`` by month and country up to date, load by load.
+
+    Loads are divided at the dates in ``cutoffs``. Each one rewrites only the groups that it affects
+    and is recorded as done, so a restart counts nothing twice. Give later loads to
+    ``merge_sales_load``.
+    """
     store = TableStore(spark, output)
     sales = SalesTables(spark, source)
     for load, in_load in loads_between(cutoffs).items():

@@ -26,7 +26,12 @@ _ANY_NAME = ""
 def predict_product_category(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Predict every product's category from its name, and store the ``category_model``."""
+    """Predict every product's category from its name, and store the ``category_model``.
+
+    A product without a ``known_category_id`` is missing from the category bars, and the prediction
+    says where to file it. A product that has one is predicted as if it were new, which measures the
+    model. ``confidence`` is the chance that the model gives its answer.
+    """
     sales = SalesTables(spark, source)
     products = materialize(labelled_products(sales.products, sales.categories))
     model = TableStore(spark, output).save("category_model", learn_categories(products))

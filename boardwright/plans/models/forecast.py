@@ -32,7 +32,11 @@ def forecast_category_revenue(
     history: int = 36,
     horizon: int = 3,
 ) -> DataFrame:
-    """Forecast the ``horizon`` months after ``learn_until``, next to what actually happened."""
+    """Forecast the ``horizon`` months after ``learn_until``, next to what actually happened.
+
+    Only the ``history`` months up to ``learn_until`` are learned from, so ``actual`` against
+    ``forecast`` is a fair test of each category's forecast.
+    """
     sales = SalesTables(spark, source)
     last_learned = trailing_start(learn_until, 1)
     start, stop = trailing_start(learn_until, history), F.add_months(last_learned, horizon + 1)

@@ -21,7 +21,11 @@ _ROUNDING_NOISE = 1e-12
 def product_season_segments(
     spark: SparkSession, source: Source, segments: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Each regularly sold product's peak month, its segment and its distance to the segment."""
+    """Each regularly sold product's peak month, its segment and its distance to the segment.
+
+    Products with at least 24 order lines are grouped by how those lines spread over the months of
+    the year. A large ``distance`` marks a product whose season fits no segment well.
+    """
     sales = SalesTables(spark, source)
     profiles = materialize(season_profiles(sales.orders, sales.lines))
     return segment_profiles(profiles, segments, seed).select(

@@ -50,7 +50,7 @@ def publish_folders(
 def remove_dead_previews(
     pending: Transaction, registry: DataFrame, events: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Write and return the registry without the previews of deleted branches, and those previews."""
+    """Write and return the registry without deleted branches' previews, and those previews."""
     next_registry, removed = registry_changes.delete_previews(
         registry, deleted_branches(events), record=partial(pending.replace, "removed_previews")
     )

@@ -42,7 +42,12 @@ FOREIGN_KEYS = (
 def sales_quality_audit(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store how many rows of the four sales tables break each rule, after checking the schemas."""
+    """Store how many rows of the four sales tables break each rule, after checking the schemas.
+
+    The table ``audit`` has one row per table and rule, with the rows ``failed`` and ``checked``,
+    also where none failed. The rules cover null and repeated ids, dangling keys, and amounts that
+    are missing or out of range.
+    """
     for name in ROW_RULES:
         check_schema(name, read_as_stored(spark, source, name).schema)
     sales = SalesTables(spark, source)

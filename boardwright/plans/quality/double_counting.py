@@ -14,7 +14,13 @@ from boardwright.sources.workspace import materialize
 
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Why headline revenue and category bars differ: lines by how often each of them counts them."""
+    """Why the headline revenue and the category bars differ.
+
+    The headline counts a line once per row of its order, and the bars once per listing of its
+    product. Lines are grouped by whether these are ``none``, ``one`` or ``many``. ``kpi_revenue``
+    adds up to the headline, ``category_revenue`` to the bars, and ``line_revenue`` counts each line
+    once.
+    """
     sales = SalesTables(spark, source)
     listings = materialize(
         product_listings(sales.products, sales.categories)
@@ -42,7 +48,11 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeated_key_inflation(spark: SparkSession, source: Source) -> DataFrame:
-    """Every repeated order, product and category id, with the revenue it adds to the dashboard."""
+    """Every repeated order, product and category id, with the revenue it adds to the dashboard.
+
+    Each further copy of an id counts its lines once more. Sorted by ``extra_revenue``, this is the
+    list of which duplicates to remove first.
+    """
     sales = SalesTables(spark, source)
     per_order = revenue_by(sales.lines, ["order_id"])
     per_product = revenue_by(sales.lines, ["product_id"])

@@ -31,7 +31,12 @@ def parse_edit_ids(spark: SparkSession, source: Source, output: str | None = Non
 
 
 def update_content(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Give each report the content and resources of its last content edit."""
+    """Give each report the content and resources of its last content edit.
+
+    The last edit is the one made last, whenever it arrived, and may set a field to null. Returns
+    the whole registry with the winning ``edit_id``. Edits for no known report are stored in
+    ``rejected_edits``.
+    """
     registry = _apply(TableStore(spark, output), source, "content", registry_changes.update_content)
     return registry.select(
         "id", "title", "description", "content", "api_version", resources_text(), "edit_id"

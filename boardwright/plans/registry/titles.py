@@ -26,7 +26,11 @@ _DRIFT_FLAGS = {
 
 
 def lookup_by_title(spark: SparkSession, source: Source) -> DataFrame:
-    """For every title on the main branch, the published reports that carry it, or a null id."""
+    """For every title on the main branch, the published reports that carry it, or a null id.
+
+    Titles must be exactly equal. Publishing creates a report where ``matches`` is 0 and updates
+    where it is 1; it refuses a title with more ``matches`` or several ``folders``.
+    """
     registry = scan_registry(spark, source).select("title", "id")
     counts = materialize(title_match_counts(registry, manifests_of(read_branch(spark, source))))
     unambiguous = counts.where("matches <= 1").withColumn("id", F.col("matched_id"))
@@ -37,7 +41,11 @@ def lookup_by_title(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_titles(spark: SparkSession, source: Source) -> DataFrame:
-    """The reports whose shared title blocks publishing. Mere copies have the same ``same_as``."""
+    """The reports whose shared title blocks publishing. Mere copies have the same ``same_as``.
+
+    ``copies`` counts the reports with the title and ``variants`` the different ones among them. A
+    report whose ``same_as`` is another's id can be deleted without losing anything.
+    """
     registry = scan_registry(spark, source)
     shared = registry.groupBy("title").agg(F.count("*").alias("copies")).where("copies > 1")
     variant = fingerprint("description", "content", "api_version", "required_resources")
@@ -54,7 +62,11 @@ def duplicate_titles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def registry_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the main branch with the registry by title, without publishing anything."""
+    """Compare the main branch with the registry by title, without publishing anything.
+
+    Each title's ``status`` is ``conflict`` (not unique), ``unpublished`` (no report), ``unmanaged``
+    (no folder), ``changed`` or ``in_sync``; three flags tell what changed. Previews are left out.
+    """
     files = read_branch(spark, source)
     compared = F.struct(*_DRIFT_FLAGS)
     folders = (

@@ -31,7 +31,11 @@ def read_checkout(spark: SparkSession, tree: str, branch: str = MAIN_BRANCH) ->
 
 
 def read_text_files(spark: SparkSession, source: Source, tree: str | None = None) -> DataFrame:
-    """Every report's whole source file from ``tree``, by default a checkout of the main branch."""
+    """Every report's whole source file from ``tree``, by default a checkout of the main branch.
+
+    Each ``reports/NAME/NAME.tsx`` gives its ``path``, ``name``, ``size_bytes`` and its ``content``
+    byte for byte, also if it is empty or its name starts with ``_`` or ``.``.
+    """
     root = tree or check_out(spark, source)
     return file_tree.read_text_files(spark, root, REPORTS_FOLDER, is_source()).select(
         "path",

@@ -30,7 +30,11 @@ def validate_manifests(spark: SparkSession, source: Source, output: str | None =
 
 
 def normalize_resources(spark: SparkSession, source: Source) -> DataFrame:
-    """The shares that each manifest lists, in order. One bad entry drops its whole manifest."""
+    """The shares that each manifest lists, in order. One bad entry drops its whole manifest.
+
+    There is one row per ``branch``, folder ``name`` and ``position``, with the ``url`` and
+    ``alias`` exactly as publishing would hand them to the registry.
+    """
     manifests = manifests_of(read_table(spark, source, "report_files"))
     entries = F.posexplode("required_resources").alias("index", "entry")
     return manifests.select("branch", "name", entries).selectExpr(
@@ -39,7 +43,12 @@ def normalize_resources(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def strip_declaration(spark: SparkSession, source: Source) -> DataFrame:
-    """Every source without its local database declaration, flagged if one survives."""
+    """Every source without its local database declaration, flagged if one survives.
+
+    A published report may not declare its databases again. ``removed`` counts the lines cut, and
+    ``marker_left`` finds the sources that would still fail, such as one that ends in a declaration
+    without a line feed.
+    """
     files = read_table(spark, source, "report_files")
     stripped = reports.strip_declaration("content")
     return files.where(F.col("path").endswith(reports.SOURCE_SUFFIX)).select(

@@ -51,7 +51,12 @@ def kpi_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
-    """How each month's revenue grew in the months after it, because rows came late."""
+    """How each month's revenue grew in the months after it, because rows came late.
+
+    It tells how long a month's figure takes to settle. For each order ``month`` and delay in
+    ``months_late`` it gives the ``added_revenue``, and the ``stated_revenue`` that the dashboard
+    showed by then.
+    """
     sales = SalesTables(spark, source)
     dated = sales.orders.where(F.col("order_date").isNotNull())
     loaded = month_bucket("loaded_at")

@@ -34,7 +34,11 @@ from boardwright.sources.tables import Source
 def monthly_kpis(
     spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE, months: int = 12
 ) -> DataFrame:
-    """The headline figures of each trailing month, and how many of its orders have no lines."""
+    """The headline figures of each trailing month, and how many of its orders have no lines.
+
+    ``empty_orders`` shows months whose lines are still missing. A month without sales has zeros and
+    no average, and an order dated in two months counts in both.
+    """
     sales = SalesTables(spark, source)
     orders, lines = recent_sales(sales.orders, sales.lines, as_of, months)
     has_lines = F.col("lines").isNotNull()
@@ -58,7 +62,11 @@ def monthly_kpis(
 
 
 def country_month_series(spark: SparkSession, source: Source) -> DataFrame:
-    """Each country's monthly and running revenue, from its first order to its last."""
+    """Each country's monthly and running revenue, from its first order to its last.
+
+    Months without sales are filled in with 0, so that a chart draws no line across them. Orders
+    without lines still extend a country's series.
+    """
     sales = SalesTables(spark, source)
     dated = sales.orders.where(F.col("order_date").isNotNull())
     per_order = order_revenue(dated, sales.lines, ["ship_country", order_month()], keep_empty=True)
@@ -82,7 +90,11 @@ def country_month_series(spark: SparkSession, source: Source) -> DataFrame:
 def product_monthly_revenue(
     spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE, months: int = 12
 ) -> DataFrame:
-    """Units and revenue of every listed product in each trailing month, sold or not."""
+    """Units and revenue of every listed product in each trailing month, sold or not.
+
+    Each product gets exactly ``months`` rows, however often the catalogue lists it, which shows the
+    products that have stopped selling.
+    """
     sales = SalesTables(spark, source)
     orders, lines = recent_sales(sales.orders, sales.lines, as_of, months)
     sold = (
@@ -107,7 +119,11 @@ def product_monthly_revenue(
 def category_revenue_growth(
     spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE, months: int = 12
 ) -> DataFrame:
-    """Each category's monthly revenue against the year before, and its rolling 12-month total."""
+    """Each category's monthly revenue against the year before, and its rolling 12-month total.
+
+    Both comparisons cancel out the seasons. ``growth`` is a fraction of ``prior_year``, and null
+    unless that is positive.
+    """
     sales = SalesTables(spark, source)
     series = (
         category_month_revenue(sales.orders, sales.lines, sales.products, sales.categories)

@@ -23,7 +23,7 @@ _LISTING = "path string, is_folder boolean"
 
 
 def spread_paths(rows: DataFrame) -> DataFrame:
-    """Deal rows out by ``path`` to a fixed number of tasks: a file costs more than its bytes say."""
+    """Deal rows out by ``path`` to a fixed number of tasks: each file is a slow request."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), "path")

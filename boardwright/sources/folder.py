@@ -59,7 +59,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new, randomly named subfolder of ``parent``: the only kind of folder that can be removed."""
+    """A new, randomly named subfolder of ``parent``: the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent}/{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ _SCHEDULE = "schedule.json"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows delivered anywhere below ``folder``, as a stream with the table's declared schema."""
+    """The rows delivered anywhere below ``folder``, as a stream with their declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     return reader.parquet(folder)
 

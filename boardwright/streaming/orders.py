@@ -1,21 +1,18 @@
-"""Watching the order feed: daily counts, and lines whose order fails to come."""
+"""Daily counts of incoming orders, in which a resent order counts once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.functions.money import line_revenue
 from boardwright.operators.incremental import add_to_totals
-from boardwright.operators.joins import lookup_join
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
-from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay, interleave
+from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import append_to_folder, commit_batches
 
 DAYS_UNTIL_LATE = 3
-MATCH_WINDOW = "INTERVAL 24 HOURS"
 
 
 def maintain_daily_orders(orders: DataFrame, store: TableStore) -> list[DataStreamWriter]:
@@ -50,48 +47,6 @@ def maintain_daily_orders(orders: DataFrame, store: TableStore) -> list[DataStre
     ]
 
 
-def maintain_unmatched_lines(
-    orders: DataFrame, lines: DataFrame, store: TableStore
-) -> DataStreamWriter:
-    """Append to ``unmatched_lines`` each line whose order isn't loaded within a day of it.
-
-    Each feed must come in ``loaded_at`` order, but one may lag behind the other. A line waits until
-    the orders are a day past it, and an order is forgotten once the lines are a day past it.
-    A stream-stream join would do the same, but with all rows of one order in a single task.
-    """
-    window = F.expr(MATCH_WINDOW)
-    in_reach = F.col("loaded_at").between(F.col("first_at") - window, F.col("last_at") + window)
-    amount = line_revenue().cast("double").alias("line_revenue")
-
-    def merge(batch: DataFrame, pending: Transaction) -> None:
-        new_lines = batch.where("NOT is_order").select("order_id", "product_id", "loaded_at", amount)
-        # The order rows of one day reach, between them, one unbroken stretch of time.
-        new_orders = (
-            batch.where("is_order")
-            .groupBy("order_id", F.to_date("loaded_at").alias("day"))
-            .agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"))
-        )
-        waiting = _waiting_lines(pending) if "open_lines" in pending else new_lines.limit(0)
-        recent = pending.read("recent_orders", new_orders.limit(0)).unionByName(new_orders)
-        _advance_feeds(batch, pending)
-
-        unmatched = lookup_join(
-            waiting.unionByName(new_lines), recent, ["order_id"], "left_anti", in_reach
-        )
-        open_lines = pending.replace("open_lines", unmatched)
-        pending.append("unmatched_lines", open_lines.where(_passed(pending, "orders", "loaded_at")))
-        pending.replace("recent_orders", recent.where(~_passed(pending, "lines", "last_at")))
-
-    return commit_batches(interleave(orders, lines), store, merge)
-
-
-def give_up_waiting(store: TableStore) -> None:
-    """Once both feeds have ended, raise the alerts for the lines that are still waiting."""
-    with store.transaction() as pending:
-        waiting = pending.append("unmatched_lines", _waiting_lines(pending))
-        pending.clear("open_lines", waiting.schema)
-
-
 def stream_daily_orders(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -100,32 +55,3 @@ def stream_daily_orders(
     replay = Replay(spark, source, store.root, batches)
     replay.run(*maintain_daily_orders(replay.stream("sales_orders"), store))
     return store.read("daily_orders")
-
-
-def stream_unmatched_lines(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Replay orders and lines, and return an alert for each line whose order didn't come in time."""
-    store = TableStore(spark, output)
-    replay = Replay(spark, source, store.root, batches)
-    orders, lines = replay.stream("sales_orders"), replay.stream("order_details")
-    replay.run(maintain_unmatched_lines(orders, lines, store))
-    give_up_waiting(store)
-    return store.read("unmatched_lines")
-
-
-def _advance_feeds(batch: DataFrame, pending: Transaction) -> None:
-    """Note the latest ``loaded_at`` that each of the two feeds has reached."""
-    feed = F.when(F.col("is_order"), "orders").otherwise("lines")
-    for name, reached in batch.groupBy(feed).agg(F.max("loaded_at").cast("string")).collect():
-        pending.progress[name] = max(reached, pending.progress.get(name, reached))
-
-
-def _passed(pending: Transaction, feed: str, moment: str) -> Column:
-    """Whether ``feed`` is so far beyond the column ``moment`` that no later row can match it."""
-    reached = F.lit(pending.progress.get(feed)).cast("timestamp_ntz")
-    return F.coalesce(F.col(moment) + F.expr(MATCH_WINDOW) < reached, F.lit(False))
-
-
-def _waiting_lines(pending: Transaction) -> DataFrame:
-    return pending.read("open_lines").where(~_passed(pending, "orders", "loaded_at"))

@@ -1,174 +1,75 @@
-"""Following repository events live: which previews should exist, and how pushes bunch together.
-
-An event may come months late and still change the past, so no watermark can close a result.
-Both streams keep a log of their events, and recompute from it only what a batch affects.
-"""
+"""The previews that should exist right now: pushes add them, and branch deletes remove them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.functions.calendar import calendar_seconds
-from boardwright.functions.reports import folder_names
 from boardwright.operators.events import DELETE, PUSH, is_type, pushes_after
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
-from boardwright.sources.workspace import materialize
+from boardwright.streaming.event_log import EVENT_LOG, log_entries, log_unseen
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
-BURST_GAP_SECONDS = 15 * 60
-
-_LOG = "event_log"
-_PREVIEW_KEY = ["branch", "name"]
-_BURST_KEY = ["branch", "started_at"]
+_PREVIEWS = "live_previews"
+_KEY = ["branch", "name"]
 
 
 def maintain_live_previews(events: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``live_previews``: the folders pushed to each branch since it was last deleted.
-
-    New pushes are added to the stored counts. Only a branch with a new delete is counted afresh.
-    """
-
-    def merge(batch: DataFrame, pending: Transaction) -> None:
-        new = _log_unseen(batch, pending)
-        log = pending.read(_LOG)
-        reset = new.where(is_type(DELETE)).select("branch").distinct()
-        to_count = lookup_join(new, reset, ["branch"], "left_anti").unionByName(
-            lookup_join(log, reset, ["branch"], "left_semi")
-        )
-        deploys = pushes_after(to_count, log.where(is_type(DELETE))).selectExpr(
-            "branch",
-            "explode(names) AS name",
-            "1L AS deploys",
-            "occurred_at AS first_at",
-            "occurred_at AS last_at",
-        )
-        stored = pending.read("live_previews", deploys.limit(0))
-        pushed_to = new.selectExpr("branch", "explode(names) AS name").distinct()
-        carried = lookup_join(stored, reset, ["branch"], "left_anti").join(
-            pushed_to, _PREVIEW_KEY, "left_semi"
-        )
-        previews = (
-            deploys.unionByName(carried)
-            .groupBy(_PREVIEW_KEY)
-            .agg(
-                F.sum("deploys").alias("deploys"),
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-            )
-        )
-        outdated = lookup_join(stored, reset, ["branch"], "left_semi")
-        pending.upsert("live_previews", previews, _PREVIEW_KEY, deleted=outdated)
-
-    return commit_batches(_log_entries(events.where(is_type(PUSH, DELETE))), store, merge)
-
-
-def maintain_push_bursts(events: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``push_bursts``: each branch's runs of pushes that are at most 15 minutes apart.
-
-    Only the bursts that a batch's pushes start, extend or join together are counted afresh.
-    """
-    slots = F.sequence(_slot("started_at"), _slot("ended_at"))
-
-    def merge(batch: DataFrame, pending: Transaction) -> None:
-        new = _log_unseen(batch, pending).withColumn("slot", _slot("occurred_at"))
-        spans = new.groupBy("branch", "slot").agg(
-            F.min("occurred_at").alias("started_at"), F.max("occurred_at").alias("ended_at")
-        )
-        merged = materialize(_merged_spans(pending.read("push_bursts", spans.limit(0)), spans))
-        changed = merged.select("branch", "burst.*").distinct().withColumn("slot", F.explode(slots))
-        pushes = _logged_since(pending, merged, "started_at").withColumn("slot", _slot("occurred_at"))
-        bursts = (
-            lookup_join(pushes, changed, ["branch", "slot"], "inner")
-            .select("*", F.posexplode_outer("names").alias("index", "name"))
-            .groupBy(*_BURST_KEY, "ended_at")
-            .agg(
-                F.expr("count_if(coalesce(index, 0) = 0) AS pushes"),
-                F.expr("count(DISTINCT name) AS folders"),
-                F.expr("count(name) - count(DISTINCT name) AS deploys_saved"),
-            )
-        )
-        pending.upsert("push_bursts", bursts, _BURST_KEY, deleted=merged.where("NOT is_new"))
-
-    return commit_batches(_log_entries(events.where(is_type(PUSH))), store, merge)
+    """Keep ``live_previews``: the folders pushed to each branch since it was last deleted."""
+    return commit_batches(log_entries(events.where(is_type(PUSH, DELETE))), store, _merge)
 
 
 def stream_preview_lifecycle(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the repository events, and return the previews that should exist afterwards."""
-    store = TableStore(spark, output)
-    replay = Replay(spark, source, store.root, batches)
-    replay.run(maintain_live_previews(replay.stream("repo_events"), store))
-    return store.read("live_previews")
+    """Replay the repository events, and return the previews that should exist afterwards.
 
-
-def stream_push_bursts(
-    spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Replay the repository events into bursts, with the deploys that one per burst would save."""
+    Each ``branch`` and folder ``name`` comes with its number of ``deploys`` and the times of the
+    first and last. Events count when they occurred, so a late push never revives a deleted preview.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
-    replay.run(maintain_push_bursts(replay.stream("repo_events"), store))
-    return store.read("push_bursts")
-
-
-def _log_entries(events: DataFrame) -> DataFrame:
-    return events.select(
-        "event_id",
-        "event_type",
-        "branch",
-        "occurred_at",
-        F.to_date("occurred_at").alias("day"),
-        folder_names("changed_paths").alias("names"),
-    )
+    replay.run(maintain_live_previews(replay.stream("repo_events"), store))
+    return store.read(_PREVIEWS)
 
 
-def _log_unseen(batch: DataFrame, pending: Transaction) -> DataFrame:
-    """Append the batch's events to the log, each one once, and return those that are new."""
-    unseen = batch.distinct()
-    if _LOG in pending:
-        unseen = unseen.join(_logged_since(pending, batch, "day"), "event_id", "left_anti")
-    return pending.append(_LOG, unseen)
+def _merge(batch: DataFrame, pending: Transaction) -> None:
+    """Add new pushes to the stored counts. Only a branch with a new delete is counted afresh."""
+    new = log_unseen(batch, pending)
+    log = pending.read(EVENT_LOG)
+    newly_deleted = new.where(is_type(DELETE)).select("branch").distinct()
 
+    def of_deleted(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, newly_deleted, ["branch"], "left_semi")
 
-def _logged_since(pending: Transaction, rows: DataFrame, moment: str) -> DataFrame:
-    """The log from the earliest ``moment`` of ``rows`` on. The scan skips its older files."""
-    first_day = rows.agg(F.to_date(F.min(moment))).scalar()
-    return pending.read(_LOG).where(F.col("day") >= first_day)
+    def of_others(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, newly_deleted, ["branch"], "left_anti")
 
+    to_count = of_others(new).unionByName(of_deleted(log))
+    deploys = _single_deploys(pushes_after(to_count, log.where(is_type(DELETE))))
+    stored = pending.read(_PREVIEWS, deploys.limit(0))
+    pushed_to = _single_deploys(new).select(_KEY).distinct()
+    continued = of_others(stored).join(pushed_to, _KEY, "left_semi")
+    pending.upsert(_PREVIEWS, _added_up(deploys.unionByName(continued)), _KEY, of_deleted(stored))
 
-def _slot(moment: str) -> Column:
-    """A fixed grid as wide as the gap: pushes to one branch in one slot always share a burst."""
-    return F.floor(calendar_seconds(moment) / BURST_GAP_SECONDS)
 
+def _single_deploys(pushes: DataFrame) -> DataFrame:
+    return pushes.selectExpr(
+        "branch",
+        "explode(names) AS name",
+        "1L AS deploys",
+        "occurred_at AS first_at",
+        "occurred_at AS last_at",
+    )
 
-def _merged_spans(bursts: DataFrame, new_spans: DataFrame) -> DataFrame:
-    """The new spans and the stored bursts that they touch, each with the ``burst`` it is now in.
 
-    A branch has at most two rows per slot here, so the calendar bounds even the busiest one.
-    """
-    columns = [*_BURST_KEY, "ended_at"]
-    active = bursts.join(new_spans.select("branch").distinct(), "branch", "left_semi")
-    spans = active.select(*columns, F.lit(False).alias("is_new")).unionByName(
-        new_spans.select(*columns, F.lit(True).alias("is_new"))
-    )
-    in_time = Window.partitionBy("branch").orderBy("started_at", "is_new")
-    last_push = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("started_at") > last_push + F.expr(f"INTERVAL {BURST_GAP_SECONDS} SECONDS")
-    burst = Window.partitionBy("branch", "gaps")
-    extent = F.struct(
-        F.min("started_at").over(burst).alias("started_at"),
-        F.max("ended_at").over(burst).alias("ended_at"),
-    )
-    return (
-        spans.withColumn("after_gap", after_gap)
-        .withColumn("gaps", F.count_if("after_gap").over(in_time))
-        .withColumns({"burst": extent, "is_changed": F.bool_or("is_new").over(burst)})
-        .where("is_changed")
-        .select(*_BURST_KEY, "is_new", "burst")
+def _added_up(deploys: DataFrame) -> DataFrame:
+    return deploys.groupBy(_KEY).agg(
+        F.sum("deploys").alias("deploys"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     )

@@ -12,6 +12,7 @@ from boardwright.operators.registry import API_VERSION
 from boardwright.plans.stored_registry import REGISTRY, current_registry
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
+from boardwright.sources.workspace import materialize
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
@@ -27,15 +28,7 @@ def maintain_registry(edits: DataFrame, initial: DataFrame, store: TableStore) -
     if "content_edit" not in store.read(REGISTRY, initial).columns:
         unedited = {f"{kind}_edit": F.lit(None).cast(_EDIT_STAMP) for kind in FIELDS_BY_KIND}
         store.save(REGISTRY, initial.withColumns(unedited))
-
-    def merge(batch: DataFrame, pending: Transaction) -> None:
-        registry = pending.read(REGISTRY)
-        rejected = unusable_edits(batch, registry)
-        known_rejects = pending.read("rejected_edits", rejected.limit(0))
-        pending.append("rejected_edits", rejected.join(known_rejects, "edit_id", "left_anti"))
-        pending.upsert(REGISTRY, _edited_reports(registry, batch), ["id"])
-
-    return commit_batches(edits, store, merge)
+    return commit_batches(edits, store, _merge)
 
 
 def stream_registry_edits(
@@ -57,20 +50,31 @@ def stream_registry_edits(
     )
 
 
-def _edited_reports(registry: DataFrame, edits: DataFrame) -> DataFrame:
-    """The reports that ``edits`` address, as they are afterwards."""
-    content, metadata = (
-        latest_edits(edits, kind).select("id", F.struct("*").alias(f"new_{kind}"))
-        for kind in FIELDS_BY_KIND
+def _merge(batch: DataFrame, pending: Transaction) -> None:
+    """Pick the addressed reports by id first, so that a small batch shuffles no other texts."""
+    ids = materialize(batch.select(F.lower("report_id").alias("id")).distinct())
+    addressed = pending.read(REGISTRY).join(ids, "id", "left_semi")
+
+    rejected = unusable_edits(batch, addressed)
+    known_rejects = pending.read("rejected_edits", rejected.limit(0))
+    pending.append("rejected_edits", rejected.join(known_rejects, "edit_id", "left_anti"))
+
+    for kind in FIELDS_BY_KIND:
+        addressed = _with_newer_edits(addressed, batch, kind)
+    pending.upsert(REGISTRY, addressed, ["id"])
+
+
+def _with_newer_edits(reports: DataFrame, edits: DataFrame, kind: str) -> DataFrame:
+    """Apply each report's last edit of a kind, unless a later one is in force already."""
+    stamp = f"{kind}_edit"
+    latest = latest_edits(edits, kind).withColumnRenamed("edit", stamp)
+    if kind == "content":
+        latest = latest.withColumn("api_version", F.lit(API_VERSION))
+    fields = latest.drop("id").columns
+    new = F.col("new")
+    wins = F.coalesce(new[stamp] > F.col(stamp), new.isNotNull())
+    return (
+        reports.join(latest.select("id", F.struct(*fields).alias("new")), "id", "left")
+        .withColumns({name: F.when(wins, new[name]).otherwise(F.col(name)) for name in fields})
+        .drop("new")
     )
-    values = {}
-    for kind, fields in FIELDS_BY_KIND.items():
-        new, stamp = f"new_{kind}", f"{kind}_edit"
-        assignments = {stamp: f"{new}.edit", **{field: f"{new}.{field}" for field in fields}}
-        if kind == "content":
-            assignments["api_version"] = str(API_VERSION)
-        wins = f"coalesce({new}.edit > {stamp}, {new} IS NOT NULL)"
-        for column, value in assignments.items():
-            values[column] = F.expr(f"if({wins}, {value}, {column})")
-    addressed = registry.join(content.join(metadata, "id", "full"), "id")
-    return addressed.withColumns(values).select(registry.columns)

@@ -51,7 +51,7 @@ BROKEN_MANIFESTS = [
     '{"title": "A"}, "more": 1',
     '[{"title": "A"}]',
     '{"Title": "A", "requiredResources": []}',
-    '{"title": 7, "id": 7, "description": ["x"], "requiredResources": [{"url": "u", "alias": "a"}]}',
+    '{"title": 7, "id": 7, "description": [7], "requiredResources": [{"url": "u", "alias": "a"}]}',
     '{"title": "A", "requiredResources": {"url": "u", "alias": "a"}}',
     '{"title": "A", "requiredResources": "[]"}',
     '{"title": "A", "requiredResources": [null]}',
@@ -100,10 +100,13 @@ def _sales(random: Random) -> dict[str, list[tuple]]:
     def some_line(order_id, product_id):
         price = pick([None, 0, -2500, 0.05, 12.5, 999.99, 999500, 1005000, 9999999999.99])
         quantity = pick([None, 0, -1, 1, 1, 1, 2, 7])
-        return line(order_id, product_id, price, quantity, pick([None, 0, 0, 0.1, 0.5, 1, 1.5, -0.2]), loaded())
+        discount = pick([None, 0, 0, 0.1, 0.5, 1, 1.5, -0.2])
+        return line(order_id, product_id, price, quantity, discount, loaded())
 
     dates = [None, "1970-01-01", "2034-03-01", *MOMENTS]
-    orders = [order(pick(ORDER_IDS[:-6]), pick(dates), pick(COUNTRIES), loaded()) for _ in range(110)]
+    orders = [
+        order(pick(ORDER_IDS[:-6]), pick(dates), pick(COUNTRIES), loaded()) for _ in range(110)
+    ]
     lines = [some_line(pick(ORDER_IDS[:3] + ORDER_IDS[8:]), pick(PRODUCT_IDS)) for _ in range(300)]
     for week in range(30):
         orders.append(order(100 + week, at("2023-02-04") + timedelta(weeks=week), None, loaded()))
@@ -140,7 +143,8 @@ def _reports(random: Random) -> dict[str, list[tuple]]:
             "description": pick([None, "", "d", 5]),
             "requiredResources": pick([[{"url": "share:a", "alias": "a"}], entries]),
         }
-        return pick([json.dumps(members, indent=pick([None, 2])) + "\n"] * 2 + [pick(BROKEN_MANIFESTS)])
+        sound = json.dumps(members, indent=pick([None, 2])) + "\n"
+        return pick([sound, sound, pick(BROKEN_MANIFESTS)])
 
     names = ["_draft", ".hidden", "a b", "a%20b", "a*[1]", "a:b", "ü.v2", *map(str, range(12))]
     files = [("README.tsx", "main", DECLARATION), ("reports/loose.tsx", "fix", "")]
@@ -155,7 +159,8 @@ def _reports(random: Random) -> dict[str, list[tuple]]:
 
     def title():
         preview = f"{pick(TITLES)}:{pick([*BRANCHES, 'gone'])} (Preview)"
-        return pick([None, pick(TITLES), f"T{random.randrange(20)}", preview, preview, preview + "\n"])
+        plain = [None, pick(TITLES), f"T{random.randrange(20)}"]
+        return pick([*plain, preview, preview, preview + "\n"])
 
     def fields():
         return title(), pick([None, "", "d"]), pick([None, "", source(), source()]), resources()

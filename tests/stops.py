@@ -22,6 +22,7 @@ def stop_at_commit(version: int, just_after: bool = False) -> Iterator[None]:
         if is_due:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    expect_stop = pytest.raises(Exception, match="stopped by the test")
+    with pytest.MonkeyPatch.context() as patch, expect_stop:
         patch.setattr(Folder, "write_once", write_or_stop)
         yield

@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from boardwright.sources.schemas import SCHEMAS
 
-DECLARATION = 'export const REQUIRED_DATABASES = [{ type: "share", path: "share:a", alias: "a" }];\n'
+DECLARATION = (
+    'export const REQUIRED_DATABASES = [{ type: "share", path: "share:a", alias: "a" }];\n'
+)
 RESOURCES = [{"url": "share:a", "alias": "a"}]
 
 
@@ -44,7 +46,7 @@ def order(order_id, placed="2024-01-10", country="DE", loaded="2024-01-10") -> t
 
 
 def line(order_id, product_id=1, price=100, quantity=1, discount=0, loaded="2024-01-10") -> tuple:
-    factors = (None if value is None else Decimal(str(value)) for value in (price, quantity, discount))
+    factors = (None if x is None else Decimal(str(x)) for x in (price, quantity, discount))
     return order_id, product_id, *factors, at(loaded)
 
 

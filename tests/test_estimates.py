@@ -38,7 +38,8 @@ def test_trailing_product_counts(spark, source):
         f"""
         SELECT ship_country, m.month,
                count(DISTINCT product_id) FILTER (p.month = m.month),
-               count(DISTINCT product_id) FILTER (date_diff('month', p.month, m.month) BETWEEN 0 AND 11)
+               count(DISTINCT product_id)
+                   FILTER (date_diff('month', p.month, m.month) BETWEEN 0 AND 11)
         FROM {PAIRS} p, ({sql_definition("trailing_months")}) m
         WHERE product_id IS NOT NULL AND p.month IS NOT NULL
         GROUP BY ALL
@@ -94,13 +95,17 @@ def test_frequent_products_among_more_than_the_sketch_can_track(spark, empty, mo
 
 
 def test_the_sample_keeps_whole_orders_and_estimates_the_bars(spark, source, output):
-    estimates = {row[0]: row[1:] for row in jobs.sampled_dashboard_preview(spark, source, output).collect()}
+    preview = jobs.sampled_dashboard_preview(spark, source, output)
+    estimates = {row[0]: row[1:] for row in preview.collect()}
     assert len(estimates) == len(sql_rows(source, "SELECT DISTINCT category_name FROM categories"))
     per_order = f"""
         SELECT category_name, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total
-        FROM ({sql_definition("filed_lines")}) WHERE order_id NOT NULL GROUP BY category_name, order_id
+        FROM ({sql_definition("filed_lines")})
+        WHERE order_id NOT NULL GROUP BY category_name, order_id
+    """
+    exact = f"""
+        SELECT category_name, count(*), sum(total), sum(total ^ 2) FROM ({per_order}) GROUP BY 1
     """
-    exact = f"SELECT category_name, count(*), sum(total), sum(total ^ 2) FROM ({per_order}) GROUP BY 1"
     for name, orders, revenue, squares in sql_rows(source, exact):
         sampled_orders, estimate = estimates[name]
         assert abs(sampled_orders - orders / 10) <= 2 * orders**0.5 + 2
@@ -108,7 +113,8 @@ def test_the_sample_keeps_whole_orders_and_estimates_the_bars(spark, source, out
 
     store = TableStore(spark, output)
     tables = ("sales_orders", "order_details")
-    kept_ids = store.read(tables[0]).select("order_id").union(store.read(tables[1]).select("order_id"))
+    of_orders, of_lines = (store.read(table).select("order_id") for table in tables)
+    kept_ids = of_orders.union(of_lines)
     for table in tables:
         whole_orders = read_table(spark, source, table).join(kept_ids, "order_id", "left_semi")
         assert store.read(table).count() == whole_orders.count()

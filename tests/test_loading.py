@@ -15,7 +15,9 @@ from tests.stops import stop_at_commit
 from tests.tables import line, order
 
 FIRST_NIGHT = [(1, *line(" 7 ", "1.0")), (1, *line(" 7 ", "1.0")), (2, *line("n/a", "1"))]
-SECOND_NIGHT = [(3, *line("7", "x", loaded="2024-01-11")), (4, *line(None, "2", loaded="2024-01-11"))]
+SECOND_NIGHT = [
+    (3, *line("7", "x", loaded="2024-01-11")), (4, *line(None, "2", loaded="2024-01-11"))
+]
 
 
 def test_strict_conversion_fails_on_an_unusable_key(spark, make_source):

@@ -24,8 +24,9 @@ def test_forecast_error(spark, request, tables, tolerance):
 
 def test_forecast_reports_true_actuals_on_awkward_tables(spark, awkward):
     result = jobs.forecast_category_revenue(spark, awkward)
-    revenue = f"SELECT category_name, month, revenue FROM ({sql_definition('category_revenue_growth')})"
-    assert_same_rows(result.drop("forecast"), sql_rows(awkward, f"{revenue} WHERE year(month) = 2024"))
+    monthly = sql_definition("category_revenue_growth")
+    actuals = f"SELECT category_name, month, revenue FROM ({monthly}) WHERE year(month) = 2024"
+    assert_same_rows(result.drop("forecast"), sql_rows(awkward, actuals))
     assert all(np.isfinite(row.forecast) for row in result.collect())
 
 
@@ -62,7 +63,9 @@ def test_a_product_is_scored_exactly_as_by_a_model_stored_without_it(spark, make
     everything = make_source(products=[*others, (5, 1, name)], categories=categories)
     held_out = jobs.predict_product_category(spark, everything).where("product_id = 5").first()
 
-    jobs.predict_product_category(spark, make_source(products=others, categories=categories), output)
+    jobs.predict_product_category(
+        spark, make_source(products=others, categories=categories), output
+    )
     newcomer = spark.createDataFrame([(5, name)], "product_id bigint, product_name string")
     as_new = predict_categories(TableStore(spark, output).read("category_model"), newcomer).first()
     assert held_out.predicted_category_id == as_new.predicted_category_id == 2
@@ -71,7 +74,9 @@ def test_a_product_is_scored_exactly_as_by_a_model_stored_without_it(spark, make
 
 def test_the_only_labelled_product_gets_no_prediction(spark, make_source):
     products = [(1, 1, "saw"), (1, 99, None), (2, 99, None), (None, 1, "saw")]
-    result = jobs.predict_product_category(spark, make_source(products=products, categories=[(1, "")]))
+    result = jobs.predict_product_category(
+        spark, make_source(products=products, categories=[(1, "")])
+    )
     assert_same_rows(result, [(1, 1, None, None), (2, None, 1, 1.0)])
 
 

@@ -27,9 +27,13 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, many_slices):
     for group in set(groups):
         members = sorted((row for row in rows if row[0] == group), key=lambda row: -row[2])
         sums = list(accumulate(amount for *_, amount in members))
-        expected += [(*row, n + 1, sums[n], len(members), sums[-1]) for n, row in enumerate(members)]
+        expected += [
+            (*row, n + 1, sums[n], len(members), sums[-1]) for n, row in enumerate(members)
+        ]
     table = spark.createDataFrame(rows, "name string, id int, amount int")
-    assert_same_rows(running_totals(table, ["name"], [F.desc("amount"), "id"], ["amount"]), expected)
+    assert_same_rows(
+        running_totals(table, ["name"], [F.desc("amount"), "id"], ["amount"]), expected
+    )
 
 
 def test_versions_span_slices_that_hold_no_change(spark, many_slices):
@@ -44,7 +48,9 @@ def test_versions_span_slices_that_hold_no_change(spark, many_slices):
     table = spark.createDataFrame(
         [*states, lonely], "id string, title string, edit int, valid_from timestamp_ntz"
     )
-    assert_same_rows(version_history(table, "id", ["title"], "edit"), [*expected, (*lonely, 1, None)])
+    assert_same_rows(
+        version_history(table, "id", ["title"], "edit"), [*expected, (*lonely, 1, None)]
+    )
 
 
 @pytest.mark.parametrize("limit", [2, 1001])
@@ -65,7 +71,9 @@ def test_blocks_give_every_match_exactly_once(spark, monkeypatch):
     rows = spark.range(33).selectExpr("id < 30 AS large", "if(id < 30, 30, 3) AS size", "id")
     left, right = rows.withColumnRenamed("id", "a"), rows.withColumnRenamed("id", "b")
     matches = joins.block_join(left, right, "large", "b", "size").select("a", "b")
-    assert_same_rows(matches, [(a, b) for a in range(33) for b in range(33) if (a < 30) == (b < 30)])
+    assert_same_rows(
+        matches, [(a, b) for a in range(33) for b in range(33) if (a < 30) == (b < 30)]
+    )
 
 
 def test_components_of_edges_scattered_over_many_tasks(spark):

@@ -1,4 +1,4 @@
-"""The checks that a pull request gets before it is merged. All reports are made up for the tests."""
+"""The checks that a pull request gets before its merge. All reports are made up for the tests."""
 
 import json
 

@@ -56,7 +56,8 @@ def test_each_update_sets_its_own_fields_only_even_to_null(spark, registry):
         updated = update(registry, blank)
         assert updated.columns == registry.columns
         assert_same_rows(
-            updated.select("title", "description", "content"), [expected, *[("B", "old", "old")] * 2]
+            updated.select("title", "description", "content"),
+            [expected, *[("B", "old", "old")] * 2],
         )
 
 

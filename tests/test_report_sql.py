@@ -182,7 +182,10 @@ def test_lineage_of_columns(spark, publish):
     )
     assert_same_rows(
         lineage(3),
-        [(1, "quantity", None, "quantity", "derived"), (None, None, "order_details", "quantity", "ok")],
+        [
+            (1, "quantity", None, "quantity", "derived"),
+            (None, None, "order_details", "quantity", "ok"),
+        ],
     )
 
 

@@ -53,7 +53,9 @@ def lopsided(spark):
             "CAST(id % 7 AS STRING) AS ship_country",
             f"{moment} AS loaded_at",
         ),
-        "products": numbers.selectExpr("id AS product_id", "id % 5 AS category_id", "'' product_name"),
+        "products": numbers.selectExpr(
+            "id AS product_id", "id % 5 AS category_id", "'' product_name"
+        ),
         "categories": spark.range(5).selectExpr("id AS category_id", "id AS category_name"),
     }
 
@@ -106,7 +108,9 @@ def test_the_monthly_line_filters_and_prunes_in_the_scan(spark, settings, sample
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, sample):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(jobs.top_products_by_country(spark, sample)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", plan_of(jobs.top_products_by_country(spark, sample))
+    )
 
 
 def test_validation_shuffles_no_source_text(spark, sample, monkeypatch):

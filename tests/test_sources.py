@@ -61,7 +61,9 @@ def test_a_tree_returns_every_file_byte_for_byte(spark, tmp_path):
     ]
     root = tmp_path / "my tree"
     for _ in range(2):
-        file_tree.write_files(spark.createDataFrame(files, "path string, content string"), str(root))
+        file_tree.write_files(
+            spark.createDataFrame(files, "path string, content string"), str(root)
+        )
     assert_same_rows(file_tree.read_text_files(spark, str(root)), files)
     assert (root / "a b/%20/[1]*.gz").read_text(encoding="utf-8") == "größe \U0001f600"
 

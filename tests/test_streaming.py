@@ -4,10 +4,11 @@ import pytest
 
 from boardwright import jobs
 from boardwright.sources.store import TableStore
+from boardwright.streaming.bursts import maintain_push_bursts
 from boardwright.streaming.delays import maintain_order_delays
 from boardwright.streaming.feeds import read_feed
-from boardwright.streaming.orders import give_up_waiting, maintain_unmatched_lines
-from boardwright.streaming.previews import maintain_live_previews, maintain_push_bursts
+from boardwright.streaming.previews import maintain_live_previews
+from boardwright.streaming.unmatched import give_up_waiting, maintain_unmatched_lines
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
 from tests.stops import stop_at_commit
 from tests.tables import at, event, line, order, write_table
@@ -58,7 +59,9 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward
     assert store.progress["batch"] == (5 if name == "stream_order_delays" else 3)
     if name == "stream_daily_orders":
         unusable = "SELECT * FROM sales_orders WHERE order_id IS NULL OR order_date IS NULL"
-        assert_same_rows(spark.read.parquet(f"{output}/rejected_orders"), sql_rows(awkward, unusable))
+        assert_same_rows(
+            spark.read.parquet(f"{output}/rejected_orders"), sql_rows(awkward, unusable)
+        )
     if name == "stream_registry_edits":
         unusable = jobs.parse_edit_ids(spark, awkward).where("status <> 'known'")
         assert_same_rows(store.read("rejected_edits").select(unusable.columns), rows_of(unusable))
@@ -98,7 +101,9 @@ def test_late_events_take_effect_at_the_time_they_occurred(inbox, store):
     assert_same_rows(previews(), [("a", 2), ("b", 1)])
     inbox.deliver(writer, repo_events=[on_day(5, "branch_delete")])
     assert_same_rows(previews(), [("a", 1)])
-    inbox.deliver(writer, repo_events=[on_day(2, "pull_request", "b"), on_day(6, "pull_request", "a")])
+    inbox.deliver(
+        writer, repo_events=[on_day(2, "pull_request", "b"), on_day(6, "pull_request", "a")]
+    )
     assert_same_rows(previews(), [("a", 2)])
 
 
@@ -108,7 +113,9 @@ def test_alerts_wait_for_a_lagging_feed_and_old_orders_are_forgotten(inbox, stor
 
     streams = inbox.stream("sales_orders"), inbox.stream("order_details")
     writer = maintain_unmatched_lines(*streams, store)
-    lines = [line(1, loaded="2024-01-01"), line(2, loaded="2024-01-01"), line(3, loaded="2024-01-20")]
+    lines = [
+        line(1, loaded="2024-01-01"), line(2, loaded="2024-01-01"), line(3, loaded="2024-01-20")
+    ]
     inbox.deliver(writer, order_details=lines)
     assert alerts() == []
 
