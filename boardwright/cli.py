@@ -13,6 +13,7 @@ from datetime import date, datetime
 
 from boardwright import jobs
 from boardwright.session import build_session
+from boardwright.sources.layers import LayeredSource
 from boardwright.sources.workspace import temporary_results
 
 
@@ -23,7 +24,7 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-# How each kind of argument is read. Moments default to the present, unlike in a bare Python call.
+# How each kind of argument is read.
 _OPTIONS_BY_TYPE = {
     "str": {},
     "str | None": {},
@@ -31,17 +32,23 @@ _OPTIONS_BY_TYPE = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat},
-    "date | None": {"type": date.fromisoformat, "default": None, "help": "default: today"},
-    "datetime | None": {"type": datetime.fromisoformat, "default": None, "help": "default: now"},
+    "date | None": {"type": date.fromisoformat},
+    "datetime | None": {"type": datetime.fromisoformat},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "*"},
     "Mapping[str, Source] | None": {"type": _assignment, "nargs": "+", "metavar": "URL=LOCATION"},
 }
 
+# These default to the present, unlike in a bare Python call.
+_PRESENT_BY_DEFAULT = ("as_of", "now")
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="a folder of TABLE.parquet, or catalog:DATABASE")
+    common.add_argument(
+        "--after", nargs="+", metavar="OUTPUT", help="earlier outputs, whose tables take precedence"
+    )
     common.add_argument("--save", help="a new folder for the result, instead of showing it")
     common.add_argument("--master", help="where Spark runs; default: as spark-submit says")
     common.add_argument(
@@ -63,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         _spark, _source, *options = inspect.signature(job).parameters.values()
         for option in options:
             settings = {"default": option.default, **_OPTIONS_BY_TYPE[option.annotation]}
-            if settings["default"]:
+            if option.name in _PRESENT_BY_DEFAULT:
+                settings.update(default=None, help="default: the present")
+            elif option.default:
                 settings["help"] = "default: %(default)s"
             command.add_argument(f"--{option.name.replace('_', '-')}", **settings)
     return parser
@@ -79,6 +88,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("boardwright").setLevel(logging.INFO)
 
     spark = build_session(options.pop("master"), dict(options.pop("conf") or []))
+    if outputs := options.pop("after"):
+        options["source"] = LayeredSource(spark, options["source"], outputs)
     with temporary_results():
         result = job(spark, **options)
         if destination:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment_literal(moment: datetime) -> Column:
+    """A moment as a timestamp without a zone. ``lit`` would read it in the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def calendar_seconds(column: str) -> Column:
     """A timestamp without a zone as whole seconds since the year 1, which are never negative."""
-    return (F.col(column) - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
+    return (F.col(column) - moment_literal(datetime.min)).cast("bigint")
 
 
 def month_bucket(moment: Column | str) -> Column:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwright.functions.calendar import moment_literal
 from boardwright.functions.reports import markdown_link_row
 from boardwright.operators.events import DELETE, MERGE, PUSH, is_type, last_events
 from boardwright.operators.joins import lookup_join
@@ -37,7 +38,10 @@ def preview_comments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def preview_comment_pages(spark: SparkSession, source: Source, page_size: int = 200) -> DataFrame:
-    """The same comments in numbered pages, since hosts limit the length of a comment."""
+    """The same comments in numbered pages, since hosts limit the length of a comment.
+
+    Each ``page`` of a branch's ``pages`` lists up to ``page_size`` previews, and none is left out.
+    """
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, not {page_size}")
     return (
@@ -70,7 +74,7 @@ def stale_previews(
         F.when(F.col("event_type").isNull(), "unknown_branch")
         .when(is_type(DELETE), "deleted")
         .when(is_type(MERGE), "merged")
-        .when(F.col("occurred_at") < F.to_timestamp_ntz(F.lit(idle_since.isoformat())), "idle")
+        .when(F.col("occurred_at") < moment_literal(idle_since), "idle")
     )
     return (
         lookup_join(_previews(spark, source), last, ["branch"])

@@ -1,20 +1,47 @@
-"""Cutting a table into the loads in which its rows arrived."""
+"""Cutting tables into the loads in which their rows arrived."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwright.functions.calendar import moment_literal
 
-def loads_between(cutoffs: Sequence[date]) -> dict[str, Column]:
-    """Name the loads before, between and after ``cutoffs``, each with its test of ``loaded_at``."""
-    loads = {}
-    for start, stop in pairwise([None, *sorted(cutoffs), None]):
-        begun = F.col("loaded_at") >= F.lit(start) if start else F.lit(True)
-        unfinished = F.col("loaded_at") < F.lit(stop) if stop else F.lit(True)
-        loads[f"{start or ''}..{stop or ''}"] = begun & unfinished
-    return loads
+
+class Load(NamedTuple):
+    """The rows whose ``loaded_at`` is from ``start`` up to, but not including, ``stop``."""
+
+    start: datetime
+    stop: datetime
+
+    @property
+    def name(self) -> str:
+        """The load as an ISO 8601 interval."""
+        return f"{self.start.isoformat()}/{self.stop.isoformat()}"
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The table's part of this load."""
+        start, stop = map(moment_literal, self)
+        return table.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < stop))
+
+
+def waiting_loads(
+    tables: Sequence[DataFrame], cutoffs: Sequence[date], since: datetime = datetime.min
+) -> list[Load]:
+    """What the tables have received ``since`` a moment, divided at ``cutoffs``.
+
+    The last load stops right after the newest row, so a later run can go on from there. There is
+    always at least one load, which is empty if nothing is new.
+    """
+    arrivals = reduce(DataFrame.unionByName, (table.select("loaded_at") for table in tables))
+    [[newest]] = arrivals.agg(F.max("loaded_at")).collect()
+    end = max(since, newest + timedelta.resolution) if newest else since
+    midnights = sorted({datetime.combine(day, time.min) for day in cutoffs})
+    bounds = [since, *(moment for moment in midnights if since < moment < end), end]
+    return [Load(start, stop) for start, stop in pairwise(bounds)]

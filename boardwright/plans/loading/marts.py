@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from boardwright.functions.money import as_double, line_revenue
 from boardwright.operators.incremental import merge_into_summary
 from boardwright.operators.joins import lookup_join, repeat_rows
 from boardwright.operators.sales import order_copies, order_month
-from boardwright.plans.loading.loads import loads_between
+from boardwright.plans.loading.loads import waiting_loads
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source
@@ -20,6 +20,8 @@ from boardwright.sources.workspace import materialize
 
 SUMMARY_KEYS = ["month", "ship_country"]
 
+_SUMMARY = "revenue_summary"
+
 
 def build_sales_fact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every order line with its order and category as ``sales_fact``, divided by month.
@@ -60,23 +62,19 @@ def refresh_revenue_summary(
 ) -> DataFrame:
     """Bring the stored ``revenue_summary`` by month and country up to date, load by load.
 
-    Loads are divided at the dates in ``cutoffs``. Each one rewrites only the groups that it affects
-    and is recorded as done, so a restart counts nothing twice. Give later loads to
-    ``merge_sales_load``.
+    A run merges the rows loaded since the last run into ``output``, divided at the dates in
+    ``cutoffs``. Each load rewrites only the groups that it affects, and is recorded as done in the
+    same commit, so neither a rerun nor a restart counts anything twice.
     """
     store = TableStore(spark, output)
     sales = SalesTables(spark, source)
-    for load, in_load in loads_between(cutoffs).items():
-        merge_sales_load(store, load, sales.orders.where(in_load), sales.lines.where(in_load))
-    summary = store.read("revenue_summary")
-    return summary.select(*SUMMARY_KEYS, "lines", "orders", as_double("revenue"))
-
-
-def merge_sales_load(store: TableStore, load: str, orders: DataFrame, lines: DataFrame) -> None:
-    """Merge the orders and lines of the load named ``load``, unless that was done before."""
-    done = store.progress.get("loads", [])
-    if load in done:
-        return
-    with store.transaction(loads=[*done, load]) as pending:
-        dated = orders.select("*", order_month())
-        merge_into_summary(pending, "revenue_summary", dated, lines, SUMMARY_KEYS)
+    dated = sales.orders.select("*", order_month())
+    since = datetime.fromisoformat(store.progress.get("loaded_until", datetime.min.isoformat()))
+    for load in waiting_loads([sales.orders, sales.lines], cutoffs, since):
+        if load.start == load.stop and _SUMMARY in store:
+            continue
+        done = [*store.progress.get("loads", []), load.name]
+        with store.transaction(loads=done, loaded_until=load.stop.isoformat()) as pending:
+            orders, lines = load.rows_of(dated), load.rows_of(sales.lines)
+            merge_into_summary(pending, _SUMMARY, orders, lines, SUMMARY_KEYS)
+    return store.read(_SUMMARY).select(*SUMMARY_KEYS, "lines", "orders", as_double("revenue"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwright.functions.calendar import moment_literal
 from boardwright.functions.reports import (
     MAIN_BRANCH,
     folder_name,
@@ -90,14 +92,18 @@ def publish_reports(
 
 
 def publish_changed_reports(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """Publish only the folders that merges into the main branch changed, and tell how each went.
 
-    A folder that has been removed since has the outcome ``missing``.
+    All merges count, or only those whose event was received ``since`` a moment in UTC, such as the
+    last run. A folder that no longer exists has the outcome ``missing``.
     """
     store = TableStore(spark, output)
-    due = materialize(released_folders(read_table(spark, source, "repo_events")))
+    events = read_table(spark, source, "repo_events")
+    if since:
+        events = events.where(F.col("received_at") >= moment_literal(since))
+    due = materialize(released_folders(events))
     files = read_branch(spark, source).withColumn("name", folder_name("path"))
     with store.transaction() as pending:
         _, published = publish_folders(

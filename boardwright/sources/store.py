@@ -59,7 +59,9 @@ class _Tables:
 
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
         """A table's current rows, or ``default`` if it was never written."""
-        if name not in self and default is not None:
+        if name not in self:
+            if default is None:
+                raise LookupError(f"{self.root} has no table {name!r}, only {sorted(self._tables)}")
             return default
         table = self._tables[name]
         if not table.keys:

@@ -47,7 +47,11 @@ def maintain_order_delays(
 def stream_order_delays(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the orders into daily counts of the rows that came late, undated or postdated."""
+    """Replay the orders into daily counts of the rows that came late, undated or postdated.
+
+    Unlike in ``stream_daily_orders`` the ``day`` is that of arrival, so a sender's trouble shows on
+    the day on which it happens.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     replay.run(maintain_order_delays(replay.stream("sales_orders"), store))

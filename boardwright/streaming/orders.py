@@ -50,7 +50,11 @@ def maintain_daily_orders(orders: DataFrame, store: TableStore) -> list[DataStre
 def stream_daily_orders(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the orders into counts per day and country, which show how many came late."""
+    """Replay the orders into counts per day and country, which show how many came late.
+
+    An order is late if it first arrived more than three days after the ``day`` on which it was
+    placed. Rows without an id or date go to the folder ``rejected_orders`` in ``output``.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     replay.run(*maintain_daily_orders(replay.stream("sales_orders"), store))

@@ -34,7 +34,11 @@ def maintain_registry(edits: DataFrame, initial: DataFrame, store: TableStore) -
 def stream_registry_edits(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the waiting edits into the registry, and return it with the edits that won."""
+    """Replay the waiting edits into the registry, and return it with the edits that won.
+
+    Per report and kind the edit made last wins, whenever it arrives. The result is thus that of
+    ``update_content`` and ``update_metadata`` together.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     edits = replay.stream("registry_edits")

@@ -88,7 +88,10 @@ def maintain_category_revenue(
 def stream_sales_kpis(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the order lines into the live headline figures, and return those."""
+    """Replay the order lines into the live headline figures, and return those.
+
+    The row equals that of ``sales_kpis`` however the lines are cut into ``batches``.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     orders = SalesTables(spark, source).orders
@@ -103,7 +106,11 @@ def stream_monthly_revenue(
     batches: int = DEFAULT_BATCHES,
     as_of: date | None = REPORTING_DATE,
 ) -> DataFrame:
-    """Replay orders and lines into the live monthly totals, and return the trailing series."""
+    """Replay orders and lines into the live monthly totals, and return the trailing series.
+
+    An order and its lines may come any time apart, and the series still equals that of
+    ``monthly_revenue``.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     orders, lines = replay.stream("sales_orders"), replay.stream("order_details")
@@ -114,7 +121,10 @@ def stream_monthly_revenue(
 def stream_category_revenue(
     spark: SparkSession, source: Source, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the order lines into the live revenue by category, and return that."""
+    """Replay the order lines into the live revenue by category, and return that.
+
+    Totals stay exact between batches, so ``revenue_m`` equals that of ``category_revenue``.
+    """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     sales = SalesTables(spark, source)

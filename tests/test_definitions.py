@@ -16,6 +16,9 @@ JOBS_WITH_AN_EMPTY_CASE = [
     "revenue_cube",
     "sales_quality_audit",
     "build_sales_fact",
+    "monthly_revenue",
+    "merge_order_corrections",
+    "refresh_revenue_summary",
     "read_text_files",
     "report_share_groups",
     "stacked_branch_roots",
@@ -36,6 +39,7 @@ def test_on_awkward_tables_in_an_unusual_session(spark, settings, awkward, name)
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.crossJoin.enabled": "false",
         }
     )
     result = getattr(jobs, name)(spark, awkward)

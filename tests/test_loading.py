@@ -70,6 +70,16 @@ def test_the_summary_counts_no_load_twice_after_a_stop(spark, awkward, output):
     assert TableStore(spark, output).version == 3
 
 
+def test_the_summary_takes_up_only_new_rows_whatever_the_cutoffs(spark, awkward, output):
+    so_far = {
+        table: read_table(spark, awkward, table).where("loaded_at <= '2024-01-01'")
+        for table in ("sales_orders", "order_details")
+    }
+    jobs.refresh_revenue_summary(spark, so_far, output, cutoffs=[date(2030, 1, 1)])
+    summary = jobs.refresh_revenue_summary(spark, awkward, output, cutoffs=[date(2023, 6, 1)])
+    assert_matches_definition(summary, "refresh_revenue_summary", awkward)
+
+
 def test_the_fact_table_is_divided_by_month_and_replaced_on_a_rerun(spark, make_source, output):
     source = make_source(sales_orders=[order(1, "2024-02-29")], order_details=[line(1), line(2)])
     for _ in range(2):

@@ -11,7 +11,7 @@ from boardwright.plans.repository.checkout import check_out
 from boardwright.sources.store import TableStore
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.stops import stop_at_commit
-from tests.tables import RESOURCES, edit, event, folder, manifest, report, report_id
+from tests.tables import RESOURCES, at, edit, event, folder, manifest, report, report_id
 
 TITLES = ["A", "B", "B", "A:fix (Preview)", "A:hotfix (Preview)"]
 
@@ -130,6 +130,18 @@ def test_only_merged_folders_are_published_and_only_they_can_conflict(spark, rep
     )
 
 
+def test_merges_can_be_limited_to_those_announced_since_the_last_run(spark, make_source):
+    source = make_source(
+        report_files=[*folder("old", manifest("A")), *folder("late", manifest("B"))],
+        repo_events=[
+            event(1, "merge", "one", "2024-01-01", ["old"]),
+            event(2, "merge", "two", "2024-01-01", ["late"], received="2024-02-01"),
+        ],
+    )
+    outcomes = jobs.publish_changed_reports(spark, source, since=at("2024-02-01"))
+    assert rows_of(outcomes.select("name", "outcome")) == [("late", "create")]
+
+
 def test_cleanup_removes_a_deleted_branchs_previews_once(spark, repository, output):
     for removed in ([(report_id(3), "A:fix (Preview)", "fix")], []):
         assert jobs.delete_previews(spark, repository, output).count() == 4

@@ -123,3 +123,14 @@ def test_validation_shuffles_no_source_text(spark, sample, monkeypatch):
     )
     jobs.validate_manifests(spark, sample)
     assert "max(raw_manifest" in plans[0] and "max(source" not in plans[0]
+
+
+def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, sample, output):
+    bucketed = {}
+    for table in ("sales_orders", "order_details"):
+        writer = read_table(spark, sample, table).write.bucketBy(4, "order_id")
+        writer.saveAsTable(f"bucketed_{table}", path=f"{output}/{table}")
+        bucketed[table] = spark.table(f"bucketed_{table}")
+    kpis = jobs.sales_kpis(spark, bucketed)
+    assert_matches_definition(kpis, "sales_kpis", sample)
+    assert "Exchange hashpartitioning(order_id" not in plan_of(kpis)
