@@ -43,12 +43,12 @@ _DATE_CODES = {
 
 # Ways for a query to call code, read settings, or name a table or function indirectly.
 _ESCAPE_WORDS = re.compile(r"\b((try_)?reflect|java_method|identifier)\b|\$\{", re.IGNORECASE)
-_ESCAPE_NODES = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
+_SCRIPT = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
 _READS = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE | re.DOTALL)
 
 
 class RefusedStatement(ValueError):
-    """A statement reaches beyond the shares that its report declares."""
+    """A statement can't be planned, or reaches beyond the shares that its report declares."""
 
 
 class ReportSession:
@@ -77,10 +77,15 @@ class ReportSession:
 
     def query(self, statement: str) -> DataFrame:
         """The result of a statement, which must be a query that reads attached views only."""
-        text = _RESPELLED.sub(_respell, statement)
-        plan = self.spark._jsparkSession.sessionState().sqlParser().parseQuery(text).toString()
-        if escape := _ESCAPE_WORDS.search(text) or _ESCAPE_NODES.search(plan):
-            raise RefusedStatement(f"reports may not use {escape[0].strip(' :+-')}")
+        # Only a query can stand in parentheses, so no command gets through.
+        text = f"({_RESPELLED.sub(_respell, statement)}\n)"
+        if escape := _ESCAPE_WORDS.search(text):
+            raise RefusedStatement(f"reports may not use {escape[0]}")
+        plan = self.spark.sql(f"EXPLAIN EXTENDED {text}").first()[0]
+        if not plan.startswith("== Parsed Logical Plan =="):
+            raise RefusedStatement(" ".join(plan.splitlines()[:2]))
+        if _SCRIPT.search(plan):
+            raise RefusedStatement("reports may not run scripts")
         for name in set(_READS.findall(plan)) - self._views:
             if not name.isidentifier() or self.spark.catalog.tableExists(name):
                 raise RefusedStatement(f"{name.replace(', ', '.')} is in no declared share")

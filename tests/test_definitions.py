@@ -1,5 +1,7 @@
 """Every job whose result plain SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from boardwright import jobs
@@ -8,44 +10,54 @@ from tests.compare import assert_matches_definition
 
 DEFINED_JOBS = [name for name in jobs.__all__ if has_sql_definition(name)]
 
-# Jobs that return rows, or have to finish an iteration or a stream, even without any input.
-JOBS_WITH_AN_EMPTY_CASE = [
-    "sales_dashboard",
-    "monthly_kpis",
-    "kpi_history",
-    "revenue_cube",
-    "sales_quality_audit",
-    "build_sales_fact",
-    "monthly_revenue",
-    "merge_order_corrections",
-    "refresh_revenue_summary",
-    "read_text_files",
-    "report_share_groups",
-    "stacked_branch_roots",
-    "monthly_deploy_activity",
-    "stream_sales_kpis",
-]
+UNUSUAL_SETTINGS = {
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.crossJoin.enabled": "false",
+}
+
+
+def check_together(request, spark, folder):
+    """Check the selected tests' jobs side by side, since each alone leaves most cores idle."""
+
+    def check(name):
+        assert_matches_definition(getattr(jobs, name)(spark, folder), name, folder)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample):
+    return check_together(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward):
+    unusual = spark.newSession()
+    for key, value in UNUSUAL_SETTINGS.items():
+        unusual.conf.set(key, value)
+    return check_together(request, unusual, awkward)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, empty):
+    return check_together(request, spark, empty)
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_on_the_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_definition(getattr(jobs, name)(spark, sample), name, sample)
+def test_on_awkward_tables_in_an_unusual_session(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_tables_in_an_unusual_session(spark, settings, awkward, name):
-    settings(
-        {
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.crossJoin.enabled": "false",
-        }
-    )
-    result = getattr(jobs, name)(spark, awkward)
-    assert_matches_definition(result, name, awkward)
-
-
-@pytest.mark.parametrize("name", JOBS_WITH_AN_EMPTY_CASE)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_definition(getattr(jobs, name)(spark, empty), name, empty)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

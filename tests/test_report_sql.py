@@ -112,6 +112,7 @@ def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publi
     assert all((outcome.error is None) == (outcome.status == "ok") for outcome, _ in runs)
     assert runs[0][0].statement_id == runs[1][0].statement_id and runs[0][1] == [(2,)]
     assert runs[2][0].result_rows == 0
+    assert "`missing`" in runs[9][0].error
 
 
 def test_a_query_cannot_reach_beyond_its_shares(spark, publish, output, tmp_path):
@@ -127,6 +128,7 @@ def test_a_query_cannot_reach_beyond_its_shares(spark, publish, output, tmp_path
         "select reflect('java.lang.System', 'getProperty', 'user.home')",
         f"select transform(order_id) using 'touch {tmp_path}/made' from {ORDERS}",
         f"with x as (select 1) insert overwrite directory '{tmp_path}/made' using csv table x",
+        "select 1) union all (select * from global_temp.private",
     ]
     runs = run(spark, publish(*attempts), output)
     assert [(outcome.status, rows) for outcome, rows in runs] == [("failed", [])] * len(attempts)
