@@ -36,7 +36,7 @@ def approx_country_kpis(spark: SparkSession, source: Source) -> DataFrame:
     ``orders_estimate`` has a standard error of 0.6%, and ``avg_order_value`` is based on it.
     """
     sales = SalesTables(spark, source)
-    orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", HLL_PRECISION))
+    orders = _distinct_estimate(F.hll_sketch_agg("order_id", HLL_PRECISION))
     return (
         order_revenue(sales.orders, sales.lines, ["ship_country"])
         .groupBy("ship_country")
@@ -75,7 +75,7 @@ def trailing_product_counts(
 
     def products_within(span: int) -> Column:
         merged = F.hll_union_agg(F.when(age.between(0, span - 1), F.col("sketch")), True)
-        return zero_fill(F.hll_sketch_estimate(merged))
+        return zero_fill(_distinct_estimate(merged))
 
     return (
         sketches.withColumnRenamed("month", "sold_in")
@@ -141,6 +141,15 @@ def approx_frequent_products(spark: SparkSession, source: Source, limit: int = 1
     )
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, whatever their order and partitioning.
+
+    A sketch that was never merged estimates from the order in which its values came. Merging it
+    with itself leaves only its registers to go by.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _filled_up(summary: DataFrame, sold: DataFrame, limit: int) -> DataFrame:
     """The sketch omits products that are rarer than its error. Any of those may fill the list."""
     some_products = sold.distinct().orderBy("product_id").limit(limit)

@@ -30,6 +30,8 @@ from boardwright.sources.tables import Source
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay, interleave
 from boardwright.streaming.sinks import commit_batches
 
+_LINE_COLUMNS = ["order_id", "unit_price", "quantity", "discount"]
+
 
 def maintain_sales_kpis(lines: DataFrame, orders: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the one row of ``sales_kpis`` current as ``lines`` arrive for the fixed ``orders``.
@@ -52,7 +54,7 @@ def maintain_sales_kpis(lines: DataFrame, orders: DataFrame, store: TableStore)
         per_country = pending.replace("country_totals", country_totals(so_far))
         pending.replace("sales_kpis", headline_row(per_country))
 
-    return commit_batches(lines, store, merge)
+    return commit_batches(lines.select(_LINE_COLUMNS), store, merge)
 
 
 def maintain_monthly_revenue(
@@ -61,10 +63,11 @@ def maintain_monthly_revenue(
     """Keep the exact ``monthly_totals`` current as orders and lines arrive in any order."""
 
     def merge(batch: DataFrame, pending: Transaction) -> None:
-        dated = batch.where("is_order AND order_date IS NOT NULL").select("order_id", order_month())
-        merge_into_summary(pending, "monthly_totals", dated, batch.where("NOT is_order"), ["month"])
+        new_orders, new_lines = batch.where("is_order"), batch.where("NOT is_order")
+        merge_into_summary(pending, "monthly_totals", new_orders, new_lines, ["month"])
 
-    return commit_batches(interleave(orders, lines), store, merge)
+    dated = orders.dropna(subset="order_date").select("order_id", order_month())
+    return commit_batches(interleave(dated, lines.select(_LINE_COLUMNS)), store, merge)
 
 
 def maintain_category_revenue(

@@ -24,6 +24,8 @@ def commit_batches(
 
     After a stop Spark offers its last batch again. If that one was committed it is only drained,
     which lets any stateful operator upstream catch up. A store serves a single stream.
+
+    Spark can't see which columns ``merge`` uses, so select those in ``stream`` to prune the scan.
     """
 
     def commit(batch: DataFrame, number: int) -> None:

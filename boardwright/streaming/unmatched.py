@@ -29,7 +29,7 @@ def maintain_unmatched_lines(
     orders: DataFrame, lines: DataFrame, store: TableStore
 ) -> DataStreamWriter:
     """Append to ``unmatched_lines`` each line whose order isn't loaded within a day of it."""
-    return commit_batches(interleave(orders, lines), store, _merge)
+    return commit_batches(interleave(orders.select("order_id", "loaded_at"), lines), store, _merge)
 
 
 def give_up_waiting(store: TableStore) -> None:

@@ -10,6 +10,8 @@ from boardwright.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.tables import write_tables
 
+TASK_ATTEMPTS = 2
+
 # Small tables are through before the JVM's optimising compiler would pay off.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -17,7 +19,7 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        f"local[*,{TASK_ATTEMPTS}]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

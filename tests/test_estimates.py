@@ -32,6 +32,21 @@ def test_country_order_counts(spark, source):
         assert average == pytest.approx(revenue / orders, abs=0.51)
 
 
+@pytest.mark.parametrize("name", ["approx_country_kpis", "approx_trailing_products"])
+def test_distinct_estimates_do_not_depend_on_the_partitioning(spark, settings, large_sample, name):
+    results = []
+    for partitions in ("1", "7"):
+        settings(
+            {
+                "spark.sql.shuffle.partitions": partitions,
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+            }
+        )
+        results.append(rows_of(getattr(jobs, name)(spark, large_sample)))
+    assert_same_rows(*results)
+
+
 def test_trailing_product_counts(spark, source):
     exact = sql_rows(
         source,
