@@ -19,7 +19,7 @@ from boardwright.functions.money import zero_fill
 from boardwright.functions.report_sql import with_short_names, with_tables_replaced
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.report_sql import TABLE_KEY, report_queries, with_table_status
-from boardwright.sources.report_session import RefusedStatement, ReportSession
+from boardwright.sources.report_session import RefusedStatement, ReportSession, SharedTable
 from boardwright.sources.shares import SALES_SHARE_URL
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source, read_table, scan_registry
@@ -123,9 +123,8 @@ def _store_results(pending: Transaction, session: ReportSession, statements: Seq
 
 def _result(session: ReportSession, statement: Row) -> DataFrame:
     try:
-        for table in statement.tables:
-            session.attach(table.view, table.url, table.schema_name, table.table_name)
-        return session.query(statement.statement).selectExpr(
+        tables = [SharedTable(**table.asDict()) for table in statement.tables]
+        return session.query(statement.statement, tables).selectExpr(
             f"'{statement.statement_id}' AS statement_id",
             "to_json(struct(*), map('ignoreNullFields', 'false')) AS row",
             "CAST(NULL AS STRING) AS error",

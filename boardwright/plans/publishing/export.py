@@ -40,7 +40,9 @@ def export_reports(spark: SparkSession, source: Source, output: str | None = Non
 
 def _folder_files(reports: DataFrame) -> DataFrame:
     manifest = manifest_text(*map(F.col, ("id", "title", "description", "required_resources")))
-    files = F.create_map(source_path("id"), F.col("content"), manifest_path("id"), manifest)
+    # Escaping leaves a UUID as it is, and keeps any other id from naming a different folder.
+    name = F.replace(F.url_encode("id"), F.lit("."), F.lit("%2E"))
+    files = F.create_map(source_path(name), F.col("content"), manifest_path(name), manifest)
     return reports.select(F.explode(files).alias("path", "content"))
 
 

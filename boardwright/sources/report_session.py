@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,15 @@ _SCRIPT = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
 _READS = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE | re.DOTALL)
 
 
+class SharedTable(NamedTuple):
+    """A table of a mounted share, with the name of the ``view`` under which a query reads it."""
+
+    view: str
+    url: str
+    schema_name: str
+    table_name: str
+
+
 class RefusedStatement(ValueError):
     """A statement can't be planned, or reaches beyond the shares that its report declares."""
 
@@ -64,19 +74,10 @@ class ReportSession:
                 self.spark.conf.set(key, value)
         self._define_strftime()
 
-    def attach(self, view: str, url: str, schema: str, table: str) -> None:
-        """Make a table of a mounted share readable under the name ``view``."""
-        if view in self._views:
-            return
-        handover = f"handover_{uuid.uuid4().hex}"
-        database = self.spark.conf.get("spark.sql.globalTempDatabase")
-        read_shared(self._parent, self._mounts[url], schema, table).createGlobalTempView(handover)
-        self.spark.table(f"{database}.{handover}").createTempView(view)
-        self.spark.catalog.dropGlobalTempView(handover)
-        self._views.add(view)
-
-    def query(self, statement: str) -> DataFrame:
-        """The result of a statement, which must be a query that reads attached views only."""
+    def query(self, statement: str, tables: Sequence[SharedTable]) -> DataFrame:
+        """The result of a statement, which must be a query that reads only these ``tables``."""
+        for table in tables:
+            self._attach(table)
         # Only a query can stand in parentheses, so no command gets through.
         text = f"({_RESPELLED.sub(_respell, statement)}\n)"
         if escape := _ESCAPE_WORDS.search(text):
@@ -86,11 +87,24 @@ class ReportSession:
             raise RefusedStatement(" ".join(plan.splitlines()[:2]))
         if _SCRIPT.search(plan):
             raise RefusedStatement("reports may not run scripts")
-        for name in set(_READS.findall(plan)) - self._views:
+        for name in set(_READS.findall(plan)) - {table.view for table in tables}:
             if not name.isidentifier() or self.spark.catalog.tableExists(name):
                 raise RefusedStatement(f"{name.replace(', ', '.')} is in no declared share")
         return self.spark.sql(text)
 
+    def _attach(self, table: SharedTable) -> None:
+        if table.view in self._views:
+            return
+        location = self._mounts[table.url]
+        rows = read_shared(self._parent, location, table.schema_name, table.table_name)
+        # Global views are the one way to hand a DataFrame from one session to another.
+        handover = f"handover_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(handover)
+        database = self.spark.conf.get("spark.sql.globalTempDatabase")
+        self.spark.table(f"{database}.{handover}").createTempView(table.view)
+        self.spark.catalog.dropGlobalTempView(handover)
+        self._views.add(table.view)
+
     def _define_strftime(self) -> None:
         body = "pattern"
         for code, pattern in _DATE_CODES.items():
@@ -103,15 +117,16 @@ class ReportSession:
 
 def query_shares(spark: SparkSession, shares: Sequence[Share], sql: str) -> DataFrame:
     """The result of one report's query over ``shares``, for trying it out before publishing."""
-    session = ReportSession(spark, {share.url: share.location for share in shares})
+    tables: list[SharedTable] = []
 
-    def attach(name: re.Match[str]) -> str:
+    def as_view(name: re.Match[str]) -> str:
         share, schema, table = resolve_name(shares, name[0])
-        view = f"shared_{name.start()}"
-        session.attach(view, share.url, schema, table)
-        return f" {view} "
+        tables.append(SharedTable(f"shared_{len(tables)}", share.url, schema, table))
+        return f" {tables[-1].view} "
 
-    return session.query(re.sub(TABLE_NAME, attach, re.sub(UNNAMED_TABLE, r"\g<0> AS \1", sql)))
+    statement = re.sub(TABLE_NAME, as_view, re.sub(UNNAMED_TABLE, r"\g<0> AS \1", sql))
+    mounts = {share.url: share.location for share in shares}
+    return ReportSession(spark, mounts).query(statement, tables)
 
 
 def _respell(found: re.Match[str]) -> str:

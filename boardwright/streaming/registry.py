@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from boardwright.functions.reports import resources_text
-from boardwright.operators.edits import FIELDS_BY_KIND, latest_edits, unusable_edits
-from boardwright.operators.registry import API_VERSION
-from boardwright.plans.stored_registry import REGISTRY, current_registry
+from boardwright.operators.edits import latest_edits, unusable_edits
+from boardwright.operators.registry import REGISTRY_COLUMNS, update_content, update_metadata
+from boardwright.plans.stored_registry import REGISTRY
 from boardwright.sources.store import TableStore, Transaction
-from boardwright.sources.tables import Source
-from boardwright.sources.workspace import materialize
+from boardwright.sources.tables import Source, scan_registry
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
-_EDIT_STAMP = "struct<edited_at: timestamp_ntz, edit_id: bigint>"
+_APPLIED = "applied_edits"
+_REJECTED = "rejected_edits"
 
 
 def maintain_registry(edits: DataFrame, initial: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Merge ``edits`` into the stored registry, which starts out as ``initial``.
+    """Merge ``edits`` into the stored registry, which starts out as ``initial`` if there is none.
 
-    Each report carries the stamps of the edits in force, ``content_edit`` and ``metadata_edit``,
-    and only a later edit replaces them. Edits for no known report go to ``rejected_edits``.
+    ``applied_edits`` logs the edits that took effect, and only a later edit of the same report and
+    kind is applied after them. Edits for no known report go to ``rejected_edits``.
     """
-    if "content_edit" not in store.read(REGISTRY, initial).columns:
-        unedited = {f"{kind}_edit": F.lit(None).cast(_EDIT_STAMP) for kind in FIELDS_BY_KIND}
-        store.save(REGISTRY, initial.withColumns(unedited))
+    if REGISTRY not in store:
+        store.save(REGISTRY, initial)
     return commit_batches(edits, store, _merge)
 
 
@@ -42,43 +41,40 @@ def stream_registry_edits(
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
     edits = replay.stream("registry_edits")
-    replay.run(maintain_registry(edits, current_registry(store, source), store))
-    return store.read(REGISTRY).select(
-        "id",
-        "title",
-        "description",
-        "content",
-        "api_version",
-        resources_text(),
-        *(F.col(f"{kind}_edit.edit_id").alias(f"{kind}_edit_id") for kind in FIELDS_BY_KIND),
+    replay.run(maintain_registry(edits, scan_registry(spark, source), store))
+    winners = store.read(_APPLIED).groupBy("id").agg(_winner("content"), _winner("metadata"))
+    reports = store.read(REGISTRY).select(
+        "id", "title", "description", "content", "api_version", resources_text()
     )
+    return reports.join(winners, "id", "left")
 
 
 def _merge(batch: DataFrame, pending: Transaction) -> None:
-    """Pick the addressed reports by id first, so that a small batch shuffles no other texts."""
-    ids = materialize(batch.select(F.lower("report_id").alias("id")).distinct())
-    addressed = pending.read(REGISTRY).join(ids, "id", "left_semi")
-
-    rejected = unusable_edits(batch, addressed)
-    known_rejects = pending.read("rejected_edits", rejected.limit(0))
-    pending.append("rejected_edits", rejected.join(known_rejects, "edit_id", "left_anti"))
-
-    for kind in FIELDS_BY_KIND:
-        addressed = _with_newer_edits(addressed, batch, kind)
-    pending.upsert(REGISTRY, addressed, ["id"])
-
-
-def _with_newer_edits(reports: DataFrame, edits: DataFrame, kind: str) -> DataFrame:
-    """Apply each report's last edit of a kind, unless a later one is in force already."""
-    stamp = f"{kind}_edit"
-    latest = latest_edits(edits, kind).withColumnRenamed("edit", stamp)
-    if kind == "content":
-        latest = latest.withColumn("api_version", F.lit(API_VERSION))
-    fields = latest.drop("id").columns
-    new = F.col("new")
-    wins = F.coalesce(new[stamp] > F.col(stamp), new.isNotNull())
-    return (
-        reports.join(latest.select("id", F.struct(*fields).alias("new")), "id", "left")
-        .withColumns({name: F.when(wins, new[name]).otherwise(F.col(name)) for name in fields})
-        .drop("new")
+    registry = pending.read(REGISTRY).select(REGISTRY_COLUMNS)
+    rejected = unusable_edits(batch, registry)
+    known_rejects = pending.read(_REJECTED, rejected.limit(0))
+    pending.append(_REJECTED, rejected.join(known_rejects, "edit_id", "left_anti"))
+
+    content, metadata = (_newer_edits(batch, pending, kind) for kind in ("content", "metadata"))
+    entries = content.selectExpr("id", "'content' AS kind", "edit").unionByName(
+        metadata.selectExpr("id", "'metadata' AS kind", "edit")
     )
+    # Picking the reports by the logged ids first keeps the texts of all others out of the shuffle.
+    addressed = registry.join(pending.append(_APPLIED, entries), "id", "left_semi")
+    edited = update_metadata(update_content(addressed, content.drop("edit")), metadata.drop("edit"))
+    pending.upsert(REGISTRY, edited, ["id"])
+
+
+def _newer_edits(batch: DataFrame, pending: Transaction, kind: str) -> DataFrame:
+    """Each report's last edit of a kind, unless that or a later one has been applied already."""
+    latest = latest_edits(batch, kind)
+    if _APPLIED not in pending:
+        return latest
+    applied = pending.read(_APPLIED).where(F.col("kind") == kind)
+    is_outdated = (latest["id"] == applied["id"]) & (latest["edit"] <= applied["edit"])
+    return latest.join(applied, is_outdated, "left_anti")
+
+
+def _winner(kind: str) -> Column:
+    last = F.max(F.when(F.col("kind") == kind, F.col("edit")))
+    return last["edit_id"].alias(f"{kind}_edit_id")

@@ -180,6 +180,12 @@ def test_the_export_writes_plain_files_and_lists_what_it_skips(spark, make_sourc
     assert stored(spark, output, "skipped_reports") == [(report_id(2), "B")]
 
 
+def test_an_id_that_looks_like_a_path_gets_a_folder_of_its_own(spark, make_source, output):
+    source = make_source(report_registry=[(odd, *report(1, "A")[1:]) for odd in ("..", "a/b", "a")])
+    assert_matches_definition(jobs.export_reports(spark, source, output), "export_reports", source)
+    assert len(list(Path(output, "reports").iterdir())) == 3
+
+
 def test_refused_folders_and_unreadable_manifests_keep_their_text(spark, repository, output):
     jobs.validate_manifests(spark, repository, output)
     refused = dict(stored(spark, output, "refused_folders", "name", "raw_manifest"))

@@ -6,7 +6,12 @@ import re
 import pytest
 
 from boardwright import jobs
-from boardwright.sources.report_session import query_shares
+from boardwright.sources.report_session import (
+    RefusedStatement,
+    ReportSession,
+    SharedTable,
+    query_shares,
+)
 from boardwright.sources.shares import Share
 from boardwright.sources.store import TableStore
 from tests.compare import assert_same_rows, connect, rows_of, sql_rows
@@ -135,6 +140,14 @@ def test_a_query_cannot_reach_beyond_its_shares(spark, publish, output, tmp_path
     assert not (tmp_path / "made").exists()
 
 
+def test_a_query_cannot_use_the_view_of_another(spark, publish):
+    session = ReportSession(spark, {SALES: publish()})
+    orders = SharedTable("orders", SALES, "main", "sales_orders")
+    assert session.query("select * from orders", [orders]).count() == 2
+    with pytest.raises(RefusedStatement, match="orders is in no declared share"):
+        session.query("select * from orders", [])
+
+
 def traced(spark, source):
     columns = ("id", "output_position", "output_name", "table_name", "column_name", "status")
     rows = rows_of(jobs.report_column_lineage(spark, source).select(*columns))

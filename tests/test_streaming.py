@@ -4,14 +4,16 @@ import pytest
 
 from boardwright import jobs
 from boardwright.sources.store import TableStore
+from boardwright.sources.tables import scan_registry
 from boardwright.streaming.bursts import maintain_push_bursts
 from boardwright.streaming.delays import maintain_order_delays
 from boardwright.streaming.feeds import read_feed
 from boardwright.streaming.previews import maintain_live_previews
+from boardwright.streaming.registry import maintain_registry
 from boardwright.streaming.unmatched import give_up_waiting, maintain_unmatched_lines
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
 from tests.stops import stop_at_commit
-from tests.tables import at, event, line, order, write_table
+from tests.tables import at, edit, event, line, order, report, report_id, write_table
 
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 
@@ -140,3 +142,21 @@ def test_old_days_leave_the_state_but_no_late_order_is_dropped(inbox, store):
         store.read("order_delays").selectExpr("day(day)", "received", "late", "most_days_late"),
         [(1, 1, 0, 0), (2, 1, 0, 1), (10, 2, 2, 365)],
     )
+
+
+def test_an_older_edit_loses_even_after_another_job_changed_the_registry(
+    spark, make_source, inbox, output
+):
+    source = make_source(report_registry=[report(1, "A")])
+    edits = inbox.stream("registry_edits")
+
+    def rename(number, title, edited):
+        writer = maintain_registry(edits, scan_registry(spark, source), TableStore(spark, output))
+        renaming = edit(number, report_id(1), "metadata", title, edited)
+        inbox.deliver(writer, registry_edits=[renaming])
+
+    rename(1, "Newer", "2024-02-01")
+    jobs.repoint_share(spark, source, output, old_url="share:a", new_url="share:b")
+    rename(2, "Older", "2024-01-01")
+    registry = TableStore(spark, output).read("report_registry")
+    assert rows_of(registry.select("title", "required_resources.url")) == [("Newer", ["share:b"])]
