@@ -34,6 +34,7 @@ _OPTIONS_BY_TYPE = {
     "date": {"type": date.fromisoformat},
     "date | None": {"type": date.fromisoformat},
     "datetime | None": {"type": datetime.fromisoformat},
+    "Sequence[str]": {"nargs": "+"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "*"},
     "Mapping[str, Source] | None": {"type": _assignment, "nargs": "+", "metavar": "URL=LOCATION"},
 }

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from boardwright.functions.reports import (
     source_path,
 )
 from boardwright.operators.manifests import is_manifest, is_source
+from boardwright.operators.selection import pick_named
 from boardwright.plans.stored_registry import current_registry
 from boardwright.sources.file_tree import read_files, spread_paths, write_files
 from boardwright.sources.store import TableStore
@@ -24,14 +29,17 @@ _MANIFEST = (
 )
 
 
-def export_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def export_reports(
+    spark: SparkSession, source: Source, output: str | None = None, links: Sequence[str] = ()
+) -> DataFrame:
     """Write each published report to ``reports/ID/`` in ``output``, and return them as read back.
 
     Folders are named by id, because titles may repeat. Reports without content are listed in
-    ``skipped_reports``.
+    ``skipped_reports``. To pull only some reports, give their ``links`` or bare ids.
     """
     store = TableStore(spark, output)
-    registry = current_registry(store, source)
+    ids = [PurePosixPath(urlsplit(link).path).name.lower() for link in links]
+    registry = pick_named(current_registry(store, source), F.col("id"), ids)
     files = _folder_files(registry.where("content IS NOT NULL"))
     write_files(files, store.root)
     store.save("skipped_reports", registry.where("content IS NULL").select("id", "title"))

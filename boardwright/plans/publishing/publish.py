@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +20,8 @@ from boardwright.functions.reports import (
 from boardwright.operators import registry as registry_changes
 from boardwright.operators.events import deleted_branches, released_folders
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.manifests import incoming_contents, incoming_reports
+from boardwright.operators.manifests import FOLDER_KEY, incoming_contents, incoming_reports
+from boardwright.operators.selection import pick_named
 from boardwright.plans.repository.checkout import read_checkout
 from boardwright.plans.stored_registry import current_registry, write_registry
 from boardwright.sources.store import TableStore, Transaction
@@ -38,7 +40,8 @@ def publish_folders(
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return the registry that publishing ``files`` leads to, and each folder's outcome.
 
-    Manifests are parsed once, and sources are read only to be written.
+    Manifests are parsed once, and sources are read only to be written. Previews also get their
+    Markdown table rows in ``preview_links``.
     """
     next_registry, outcomes = registry_changes.upsert_by_title(
         registry,
@@ -46,6 +49,9 @@ def publish_folders(
         incoming_contents(files),
         record=partial(pending.replace, outcomes_table),
     )
+    if as_previews:
+        link = markdown_link_row("title", "id").alias("markdown")
+        pending.replace("preview_links", outcomes.dropna(subset="id").select(*FOLDER_KEY, link))
     return write_registry(pending, next_registry, F.col("change") != "none"), outcomes
 
 
@@ -65,16 +71,21 @@ def publish_reports(
     output: str | None = None,
     tree: str | None = None,
     preview_branch: str | None = None,
+    names: Sequence[str] = (),
 ) -> DataFrame:
     """Validate, clean and upsert one branch's reports by title, and return the new registry.
 
     The folders are those of the main branch, or those of ``preview_branch``, which become
-    previews. They are read from the folder ``tree`` if one is given. Each folder's outcome, id
-    and reason for refusal is stored in ``outcomes``, together with the registry.
+    previews. They are read from the folder ``tree`` if one is given. With ``names``, only those
+    folders are published, and they must exist. Each folder's outcome, id and reason for refusal is
+    stored in ``outcomes``, together with the registry and any ``preview_links``.
     """
     store = TableStore(spark, output)
     branch = preview_branch or MAIN_BRANCH
-    files = read_checkout(spark, tree, branch) if tree else read_branch(spark, source, branch)
+    if tree:
+        files = read_checkout(spark, tree, branch, names)
+    else:
+        files = pick_named(read_branch(spark, source, branch), folder_name("path"), names)
     with store.transaction() as pending:
         registry, _ = publish_folders(
             pending, current_registry(store, source), files, as_previews=bool(preview_branch)
@@ -121,13 +132,10 @@ def publish_previews(spark: SparkSession, source: Source, output: str | None = N
     """
     store = TableStore(spark, output)
     files = read_table(spark, source, "report_files").where(is_preview_branch())
-    link = markdown_link_row("title", "id").alias("markdown")
     with store.transaction() as pending:
         registry, outcomes = publish_folders(
             pending, current_registry(store, source), files, as_previews=True
         )
-        links = outcomes.dropna(subset="id").select("branch", "name", link)
-        pending.replace("preview_links", links)
     previews = registry.where("change <> 'none'").select("id", "content")
     return lookup_join(outcomes, previews, ["id"]).select(
         "branch", "name", F.col("title").alias("preview_title"), "outcome", "matched_id", "content"

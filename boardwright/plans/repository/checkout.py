@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.reports import MAIN_BRANCH, REPORTS_FOLDER, folder_name
 from boardwright.operators.manifests import is_manifest, is_source, manifests_of
+from boardwright.operators.selection import pick_named
 from boardwright.sources import file_tree
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_branch
-from boardwright.sources.workspace import fresh_folder
+from boardwright.sources.workspace import fresh_folder, materialize
 
 
 def check_out(spark: SparkSession, source: Source, branch: str = MAIN_BRANCH) -> str:
@@ -20,14 +23,21 @@ def check_out(spark: SparkSession, source: Source, branch: str = MAIN_BRANCH) ->
     return root
 
 
-def read_checkout(spark: SparkSession, tree: str, branch: str = MAIN_BRANCH) -> DataFrame:
-    """A tree's report folders as the files of ``branch``. Only sources and manifests are opened."""
-    paths = file_tree.list_files(spark, tree, REPORTS_FOLDER)
+def read_checkout(
+    spark: SparkSession, tree: str, branch: str = MAIN_BRANCH, names: Sequence[str] = ()
+) -> DataFrame:
+    """A tree's report folders, or those of these ``names``, as the files of ``branch``.
+
+    The tree is listed once and only sources and manifests are opened, each once. So every step of
+    a job sees the same files, even if the tree changes meanwhile.
+    """
+    listing = materialize(file_tree.list_files(spark, tree, REPORTS_FOLDER))
+    paths = pick_named(listing, folder_name("path"), names)
     needed = F.coalesce(is_source() | is_manifest(), F.lit(False))
-    files = file_tree.read_files(paths.where(needed), tree).unionByName(
+    files = file_tree.read_files(file_tree.spread_paths(paths.where(needed)), tree).unionByName(
         paths.where(~needed), allowMissingColumns=True
     )
-    return files.withColumn("branch", F.lit(branch))
+    return materialize(files).withColumn("branch", F.lit(branch))
 
 
 def read_text_files(spark: SparkSession, source: Source, tree: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -18,7 +20,11 @@ from pyspark.sql import functions as F
 
 from boardwright.sources.folder import Folder
 
+# A task spends most of its time waiting for remote storage, so it keeps several requests open.
+_REQUESTS_PER_TASK = 8
+
 _FILES_PER_BATCH = 256
+_PATHS_PER_BATCH = 10_000
 _LISTING = "path string, is_folder boolean"
 
 
@@ -33,9 +39,12 @@ def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     """The ``path``, relative to ``root``, of every file in the subfolder ``below``.
 
     A file system lists one folder in one call. The names it returns are spread over the cluster,
-    which then walks their subtrees in parallel.
+    which then walks their subtrees in parallel. ``root`` must exist, but ``below`` need not.
     """
-    uri = Folder(spark, root).uri
+    tree = Folder(spark, root)
+    if not tree.exists("."):
+        raise FileNotFoundError(f"no such folder: {root}")
+    uri = tree.uri
     start = spark.range(1, numPartitions=1).select(
         F.lit(below).alias("path"), F.lit(True).alias("is_folder")
     )
@@ -70,7 +79,9 @@ def write_files(files: DataFrame, root: str) -> None:
 
     A file gets its name only once it is complete, so retried tasks and reruns are harmless.
     """
-    uri = Folder(files.sparkSession, root).uri
+    tree = Folder(files.sparkSession, root)
+    tree.create(".")
+    uri = tree.uri
     encoded = spread_paths(files.select("path", F.col("content").cast("binary")))
     written = encoded.mapInArrow(lambda batches: _write(batches, uri), "files bigint")
     written.write.format("noop").mode("append").save()
@@ -85,45 +96,59 @@ def _expand(
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries by what it holds."""
     files, root = _open(uri)
-    for batch in batches:
-        entries = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                entries.append(entry)
-                continue
-            folder = posixpath.join(root, entry["path"])
-            selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-            entries += [
-                {"path": info.path[len(root) + 1 :], "is_folder": info.type == FileType.Directory}
-                for info in files.get_file_info(selector)
-            ]
-        yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+    def expanded(entry: dict) -> list[dict]:
+        if not entry["is_folder"]:
+            return [entry]
+        folder = posixpath.join(root, entry["path"])
+        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
+        return [
+            {"path": info.path[len(root) + 1 :], "is_folder": info.type == FileType.Directory}
+            for info in files.get_file_info(selector)
+        ]
+
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+        for batch in _small_batches(batches):
+            found = chain.from_iterable(requests.map(expanded, batch.to_pylist()))
+            for entries in batched(found, _PATHS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
 def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     files, root = _open(uri)
-    for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            paths = batch["path"][start : start + _FILES_PER_BATCH]
-            contents = []
-            for path in paths.to_pylist():
-                with files.open_input_stream(_inside(root, path), compression=None) as stream:
-                    contents.append(stream.readall())
-            yield pa.record_batch({"path": paths, "content": pa.array(contents, pa.binary())})
+
+    def read(path: str) -> bytes:
+        with files.open_input_stream(_inside(root, path), compression=None) as stream:
+            return stream.readall()
+
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+        for batch in _small_batches(batches):
+            contents = pa.array(requests.map(read, batch["path"].to_pylist()), pa.binary())
+            yield pa.record_batch({"path": batch["path"], "content": contents})
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     files, root = _open(uri)
-    draft_name = f".{uuid.uuid4().hex}.draft"
+
+    def write(file: dict) -> None:
+        target = _inside(root, file["path"])
+        folder = posixpath.dirname(target)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        files.create_dir(folder)
+        with files.open_output_stream(draft, compression=None) as stream:
+            stream.write(file["content"])
+        files.move(draft, target)
+
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+        for batch in _small_batches(batches):
+            written = list(requests.map(write, batch.to_pylist()))
+            yield pa.record_batch({"files": [len(written)]})
+
+
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            target = _inside(root, path.as_py())
-            folder = posixpath.dirname(target)
-            files.create_dir(folder)
-            with files.open_output_stream(f"{folder}/{draft_name}", compression=None) as stream:
-                stream.write(content.as_py())
-            files.move(f"{folder}/{draft_name}", target)
-        yield pa.record_batch({"files": [len(batch)]})
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            yield batch.slice(start, _FILES_PER_BATCH)
 
 
 def _inside(root: str, path: str) -> str:
