@@ -29,9 +29,10 @@ from boardwright.sources.workspace import materialize
 STATEMENTS_PER_JOB = 32
 
 QUERY_RESULTS = "query_results"
+QUERY_RUNS = "query_runs"
 
 _QUERY_KEY = ["id", "query_number"]
-_RESULT_COLUMNS = "statement_id string, row string, error string"
+_RESULT_COLUMNS = "statement_id string, row_order bigint, row string, error string"
 
 
 def run_report_queries(
@@ -44,7 +45,7 @@ def run_report_queries(
 
     ``mounts`` says where each share's tables are kept; by default only the sales share is mounted,
     on ``source``. The outcome is stored as ``query_runs``, and the rows that the queries returned
-    as JSON in ``query_results``, under their ``statement_id``.
+    as JSON in ``query_results``, under their ``statement_id`` and sortable by ``row_order``.
     """
     return run_queries(TableStore(spark, output), source, scan_registry(spark, source), mounts)
 
@@ -65,7 +66,15 @@ def run_queries(
         for statements in batched(runnable.toLocalIterator(), STATEMENTS_PER_JOB):
             _store_results(pending, session, statements)
         checked = queries.join(problems, _QUERY_KEY, "left")
-        return pending.replace("query_runs", _runs(checked, pending.read(QUERY_RESULTS)))
+        return pending.replace(QUERY_RUNS, _runs(checked, pending.read(QUERY_RESULTS)))
+
+
+def stored_rows(store: TableStore, report_id: str, query_number: int = 1) -> DataFrame:
+    """Each JSON ``row`` that one query of a report returned, in the order that it asked for."""
+    is_wanted = (F.col("id") == report_id) & (F.col("query_number") == query_number)
+    run = store.read(QUERY_RUNS).where(is_wanted)
+    rows = store.read(QUERY_RESULTS).dropna(subset="row").join(run, "statement_id", "left_semi")
+    return rows.orderBy("row_order").select("row")
 
 
 def _statements(registry: DataFrame, mounted: list[str]) -> DataFrame:
@@ -126,6 +135,7 @@ def _result(session: ReportSession, statement: Row) -> DataFrame:
         tables = [SharedTable(**table.asDict()) for table in statement.tables]
         return session.query(statement.statement, tables).selectExpr(
             f"'{statement.statement_id}' AS statement_id",
+            "monotonically_increasing_id() AS row_order",
             "to_json(struct(*), map('ignoreNullFields', 'false')) AS row",
             "CAST(NULL AS STRING) AS error",
         )
@@ -135,7 +145,8 @@ def _result(session: ReportSession, statement: Row) -> DataFrame:
 
 def _failure(session: ReportSession, statement: Row, error: Exception) -> DataFrame:
     return session.spark.sql(
-        "SELECT :id AS statement_id, CAST(NULL AS STRING) AS row, :message AS error",
+        "SELECT :id AS statement_id, CAST(NULL AS BIGINT) AS row_order,"
+        " CAST(NULL AS STRING) AS row, :message AS error",
         {"id": statement.statement_id, "message": str(error).strip().partition("\n")[0]},
     )
 

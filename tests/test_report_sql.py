@@ -6,6 +6,7 @@ import re
 import pytest
 
 from boardwright import jobs
+from boardwright.plans.lineage.execution import stored_rows
 from boardwright.sources.report_session import (
     RefusedStatement,
     ReportSession,
@@ -88,6 +89,16 @@ def test_queries_in_duckdbs_dialect_run_unchanged(spark, publish, output):
     assert_same_rows(rows, [(month, "varchar unnest(", *rest) for month, *rest in months])
 
 
+def test_stored_rows_keep_the_order_of_their_query(spark, settings, publish, output):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbers = f"select unnest(generate_series(1, 200)) as n from {LINES} order by 1"
+    jobs.run_report_queries(spark, publish(numbers, f"{numbers} desc"), output)
+    for number, descending in enumerate((False, True)):
+        rows = rows_of(stored_rows(TableStore(spark, output), report_id(number)))
+        expected = sorted([*range(1, 201)] * 3, reverse=descending)
+        assert [json.loads(row)["n"] for [row] in rows] == expected
+
+
 def test_a_single_query_can_be_tried_against_declared_shares(spark, publish):
     shares = [Share(SALES, "Shop", publish())]
     units = f"""select sales_orders.ship_country::VARCHAR as country, sum(d.quantity)
