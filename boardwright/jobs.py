@@ -90,6 +90,7 @@ from boardwright.plans.trends.monthly import (
 )
 from boardwright.streaming.bursts import stream_push_bursts
 from boardwright.streaming.delays import stream_order_delays
+from boardwright.streaming.deployments import stream_deployments
 from boardwright.streaming.orders import stream_daily_orders
 from boardwright.streaming.previews import stream_preview_lifecycle
 from boardwright.streaming.registry import stream_registry_edits
@@ -185,4 +186,5 @@ __all__ = [
     "stream_registry_edits",
     "stream_preview_lifecycle",
     "stream_push_bursts",
+    "stream_deployments",
 ]

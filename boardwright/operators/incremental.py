@@ -1,4 +1,4 @@
-"""Stored totals that are brought up to date from new rows alone."""
+"""Stored logs and totals that are brought up to date from new rows alone."""
 
 from __future__ import annotations
 
@@ -8,13 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwright.functions.money import zero_fill
-from boardwright.operators.joins import matching_rows, null_safe_join
+from boardwright.operators.joins import in_key_range, matching_rows, null_safe_join
 from boardwright.operators.sales import order_copies, revenue_by
 from boardwright.sources.store import Transaction
 
 _LEDGER = "order_ledger"
 
 
+def append_unseen(
+    pending: Transaction, table: str, rows: DataFrame, load: DataFrame, key: str
+) -> DataFrame:
+    """Append the ``rows`` whose ``key`` a stored log lacks, and return them as written.
+
+    Of the log, only the range of keys in ``load``, from which the rows stem, is read.
+    """
+    if table in pending:
+        rows = rows.join(pending.read(table).where(in_key_range(load, key)), key, "left_anti")
+    return pending.append(table, rows)
+
+
 def add_to_totals(
     pending: Transaction, table: str, increments: DataFrame, keys: Sequence[str]
 ) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boardwright.functions.keys import parse_key, try_parse_key
 from boardwright.functions.money import as_double, line_revenue
+from boardwright.operators.incremental import append_unseen
 from boardwright.operators.sales import join_order_lines
 from boardwright.sources.schemas import LINE_KEYS, SCHEMAS
 from boardwright.sources.store import TableStore
@@ -77,8 +78,7 @@ def load_staged_lines(spark: SparkSession, source: Source, output: str | None =
         if "order_details" not in pending:
             initial = pending.append("order_details", read_table(spark, source, "order_details"))
             pending.progress["initial_rows"] = initial.count()
-        handled = pending.read("load_log", delivered.limit(0))
-        new = pending.append("load_log", delivered.join(handled, "row_id", "left_anti"))
+        new = append_unseen(pending, "load_log", delivered, staged, "row_id")
         accepted = new.where("error IS NULL").select(SCHEMAS["order_details"].names)
         pending.append("order_details", accepted)
         pending.append("rejected_lines", new.where("error IS NOT NULL"))

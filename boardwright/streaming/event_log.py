@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.functions.reports import folder_names
+from boardwright.operators.events import DELETE, is_type, pushes_after
+from boardwright.operators.joins import lookup_join
 from boardwright.sources.store import Transaction
 
 EVENT_LOG = "event_log"
@@ -38,3 +40,21 @@ def logged_since(pending: Transaction, rows: DataFrame, moment: str) -> DataFram
     """The log from the earliest ``moment`` of ``rows`` on. The scan skips its older files."""
     first_day = rows.agg(F.to_date(F.min(moment))).scalar()
     return pending.read(EVENT_LOG).where(F.col("day") >= first_day)
+
+
+def newly_deleted(new: DataFrame) -> DataFrame:
+    """Each ``branch`` that has a delete among the ``new`` entries."""
+    return new.where(is_type(DELETE)).select("branch").distinct()
+
+
+def pushes_to_apply(new: DataFrame, pending: Transaction) -> DataFrame:
+    """The pushes that no delete follows: the ``new`` ones, and all those of newly deleted branches.
+
+    A push from before the earliest new entry precedes every new delete, and such a delete every new
+    push. So the older part of the log isn't read.
+    """
+    recent, deleted = logged_since(pending, new, "day"), newly_deleted(new)
+    candidates = lookup_join(new, deleted, ["branch"], "left_anti").unionByName(
+        lookup_join(recent, deleted, ["branch"], "left_semi")
+    )
+    return pushes_after(candidates, recent.where(is_type(DELETE)))

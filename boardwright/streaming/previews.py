@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.operators.events import DELETE, PUSH, is_type, pushes_after
+from boardwright.operators.events import DELETE, PUSH, is_type
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
-from boardwright.streaming.event_log import EVENT_LOG, log_entries, log_unseen
+from boardwright.streaming.event_log import log_entries, log_unseen, newly_deleted, pushes_to_apply
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
@@ -40,21 +40,13 @@ def stream_preview_lifecycle(
 def _merge(batch: DataFrame, pending: Transaction) -> None:
     """Add new pushes to the stored counts. Only a branch with a new delete is counted afresh."""
     new = log_unseen(batch, pending)
-    log = pending.read(EVENT_LOG)
-    newly_deleted = new.where(is_type(DELETE)).select("branch").distinct()
-
-    def of_deleted(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, newly_deleted, ["branch"], "left_semi")
-
-    def of_others(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, newly_deleted, ["branch"], "left_anti")
-
-    to_count = of_others(new).unionByName(of_deleted(log))
-    deploys = _single_deploys(pushes_after(to_count, log.where(is_type(DELETE))))
+    deploys = _single_deploys(pushes_to_apply(new, pending))
     stored = pending.read(_PREVIEWS, deploys.limit(0))
-    pushed_to = _single_deploys(new).select(_KEY).distinct()
-    continued = of_others(stored).join(pushed_to, _KEY, "left_semi")
-    pending.upsert(_PREVIEWS, _added_up(deploys.unionByName(continued)), _KEY, of_deleted(stored))
+    cleared, kept = (
+        lookup_join(stored, newly_deleted(new), ["branch"], how) for how in ("semi", "anti")
+    )
+    continued = kept.join(_single_deploys(new).select(_KEY).distinct(), _KEY, "left_semi")
+    pending.upsert(_PREVIEWS, _added_up(deploys.unionByName(continued)), _KEY, cleared)
 
 
 def _single_deploys(pushes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boardwright.functions.reports import resources_text
 from boardwright.operators.edits import latest_edits, unusable_edits
+from boardwright.operators.incremental import append_unseen
 from boardwright.operators.registry import REGISTRY_COLUMNS, update_content, update_metadata
 from boardwright.plans.stored_registry import REGISTRY
 from boardwright.sources.store import TableStore, Transaction
@@ -52,8 +53,7 @@ def stream_registry_edits(
 def _merge(batch: DataFrame, pending: Transaction) -> None:
     registry = pending.read(REGISTRY).select(REGISTRY_COLUMNS)
     rejected = unusable_edits(batch, registry)
-    known_rejects = pending.read(_REJECTED, rejected.limit(0))
-    pending.append(_REJECTED, rejected.join(known_rejects, "edit_id", "left_anti"))
+    append_unseen(pending, _REJECTED, rejected, batch, "edit_id")
 
     content, metadata = (_newer_edits(batch, pending, kind) for kind in ("content", "metadata"))
     entries = content.selectExpr("id", "'content' AS kind", "edit").unionByName(
@@ -66,11 +66,15 @@ def _merge(batch: DataFrame, pending: Transaction) -> None:
 
 
 def _newer_edits(batch: DataFrame, pending: Transaction, kind: str) -> DataFrame:
-    """Each report's last edit of a kind, unless that or a later one has been applied already."""
+    """Each report's last edit of a kind, unless that or a later one has been applied already.
+
+    Edits from before the batch's oldest can't be later, so the scan of the log skips them.
+    """
     latest = latest_edits(batch, kind)
     if _APPLIED not in pending:
         return latest
-    applied = pending.read(_APPLIED).where(F.col("kind") == kind)
+    is_recent = F.col("edit.edited_at") >= batch.agg(F.min("edited_at")).scalar()
+    applied = pending.read(_APPLIED).where((F.col("kind") == kind) & is_recent)
     is_outdated = (latest["id"] == applied["id"]) & (latest["edit"] <= applied["edit"])
     return latest.join(applied, is_outdated, "left_anti")
 

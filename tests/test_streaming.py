@@ -4,16 +4,28 @@ import pytest
 
 from boardwright import jobs
 from boardwright.sources.store import TableStore
-from boardwright.sources.tables import scan_registry
+from boardwright.sources.tables import read_table, scan_registry
 from boardwright.streaming.bursts import maintain_push_bursts
 from boardwright.streaming.delays import maintain_order_delays
+from boardwright.streaming.deployments import maintain_deployments
 from boardwright.streaming.feeds import read_feed
 from boardwright.streaming.previews import maintain_live_previews
 from boardwright.streaming.registry import maintain_registry
 from boardwright.streaming.unmatched import give_up_waiting, maintain_unmatched_lines
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
 from tests.stops import stop_at_commit
-from tests.tables import at, edit, event, line, order, report, report_id, write_table
+from tests.tables import (
+    at,
+    edit,
+    event,
+    folder,
+    line,
+    manifest,
+    order,
+    report,
+    report_id,
+    write_table,
+)
 
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 
@@ -160,3 +172,43 @@ def test_an_older_edit_loses_even_after_another_job_changed_the_registry(
     rename(2, "Older", "2024-01-01")
     registry = TableStore(spark, output).read("report_registry")
     assert rows_of(registry.select("title", "required_resources.url")) == [("Newer", ["share:b"])]
+
+
+def test_the_registry_follows_a_branch_from_push_to_merge_and_delete(
+    spark, make_source, inbox, store
+):
+    def on_day(day, kind, *folders):
+        return event(day, kind, "fix", f"2024-01-{day:02d}", folders)
+
+    def reports():
+        return store.read("report_registry").select("title", "content")
+
+    source = make_source(
+        report_registry=[report(1, "A")],
+        report_files=[
+            *folder("a", manifest("A")),
+            *folder("twin", manifest("B")),
+            *folder("unchanged twin", manifest("B")),
+            *folder("impostor", manifest("C:fix (Preview)")),
+            *folder("a", manifest("A"), "draft", branch="fix"),
+        ],
+    )
+    files, initial = read_table(spark, source, "report_files"), scan_registry(spark, source)
+    writer = maintain_deployments(inbox.stream("repo_events"), files, initial, store)
+    inbox.deliver(writer, repo_events=[on_day(1, "pull_request", "a")])
+    assert_same_rows(reports(), [("A", "old"), ("A:fix (Preview)", "draft")])
+
+    merge = on_day(3, "merge", "a", "twin", "impostor")
+    inbox.deliver(writer, repo_events=[merge, on_day(4, "branch_delete")])
+    inbox.deliver(writer, repo_events=[merge, on_day(2, "pull_request", "a")])
+    assert_same_rows(reports(), [("A", "new")])
+    assert_same_rows(
+        store.read("deployments").select("batch", "name", "outcome", "matched_id"),
+        [
+            (0, "a", "create", None),
+            (1, "a", "update", report_id(1)),
+            (1, "twin", "conflict", None),
+            (1, "unchanged twin", "conflict", None),
+            (1, "impostor", "invalid", None),
+        ],
+    )
