@@ -9,20 +9,19 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.sources.folder import Folder
 
-# A task spends most of its time waiting for remote storage, so it keeps several requests open.
 _REQUESTS_PER_TASK = 8
-
 _FILES_PER_BATCH = 256
 _PATHS_PER_BATCH = 10_000
 _LISTING = "path string, is_folder boolean"
@@ -91,6 +90,13 @@ def _open(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+@contextmanager
+def _requests(files: FileSystem) -> Iterator[Callable[..., Iterator]]:
+    """A ``map`` that overlaps the waits for remote storage. A disk is faster without threads."""
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as threads:
+        yield map if isinstance(files, LocalFileSystem) else threads.map
+
+
 def _expand(
     batches: Iterator[pa.RecordBatch], uri: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -107,9 +113,9 @@ def _expand(
             for info in files.get_file_info(selector)
         ]
 
-    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+    with _requests(files) as request_each:
         for batch in _small_batches(batches):
-            found = chain.from_iterable(requests.map(expanded, batch.to_pylist()))
+            found = chain.from_iterable(request_each(expanded, batch.to_pylist()))
             for entries in batched(found, _PATHS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
@@ -121,9 +127,9 @@ def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatc
         with files.open_input_stream(_inside(root, path), compression=None) as stream:
             return stream.readall()
 
-    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+    with _requests(files) as request_each:
         for batch in _small_batches(batches):
-            contents = pa.array(requests.map(read, batch["path"].to_pylist()), pa.binary())
+            contents = pa.array(request_each(read, batch["path"].to_pylist()), pa.binary())
             yield pa.record_batch({"path": batch["path"], "content": contents})
 
 
@@ -139,9 +145,9 @@ def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBat
             stream.write(file["content"])
         files.move(draft, target)
 
-    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+    with _requests(files) as request_each:
         for batch in _small_batches(batches):
-            written = list(requests.map(write, batch.to_pylist()))
+            written = list(request_each(write, batch.to_pylist()))
             yield pa.record_batch({"files": [len(written)]})
 
 

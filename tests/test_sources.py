@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ def test_a_tree_returns_every_file_byte_for_byte(spark, tmp_path):
     assert (root / "a b/%20/[1]*.gz").read_text(encoding="utf-8") == "größe \U0001f600"
 
 
+def test_overlapping_requests_to_remote_storage_mix_no_files_up(spark, tmp_path, monkeypatch):
+    remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr(file_tree, "_open", lambda uri: (remote, "bucket"))
+    files = spark.range(3_000).selectExpr("id % 5 || '/' || id AS path", "hex(id) AS content")
+    file_tree.write_files(files, str(tmp_path))
+    assert (tmp_path / "bucket/0/255").read_text() == "FF"
+    assert_same_rows(file_tree.read_text_files(spark, str(tmp_path)), rows_of(files))
+
+
 def test_only_wanted_files_below_the_subfolder_are_read(spark, tmp_path):
     for path in ("in/a.txt", "in/deep/b.txt", "in/c.md", "out/d.txt"):
         (tmp_path / path).parent.mkdir(exist_ok=True, parents=True)
