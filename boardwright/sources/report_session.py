@@ -27,6 +27,14 @@ _RESPELLED = re.compile(
     re.IGNORECASE,
 )
 
+# Text to skip, and the brackets and words at which the items of an ORDER BY begin and end.
+_ORDER_MARKS = re.compile(
+    r"'[^']*'|`[^`]*`|/\*.*?\*/|(?P<open>\()|(?P<close>\))|(?P<comma>,)|(?<![.\w])(?:"
+    r"(?P<order>order\s+by)|(?P<stated>nulls\s+(?:first|last))|(?P<clause>limit|offset"
+    r"|(?:rows|range)(?=\s+(?:between|unbounded|current|interval|\d))))\b",
+    re.IGNORECASE | re.DOTALL,
+)
+
 # strftime's codes, as Spark's date patterns.
 _DATE_CODES = {
     "%Y": "yyyy",
@@ -79,7 +87,7 @@ class ReportSession:
         for table in tables:
             self._attach(table)
         # Only a query can stand in parentheses, so no command gets through.
-        text = f"({_RESPELLED.sub(_respell, statement)}\n)"
+        text = _with_nulls_last(f"({_RESPELLED.sub(_respell, statement)}\n)")
         if escape := _ESCAPE_WORDS.search(text):
             raise RefusedStatement(f"reports may not use {escape[0]}")
         plan = self.spark.sql(f"EXPLAIN EXTENDED {text}").first()[0]
@@ -96,7 +104,7 @@ class ReportSession:
         if table.view in self._views:
             return
         location = self._mounts[table.url]
-        rows = read_shared(self._parent, location, table.schema_name, table.table_name)
+        rows = read_shared(self._parent, table.url, location, table.schema_name, table.table_name)
         # Global views are the one way to hand a DataFrame from one session to another.
         handover = f"handover_{uuid.uuid4().hex}"
         rows.createGlobalTempView(handover)
@@ -137,3 +145,29 @@ def _respell(found: re.Match[str]) -> str:
     if text.startswith('"'):
         return f"`{text[1:-1]}`"
     return _RESPELLINGS.get(text.lower(), "")
+
+
+def _with_nulls_last(query: str) -> str:
+    """A query in parentheses that sorts nulls last unless it says otherwise, as reports expect.
+
+    Spark would put them first in an ascending order, which changes limits and windows too.
+    """
+    # Per open bracket, what the ORDER BY item being read still lacks; None outside of one.
+    lacking: list[str | None] = [None]
+
+    def completed(found: re.Match[str]) -> str:
+        mark = found.lastgroup
+        ending = lacking[-1] if mark in ("comma", "close", "clause") else None
+        if mark == "open":
+            lacking.append(None)
+        elif mark == "close" and len(lacking) > 1:
+            lacking.pop()
+        elif mark == "order" or (mark == "comma" and ending is not None):
+            lacking[-1] = " NULLS LAST "
+        elif mark == "stated":
+            lacking[-1] = ""
+        elif mark == "clause":
+            lacking[-1] = None
+        return (ending or "") + found[0]
+
+    return _ORDER_MARKS.sub(completed, query)

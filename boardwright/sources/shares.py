@@ -31,7 +31,7 @@ class Share:
 def scan_table(spark: SparkSession, shares: Sequence[Share], name: str) -> DataFrame:
     """Read ``alias.schema.table`` from the first declared share with that alias."""
     share, schema, table = resolve_name(shares, name)
-    return read_shared(spark, share.location, schema, table)
+    return read_shared(spark, share.url, share.location, schema, table)
 
 
 def resolve_name(shares: Sequence[Share], name: str) -> tuple[Share, str, str]:
@@ -49,14 +49,21 @@ def resolve_name(shares: Sequence[Share], name: str) -> tuple[Share, str, str]:
     raise LookupError(f"no share is declared under the alias {alias!r}")
 
 
-def read_shared(spark: SparkSession, location: Source, schema: str, table: str) -> DataFrame:
-    """A share's table. Schemas other than ``main`` are subfolders of the share's folder."""
+def read_shared(
+    spark: SparkSession, url: str, location: Source, schema: str, table: str
+) -> DataFrame:
+    """A share's table. Schemas other than ``main`` are subfolders of the share's folder.
+
+    The declared columns describe the sales share alone. Any other table is read as it is stored,
+    even if it has the name of a sales table.
+    """
+    if (url, schema) == (SALES_SHARE_URL, DEFAULT_SCHEMA) and table in SCHEMAS:
+        return read_table(spark, location, table)
     if schema != DEFAULT_SCHEMA:
         if not is_folder(location):
             raise LookupError(f"the share has no schema {schema!r}")
         location = f"{location}/{schema}"
-    read = read_table if table in SCHEMAS else read_as_stored
-    return read(spark, location, table)
+    return read_as_stored(spark, location, table)
 
 
 class SalesTables:

@@ -36,7 +36,7 @@ from boardwright.streaming.sinks import commit_batches
 def maintain_deployments(
     events: DataFrame, files: DataFrame, initial: DataFrame, store: TableStore
 ) -> DataStreamWriter:
-    """Deploy from ``files`` to the stored registry, which starts out as ``initial`` if there is none.
+    """Deploy ``files`` to the stored registry, which starts out as ``initial`` if there is none.
 
     ``deployments`` logs each folder's outcome per ``batch``, in the same commit as the registry.
     """

@@ -108,6 +108,33 @@ def test_a_single_query_can_be_tried_against_declared_shares(spark, publish):
         query_shares(spark, shares, 'select * from "nobody"."main"."visits"')
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "select quantity from {} order by 1 limit 2",
+        "select quantity from {} order by quantity desc offset 1",
+        "select quantity, order_id from {} order by quantity nulls first, coalesce(order_id, null)",
+        "select quantity as range, 'order by (,' from {} order by range /* , ) */ asc;",
+        "select quantity, order_id from {} order by all -- limit 1",
+        "select max(quantity) from (select quantity from {} order by quantity limit 2)",
+        "select quantity, sum(quantity) over (order by quantity rows 1 preceding)"
+        " from {} order by 1, 2",
+    ],
+)
+def test_nulls_are_sorted_where_duckdb_sorts_them(spark, make_source, query):
+    keys_and_units = [(1, None), (None, None), (2, 5), (3, 2)]
+    source = make_source(order_details=[line(key, quantity=units) for key, units in keys_and_units])
+    result = query_shares(spark, [Share(SALES, "shop", source)], query.format(LINES))
+    assert rows_of(result) == sql_rows(source, query.format("order_details"))
+
+
+def test_another_share_keeps_its_own_columns_under_a_sales_tables_name(spark, output):
+    spark.sql("SELECT 'P-1' AS product_id, 2.5D AS kg").write.parquet(f"{output}/products.parquet")
+    shares = [Share("share:depot", "depot", output)]
+    everything = query_shares(spark, shares, 'select * from "depot"."main"."products"')
+    assert rows_of(everything) == [("P-1", 2.5)]
+
+
 def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publish, output):
     expected = {
         f"select count(*) from {ORDERS}": "ok",

@@ -31,7 +31,8 @@ def test_only_named_folders_are_published_and_all_must_exist(spark, source, outp
         jobs.publish_reports(spark, source, output, tree, names=["a", "typo"])
     assert TableStore(spark, output).version == 0
     registry = jobs.publish_reports(spark, source, output, tree, names=["a"])
-    assert dict(rows_of(registry.select("title", "content"))) == {"A": "new", "B": "old", "C": "old"}
+    contents = dict(rows_of(registry.select("title", "content")))
+    assert contents == {"A": "new", "B": "old", "C": "old"}
 
 
 def test_a_single_preview_gets_its_link(spark, source, output):
