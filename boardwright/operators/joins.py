@@ -43,6 +43,14 @@ def in_key_range(rows: DataFrame, key: str) -> Column:
     return F.col(key).between(smallest, largest)
 
 
+def since_first_day(rows: DataFrame, moment: str) -> Column:
+    """Whether a log entry's ``day`` is not before that of the earliest ``moment`` of ``rows``.
+
+    Logs carry a date, because Spark skips Parquet files by dates but not by zoneless timestamps.
+    """
+    return F.col("day") >= rows.agg(F.to_date(F.min(moment))).scalar()
+
+
 def matching_rows(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
     """The rows of a long history, with few per ``key``, whose key occurs in a new load."""
     candidates = stored.where(in_key_range(arrived, key))

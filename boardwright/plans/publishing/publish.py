@@ -37,15 +37,20 @@ def publish_folders(
     files: DataFrame,
     as_previews: bool = False,
     outcomes_table: str = OUTCOMES,
+    due: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return the registry that publishing ``files`` leads to, and each folder's outcome.
 
     Manifests are parsed once, and sources are read only to be written. Previews also get their
-    Markdown table rows in ``preview_links``.
+    Markdown table rows in ``preview_links``. With ``due``, only the folders whose ``name`` it lists
+    are published.
     """
+    incoming = incoming_reports(files, as_previews)
+    if due is not None:
+        incoming = incoming.join(due, "name", "left_semi")
     next_registry, outcomes = registry_changes.upsert_by_title(
         registry,
-        materialize(incoming_reports(files, as_previews)),
+        materialize(incoming),
         incoming_contents(files),
         record=partial(pending.replace, outcomes_table),
     )
@@ -115,11 +120,9 @@ def publish_changed_reports(
     if since:
         events = events.where(F.col("received_at") >= moment_literal(since))
     due = materialize(released_folders(events))
-    files = read_branch(spark, source).withColumn("name", folder_name("path"))
+    files = read_branch(spark, source)
     with store.transaction() as pending:
-        _, published = publish_folders(
-            pending, current_registry(store, source), files.join(due, "name", "left_semi")
-        )
+        _, published = publish_folders(pending, current_registry(store, source), files, due=due)
         missing = due.join(published, "name", "left").where("outcome IS NULL")
         pending.append(OUTCOMES, missing.fillna({"branch": MAIN_BRANCH, "outcome": "missing"}))
     return store.read(OUTCOMES).select("name", "outcome", "title", "matches", "matched_id")

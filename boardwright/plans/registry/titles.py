@@ -49,11 +49,8 @@ def duplicate_titles(spark: SparkSession, source: Source) -> DataFrame:
     registry = scan_registry(spark, source)
     shared = registry.groupBy("title").agg(F.count("*").alias("copies")).where("copies > 1")
     variant = fingerprint("description", "content", "api_version", "required_resources")
-    reports = materialize(
-        lookup_join(registry, shared, ["title"], "inner").select(
-            "id", "title", "copies", variant.alias("variant")
-        )
-    )
+    digests = registry.select("id", "title", variant.alias("variant"))
+    reports = materialize(lookup_join(digests, shared, ["title"], "inner"))
     variants = reports.groupBy("title", "variant").agg(F.min("id").alias("same_as"))
     counts = variants.groupBy("title").agg(F.count("*").alias("variants"))
     return lookup_join(

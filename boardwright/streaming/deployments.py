@@ -33,17 +33,16 @@ from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
 
-def maintain_deployments(
-    events: DataFrame, files: DataFrame, initial: DataFrame, store: TableStore
-) -> DataStreamWriter:
-    """Deploy ``files`` to the stored registry, which starts out as ``initial`` if there is none.
+def maintain_deployments(events: DataFrame, source: Source, store: TableStore) -> DataStreamWriter:
+    """Deploy to the stored registry, which starts out as that of ``source`` if there is none.
 
-    ``deployments`` logs each folder's outcome per ``batch``, in the same commit as the registry.
+    Every batch reads the source's ``report_files`` anew, so a push publishes what its branch holds
+    by then. ``deployments`` logs each folder's outcome per ``batch``, in the registry's commit.
     """
     if REGISTRY not in store:
-        store.save(REGISTRY, initial)
+        store.save(REGISTRY, scan_registry(store.spark, source))
     triggers = log_entries(events.where(is_type(PUSH, DELETE) | is_release()))
-    return commit_batches(triggers, store, partial(_deploy, files))
+    return commit_batches(triggers, store, partial(_deploy, source))
 
 
 def stream_deployments(
@@ -57,13 +56,12 @@ def stream_deployments(
     """
     store = TableStore(spark, output)
     replay = Replay(spark, source, store.root, batches)
-    files, initial = read_table(spark, source, "report_files"), scan_registry(spark, source)
-    replay.run(maintain_deployments(replay.stream("repo_events"), files, initial, store))
+    replay.run(maintain_deployments(replay.stream("repo_events"), source, store))
     reports = store.read(REGISTRY)
     return reports.select("title", "description", "content", "api_version", resources_text())
 
 
-def _deploy(files: DataFrame, batch: DataFrame, pending: Transaction) -> None:
+def _deploy(source: Source, batch: DataFrame, pending: Transaction) -> None:
     """Clear the previews of newly deleted branches, then publish what the batch calls for."""
 
     def log(outcomes: DataFrame) -> DataFrame:
@@ -73,6 +71,7 @@ def _deploy(files: DataFrame, batch: DataFrame, pending: Transaction) -> None:
     new = log_unseen(batch, pending)
     registry = pending.read(REGISTRY).select(REGISTRY_COLUMNS)
     kept, removed = delete_previews(registry, newly_deleted(new))
+    files = read_table(pending.spark, source, "report_files")
     incoming = _with_rivals(files, materialize(_due_folders(new, pending)))
     deployed, _ = upsert_by_title(kept, incoming, incoming_contents(files), record=log)
     write_registry(pending, deployed, F.col("change") != "none", removed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boardwright.functions.reports import folder_names
 from boardwright.operators.events import DELETE, is_type, pushes_after
-from boardwright.operators.joins import lookup_join
+from boardwright.operators.joins import lookup_join, since_first_day
 from boardwright.sources.store import Transaction
 
 EVENT_LOG = "event_log"
@@ -38,8 +38,7 @@ def log_unseen(batch: DataFrame, pending: Transaction) -> DataFrame:
 
 def logged_since(pending: Transaction, rows: DataFrame, moment: str) -> DataFrame:
     """The log from the earliest ``moment`` of ``rows`` on. The scan skips its older files."""
-    first_day = rows.agg(F.to_date(F.min(moment))).scalar()
-    return pending.read(EVENT_LOG).where(F.col("day") >= first_day)
+    return pending.read(EVENT_LOG).where(since_first_day(rows, moment))
 
 
 def newly_deleted(new: DataFrame) -> DataFrame:

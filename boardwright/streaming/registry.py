@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from boardwright.functions.reports import resources_text
 from boardwright.operators.edits import latest_edits, unusable_edits
 from boardwright.operators.incremental import append_unseen
+from boardwright.operators.joins import since_first_day
 from boardwright.operators.registry import REGISTRY_COLUMNS, update_content, update_metadata
 from boardwright.plans.stored_registry import REGISTRY
 from boardwright.sources.store import TableStore, Transaction
@@ -59,8 +60,9 @@ def _merge(batch: DataFrame, pending: Transaction) -> None:
     entries = content.selectExpr("id", "'content' AS kind", "edit").unionByName(
         metadata.selectExpr("id", "'metadata' AS kind", "edit")
     )
+    logged = pending.append(_APPLIED, entries.withColumn("day", F.to_date("edit.edited_at")))
     # Picking the reports by the logged ids first keeps the texts of all others out of the shuffle.
-    addressed = registry.join(pending.append(_APPLIED, entries), "id", "left_semi")
+    addressed = registry.join(logged, "id", "left_semi")
     edited = update_metadata(update_content(addressed, content.drop("edit")), metadata.drop("edit"))
     pending.upsert(REGISTRY, edited, ["id"])
 
@@ -73,7 +75,7 @@ def _newer_edits(batch: DataFrame, pending: Transaction, kind: str) -> DataFrame
     latest = latest_edits(batch, kind)
     if _APPLIED not in pending:
         return latest
-    is_recent = F.col("edit.edited_at") >= batch.agg(F.min("edited_at")).scalar()
+    is_recent = since_first_day(batch, "edited_at")
     applied = pending.read(_APPLIED).where((F.col("kind") == kind) & is_recent)
     is_outdated = (latest["id"] == applied["id"]) & (latest["edit"] <= applied["edit"])
     return latest.join(applied, is_outdated, "left_anti")

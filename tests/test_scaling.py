@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boardwright import jobs
-from boardwright.operators.joins import lookup_join
+from boardwright.operators.joins import lookup_join, since_first_day
 from boardwright.operators.ordered import sorted_slices
 from boardwright.plans.breakdowns import baskets
 from boardwright.sources.tables import read_table
@@ -107,13 +107,26 @@ def test_the_monthly_line_filters_and_prunes_in_the_scan(spark, settings, sample
     assert not re.search(r"ReadSchema: .*(ship_country|product_id|loaded_at)", plan)
 
 
+def test_a_log_is_read_only_from_the_first_day_that_matters(spark, settings, output):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    days = spark.range(1_000, numPartitions=10).selectExpr("DATE '2020-01-01' + int(id) AS day")
+    days.write.parquet(output)
+    batch = spark.sql("SELECT TIMESTAMP_NTZ '2022-08-08 12:00:00' AS edited_at")
+    recent = spark.read.parquet(output).where(since_first_day(batch, "edited_at"))
+    assert len(recent.collect()) == 50
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, sample):
     assert re.search(
         r"WindowGroupLimit .*Partial", plan_of(jobs.top_products_by_country(spark, sample))
     )
 
 
-def test_validation_shuffles_no_source_text(spark, sample, monkeypatch):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each table that is written during a test."""
     plans = []
     write = DataFrameWriter.parquet
     monkeypatch.setattr(
@@ -121,8 +134,18 @@ def test_validation_shuffles_no_source_text(spark, sample, monkeypatch):
         "parquet",
         lambda writer, path: (plans.append(plan_of(writer._df)), write(writer, path)),
     )
+    return plans
+
+
+def test_validation_shuffles_no_source_text(spark, sample, written_plans):
     jobs.validate_manifests(spark, sample)
-    assert "max(raw_manifest" in plans[0] and "max(source" not in plans[0]
+    assert "max(raw_manifest" in written_plans[0] and "max(source" not in written_plans[0]
+
+
+def test_duplicates_are_digested_before_any_shuffle(spark, as_if_large, sample, written_plans):
+    jobs.duplicate_titles(spark, sample)
+    [plan] = written_plans
+    assert plan.index("Exchange") < plan.index("sha2(")
 
 
 def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, sample, output):

@@ -1,10 +1,12 @@
 """Streams give the same result however they are cut into batches or interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from boardwright import jobs
 from boardwright.sources.store import TableStore
-from boardwright.sources.tables import read_table, scan_registry
+from boardwright.sources.tables import scan_registry
 from boardwright.streaming.bursts import maintain_push_bursts
 from boardwright.streaming.delays import maintain_order_delays
 from boardwright.streaming.deployments import maintain_deployments
@@ -183,21 +185,15 @@ def test_the_registry_follows_a_branch_from_push_to_merge_and_delete(
     def reports():
         return store.read("report_registry").select("title", "content")
 
-    source = make_source(
-        report_registry=[report(1, "A")],
-        report_files=[
-            *folder("a", manifest("A")),
-            *folder("twin", manifest("B")),
-            *folder("unchanged twin", manifest("B")),
-            *folder("impostor", manifest("C:fix (Preview)")),
-            *folder("a", manifest("A"), "draft", branch="fix"),
-        ],
-    )
-    files, initial = read_table(spark, source, "report_files"), scan_registry(spark, source)
-    writer = maintain_deployments(inbox.stream("repo_events"), files, initial, store)
+    draft = folder("a", manifest("A"), "draft", branch="fix")
+    source = make_source(report_registry=[report(1, "A")], report_files=draft)
+    writer = maintain_deployments(inbox.stream("repo_events"), source, store)
     inbox.deliver(writer, repo_events=[on_day(1, "pull_request", "a")])
     assert_same_rows(reports(), [("A", "old"), ("A:fix (Preview)", "draft")])
 
+    titles = {"a": "A", "twin": "B", "unchanged twin": "B", "impostor": "C:fix (Preview)"}
+    merged = [file for name, title in titles.items() for file in folder(name, manifest(title))]
+    write_table(Path(source, "report_files.parquet"), "report_files", draft + merged)
     merge = on_day(3, "merge", "a", "twin", "impostor")
     inbox.deliver(writer, repo_events=[merge, on_day(4, "branch_delete")])
     inbox.deliver(writer, repo_events=[merge, on_day(2, "pull_request", "a")])
