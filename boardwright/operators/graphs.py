@@ -65,6 +65,15 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     )
 
 
+def united(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within a task: each node's smallest ``root`` once the two rows of ``ends`` are linked too."""
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _jump(links: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.selectExpr("node AS root", "struct(root, depth, settled) AS onward")
     return lookup_join(links, onward, ["root"]).selectExpr(
@@ -105,11 +114,6 @@ def _spanning_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while run := list(islice(batches, _BATCHES_PER_FOREST)):
         edges = pd.concat(run)
         codes, names = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = united(np.arange(len(names)), codes.reshape(2, -1))
         linked = root != np.arange(len(names))
         yield pd.DataFrame({"node": names[linked], "root": names[root[linked]]})

@@ -86,10 +86,21 @@ def write_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Within a task: the file system of a folder's URI, and the folder's path on it."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def write_whole(files: FileSystem, path: str, content: bytes) -> None:
+    """Within a task: write a file that gets its name only once it is complete."""
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    files.create_dir(folder)
+    with files.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    files.move(draft, path)
+
+
 @contextmanager
 def _requests(files: FileSystem) -> Iterator[Callable[..., Iterator]]:
     """A ``map`` that overlaps the waits for remote storage. A disk is faster without threads."""
@@ -101,7 +112,7 @@ def _expand(
     batches: Iterator[pa.RecordBatch], uri: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries by what it holds."""
-    files, root = _open(uri)
+    files, root = open_folder(uri)
 
     def expanded(entry: dict) -> list[dict]:
         if not entry["is_folder"]:
@@ -121,7 +132,7 @@ def _expand(
 
 
 def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    files, root = _open(uri)
+    files, root = open_folder(uri)
 
     def read(path: str) -> bytes:
         with files.open_input_stream(_inside(root, path), compression=None) as stream:
@@ -134,16 +145,10 @@ def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatc
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    files, root = _open(uri)
+    files, root = open_folder(uri)
 
     def write(file: dict) -> None:
-        target = _inside(root, file["path"])
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        files.create_dir(folder)
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(file["content"])
-        files.move(draft, target)
+        write_whole(files, _inside(root, file["path"]), file["content"])
 
     with _requests(files) as request_each:
         for batch in _small_batches(batches):

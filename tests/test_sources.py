@@ -71,7 +71,7 @@ def test_a_tree_returns_every_file_byte_for_byte(spark, tmp_path):
 
 def test_overlapping_requests_to_remote_storage_mix_no_files_up(spark, tmp_path, monkeypatch):
     remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
-    monkeypatch.setattr(file_tree, "_open", lambda uri: (remote, "bucket"))
+    monkeypatch.setattr(file_tree, "open_folder", lambda uri: (remote, "bucket"))
     files = spark.range(3_000).selectExpr("id % 5 || '/' || id AS path", "hex(id) AS content")
     file_tree.write_files(files, str(tmp_path))
     assert (tmp_path / "bucket/0/255").read_text() == "FF"
