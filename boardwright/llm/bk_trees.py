@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.llm.arrays import numbered
-from boardwright.llm.documents import broadcast_if_small
+from boardwright.llm.documents import broadcast_if_small, use_small_batches
 from boardwright.operators.graphs import united
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.workspace import materialize
@@ -85,6 +85,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, forest_size: int = 4096)
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must lie between 0 and 63")
+    use_small_batches(fingerprints.sparkSession)
     count = fingerprints.count()
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in block_masks(count, radius)))
     shard = F.pmod(F.xxhash64(F.expr("fingerprint & mask")), 2 * count // forest_size + 1)

@@ -110,7 +110,7 @@ class Codec:
 
     def _encode_matches(self, strings: pa.Array) -> pa.BinaryArray:
         find = self._pattern.findall
-        found = [find(string.decode("utf-8", "surrogateescape")) for string in python_bytes(strings)]
+        found = [find(one.decode("utf-8", "surrogateescape")) for one in python_bytes(strings)]
         pieces = [match.encode("utf-8", "surrogateescape") for row in found for match in row]
         encoded = self._encode_pieces(pa.array(pieces, pa.binary()))
         return joined(encoded, offsets_of(list(map(len, found))))
@@ -124,7 +124,8 @@ class Codec:
         for width in np.unique(widths[whole < 0]).tolist():
             alike = pieces.filter(widths == width)
             step = max(_CELLS_PER_FOREST // width, 1)
-            encoded += [self._merge(alike[at : at + step], width) for at in range(0, len(alike), step)]
+            for first in range(0, len(alike), step):
+                encoded.append(self._merge(alike.slice(first, step), width))
         return pa.concat_arrays(encoded).take(np.argsort(np.argsort(widths, kind="stable")))
 
     def _merge(self, pieces: pa.BinaryArray, width: int) -> pa.BinaryArray:

@@ -72,7 +72,7 @@ def annotate(
     )
     # Otherwise the optimiser would run the function once more for each filter on its result.
     once = function.asNondeterministic()
-    together = rows.withColumn(names[0], once(argument))
+    together = rows.drop(*names).withColumn(names[0], once(argument))
     return together.withColumns({name: F.col(names[0])[name] for name in names})
 
 

@@ -84,8 +84,8 @@ def _follow_leaders(suspects: DataFrame, content: Column, keep: str) -> DataFram
     Rows that differ from the leader of their hash are collisions, and choose again among them.
     """
     doc_id = F.col("row.doc_id")
-    best, precedence = (F.min, doc_id.isNull()) if keep == "smallest" else (F.max, doc_id.isNotNull())
-    candidate = F.struct(precedence.alias("precedence"), doc_id, "number", "content")
+    best, nulls_lose = (F.min, F.isnull) if keep == "smallest" else (F.max, F.isnotnull)
+    candidate = F.struct(nulls_lose(doc_id).alias("precedence"), doc_id, "number", "content")
     rounds = []
     while not rounds or not suspects.isEmpty():
         rows = suspects.select("row", "hash", "number", content.alias("content"))

@@ -174,7 +174,8 @@ def loss_and_gradients(
         to_recurrent += previous.mT @ to_recalled
         flow = flow * keep + (to_recalled @ weights["recurrent"].mT).sum(axis=0)
 
-    by_symbol = [sums_by(inputs.ravel(), gate.reshape(-1, hidden), 2 * SYMBOLS) for gate in to_inputs]
+    gates = to_inputs.reshape(3, -1, hidden)
+    by_symbol = [sums_by(inputs.ravel(), gate, 2 * SYMBOLS) for gate in gates]
     return -np.log(chances[wanted] + 1e-30).mean(), {
         "input": np.reshape(by_symbol, weights["input"].shape),
         "recurrent": to_recurrent,

@@ -99,7 +99,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def cover_with_chunks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts and sizes of all chunks, and their number per text. The last ends with its text."""
+    """The starts and sizes of all chunks, and their number per text."""
     lengths = np.diff(offsets)
     last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
     counts = 1 + -(-last_starts // CHUNK_STRIDE)

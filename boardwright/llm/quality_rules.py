@@ -71,8 +71,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     ).select("doc_id", "words.*", "lines.*", "characters.*")
     measured = measured.withColumn("n_letters", F.expr("word_chars - n_others")).drop("n_others")
     counts = [F.col(name).cast("bigint") for name in measured.columns[1:]]
-    failures = " | ".join(f"if({fails}, {1 << bit}L, 0L)" for bit, fails in enumerate(RULES.values()))
-    ledger = measured.select("doc_id", *counts).withColumn("failures", F.expr(failures))
+    bits = (f"if({fails}, {policy_mask(rule)}L, 0L)" for rule, fails in RULES.items())
+    ledger = measured.select("doc_id", *counts).withColumn("failures", F.expr(" | ".join(bits)))
     if path is None:
         return materialize(ledger)
     ledger.write.parquet(path)

@@ -102,7 +102,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         found = [fingerprint(text, shingle_words) for text in python_bytes(texts)]
         return [pa.array(found, pa.int64())]
 
-    printed = annotate(docs.select("doc_id", "text"), text_bytes(), fingerprints, fingerprint="bigint")
+    printed = annotate(docs, text_bytes(), fingerprints, fingerprint="bigint")
     rows = materialize(printed.select("doc_id", document_key().alias("key"), "fingerprint"))
     first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key"))
     distinct = materialize(rows.groupBy("fingerprint").agg(first.alias("first")))

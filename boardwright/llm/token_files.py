@@ -66,7 +66,8 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(uri)
         encoded = (batch.set_column(0, "ids", tokenize(batch["text"])) for batch in batches)
-        for number, rows in enumerate(portions(encoded, "ids", tokens_per_file * TOKEN_ID.itemsize)):
+        contents = portions(encoded, "ids", tokens_per_file * TOKEN_ID.itemsize)
+        for number, rows in enumerate(contents):
             ids, offsets = flat_ids(rows["ids"])
             content = file_content(rows["doc_id"], ids, offsets)
             path = f"tokens/{xxhash.xxh3_128_hexdigest(content)}.dac"

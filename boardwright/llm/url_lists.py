@@ -2,7 +2,7 @@
 
 A list is a log of dated entries. Each has a ``pattern``, an ``action`` (``block``, ``allow`` or
 ``remove``), the time from which it holds, ``effective_at``, and an optional ``expires_at``. A
-pattern is a domain with an optional path. It covers all subdomains and all that lies below the path.
+pattern is a domain with an optional path. It covers all subdomains and everything below the path.
 Scheme, user, port, query and fragment are ignored, and so is the case of the domain.
 
 All steps are DataFrame operations. No step pairs a pattern's captures with all its entries, or
@@ -93,6 +93,8 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     most_labels, most_segments = intervals.agg(
         F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))
     ).first()
+    label_counts = F.expr(f"sequence(1, least(size(labels), {most_labels or 1}))")
+    segment_counts = F.expr(f"sequence(0, least(size(segments), {most_segments or 0}))")
     covering = _pattern(F.expr("slice(labels, -n, n)"), F.expr("slice(segments, 1, m)"))
     candidates = (
         captures.where("fetched_at IS NOT NULL")
@@ -100,8 +102,8 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"labels": _labels("url"), "segments": _segments("url")})
         .where("size(labels) > 0")
-        .withColumn("n", F.expr(f"explode(sequence(1, least(size(labels), {most_labels or 1})))"))
-        .withColumn("m", F.expr(f"explode(sequence(0, least(size(segments), {most_segments or 0})))"))
+        .withColumn("n", F.explode(label_counts))
+        .withColumn("m", F.explode(segment_counts))
         .select(
             covering.alias("pattern"),
             F.struct("url", "fetched_at").alias("capture"),

@@ -120,8 +120,8 @@ def test_quality_of_odd_rows(spark, quality):
 def test_held_out_languages_are_predicted_without_being_seen(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet")
     hidden = docs.withColumn("lang", F.when(in_fold(2, 4), "leaked").otherwise(F.col("lang")))
-    found = language_predictions(spark, {"documents": hidden}).join(docs, "doc_id").where("held_out")
-    assert found.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.96
+    found = language_predictions(spark, {"documents": hidden}).join(docs, "doc_id")
+    assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.96
 
 
 def test_held_out_quality_is_predicted_without_being_seen(spark, sample):

@@ -26,7 +26,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
         25: f"{passage};{prose(25, 300, 'abcdefg')}",
         26: passage,
     }
-    docs = table(spark, [(n, text, ["zz", "aa"][n % 2] if n < 12 else None) for n, text in texts.items()])
+    languages = {n: "aa" if n % 2 else "zz" for n in clean}
+    docs = table(spark, [(n, text, languages.get(n)) for n, text in texts.items()])
 
     gone = []
     for _name, stage in STAGES[:-1]:

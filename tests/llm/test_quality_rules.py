@@ -54,7 +54,8 @@ def ledger(spark, tmp_path_factory):
 
 
 def test_measurements_of_odd_rows(spark):
-    texts = ["a " * n for n in range(4, 8)] + ["x\nx\nx \n \n \nx\r\nx", "a b c d e\x0bf\x0ca b c d e"]
+    texts = ["a " * n for n in range(4, 8)]
+    texts += ["x\nx\nx \n \n \nx\r\nx", "a b c d e\x0bf\x0ca b c d e"]
     texts += [" ".join(prose(n, 1, "ab")[0] for n in range(start, 40)) for start in range(25)]
     rows = [*odd_rows(), *enumerate(texts)]
     found = build_ledger(documents(spark, rows)).select(
@@ -70,7 +71,8 @@ def test_each_rule_catches_its_junk(ledger):
 
 def test_policies_are_compared_on_the_ledger_alone(ledger):
     changes = compare_policies(ledger, "v1", ["few_words", "shouting"]).drop("words")
-    assert_same_rows(changes, [(True, True, 5), (True, False, 1), (False, True, 1), (False, False, 2)])
+    expected = [(True, True, 5), (True, False, 1), (False, True, 1), (False, False, 2)]
+    assert_same_rows(changes, expected)
     assert apply_policy(ledger, []).where("kept").count() == len(JUDGED)
 
 
@@ -89,7 +91,8 @@ def test_published_versions_keep_their_bits():
 
 def test_no_documents_give_an_empty_ledger(spark):
     empty = build_ledger(documents(spark, []))
-    assert empty.isEmpty() and {row[1:] for row in rule_ablations(empty).collect()} == {(0, 0, 0, 0)}
+    assert empty.isEmpty()
+    assert {row[1:] for row in rule_ablations(empty).collect()} == {(0, 0, 0, 0)}
 
 
 def test_measuring_needs_neither_python_nor_a_shuffle(spark, sample, monkeypatch):

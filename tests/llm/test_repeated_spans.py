@@ -2,6 +2,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,8 @@ def suffixes_of(texts, length):
 @property_test
 def test_the_loser_tree_sorts_and_knows_all_common_prefixes(runs):
     def with_prefixes(strings):
-        return [(len(os.path.commonprefix(pair)), pair[1]) for pair in zip([b"", *strings], strings)]
+        pairs = pairwise([b"", *strings])
+        return [(len(os.path.commonprefix(pair)), pair[1]) for pair in pairs]
 
     coded = [[(shared, string[shared:]) for shared, string in with_prefixes(run)] for run in runs]
     found = list(merge_runs(coded))
@@ -123,7 +125,8 @@ def test_odd_rows_in_one_round_and_in_several(spark, settings, threshold, option
 
 def test_200_bytes_are_a_repeat_but_not_199_or_any_across_two_texts(spark):
     long, short, split = (prose(n, 60)[:200] for n in range(3))
-    texts = [f"A{long}B", f"C{long}", f"D{short[1:]}E", f"F{short[1:]}", split[:99], split[99:], split]
+    texts = [f"A{long}B", f"C{long}", f"D{short[1:]}E", f"F{short[1:]}"]
+    texts += [split[:99], split[99:], split]
     kept = ["AB", "C", *texts[2:], ""]
     docs = documents(spark, list(enumerate([*texts, None])), partitions=1)
     assert_same_rows(

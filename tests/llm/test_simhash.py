@@ -51,11 +51,10 @@ def random_walk(count):
 def expected():
     prints = [slow_fingerprint(text) for _, text in ROWS]
     group = components(prints, close_pairs(prints, 4))
-    known = [(doc_id, own) for (doc_id, _), own in zip(ROWS, prints) if doc_id is not None]
-    return [
-        (doc_id, own, min((id for id, other in known if other in group[own]), default=None), group[own])
-        for (doc_id, _), own in zip(ROWS, prints)
-    ]
+    rows = [(doc_id, own) for (doc_id, _), own in zip(ROWS, prints)]
+    descending = sorted((row for row in rows if row[0] is not None), reverse=True)
+    smallest = {group[own]: doc_id for doc_id, own in descending}
+    return [(doc_id, own, smallest.get(group[own]), group[own]) for doc_id, own in rows]
 
 
 @pytest.mark.parametrize("count", [0, 10**7, 10**10])

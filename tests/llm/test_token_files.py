@@ -47,10 +47,9 @@ def test_no_other_widths_are_smaller():
     values = np.minimum(np.random.default_rng(1).zipf(1.5, 2000), 1023).astype(np.uint32)
 
     def bits(cuts):
-        return sum(
-            (len(values) if low == 0 else (values >> low > 0).sum()) * (high - low + 1.25 * (high < 10))
-            for low, high in pairwise([0, *cuts, 10])
-        )
+        reaching = [len(values), *((values >> cut > 0).sum() for cut in cuts)]
+        widths = [high - low + 1.25 * (high < 10) for low, high in pairwise([0, *cuts, 10])]
+        return np.dot(reaching, widths)
 
     smallest = min(bits(cuts) for n in range(10) for cuts in combinations(range(1, 10), n))
     assert bits(np.cumsum(best_widths(values))[:-1]) == smallest

@@ -28,7 +28,8 @@ def verdict_by_replaying_the_list(host, path, fetched_at, entries):
             ]
             _start, strictness, end = max(past, default=(None, 0, None))
             if strictness and fetched_at < end:
-                in_force.append((len(domain), len(prefix), f"{ACTIONS[strictness]}ed", domain + prefix))
+                status = f"{ACTIONS[strictness]}ed"
+                in_force.append((len(domain), len(prefix), status, domain + prefix))
     return max(in_force, default=(0, 0, "unlisted", None))[2:]
 
 
@@ -60,17 +61,19 @@ def test_timelines_that_span_many_tasks_equal_a_replay(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(0)
     days = [None, *map(day, range(40))]
+    expiries = days + [None] * 50
 
     def address():
         return draw.choices(HOSTS, [6, 1, 1, 1])[0], draw.choices(PATHS, [6, 1, 1, 1])[0]
 
     entries = [
-        ("".join(address()), draw.choice(ACTIONS), draw.choice(days), draw.choice(days + [None] * 50))
+        ("".join(address()), draw.choice(ACTIONS), draw.choice(days), draw.choice(expiries))
         for _ in range(60)
     ]
     captures = [(draw.choice(HOSTS), draw.choice(PATHS), draw.choice(days[1:])) for _ in range(900)]
     rows = [(f"http://{host}{path}", moment) for host, path, moment in captures]
-    judged = judge_captures(spark.createDataFrame(rows, CAPTURES), spark.createDataFrame(entries, ENTRIES))
+    listed = spark.createDataFrame(entries, ENTRIES)
+    judged = judge_captures(spark.createDataFrame(rows, CAPTURES), listed)
     assert_same_rows(
         judged.select("url", "fetched_at", "status", "listed_pattern"),
         [row + verdict_by_replaying_the_list(*own, entries) for row, own in zip(rows, captures)],
