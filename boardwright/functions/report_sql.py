@@ -7,17 +7,35 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# SQL words that can stand where a column or a table's short name could.
-_KEYWORDS = (
-    "all and anti as asc between by case cross current_date current_timestamp desc distinct else"
-    " end except exists false filter first from full group having ilike in inner intersect interval"
-    " is join last left like limit natural not null nulls offset on or order outer over partition"
-    " qualify right select semi then true union using when where window with"
-).split()
-
-PLAIN_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})\b)[a-z_]\w*+"
 TABLE_NAME = r'"\w+"\."\w+"\."\w+"'
-UNNAMED_TABLE = rf'(?i)"\w+"\."\w+"\.("\w+")(?!\s*(?:as\b|"|{PLAIN_NAME}))'
+
+# The function with which a source asks for the rows of a query.
+QUERY_CALL = "useRows"
+
+_COMMENT = r"//.*|/\*[\s\S]*?\*/"
+_GAP = rf"(?:\s|{_COMMENT})*+"
+_STRING = r""""(?:[^"\\\n]++|\\\r?[\s\S])*+"|'(?:[^'\\\n]++|\\\r?[\s\S])*+'"""
+_TEMPLATE_TEXT = r"(?:[^`\\$]++|\\[\s\S]|\$(?!\{))*+"
+_CALL = (
+    rf"(?<![\w$]|function ){QUERY_CALL}\s*(?:<[^()]*>)?\({_GAP}"
+    rf"(?:({_STRING}|`{_TEMPLATE_TEXT}`){_GAP}[,)])?"
+)
+# A stray backtick must not pair up with the one that opens a query.
+_OTHER_TEMPLATE = rf"`(?:(?!{QUERY_CALL}\s*\(\s*`)(?:[^`\\]|\\[\s\S]))*+`"
+_TEXT_OR_ESCAPE = r"[^\\]++|(?:\\u\p{XDigit}{4}|\\x\p{XDigit}{2})++|\\[\s\S]"
+
+_UNIT = r"(?:year|month|day|hour|minute|second)s?\b"
+_FRAME_END = r"(?:current\s+row|(?:unbounded|\d+)\s+(?:preceding|following))\b"
+_SQL_TOKENS = (
+    r"--.*|/\*[\s\S]*?\*/",
+    TABLE_NAME,
+    r"""(?:'[^']*+')++|(?:"[^"]*+")++""",
+    rf"(?:date|timestamp)\s*'[\d :.-]+'|interval\s*(?:'\d+ {_UNIT}'|(?:'\d+'|\s\d+)\s+{_UNIT})",
+    r"(?:order|group|partition)\s+by\b|nulls\s+(?:first|last)\b",
+    rf"(?:rows|range)\s+(?:between\s+{_FRAME_END}\s+and\s+)?{_FRAME_END}",
+    r"(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?\w*|[\p{L}\w]+",
+    r"::|[<>=!]+|\|\||//|\*\*|->|\S",
+)
 
 
 def ascii_lower(name: Column | str) -> Column:
@@ -26,9 +44,30 @@ def ascii_lower(name: Column | str) -> Column:
 
 
 def embedded_queries(source: Column | str) -> Column:
-    """The template literals of a source that hold a query, in order."""
-    literals = F.regexp_extract_all(source, F.lit("`([^`]*)`"), 1)
-    return F.filter(literals, lambda text: text.rlike(r"(?i)\A(\s++|--.*+)*+(select|with)\b"))
+    """The text of every query call's argument, in order; null where it isn't a plain literal.
+
+    What only looks like a call, in a comment or a string, is none.
+    """
+    calls = _find_all(source, f"({_CALL})|{_COMMENT}|{_STRING}|{_OTHER_TEMPLATE}", 1)
+    literals = F.transform(F.array_remove(calls, ""), lambda call: F.regexp_extract(call, _CALL, 1))
+    return F.transform(literals, lambda literal: F.when(literal != "", _unquoted(literal)))
+
+
+def sql_tokens(sql: Column | str) -> Column:
+    """A query's names, literals, fixed phrases and symbols, without comments and a final ``;``."""
+    found = _find_all(sql, "(?i)" + "|".join(_SQL_TOKENS))
+    tokens = F.filter(found, lambda token: ~token.rlike(r"\A(--|/\*)"))
+
+    def without_ending(whole: Column) -> Column:
+        is_ended = F.try_element_at(whole, F.lit(-1)).eqNullSafe(";")
+        return F.slice(whole, 1, F.size(whole) - is_ended.cast("int"))
+
+    return F.transform(F.array(tokens), without_ending)[0]
+
+
+def is_table_name(token: Column) -> Column:
+    """Whether one of the :func:`sql_tokens` is an ``"alias"."schema"."table"``."""
+    return token.rlike(rf"\A{TABLE_NAME}\z")
 
 
 def table_names(text: Column | str) -> Column:
@@ -41,17 +80,9 @@ def table_alias(name: Column) -> Column:
     return _name_part(name, 1)
 
 
-def with_tables_replaced(sql: Column | str, replacements: Column | str) -> Column:
-    """A query with the texts of an array in the places of its table names, in order."""
-    pieces = F.zip_with(
-        F.split(sql, TABLE_NAME), replacements, lambda text, name: F.concat_ws(" ", text, name)
-    )
-    return F.array_join(pieces, " ")
-
-
-def with_short_names(sql: Column | str) -> Column:
-    """A query in which each table that had no short name goes by its own last name."""
-    return F.regexp_replace(sql, UNNAMED_TABLE, "$0 AS $1")
+def bare_table(name: Column) -> Column:
+    """The table in ``"alias"."schema"."table"``."""
+    return _name_part(name, 3)
 
 
 def declared_table(name: Column, resources: Column | str = "required_resources") -> Column:
@@ -64,7 +95,7 @@ def declared_table(name: Column, resources: Column | str = "required_resources")
     return F.struct(
         alias.alias("alias"),
         _name_part(name, 2).alias("schema_name"),
-        _name_part(name, 3).alias("table_name"),
+        bare_table(name).alias("table_name"),
         entry["url"].alias("url"),
         entry.isNotNull().alias("declared"),
     )
@@ -73,3 +104,22 @@ def declared_table(name: Column, resources: Column | str = "required_resources")
 def _name_part(name: Column, number: int) -> Column:
     """The text inside the first, second or third pair of double quotes."""
     return F.substring_index(F.substring_index(name, '"', 2 * number), '"', -1)
+
+
+def _unquoted(literal: Column) -> Column:
+    """The text that a string or template literal of a source stands for."""
+
+    def unescaped(piece: Column) -> Column:
+        as_json = F.concat(F.lit('["'), F.replace(piece, F.lit(r"\x"), F.lit(r"\u00")), F.lit('"]'))
+        return (
+            F.when(~piece.startswith("\\"), piece)
+            .when(piece.rlike(r"\A.[bfnrtux]"), F.nvl(F.get_json_object(as_json, "$[0]"), piece))
+            .otherwise(F.regexp_replace(piece, r"\A.\n?", ""))
+        )
+
+    inside = F.regexp_replace(literal, r"(?s)\A.|.\z|\r(?=\n)", "")
+    return F.array_join(F.transform(_find_all(inside, _TEXT_OR_ESCAPE), unescaped), "")
+
+
+def _find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)

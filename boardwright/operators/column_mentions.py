@@ -1,7 +1,7 @@
-"""The columns that a query mentions, and the tables that each mention may belong to.
+"""The names in a query that may be columns, to be joined with the columns that shares list.
 
-Shares publish no column lists, so queries cannot be resolved as an engine would. They are read with
-patterns instead, and what patterns cannot settle is marked as such.
+Only a single SELECT over joined tables is *settled*: there, the place of a name tells which output
+column it feeds. Of any other query, only the names are collected.
 """
 
 from __future__ import annotations
@@ -9,125 +9,110 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwright.functions.report_sql import PLAIN_NAME, with_short_names, with_tables_replaced
-
-_UNIT = r"(?:year|quarter|month|week|day|hour|minute|second)s?\b"
-# Text that holds words but no columns: intervals, literals, comments and the field of an extract.
-_NO_COLUMNS = (
-    rf"\binterval\s+(?:'[^']*'|\d+)(?:\s+{_UNIT})?|(?:\b(?:date|timestamp)\s*)?'[^']*'"
-    r"|--.*|(?s:/\*.*?\*/)|(?<=extract\()\s*\w+\s+from\b"
+from boardwright.functions.report_sql import is_table_name
+from boardwright.operators.sql_words import (
+    PLAIN_KEYWORDS,
+    PLAIN_SYMBOLS,
+    in_order,
+    last_where,
+    near,
+    so_far,
+    sql_words,
+    starts_clause,
 )
-_BINDING = r"#(\d+)\s+(?:as\s+)?(\w+)"
-_SELECT_LIST = r"(?s)\bselect\s+(?:distinct\s+)?(.*?)(?=\bfrom\b|\bunion\b|\z)"
-# Words that a query introduces itself: short names, output names, types and named subqueries.
-_OWN_NAMES = rf"{_BINDING}|(?:\bas\s+|::\s*)\w+|\b\w+(?=\s+as\s*\()|(?<=\))\s*{PLAIN_NAME}"
-_MENTION = rf"\b[a-z_]\w*+\.(?:\w++|\*)|\b{PLAIN_NAME}(?!\s*\()|\A\*\z"
 
 
-def query_template(sql: str, tables: str) -> Column:
-    """A query in lower case, with ``#0``, ``#1`` and so on for the names in its array ``tables``.
+def as_templates(queries: DataFrame) -> DataFrame:
+    """Blank out the tables among the ``tokens``, and identify the rest by a ``query_id``.
 
     Previews, copies, and reports that ask the same of different tables all share one template.
     """
-    numbers = F.transform(tables, lambda _, index: F.concat(F.lit("#"), index.cast("string")))
-    return F.lower(with_tables_replaced(with_short_names(sql), numbers))
+    blanked = F.transform("tokens", lambda t: F.when(is_table_name(t), '"t"."t"."t"').otherwise(t))
+    has_select = F.exists("tokens", lambda token: F.lower(token) == "select")
+    tokens = F.when(has_select, blanked).otherwise(F.concat(F.lit(["select", "*"]), blanked))
+    templates = queries.withColumn("tokens", tokens)
+    return templates.withColumn("query_id", F.sha2(F.to_json("tokens"), 256))
 
 
 def column_mentions(templates: DataFrame) -> DataFrame:
-    """One row per ``template``, output column, ``column_name`` and candidate ``table_number``.
+    """One row for each distinct template.
 
-    Columns that only join, filter or group have a null ``output_position``. ``doubt`` is null if
-    the table is certain, and otherwise ``constant``, ``derived`` or ``ambiguous``.
+    It tells whether it ``is_settled``, the ``short_names`` of its tables (empty text for none), the
+    ``aliases`` of its outputs, the ``join_keys`` after USING, and its ``mentions``. Each of those
+    has a ``name`` or star with any ``qualifier``, and the number and ``title`` of its ``item`` in
+    the select list. An item that reads no column has one null mention.
     """
-    mention = F.col("mention")
-    qualifier = F.nullif(F.regexp_extract(mention, r"(\w+)\.", 1), F.lit(""))
-
-    def may_hold_it(table: Column) -> Column:
-        return mention.isNotNull() & (qualifier.isNull() | (table["qualifier"] == qualifier))
-
-    doubt = (
-        F.when(mention.isNull(), "constant")
-        .when(F.size("candidates") == 0, "derived")
-        .when(qualifier.isNull() & ((F.size("candidates") > 1) | F.col("is_nested")), "ambiguous")
+    word, kind, item = F.col("word"), F.col("kind"), F.col("item")
+    is_outer = F.col("level") == 1
+    is_star = (word == "*") & near(-1).isin("select", "distinct", "all", ",", ".")
+    mention = F.struct(
+        F.when(near(-1) == ".", near(-2, "name")).alias("qualifier"),
+        F.col("name"),
+        is_star.alias("is_star"),
     )
-    return (
-        _mentions(templates)
-        .withColumn("candidates", F.filter("bindings", may_hold_it)["number"])
-        .select(
-            *templates.columns,
-            "output_position",
-            "output_name",
-            F.substring_index(mention, ".", -1).alias("column_name"),
-            F.explode_outer("candidates").alias("table_number"),
-            doubt.alias("doubt"),
-        )
+    short_name = (
+        F.when(near(1, "kind") == "alias", near(1, "name"))
+        .when(near(1) == "as", near(2, "name"))
+        .otherwise("")
     )
-
-
-def _mentions(templates: DataFrame) -> DataFrame:
-    """One row per output column and column ``mention``, with the query's table ``bindings``."""
-    sql = F.translate(F.regexp_replace("template", _NO_COLUMNS, " "), '"', "")
-    parts = F.struct(
-        _outer_level(sql).alias("outer"),
-        F.transform(_find_all(sql, _BINDING), _binding).alias("bindings"),
-        sql.rlike(r"\(\s*select\b").alias("is_nested"),
-    )
-    outputs = F.transform(
-        _find_all("outer", _SELECT_LIST, 1), lambda items: F.transform(F.split(items, ","), _output)
-    )
-    return (
-        templates.select("*", F.inline(F.array(parts)))
-        .select("*", F.inline(F.array_append(F.flatten(outputs), _conditions("outer"))))
-        .withColumn("mention", F.explode_outer(F.array_distinct("mentions")))
-        .where("output_position IS NOT NULL OR mention IS NOT NULL")
+    is_selected = last_where(is_outer & starts_clause(), "word").over(so_far()) == "select"
+    is_separator = is_outer & word.isin("select", "distinct", "all", ",", ")")
+    commas = F.count_if(is_outer & (word == ",") & (F.col("clause") == "select")).over(so_far())
+    words = sql_words(templates).withColumns(
+        {
+            "item": F.when(is_selected & ~is_separator, commas + 1),
+            "mention": F.when((kind == "column") | is_star, mention),
+            "short_name": F.when(kind == "table", short_name),
+            "is_plain": _is_plain(is_star),
+            "is_star": is_star,
+        }
     )
 
-
-def _binding(text: Column) -> Column:
-    return F.struct(
-        F.regexp_extract(text, _BINDING, 1).try_cast("int").alias("number"),
-        F.regexp_extract(text, _BINDING, 2).alias("qualifier"),
+    alias = F.max(F.when((kind == "alias") & is_outer & item.isNotNull(), F.col("name")))
+    is_bare_column = F.bool_and(kind.isin("column", "qualifier") | (word == "."))
+    spaced = F.array_join(in_order(word), " ")
+    expression = F.regexp_replace(spaced, r" ?(::|[(.]) ?| ([),])", "$1$2")
+    items = words.groupBy("query_id", "item").agg(
+        F.coalesce(alias, F.when(is_bare_column, F.max("mention.name")), expression).alias("title"),
+        alias.alias("alias"),
+        F.collect_set("mention").alias("mentions"),
+        in_order(F.col("short_name")).alias("short_names"),
+        F.collect_set(F.when(F.col("caller") == "using", F.col("mention.name"))).alias("join_keys"),
+        F.bool_and("is_plain").alias("is_plain"),
+        F.bool_or("is_star").alias("has_star"),
     )
-
-
-def _output(item: Column, index: Column) -> Column:
-    """An item of the select list with its name and its ``mentions``."""
-    text = F.trim(F.regexp_replace(item, r"\s+", " "))
-    name = F.regexp_extract(text, rf"(?:\bas |\A(?:\w+\.)?|\) )({PLAIN_NAME})\z", 1)
-    return F.struct(
-        (index + 1).alias("output_position"),
-        F.coalesce(F.nullif(name, F.lit("")), text).alias("output_name"),
-        _find_all(F.regexp_replace(text, _OWN_NAMES, ""), _MENTION).alias("mentions"),
+    join_keys = F.flatten(F.collect_list("join_keys"))
+    mentions = F.transform(
+        F.when(F.size("mentions") > 0, F.col("mentions")).otherwise(F.array(F.get("mentions", 0))),
+        lambda mention: F.struct(item, F.col("title"), mention.alias("mention")),
     )
-
-
-def _conditions(sql: str) -> Column:
-    """The ``mentions`` outside the select lists, less the names that the query introduces."""
-    own_names = F.transform(
-        _find_all(sql, _OWN_NAMES), lambda text: F.regexp_extract(text, r"\w+\z", 0)
+    return items.groupBy("query_id").agg(
+        # USING takes its columns out of a star.
+        (F.bool_and("is_plain") & ~(F.bool_or("has_star") & (F.size(join_keys) > 0))).alias(
+            "is_settled"
+        ),
+        F.flatten(F.collect_list("short_names")).alias("short_names"),
+        F.collect_list("alias").alias("aliases"),
+        join_keys.alias("join_keys"),
+        F.flatten(F.collect_list(mentions)).alias("mentions"),
     )
-    mentions = _find_all(F.regexp_replace(sql, _SELECT_LIST, " "), _MENTION)
-    return F.struct(
-        F.lit(None).cast("int").alias("output_position"),
-        F.lit(None).cast("string").alias("output_name"),
-        F.array_except(mentions, own_names).alias("mentions"),
-    )
-
 
-def _outer_level(sql: Column) -> Column:
-    """Blank out the commas and clause words inside parentheses, so that only outer ones split."""
 
-    def step(state: Column, piece: Column) -> Column:
-        depth = state["depth"] + piece.startswith("(").cast("int")
-        blanked = F.regexp_replace(piece, r",|\b(select|from|union)\b", " ")
-        return F.struct(
-            (depth - piece.endswith(")").cast("int")).alias("depth"),
-            F.concat(state["text"], F.when(depth > 0, blanked).otherwise(piece)).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(F.split(sql, r"(?=\()|(?<=\))"), start, step)["text"]
-
-
-def _find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+def _is_plain(is_star: Column) -> Column:
+    """Whether a token can be part of a single SELECT that reads nothing but shared tables."""
+    word, kind, level = F.col("word"), F.col("kind"), F.col("level")
+    is_source = (level == 1) & (F.col("clause") == "from") & near(-1).isin("from", "join", ",")
+    return (
+        F.when(F.col("place") == 1, word.isin("select", "from"))
+        .when(is_source | (kind == "table"), is_source & (kind == "table"))
+        .when(word.isin("select", "from"), (level == 1) | (F.col("caller") == "extract"))
+        .when(word == ")", (level == 1) == (near(1) == ""))
+        .when(is_star, (level == 1) & ((near(1, "kind") == "keyword") | near(1).isin(",", ")")))
+        .when(word == "distinct", near(1) != "on")
+        .when(kind == "keyword", word.isin(*PLAIN_KEYWORDS, "over", "filter") | word.contains(" "))
+        .when(kind == "symbol", word.isin(PLAIN_SYMBOLS))
+        # Fields of structs, methods of values, and lists that rename a table's columns.
+        .when(kind == "qualifier", (near(-1) != ".") & (near(2, "kind") != "function"))
+        .otherwise((kind != "function") | (near(-1) != "as") & (near(-1, "kind") != "table"))
+        & ~((word == "from") & (near(-1) == "distinct"))
+    )

@@ -9,28 +9,49 @@ from boardwright.functions.report_sql import (
     ascii_lower,
     declared_table,
     embedded_queries,
-    table_names,
+    is_table_name,
+    sql_tokens,
 )
 from boardwright.operators.joins import lookup_join
 
+QUERY_KEY = ["id", "query_number"]
 TABLE_KEY = ["url", "schema_name", "table_name"]
 
 
 def report_queries(registry: DataFrame) -> DataFrame:
-    """Each report's queries as ``sql``, with their ``query_number`` and declared ``tables``."""
+    """Every query call of each report, with its ``query_number`` and :func:`with_tokens`."""
     queries = F.posexplode(embedded_queries("content")).alias("index", "sql")
-    return registry.select("id", "required_resources", queries).select(
-        "id",
-        (F.col("index") + 1).alias("query_number"),
-        "sql",
-        F.transform(table_names("sql"), lambda name: declared_table(name)).alias("tables"),
+    calls = registry.select("id", "required_resources", queries)
+    return with_tokens(calls.withColumn("query_number", F.col("index") + 1).drop("index"))
+
+
+def with_tokens(queries: DataFrame) -> DataFrame:
+    """Add the ``tokens`` of each ``sql``, and the ``tables`` among them with their shares.
+
+    Both are null if the SQL is, because the report computes it only when it is opened.
+    """
+    names = F.filter("tokens", is_table_name)
+    # Unlike a projection, a generator isn't copied into every expression that uses its result.
+    return queries.withColumn("tokens", F.explode(F.array(sql_tokens("sql")))).withColumn(
+        "tables", F.transform(names, lambda name: declared_table(F.lower(name)))
     )
 
 
+def with_lowered_names(rows: DataFrame) -> DataFrame:
+    """Rows about shared tables, with the schema and table in lower case."""
+    return rows.withColumns({name: ascii_lower(name) for name in ("schema_name", "table_name")})
+
+
 def offered_tables(share_tables: DataFrame) -> DataFrame:
     """Each share's tables once, with their names in lower case."""
-    lowered = {name: ascii_lower(name) for name in ("schema_name", "table_name")}
-    return share_tables.withColumns(lowered).select(TABLE_KEY).distinct()
+    return with_lowered_names(share_tables).select(TABLE_KEY).distinct()
+
+
+def offered_columns(share_columns: DataFrame) -> DataFrame:
+    """The ``columns`` of each table that lists any, in their order and in lower case."""
+    column = F.struct("position", "column_name", ascii_lower("column_name").alias("name"))
+    in_order = F.array_distinct(F.sort_array(F.collect_list(column))["name"])
+    return with_lowered_names(share_columns).groupBy(TABLE_KEY).agg(in_order.alias("columns"))
 
 
 def with_table_status(tables: DataFrame, share_tables: DataFrame) -> DataFrame:

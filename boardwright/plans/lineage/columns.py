@@ -2,58 +2,141 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardwright.operators.column_mentions import column_mentions, query_template
+from boardwright.operators.column_mentions import as_templates, column_mentions
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.report_sql import TABLE_KEY, report_queries, with_table_status
-from boardwright.sources.tables import Source, read_table, scan_registry
+from boardwright.operators.report_sql import (
+    QUERY_KEY,
+    TABLE_KEY,
+    offered_columns,
+    report_queries,
+    with_table_status,
+)
+from boardwright.sources.tables import Source, read_if_present, read_table
 from boardwright.sources.workspace import materialize
 
 
-def report_column_lineage(spark: SparkSession, source: Source) -> DataFrame:
+def report_column_lineage(
+    spark: SparkSession, source: Source, reports: str = "report_registry"
+) -> DataFrame:
     """Trace each output column of every report's queries back to the share columns it reads.
 
-    Columns that only join, filter or group get a null ``output_position``. Besides a table's own
-    status, a row may be ``constant`` (reads no column), ``ambiguous`` (an unqualified column,
-    listed under each table it may belong to) or ``derived`` (from a nested query).
+    Names are looked up in ``share_columns``, which also spells out ``*``. A table that lists no
+    columns there is taken to have those that a query names. Columns that only join, filter or group
+    get a null ``output_position``, and a table of which no column is read a null ``column_name``.
+    Besides ``ok`` and the faults of a table, the ``status`` may be:
 
-    Queries that differ only in their tables are read once, and the findings joined back.
+    - ``constant``: the output reads no column; ``derived``: it reads another output;
+    - ``unknown_column``: no table has the column; ``ambiguous``: several have it;
+    - ``unsettled``: the query is more than one plain SELECT. It gets a row for each of its tables,
+      any column of which it may read, and one for each listed column that it names;
+    - ``not_literal``: the report computes the query when it is opened.
     """
-    queries = materialize(
-        report_queries(scan_registry(spark, source)).select(
-            "id", "query_number", "tables", query_template("sql", "tables").alias("template")
-        )
-    ).withColumn("template_id", F.sha2("template", 256))
-    mentions = column_mentions(queries.select("template_id", "template").distinct())
-    traced = (
-        lookup_join(queries.drop("template"), mentions.drop("template"), ["template_id"], "inner")
-        .withColumn("table", F.get("tables", "table_number"))
-        .select("*", "table.*")
-    )
-    return with_table_status(traced, read_table(spark, source, "share_tables")).select(
-        "id",
-        "query_number",
-        "output_position",
-        "output_name",
-        *TABLE_KEY,
-        "column_name",
-        F.coalesce("doubt", "status").alias("status"),
-    )
+    templates = as_templates(report_queries(read_table(spark, source, reports)))
+    queries = materialize(templates.select(*QUERY_KEY, "tables", "tokens", "query_id"))
+    mentions = column_mentions(queries.select("query_id", "tokens").dropna().distinct())
+    candidates = _candidates(lookup_join(queries.drop("tokens"), mentions, ["query_id"]))
+    checked = with_table_status(candidates, read_table(spark, source, "share_tables"))
+    listed = offered_columns(read_if_present(spark, source, "share_columns"))
+    return _resolved(lookup_join(checked, listed, TABLE_KEY))
+
 
+def studio_column_lineage(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``report_column_lineage`` of the hand-written reports in ``studio_reports``."""
+    return report_column_lineage(spark, source, "studio_reports")
 
-def share_column_usage(spark: SparkSession, source: Source) -> DataFrame:
+
+def share_column_usage(
+    spark: SparkSession, source: Source, reports: str = "report_registry"
+) -> DataFrame:
     """For each share column, how many reports would break if it were dropped or renamed.
 
-    A column that may belong to several tables counts for each, to err on the safe side.
+    To err on the safe side, ``reports`` counts an unsettled query against every known column of its
+    tables. ``certain_reports`` counts only those that are known to read the column.
     """
+    lineage = report_column_lineage(spark, source, reports)
+    reads = materialize(lineage.where("status IN ('ok', 'ambiguous', 'unsettled')"))
+    named = reads.dropna(subset="column_name")
+    listed = offered_columns(read_if_present(spark, source, "share_columns"))
+    known = (
+        listed.select(*TABLE_KEY, F.explode("columns").alias("column_name"))
+        .union(named.select(*TABLE_KEY, "column_name"))
+        .distinct()
+    )
+    unsettled = reads.where("column_name IS NULL AND status = 'unsettled'").drop("column_name")
     return (
-        report_column_lineage(spark, source)
-        .where("status IN ('ok', 'ambiguous') AND url IS NOT NULL")
+        named.unionByName(lookup_join(unsettled, known, TABLE_KEY, "inner"))
+        .groupBy(*TABLE_KEY, "column_name", "id")
+        .agg(F.expr("count(output_position) AS outputs"), F.expr("any(status = 'ok') is_certain"))
         .groupBy(*TABLE_KEY, "column_name")
         .agg(
-            F.count_distinct("id").alias("reports"),
-            F.count("output_position").alias("output_columns"),
+            F.count("*").alias("reports"),
+            F.sum("outputs").alias("output_columns"),
+            F.count_if("is_certain").alias("certain_reports"),
+        )
+    )
+
+
+def _candidates(queries: DataFrame) -> DataFrame:
+    """Each mention with every table that it may refer to, and each table once without a mention."""
+    may_hold_it = """
+        CASE
+            WHEN mention IS NULL THEN item IS NULL
+            WHEN mention.qualifier IS NULL OR NOT is_settled THEN true
+            ELSE mention.qualifier = coalesce(nullif(get(short_names, n), ''), tables[n].table_name)
+        END"""
+    numbers = f"filter(transform(tables, (table, n) -> n), n -> {may_hold_it})"
+    return (
+        queries.selectExpr("*", "inline_outer(array_append(mentions, NULL))")
+        .where("is_settled IS NOT FALSE OR mention.is_star IS NOT TRUE")
+        .withColumn("item", F.expr("if(is_settled, item, NULL)"))
+        .withColumn("table_number", F.explode_outer(F.expr(numbers)))
+        .withColumn("table", F.get("tables", "table_number"))
+        .select("*", "table.*", "mention.*")
+        .drop("mentions", "tables", "table", "short_names")
+    )
+
+
+def _resolved(candidates: DataFrame) -> DataFrame:
+    """Keep the candidates that have the column, or all of them if none has."""
+    query = Window.partitionBy(*QUERY_KEY)
+    is_listed = "nvl(array_contains(columns, name), is_settled)"
+    has_it = f"table_number IS NOT NULL AND (is_star OR {is_listed})"
+    holders = F.count_if("has_it").over(Window.partitionBy(*QUERY_KEY, "item", "mention"))
+    is_output = "holders = 0 AND qualifier IS NULL AND array_contains(aliases, name)"
+    reads_of_table = F.count("mention").over(Window.partitionBy(*QUERY_KEY, "table_number"))
+    status = """
+        CASE
+            WHEN is_settled IS NULL THEN 'not_literal'
+            WHEN is_output THEN 'derived'
+            WHEN table_number IS NOT NULL AND status <> 'ok' THEN status
+            WHEN NOT is_settled OR is_star AND columns IS NULL THEN 'unsettled'
+            WHEN mention IS NULL THEN if(item IS NULL, 'ok', 'constant')
+            WHEN holders = 0 THEN 'unknown_column'
+            WHEN holders > 1 AND NOT (is_star OR array_contains(join_keys, name)) THEN 'ambiguous'
+            ELSE 'ok'
+        END"""
+    outputs = query.orderBy(F.asc_nulls_last("item"), F.expr("if(is_star, table_number, 0)"), "nth")
+    return (
+        candidates.repartition(*QUERY_KEY)
+        .withColumn("has_it", F.expr(has_it))
+        .withColumn("holders", holders)
+        .withColumn("is_output", F.expr(f"({is_output}) IS TRUE"))
+        .where("mention IS NULL OR has_it OR is_settled AND holders = 0")
+        .where("item IS NOT NULL OR NOT is_output")
+        .withColumn("is_unread", F.col("table_number").isNotNull() & (reads_of_table == 0))
+        .where("item IS NOT NULL OR mention IS NOT NULL OR is_unread OR is_settled IS NOT TRUE")
+        .withColumn("read", F.expr("if(is_star, columns, array(name))"))
+        .selectExpr("*", "posexplode_outer(read) AS (nth, column_name)")
+        .select(
+            *QUERY_KEY,
+            F.when(F.isnotnull("item"), F.dense_rank().over(outputs)).alias("output_position"),
+            F.expr("nvl2(item, if(is_star, nvl(column_name, '*'), title), NULL) AS output_name"),
+            *(F.when(~F.col("is_output"), F.col(part)).alias(part) for part in TABLE_KEY),
+            "column_name",
+            F.expr(status).alias("status"),
         )
+        .distinct()
     )

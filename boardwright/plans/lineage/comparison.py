@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwright.functions.reports import live_title
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.registry import previews_of, title_match_counts
-from boardwright.plans.lineage.execution import QUERY_RESULTS, run_queries
+from boardwright.plans.lineage.execution import QUERY_RESULTS, UNTESTED, run_queries
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, scan_registry
 from boardwright.sources.workspace import materialize
@@ -27,8 +27,12 @@ def preview_result_changes(
     """Run each preview's queries and those of its live report, and tell whose rows differ.
 
     A diff of the source can't show whether rewritten SQL still returns the same. Queries are paired
-    by ``query_number``, and ``change`` is ``added``, ``removed``, ``same_rows``, ``other_rows``,
-    ``broken`` (only the live query runs), ``repaired`` (only the preview's) or ``not_run``.
+    by ``query_number``, and ``change`` is ``added``, ``removed``, ``same_rows``, ``other_rows`` or:
+
+    - ``broken``: the preview's query has a fault that the live one lacks; else ``still_broken``;
+    - ``repaired``: it runs, and the live one has a fault;
+    - ``not_run``: one of the two couldn't be tested, say because its share isn't mounted.
+
     Previews without exactly one live report are left out. ``mounts`` and the stored tables are
     those of ``run_report_queries``.
     """
@@ -38,9 +42,13 @@ def preview_result_changes(
     store = TableStore(spark, output)
     runs = run_queries(store, source, registry.join(involved, "id", "left_semi"), mounts)
     runs = lookup_join(runs, _checksums(store.read(QUERY_RESULTS)), ["statement_id"])
+    status = F.col("status")
+    # The error of a failed query holds details, such as positions, that any edit changes.
+    culprit = F.when(status != "failed", F.col("error"))
+    fault = F.when(~status.isin("ok", *UNTESTED), F.concat_ws(" ", status, culprit))
+    run = F.struct((status == "ok").alias("ran"), fault.alias("fault"), "result_rows", "checksum")
 
     def side(name: str) -> DataFrame:
-        run = F.struct((F.col("status") == "ok").alias("ran"), "result_rows", "checksum")
         own = runs.select(F.col("id").alias(f"{name}_id"), "query_number", run.alias(name))
         return pairs.join(own, f"{name}_id")
 
@@ -48,9 +56,10 @@ def preview_result_changes(
     change = (
         F.when(live.isNull(), "added")
         .when(preview.isNull(), "removed")
-        .when(~preview["ran"] & ~live["ran"], "not_run")
-        .when(~preview["ran"], "broken")
-        .when(~live["ran"], "repaired")
+        .when(preview["fault"] == live["fault"], "still_broken")
+        .when(preview["fault"].isNotNull(), "broken")
+        .when(preview["ran"] & live["fault"].isNotNull(), "repaired")
+        .when(~preview["ran"] | ~live["ran"], "not_run")
         .when(preview == live, "same_rows")
         .otherwise("other_rows")
     )

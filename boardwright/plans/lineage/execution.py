@@ -1,38 +1,62 @@
 """Running the SQL of all published reports against the shares that they declare.
 
-Spark extracts the queries and binds their table names to shares, whatever alias each report uses.
-Reports that ask the same of the same data thus share one statement, which runs once.
+Spark jobs extract the queries, check them, and bind their table names to shares, whatever alias
+each report uses. Reports that ask the same of the same data thus share one statement, which is
+planned and run once. Statements run in groups, several at a time, and each group is committed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardwright.functions.money import zero_fill
-from boardwright.functions.report_sql import with_short_names, with_tables_replaced
+from boardwright.operators.dialect import bind_to_views, spark_statements
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.report_sql import TABLE_KEY, report_queries, with_table_status
-from boardwright.sources.report_session import RefusedStatement, ReportSession, SharedTable
+from boardwright.operators.report_sql import (
+    QUERY_KEY,
+    TABLE_KEY,
+    offered_columns,
+    report_queries,
+    with_lowered_names,
+    with_table_status,
+)
+from boardwright.sources.report_session import (
+    RefusedStatement,
+    ReportSession,
+    SharedTable,
+    UnsupportedStatement,
+)
 from boardwright.sources.shares import SALES_SHARE_URL
-from boardwright.sources.store import TableStore, Transaction
-from boardwright.sources.tables import Source, read_table, scan_registry
+from boardwright.sources.store import TableStore
+from boardwright.sources.tables import Source, read_if_present, read_table, scan_registry
 from boardwright.sources.workspace import materialize
 
 # Statements that run as one Spark job, in which they share their common scans and shuffles.
-STATEMENTS_PER_JOB = 32
+STATEMENTS_PER_JOB = 24
+CONCURRENT_JOBS = 6
 
 QUERY_RESULTS = "query_results"
 QUERY_RUNS = "query_runs"
 
-_QUERY_KEY = ["id", "query_number"]
-_RESULT_COLUMNS = "statement_id string, row_order bigint, row string, error string"
+# The statuses of queries that didn't run although nothing is known to be wrong with them.
+UNTESTED = ("share_not_mounted", "unsupported", "not_literal")
+
+_RESULT_COLUMNS = "statement_id string, row_order bigint, row string, status string, error string"
+_JSON_OPTIONS = (
+    "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',"
+    " 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+)
 
 
 def run_report_queries(
@@ -43,30 +67,55 @@ def run_report_queries(
 ) -> DataFrame:
     """Run every published query, and return its ``status`` with its size or its ``error``.
 
-    ``mounts`` says where each share's tables are kept; by default only the sales share is mounted,
-    on ``source``. The outcome is stored as ``query_runs``, and the rows that the queries returned
-    as JSON in ``query_results``, under their ``statement_id`` and sortable by ``row_order``.
+    A query that isn't ``ok`` is faulty (``not_a_query``, ``undeclared_alias``, ``unknown_share``,
+    ``unknown_table``, ``failed``) or couldn't be tested: its text is computed (``not_literal``),
+    its data is elsewhere (``share_not_mounted``), or Spark may misread it (``unsupported``).
+
+    ``mounts`` says where shares' tables are kept; by default the sales share is on ``source``.
+    Other shares are mounted if ``share_rows`` has rows of theirs. The outcome is stored as
+    ``query_runs``, and the rows as JSON in ``query_results``, under their ``statement_id`` and
+    sortable by ``row_order``. Given the same ``output``, a stopped run goes on where it was.
     """
     return run_queries(TableStore(spark, output), source, scan_registry(spark, source), mounts)
 
 
+def run_studio_queries(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    mounts: Mapping[str, Source] | None = None,
+) -> DataFrame:
+    """Like ``run_report_queries``, for the hand-written reports in ``studio_reports``."""
+    reports = read_table(spark, source, "studio_reports")
+    return run_queries(TableStore(spark, output), source, reports, mounts)
+
+
 def run_queries(
     store: TableStore, source: Source, reports: DataFrame, mounts: Mapping[str, Source] | None
 ) -> DataFrame:
     """Run the queries of ``reports``, store their results and runs, and return the runs."""
     spark = store.spark
     mounts = {SALES_SHARE_URL: source} if mounts is None else mounts
+    hosted = with_lowered_names(read_if_present(spark, source, "share_rows"))
+    bound = materialize(bind_to_views(report_queries(reports)).drop("sql", "required_resources"))
     share_tables = read_table(spark, source, "share_tables")
-    queries = materialize(_statements(reports, list(mounts)))
-    problems = materialize(_problems(queries, share_tables, list(mounts)))
-    runnable = _distinct_statements(queries.join(problems, _QUERY_KEY, "left_anti"))
-    session = ReportSession(spark, mounts)
-    with store.transaction() as pending:
-        pending.clear(QUERY_RESULTS, StructType.fromDDL(_RESULT_COLUMNS))
-        for statements in batched(runnable.toLocalIterator(), STATEMENTS_PER_JOB):
-            _store_results(pending, session, statements)
-        checked = queries.join(problems, _QUERY_KEY, "left")
-        return pending.replace(QUERY_RUNS, _runs(checked, pending.read(QUERY_RESULTS)))
+    queries = materialize(_with_problems(bound, share_tables, mounts, hosted))
+
+    if not store.progress.get("running_queries"):
+        with store.transaction(running_queries=True) as pending:
+            pending.clear(QUERY_RESULTS, StructType.fromDDL(_RESULT_COLUMNS))
+            pending.clear(QUERY_RUNS, _runs(queries, pending.read(QUERY_RESULTS)).schema)
+    finished = store.read(QUERY_RESULTS).dropna(subset="status").selectExpr("statement_id query_id")
+    waiting = queries.where("problem IS NULL").select("query_id", "tokens", "tables")
+    waiting = waiting.dropDuplicates(["query_id"]).join(finished, "query_id", "left_anti")
+    statements = _statements(materialize(waiting), read_if_present(spark, source, "share_columns"))
+    session = ReportSession(spark, mounts, hosted)
+    for results in _run_groups(session, statements.toLocalIterator()):
+        with store.transaction() as pending:
+            pending.append(QUERY_RESULTS, results)
+
+    with store.transaction(running_queries=False) as pending:
+        return pending.replace(QUERY_RUNS, _runs(queries, pending.read(QUERY_RESULTS)))
 
 
 def stored_rows(store: TableStore, report_id: str, query_number: int = 1) -> DataFrame:
@@ -77,90 +126,117 @@ def stored_rows(store: TableStore, report_id: str, query_number: int = 1) -> Dat
     return rows.orderBy("row_order").select("row")
 
 
-def _statements(registry: DataFrame, mounted: list[str]) -> DataFrame:
-    """Each query with its ``tables`` and, if all are mounted, a ``statement`` over their views."""
-    views = F.transform("tables", _view_name)
-    is_mounted = F.forall("tables", lambda table: table["url"].isin(mounted))
-    statement = F.when(is_mounted, with_tables_replaced(with_short_names("sql"), views))
-    return (
-        report_queries(registry)
-        .select(*_QUERY_KEY, "tables", statement.alias("statement"))
-        .withColumn("statement_id", F.sha2("statement", 256))
+def _with_problems(
+    queries: DataFrame, share_tables: DataFrame, mounts: Mapping[str, Source], hosted: DataFrame
+) -> DataFrame:
+    """Add the ``problem`` of each query that can't run. A fault goes before an unmounted share."""
+    mentions = queries.select(*QUERY_KEY, F.posexplode("tables").alias("place", "table"))
+    hosts = hosted.select("url").distinct().withColumn("is_hosted", F.lit(True))
+    exists = F.col("status") == "ok"
+    problem = F.struct(
+        F.when(exists, "share_not_mounted").otherwise(F.col("status")).alias("status"),
+        F.concat_ws(".", "alias", "schema_name", "table_name").alias("error"),
     )
-
-
-def _problems(queries: DataFrame, share_tables: DataFrame, mounted: list[str]) -> DataFrame:
-    """The ``problem`` of each query that can't run: the first table that is out of its reach."""
-    mentions = queries.select(*_QUERY_KEY, F.posexplode("tables").alias("place", "table"))
-    status = F.when(F.col("status") != "ok", F.col("status")).otherwise("share_not_mounted")
-    name = F.concat_ws(".", "alias", "schema_name", "table_name")
-    problem = F.struct(status.alias("status"), name.alias("error"))
-    return (
+    of_tables = (
         with_table_status(mentions.select("*", "table.*"), share_tables)
-        .where((F.col("status") != "ok") | ~F.col("url").isin(mounted))
-        .groupBy(_QUERY_KEY)
-        .agg(F.min_by(problem, "place").alias("problem"))
+        .transform(lookup_join, hosts, ["url"])
+        .where(~exists | F.isnull("is_hosted") & ~F.col("url").isin(list(mounts)))
+        .groupBy(QUERY_KEY)
+        .agg(F.min_by(problem, F.struct(exists, "place")).alias("problem"))
+    )
+    of_text = """
+        CASE
+            WHEN tokens IS NULL THEN struct('not_literal' AS status, 'the SQL is computed' AS error)
+            WHEN lower(nvl(get(tokens, 0), '')) NOT IN ('select', 'with', 'from', 'values', '(')
+                THEN struct('not_a_query' AS status, nvl(get(tokens, 0), 'no SQL') AS error)
+            ELSE problem
+        END"""
+    return queries.join(of_tables, QUERY_KEY, "left").withColumn("problem", F.expr(of_text))
+
+
+def _statements(queries: DataFrame, share_columns: DataFrame) -> DataFrame:
+    """Distinct queries in Spark's dialect, with the :class:`SharedTable` of each that they read."""
+    tables = queries.select("query_id", F.inline("tables"))
+    attachments = (
+        lookup_join(tables, offered_columns(share_columns), TABLE_KEY)
+        .groupBy("query_id")
+        .agg(F.collect_set(F.struct(*SharedTable._fields)).alias("tables"))
+    )
+    return spark_statements(queries).join(attachments, "query_id", "left")
+
+
+def _run_groups(session: ReportSession, statements: Iterable[Row]) -> Iterator[DataFrame]:
+    """The results of one group after another. Only the groups that are running are in memory."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = deque()
+        for group in batched(statements, STATEMENTS_PER_JOB):
+            running.append(pool.submit(copy_context().run, _run_group, session, group))
+            if len(running) > CONCURRENT_JOBS:
+                yield running.popleft().result()
+        yield from (job.result() for job in running)
+
+
+def _run_group(session: ReportSession, statements: Sequence[Row]) -> DataFrame:
+    """The written rows of some statements, and for each one further row with its status."""
+    planned, errors = {}, {}
+    for statement in statements:
+        try:
+            planned[statement.query_id] = _plan(session, statement)
+        except (PySparkException, RefusedStatement, UnsupportedStatement, LookupError) as error:
+            errors[statement.query_id] = error
+
+    def written(ids: list[str]) -> list[DataFrame]:
+        """Run statements together. If one fails on the data, halve them until it stands alone."""
+        try:
+            return [materialize(reduce(DataFrame.union, map(planned.get, ids)))] if ids else []
+        except PySparkException as error:
+            if len(ids) == 1:
+                errors[ids[0]] = error
+                return []
+        return written(ids[: len(ids) // 2]) + written(ids[len(ids) // 2 :])
+
+    results = written(list(planned))
+    outcomes = pa.Table.from_pylist(
+        [_outcome(row.query_id, errors.get(row.query_id)) for row in statements],
+        pa.schema(dict.fromkeys(("id", "status", "error"), pa.string())),
+    )
+    marks = session.spark.createDataFrame(outcomes).selectExpr(
+        "id AS statement_id", "bigint(NULL) AS row_order", "string(NULL) AS row", "status", "error"
+    )
+    return reduce(DataFrame.union, results, marks.coalesce(1))
+
+
+def _plan(session: ReportSession, statement: Row) -> DataFrame:
+    if statement.unsupported:
+        raise UnsupportedStatement(statement.unsupported)
+    tables = [SharedTable(*table) for table in statement.tables or ()]
+    return session.query(statement.statement, tables).selectExpr(
+        f"'{statement.query_id}' AS statement_id",
+        "monotonically_increasing_id() AS row_order",
+        f"to_json(struct(*), {_JSON_OPTIONS}) AS row",
+        "string(NULL) AS status",
+        "string(NULL) AS error",
     )
 
 
-def _distinct_statements(queries: DataFrame) -> DataFrame:
-    def attachment(table: Column) -> Column:
-        return table.withField("view", _view_name(table)).dropFields("alias", "declared")
-
-    tables = F.transform("tables", attachment).alias("tables")
-    return queries.dropna(subset="statement").select("statement_id", "statement", tables).distinct()
-
-
-def _view_name(table: Column) -> Column:
-    identity = F.concat_ws("/", *(table[part] for part in TABLE_KEY))
-    return F.concat(F.lit("shared_"), F.md5(identity))
-
-
-def _store_results(pending: Transaction, session: ReportSession, statements: Sequence[Row]) -> None:
-    """Run statements together. If one fails on the data, halve the group until it stands alone."""
-    results = reduce(DataFrame.unionByName, (_result(session, row) for row in statements))
-    try:
-        pending.append(QUERY_RESULTS, results)
-    except PySparkException as error:
-        if len(statements) == 1:
-            pending.append(QUERY_RESULTS, _failure(session, statements[0], error))
-            return
-        half = len(statements) // 2
-        _store_results(pending, session, statements[:half])
-        _store_results(pending, session, statements[half:])
-
-
-def _result(session: ReportSession, statement: Row) -> DataFrame:
-    try:
-        tables = [SharedTable(**table.asDict()) for table in statement.tables]
-        return session.query(statement.statement, tables).selectExpr(
-            f"'{statement.statement_id}' AS statement_id",
-            "monotonically_increasing_id() AS row_order",
-            "to_json(struct(*), map('ignoreNullFields', 'false')) AS row",
-            "CAST(NULL AS STRING) AS error",
-        )
-    except (PySparkException, RefusedStatement, LookupError) as error:
-        return _failure(session, statement, error)
-
-
-def _failure(session: ReportSession, statement: Row, error: Exception) -> DataFrame:
-    return session.spark.sql(
-        "SELECT :id AS statement_id, CAST(NULL AS BIGINT) AS row_order,"
-        " CAST(NULL AS STRING) AS row, :message AS error",
-        {"id": statement.statement_id, "message": str(error).strip().partition("\n")[0]},
-    )
+def _outcome(statement_id: str, error: Exception | None) -> dict[str, str]:
+    if error is None:
+        return {"id": statement_id, "status": "ok"}
+    status = "unsupported" if isinstance(error, UnsupportedStatement) else "failed"
+    return {"id": statement_id, "status": status, "error": str(error).strip().partition("\n")[0]}
 
 
 def _runs(queries: DataFrame, results: DataFrame) -> DataFrame:
     outcomes = results.groupBy("statement_id").agg(
-        F.count("row").alias("rows"), F.max("error").alias("error")
+        F.count("row").alias("rows"), F.max("status").alias("status"), F.max("error").alias("error")
+    )
+    issued = queries.selectExpr(
+        *QUERY_KEY, "problem", "if(problem IS NULL, query_id, NULL) AS statement_id"
     )
-    status = F.expr("coalesce(problem.status, if(error IS NULL, 'ok', 'failed'))")
-    return lookup_join(queries, outcomes, ["statement_id"]).select(
-        "id",
-        "query_number",
+    return lookup_join(issued, outcomes, ["statement_id"]).select(
+        *QUERY_KEY,
         "statement_id",
-        status.alias("status"),
-        F.when(status == "ok", zero_fill("rows")).alias("result_rows"),
+        F.coalesce("problem.status", "status").alias("status"),
+        F.when(F.col("status") == "ok", zero_fill("rows")).alias("result_rows"),
         F.coalesce("problem.error", "error").alias("error"),
     )

@@ -6,9 +6,9 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardwright.sources.schemas import SCHEMAS
+from boardwright.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 from boardwright.sources.store import TableStore
-from boardwright.sources.tables import Source, read_as_stored, read_table
+from boardwright.sources.tables import Source, read_as_stored, read_if_present, read_table
 
 
 class LayeredSource(Mapping[str, DataFrame]):
@@ -30,6 +30,8 @@ class LayeredSource(Mapping[str, DataFrame]):
         for store in reversed(self._stores):
             if table in store:
                 return store.read(table)
+        if table in OPTIONAL_TABLES:
+            return read_if_present(self._spark, self._source, table)
         read = read_table if table in SCHEMAS else read_as_stored
         return read(self._spark, self._source, table)
 

@@ -1,121 +1,122 @@
-"""A session of its own for the SQL of reports, which many authors write in DuckDB's dialect."""
+"""A session of its own for the SQL of reports, in which a query reaches only its shares."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boardwright.functions.report_sql import TABLE_NAME, UNNAMED_TABLE
-from boardwright.sources.shares import Share, read_shared, resolve_name
+from boardwright.operators.dialect import DATE_CODES, bind_to_views, spark_statements
+from boardwright.operators.report_sql import TABLE_KEY, with_tokens
+from boardwright.sources.shares import Share, read_shared
 from boardwright.sources.tables import Source
 
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.decimalOperations.allowPrecisionLoss": "false",
     # Authors write plain joins, so a hot key is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Words that Spark knows under another name.
-_RESPELLINGS = {"unnest": "explode", "generate_series": "sequence", "varchar": "string"}
-_RESPELLED = re.compile(
-    r"""'[^']*'|"[^"]*"|--.*|;\s*\Z|\b(unnest|generate_series)(?=\s*\()|\bvarchar\b(?!\s*\()""",
-    re.IGNORECASE,
-)
-
-# Text to skip, and the brackets and words at which the items of an ORDER BY begin and end.
-_ORDER_MARKS = re.compile(
-    r"'[^']*'|`[^`]*`|/\*.*?\*/|(?P<open>\()|(?P<close>\))|(?P<comma>,)|(?<![.\w])(?:"
-    r"(?P<order>order\s+by)|(?P<stated>nulls\s+(?:first|last))|(?P<clause>limit|offset"
-    r"|(?:rows|range)(?=\s+(?:between|unbounded|current|interval|\d))))\b",
-    re.IGNORECASE | re.DOTALL,
-)
-
-# strftime's codes, as Spark's date patterns.
-_DATE_CODES = {
-    "%Y": "yyyy",
-    "%y": "yy",
-    "%B": "MMMM",
-    "%b": "MMM",
-    "%m": "MM",
-    "%d": "dd",
-    "%A": "EEEE",
-    "%a": "EEE",
-    "%H": "HH",
-    "%M": "mm",
-    "%S": "ss",
-}
-
-# Ways for a query to call code, read settings, or name a table or function indirectly.
-_ESCAPE_WORDS = re.compile(r"\b((try_)?reflect|java_method|identifier)\b|\$\{", re.IGNORECASE)
 _SCRIPT = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
 _READS = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE | re.DOTALL)
 
 
 class SharedTable(NamedTuple):
-    """A table of a mounted share, with the name of the ``view`` under which a query reads it."""
+    """A table of a share, with the ``view`` under which a query reads it and its listed columns."""
 
     view: str
     url: str
     schema_name: str
     table_name: str
+    columns: Sequence[str] | None = None
 
 
 class RefusedStatement(ValueError):
-    """A statement can't be planned, or reaches beyond the shares that its report declares."""
+    """A statement reaches beyond the shares that its report declares."""
+
+
+class UnsupportedStatement(ValueError):
+    """A statement may be valid, but Spark isn't known to give it the same meaning."""
 
 
 class ReportSession:
-    """Runs queries over mounted shares, without touching the settings or views of ``parent``."""
+    """Runs queries over shares, without touching the settings or views of ``parent``.
 
-    def __init__(self, parent: SparkSession, mounts: Mapping[str, Source]) -> None:
+    A share's tables are where ``mounts`` says, or else among the ``hosted_rows`` of many shares.
+    Several threads may use one session.
+    """
+
+    def __init__(
+        self,
+        parent: SparkSession,
+        mounts: Mapping[str, Source],
+        hosted_rows: DataFrame | None = None,
+    ) -> None:
         self._parent = parent
         self._mounts = mounts
         self._views: set[str] = set()
+        self._attaching = Lock()
         self.spark = parent.newSession()
         for key, value in {**parent.conf.getAll, **_SETTINGS}.items():
             if self.spark.conf.isModifiable(key):
                 self.spark.conf.set(key, value)
+        self._parser = self.spark._jsparkSession.sessionState().sqlParser()
+        self._hosted_rows = None if hosted_rows is None else self._adopt(hosted_rows)
         self._define_strftime()
 
     def query(self, statement: str, tables: Sequence[SharedTable]) -> DataFrame:
-        """The result of a statement, which must be a query that reads only these ``tables``."""
-        for table in tables:
-            self._attach(table)
-        # Only a query can stand in parentheses, so no command gets through.
-        text = _with_nulls_last(f"({_RESPELLED.sub(_respell, statement)}\n)")
-        if escape := _ESCAPE_WORDS.search(text):
-            raise RefusedStatement(f"reports may not use {escape[0]}")
-        plan = self.spark.sql(f"EXPLAIN EXTENDED {text}").first()[0]
-        if not plan.startswith("== Parsed Logical Plan =="):
-            raise RefusedStatement(" ".join(plan.splitlines()[:2]))
-        if _SCRIPT.search(plan):
+        """The result of a query in Spark's dialect, which may read only these ``tables``."""
+        parsed = self._parser.parseQuery(statement).toString()
+        if _SCRIPT.search(parsed):
             raise RefusedStatement("reports may not run scripts")
-        for name in set(_READS.findall(plan)) - {table.view for table in tables}:
-            if not name.isidentifier() or self.spark.catalog.tableExists(name):
+        for name in set(_READS.findall(parsed)) - {table.view for table in tables}:
+            # What remains can only be a name from the query's own WITH.
+            may_be_own = re.fullmatch(r"(?i)(?!shared_\w{32})\w+", name)
+            if not may_be_own or self.spark.catalog.tableExists(name):
                 raise RefusedStatement(f"{name.replace(', ', '.')} is in no declared share")
-        return self.spark.sql(text)
+        for table in tables:
+            self._attach(table)
+        result = self.spark.sql(statement)
+        if any("interval" in kind for _name, kind in result.dtypes):
+            raise UnsupportedStatement("an interval, such as a difference of dates, as a result")
+        return result
 
     def _attach(self, table: SharedTable) -> None:
-        if table.view in self._views:
-            return
-        location = self._mounts[table.url]
-        rows = read_shared(self._parent, table.url, location, table.schema_name, table.table_name)
-        # Global views are the one way to hand a DataFrame from one session to another.
+        with self._attaching:
+            if table.view not in self._views:
+                self._rows_of(table).createTempView(table.view)
+                self._views.add(table.view)
+
+    def _rows_of(self, table: SharedTable) -> DataFrame:
+        _view, url, schema, name, columns = table
+        if url in self._mounts:
+            return self._adopt(read_shared(self._parent, url, self._mounts[url], schema, name))
+        if not columns:
+            raise LookupError(f"{url} lists no columns for {schema}.{name}")
+        rows = self._hosted_rows
+        is_own = (rows.url == url) & (rows.schema_name == schema) & (rows.table_name == name)
+        return rows.where(is_own).select(*columns)
+
+    def _adopt(self, rows: DataFrame) -> DataFrame:
+        """Global views are the one way to hand a DataFrame from one session to another."""
         handover = f"handover_{uuid.uuid4().hex}"
         rows.createGlobalTempView(handover)
         database = self.spark.conf.get("spark.sql.globalTempDatabase")
-        self.spark.table(f"{database}.{handover}").createTempView(table.view)
+        adopted = self.spark.table(f"{database}.{handover}")
         self.spark.catalog.dropGlobalTempView(handover)
-        self._views.add(table.view)
+        return adopted
 
     def _define_strftime(self) -> None:
         body = "pattern"
-        for code, pattern in _DATE_CODES.items():
+        for code, pattern in DATE_CODES.items():
             body = f"replace({body}, '{code}', date_format(moment, '{pattern}'))"
         self.spark.sql(
             "CREATE TEMPORARY FUNCTION strftime(moment TIMESTAMP, pattern STRING)"
@@ -125,49 +126,16 @@ class ReportSession:
 
 def query_shares(spark: SparkSession, shares: Sequence[Share], sql: str) -> DataFrame:
     """The result of one report's query over ``shares``, for trying it out before publishing."""
-    tables: list[SharedTable] = []
-
-    def as_view(name: re.Match[str]) -> str:
-        share, schema, table = resolve_name(shares, name[0])
-        tables.append(SharedTable(f"shared_{len(tables)}", share.url, schema, table))
-        return f" {tables[-1].view} "
-
-    statement = re.sub(TABLE_NAME, as_view, re.sub(UNNAMED_TABLE, r"\g<0> AS \1", sql))
-    mounts = {share.url: share.location for share in shares}
-    return ReportSession(spark, mounts).query(statement, tables)
-
-
-def _respell(found: re.Match[str]) -> str:
-    """A literal, quoted name or word in Spark's spelling; nothing for a comment or semicolon."""
-    text = found[0]
-    if text.startswith("'"):
-        return text.replace("\\", "\\\\")
-    if text.startswith('"'):
-        return f"`{text[1:-1]}`"
-    return _RESPELLINGS.get(text.lower(), "")
-
-
-def _with_nulls_last(query: str) -> str:
-    """A query in parentheses that sorts nulls last unless it says otherwise, as reports expect.
-
-    Spark would put them first in an ascending order, which changes limits and windows too.
-    """
-    # Per open bracket, what the ORDER BY item being read still lacks; None outside of one.
-    lacking: list[str | None] = [None]
-
-    def completed(found: re.Match[str]) -> str:
-        mark = found.lastgroup
-        ending = lacking[-1] if mark in ("comma", "close", "clause") else None
-        if mark == "open":
-            lacking.append(None)
-        elif mark == "close" and len(lacking) > 1:
-            lacking.pop()
-        elif mark == "order" or (mark == "comma" and ending is not None):
-            lacking[-1] = " NULLS LAST "
-        elif mark == "stated":
-            lacking[-1] = ""
-        elif mark == "clause":
-            lacking[-1] = None
-        return (ending or "") + found[0]
-
-    return _ORDER_MARKS.sub(completed, query)
+    entries = (F.struct(F.lit(share.url), F.lit(share.alias)) for share in shares)
+    resources = F.array(*entries).cast("array<struct<url: string, alias: string>>")
+    draft = spark.range(1).select(F.lit(sql).alias("sql"), resources.alias("required_resources"))
+    bound = bind_to_views(with_tokens(draft))
+    tables = bound.first().tables
+    if undeclared := [table["alias"] for table in tables if not table.declared]:
+        raise LookupError(f"no share is declared under the alias {undeclared[0]!r}")
+    _id, statement, unsupported = spark_statements(bound).first()
+    if unsupported:
+        raise UnsupportedStatement(unsupported)
+    session = ReportSession(spark, {share.url: share.location for share in shares})
+    shared = [SharedTable(table.view, *(table[part] for part in TABLE_KEY)) for table in tables]
+    return session.query(statement, shared)

@@ -29,6 +29,16 @@ _LINE_FACTORS = {
     "discount": DecimalType(3, 2),
 }
 
+_REPORTS = _struct(
+    id=_TEXT,
+    title=_TEXT,
+    description=_TEXT,
+    content=_TEXT,
+    api_version=IntegerType(),
+    required_resources=_RESOURCES,
+)
+_SHARED_TABLE = {"url": _TEXT, "schema_name": _TEXT, "table_name": _TEXT}
+
 SCHEMAS = {
     "sales_orders": _struct(
         order_id=_KEY, order_date=_MOMENT, ship_country=_TEXT, loaded_at=_MOMENT
@@ -40,14 +50,8 @@ SCHEMAS = {
     "products": _struct(product_id=_KEY, category_id=_KEY, product_name=_TEXT),
     "categories": _struct(category_id=_KEY, category_name=_TEXT),
     "report_files": _struct(path=_TEXT, branch=_TEXT, content=_TEXT),
-    "report_registry": _struct(
-        id=_TEXT,
-        title=_TEXT,
-        description=_TEXT,
-        content=_TEXT,
-        api_version=IntegerType(),
-        required_resources=_RESOURCES,
-    ),
+    "report_registry": _REPORTS,
+    "studio_reports": _REPORTS,
     "registry_edits": _struct(
         edit_id=_KEY,
         report_id=_TEXT,
@@ -68,9 +72,17 @@ SCHEMAS = {
         occurred_at=_MOMENT,
         received_at=_MOMENT,
     ),
-    "share_tables": _struct(url=_TEXT, schema_name=_TEXT, table_name=_TEXT),
+    "share_tables": _struct(**_SHARED_TABLE),
+    "share_columns": _struct(
+        **_SHARED_TABLE, column_name=_TEXT, position=IntegerType(), data_type=_TEXT
+    ),
+    # The values follow in further columns, which are read as they are stored.
+    "share_rows": _struct(row_id=_KEY, **_SHARED_TABLE),
 }
 
+# A source may lack these: not every share publishes its columns or has its rows hosted.
+OPTIONAL_TABLES = ("share_columns", "share_rows")
+
 # Senders store these keys of an order line as text or as numbers of any kind.
 LINE_KEYS = ("order_id", "product_id")
 

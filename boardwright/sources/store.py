@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardwright.sources.folder import Folder
+from boardwright.sources.tables import no_rows
 from boardwright.sources.workspace import fresh_folder
 
 # A table that has grown to this many folders is compacted before the next write.
@@ -80,8 +81,7 @@ class _Tables:
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nothing = self.spark.range(1).limit(0)
-            return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
 
 
@@ -110,8 +110,8 @@ class Transaction(_Tables):
     ) -> None:
         """Remove the keys in ``deleted``, then insert or replace ``rows``, one per key.
 
-        Only the changes are written, so the cost doesn't grow with the table. The table takes on
-        the columns of ``rows``; a column that is new to it is null in the older rows.
+        Only the changes are written, except that every :data:`MAX_FOLDERS`-th write first rewrites
+        the whole table. It takes on the columns of ``rows``; a new one is null in the older rows.
         """
         table = self._with_room(name, rows)
         changes = rows.withColumn(_DELETED, F.lit(False))

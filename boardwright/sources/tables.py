@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from boardwright.functions.keys import parse_key
 from boardwright.functions.reports import MAIN_BRANCH
+from boardwright.sources.folder import Folder
 from boardwright.sources.schemas import LINE_KEYS, SCHEMAS
 
 # Where tables come from: a folder of ``TABLE.parquet`` files or directories,
@@ -50,6 +51,22 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return cast_columns(rows, {field.name: field.dataType for field in declared})
 
 
+def read_if_present(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table that a source need not have: as it is stored, or else its declared columns only."""
+    if is_folder(source):
+        is_present = Folder(spark, source).exists(f"{table}.parquet")
+    elif isinstance(source, str):
+        is_present = spark.catalog.tableExists(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
+    else:
+        is_present = table in source
+    return read_as_stored(spark, source, table) if is_present else no_rows(spark, SCHEMAS[table])
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to be empty."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def scan_registry(spark: SparkSession, source: Source) -> DataFrame:
     """The published reports."""
     return read_table(spark, source, "report_registry")

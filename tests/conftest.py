@@ -49,13 +49,13 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables, with about 50,000 order lines."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """The sample tables, with about 500,000 order lines."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +77,9 @@ def empty(make_source: Callable[..., str]) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

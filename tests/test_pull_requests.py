@@ -97,31 +97,40 @@ def test_adding_the_drafts_makes_exactly_the_publishable_folders_valid(spark, sa
 def test_previews_are_compared_with_live_reports_by_their_rows(spark, make_source):
     lines = '"shop"."main"."order_details"'
     everything, failing = f"select quantity from {lines}", f"select missing from {lines}"
+    unmounted, undeclared = 'from "far"."main"."visits"', 'from "nobody"."main"."visits"'
+    commented = f"/* as before */ {everything}"
 
     def published(number, title, *queries):
-        resources = [{"url": "share:trade/core", "alias": "shop"}]
-        return report(number, title, " ".join(f"`{sql}`" for sql in queries), resources=resources)
+        resources = [{"url": "share:trade/core", "alias": "shop"}, {"url": "far", "alias": "far"}]
+        content = " ".join(f"useRows(`{sql}`)" for sql in queries)
+        return report(number, title, content, resources=resources)
 
     source = make_source(
         order_details=[line(1, quantity=2), line(1, quantity=2), line(2, quantity=None)],
-        share_tables=[("share:trade/core", "main", "order_details")],
+        share_tables=[("share:trade/core", "main", "order_details"), ("far", "main", "visits")],
         report_registry=[
             published(0, "A", everything, failing),
             published(1, "A:sort (Preview)", f"{everything} order by 1 desc", failing, everything),
             published(2, "A:double (Preview)", f"select quantity * 2 as quantity from {lines}"),
             published(3, "A:swap (Preview)", failing, everything),
             published(4, "Unpublished:new (Preview)", everything),
+            published(5, "B", everything, unmounted, failing, everything),
+            published(6, "B:move (Preview)", unmounted, undeclared, undeclared, commented),
         ],
     )
     assert_same_rows(
         jobs.preview_result_changes(spark, source).drop("preview_id", "live_id"),
         [
             ("sort", 1, "same_rows", 3, 3),
-            ("sort", 2, "not_run", None, None),
+            ("sort", 2, "still_broken", None, None),
             ("sort", 3, "added", 3, None),
             ("double", 1, "other_rows", 3, 3),
             ("double", 2, "removed", None, None),
             ("swap", 1, "broken", None, 3),
             ("swap", 2, "repaired", 3, None),
+            ("move", 1, "not_run", None, 3),
+            ("move", 2, "broken", None, None),
+            ("move", 3, "broken", None, None),
+            ("move", 4, "same_rows", 3, 3),
         ],
     )
