@@ -12,7 +12,7 @@ from boardwright.operators.joins import in_key_range, matching_rows, null_safe_j
 from boardwright.operators.sales import order_copies, revenue_by
 from boardwright.sources.store import Transaction
 
-_LEDGER = "order_ledger"
+ORDER_LEDGER = "order_ledger"
 
 
 def append_unseen(
@@ -28,17 +28,26 @@ def append_unseen(
 
 
 def add_to_totals(
-    pending: Transaction, table: str, increments: DataFrame, keys: Sequence[str]
+    pending: Transaction,
+    table: str,
+    increments: DataFrame,
+    keys: Sequence[str],
+    maxima: Sequence[str] = (),
 ) -> None:
-    """Add ``increments``, one row per key, to a stored table. Other keys aren't rewritten."""
+    """Add ``increments``, one row per key, to a stored table. Other keys aren't rewritten.
+
+    Of the columns in ``maxima`` the larger value stays instead. Nulls are skipped.
+    """
+
+    def combined(name: str) -> Column:
+        new, old = F.col(name), F.col(f"stored.{name}")
+        return F.greatest(new, old) if name in maxima else F.coalesce(new + old, new, old)
+
     measures = dict(increments.drop(*keys).dtypes)
     stored = pending.read(table, increments.limit(0)).select(
         *keys, F.struct(*measures).alias("stored")
     )
-    sums = [
-        (F.col(name) + zero_fill(f"stored.{name}")).cast(kind).alias(name)
-        for name, kind in measures.items()
-    ]
+    sums = [combined(name).cast(kind).alias(name) for name, kind in measures.items()]
     totals = null_safe_join(increments, stored, keys, "left").select(*keys, *sums)
     pending.upsert(table, totals, keys)
 
@@ -54,8 +63,8 @@ def merge_into_summary(
     entries = order_copies(orders, keys).unionByName(
         revenue_by(lines, ["order_id"]), allowMissingColumns=True
     )
-    earlier = pending.read(_LEDGER) if _LEDGER in pending else None
-    new = pending.append(_LEDGER, entries.where(F.col("order_id").isNotNull()))
+    earlier = pending.read(ORDER_LEDGER) if ORDER_LEDGER in pending else None
+    new = pending.append(ORDER_LEDGER, entries.where(F.col("order_id").isNotNull()))
     history = new.withColumn("is_old", F.lit(False))
     if earlier is not None:
         touched = matching_rows(earlier, new, "order_id")

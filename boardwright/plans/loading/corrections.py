@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.operators.joins import matching_rows
-from boardwright.plans.loading.loads import waiting_loads
+from boardwright.plans.loading.loads import loads_of
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_table
 
@@ -28,7 +28,7 @@ def merge_order_corrections(
     """
     store = TableStore(spark, output)
     orders = read_table(spark, source, "sales_orders")
-    for load in waiting_loads([orders], cutoffs):
+    for load in loads_of(orders, cutoffs):
         merge_order_load(store, load.rows_of(orders))
     return store.read("current_orders")
 

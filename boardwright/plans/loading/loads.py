@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.functions.calendar import moment_literal
+from boardwright.sources.store import TableStore, Transaction
+
+# Where a store's progress notes how far it has read each feed.
+MARKS = "feed_marks"
 
 
 class Load(NamedTuple):
@@ -20,28 +23,71 @@ class Load(NamedTuple):
     start: datetime
     stop: datetime
 
-    @property
-    def name(self) -> str:
-        """The load as an ISO 8601 interval."""
-        return f"{self.start.isoformat()}/{self.stop.isoformat()}"
-
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The table's part of this load."""
         start, stop = map(moment_literal, self)
         return table.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < stop))
 
 
-def waiting_loads(
-    tables: Sequence[DataFrame], cutoffs: Sequence[date], since: datetime = datetime.min
-) -> list[Load]:
-    """What the tables have received ``since`` a moment, divided at ``cutoffs``.
-
-    The last load stops right after the newest row, so a later run can go on from there. There is
-    always at least one load, which is empty if nothing is new.
-    """
-    arrivals = reduce(DataFrame.unionByName, (table.select("loaded_at") for table in tables))
-    [[newest]] = arrivals.agg(F.max("loaded_at")).collect()
-    end = max(since, newest + timedelta.resolution) if newest else since
+def loads_of(table: DataFrame, cutoffs: Sequence[date]) -> list[Load]:
+    """A table's arrivals, divided at ``cutoffs``. An empty table has one empty load."""
+    newest = table.agg(F.max("loaded_at")).first()[0]
+    end = newest + timedelta.resolution if newest else datetime.min
     midnights = sorted({datetime.combine(day, time.min) for day in cutoffs})
-    bounds = [since, *(moment for moment in midnights if since < moment < end), end]
+    bounds = [datetime.min, *(moment for moment in midnights if moment < end), end]
     return [Load(start, stop) for start, stop in pairwise(bounds)]
+
+
+class Feed:
+    """A growing table, whose rows a store takes in exactly once however far it lags behind others.
+
+    The store notes how many rows it took, and the newest ``loaded_at`` among them. It also keeps
+    the rows of that very moment, since more of them may still come.
+    """
+
+    def __init__(self, store: TableStore, name: str, rows: DataFrame, stops: Sequence[datetime]):
+        self._store, self._name, self._rows = store, name, rows
+        arrived = F.col("loaded_at")
+        before = [F.when(arrived < moment_literal(stop), arrived) for stop in stops]
+        *sizes, self._settled = rows.agg(
+            *(F.struct(F.count(moments), F.max(moments)) for moments in before),
+            F.count_if(arrived < moment_literal(self._mark(store).newest)),
+        ).first()
+        self._sizes = dict(zip(stops, sizes))
+
+    def was_backdated(self) -> bool:
+        """Whether rows have appeared that are older than the newest one taken."""
+        return self._settled > self._mark(self._store).settled
+
+    def has_rows_before(self, stop: datetime) -> bool:
+        """Whether any row before one of the ``stops`` is still to be taken."""
+        return self._sizes[stop][0] > self._mark(self._store).taken
+
+    def take(self, pending: Transaction, stop: datetime) -> DataFrame:
+        """The rows before ``stop`` that were not taken yet. With the commit, they are."""
+        if not self.has_rows_before(stop):
+            return self._rows.limit(0)
+        count, newest = self._sizes[stop]
+        mark, last_rows = self._mark(pending), f"newest_{self._name}"
+        rows = Load(mark.newest, newest + timedelta.resolution).rows_of(self._rows)
+        if mark.taken:
+            is_at_mark = F.col("loaded_at") == moment_literal(mark.newest)
+            stragglers = rows.where(is_at_mark).exceptAll(pending.read(last_rows))
+            rows = rows.where(~is_at_mark).union(stragglers)
+        at_new_mark = self._rows.where(F.col("loaded_at") == moment_literal(newest))
+        settled = count - pending.replace(last_rows, at_new_mark).count()
+        marks = pending.progress.get(MARKS, {})
+        pending.progress[MARKS] = {**marks, self._name: [newest.isoformat(), count, settled]}
+        return rows
+
+    def _mark(self, tables: TableStore | Transaction) -> _Mark:
+        newest, *counts = tables.progress.get(MARKS, {}).get(self._name, ["0001-01-01", 0, 0])
+        return _Mark(datetime.fromisoformat(newest), *counts)
+
+
+class _Mark(NamedTuple):
+    """The ``newest`` moment of the rows ``taken``, and how many of those are older: ``settled``."""
+
+    newest: datetime
+    taken: int
+    settled: int

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.money import as_double, line_revenue
-from boardwright.operators.incremental import merge_into_summary
+from boardwright.operators.incremental import ORDER_LEDGER, merge_into_summary
 from boardwright.operators.joins import lookup_join, repeat_rows
 from boardwright.operators.sales import order_copies, order_month
-from boardwright.plans.loading.loads import waiting_loads
+from boardwright.plans.loading.loads import MARKS, Feed
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source
@@ -65,16 +65,26 @@ def refresh_revenue_summary(
     A run merges the rows loaded since the last run into ``output``, divided at the dates in
     ``cutoffs``. Each load rewrites only the groups that it affects, and is recorded as done in the
     same commit, so neither a rerun nor a restart counts anything twice.
+
+    Either table may lag behind the other. If one gains rows that are older than those already
+    merged from it, the summary is built anew.
     """
     store = TableStore(spark, output)
     sales = SalesTables(spark, source)
-    dated = sales.orders.select("*", order_month())
-    since = datetime.fromisoformat(store.progress.get("loaded_until", datetime.min.isoformat()))
-    for load in waiting_loads([sales.orders, sales.lines], cutoffs, since):
-        if load.start == load.stop and _SUMMARY in store:
+    stops = sorted({datetime.combine(day, time.min) for day in (*cutoffs, date.max)})
+    feeds = Feed(store, "orders", sales.orders, stops), Feed(store, "lines", sales.lines, stops)
+    lacks_marks = _SUMMARY in store and MARKS not in store.progress
+    if lacks_marks or any(feed.was_backdated() for feed in feeds):
+        with store.transaction(loads=[], **{MARKS: {}}) as pending:
+            for table in (_SUMMARY, ORDER_LEDGER):
+                pending.clear(table, pending.read(table).schema)
+    for stop in stops:
+        if _SUMMARY in store and not any(feed.has_rows_before(stop) for feed in feeds):
             continue
-        done = [*store.progress.get("loads", []), load.name]
-        with store.transaction(loads=done, loaded_until=load.stop.isoformat()) as pending:
-            orders, lines = load.rows_of(dated), load.rows_of(sales.lines)
-            merge_into_summary(pending, _SUMMARY, orders, lines, SUMMARY_KEYS)
+        with store.transaction() as pending:
+            orders, lines = (feed.take(pending, stop) for feed in feeds)
+            dated = orders.select("*", order_month())
+            merge_into_summary(pending, _SUMMARY, dated, lines, SUMMARY_KEYS)
+            done = pending.progress.get("loads", [])
+            pending.progress["loads"] = [*done, pending.progress.get(MARKS, {})]
     return store.read(_SUMMARY).select(*SUMMARY_KEYS, "lines", "orders", as_double("revenue"))

@@ -80,6 +80,17 @@ def test_the_summary_takes_up_only_new_rows_whatever_the_cutoffs(spark, awkward,
     assert_matches_definition(summary, "refresh_revenue_summary", awkward)
 
 
+def test_the_summary_loses_no_row_of_a_lagging_feed(spark, make_source, output):
+    orders, lines = [order(1, loaded="2024-03-10")], []
+    # Behind the orders, then a copy with the same timestamp, then one that is backdated.
+    for loaded in ("2024-03-08", "2024-03-09", "2024-03-09", "2024-03-02"):
+        lines.append(line(1, loaded=loaded))
+        source = make_source(sales_orders=orders, order_details=lines)
+        summary = jobs.refresh_revenue_summary(spark, source, output, cutoffs=[])
+        assert_matches_definition(summary, "refresh_revenue_summary", source)
+        assert len(TableStore(spark, output).progress["loads"]) == (len(lines) - 1) % 3 + 1
+
+
 def test_the_fact_table_is_divided_by_month_and_replaced_on_a_rerun(spark, make_source, output):
     source = make_source(sales_orders=[order(1, "2024-02-29")], order_details=[line(1), line(2)])
     for _ in range(2):
