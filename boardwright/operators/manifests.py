@@ -12,6 +12,7 @@ from boardwright.functions.reports import (
     source_path,
     strip_declaration,
 )
+from boardwright.operators.joins import lookup_join
 
 FOLDER_KEY = ("branch", "name")
 
@@ -114,9 +115,15 @@ def report_folders(files: DataFrame, source: Column | None = None) -> DataFrame:
     return validate_manifests(parse_manifests(folders))
 
 
-def incoming_reports(files: DataFrame, as_previews: bool = False) -> DataFrame:
+def files_of(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """The files within some ``folders``, which are given by ``branch`` and ``name``."""
+    named = files.withColumn("name", folder_name("path"))
+    return lookup_join(named, folders.select(*FOLDER_KEY), FOLDER_KEY, "left_semi").drop("name")
+
+
+def incoming_reports(files: DataFrame, as_previews: Column | bool = False) -> DataFrame:
     """What each folder's manifest would publish, or its ``error``. Refused folders get no title."""
-    title = preview_title(F.col("title"), F.col("branch")) if as_previews else F.col("title")
+    title = preview_title(F.col("title"), F.when(F.lit(as_previews), F.col("branch")))
     return report_folders(files).select(
         *FOLDER_KEY,
         "error",

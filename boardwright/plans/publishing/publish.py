@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.calendar import moment_literal
@@ -20,7 +20,12 @@ from boardwright.functions.reports import (
 from boardwright.operators import registry as registry_changes
 from boardwright.operators.events import deleted_branches, released_folders
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.manifests import FOLDER_KEY, incoming_contents, incoming_reports
+from boardwright.operators.manifests import (
+    FOLDER_KEY,
+    files_of,
+    incoming_contents,
+    incoming_reports,
+)
 from boardwright.operators.selection import pick_named
 from boardwright.plans.repository.checkout import read_checkout
 from boardwright.plans.stored_registry import current_registry, write_registry
@@ -35,28 +40,28 @@ def publish_folders(
     pending: Transaction,
     registry: DataFrame,
     files: DataFrame,
-    as_previews: bool = False,
+    as_previews: Column | bool = False,
     outcomes_table: str = OUTCOMES,
     due: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return the registry that publishing ``files`` leads to, and each folder's outcome.
 
     Manifests are parsed once, and sources are read only to be written. Previews also get their
-    Markdown table rows in ``preview_links``. With ``due``, only the folders whose ``name`` it lists
-    are published.
+    Markdown table rows in ``preview_links``. With ``due``, only the folders that it lists are
+    parsed, cleaned and published.
     """
-    incoming = incoming_reports(files, as_previews)
     if due is not None:
-        incoming = incoming.join(due, "name", "left_semi")
+        files = files_of(files, due)
     next_registry, outcomes = registry_changes.upsert_by_title(
         registry,
-        materialize(incoming),
+        materialize(incoming_reports(files, as_previews)),
         incoming_contents(files),
         record=partial(pending.replace, outcomes_table),
     )
-    if as_previews:
+    if as_previews is not False:
         link = markdown_link_row("title", "id").alias("markdown")
-        pending.replace("preview_links", outcomes.dropna(subset="id").select(*FOLDER_KEY, link))
+        previews = outcomes.dropna(subset="id").where(F.lit(as_previews))
+        pending.replace("preview_links", previews.select(*FOLDER_KEY, link))
     return write_registry(pending, next_registry, F.col("change") != "none"), outcomes
 
 
@@ -119,12 +124,12 @@ def publish_changed_reports(
     events = read_table(spark, source, "repo_events")
     if since:
         events = events.where(F.col("received_at") >= moment_literal(since))
-    due = materialize(released_folders(events))
+    due = materialize(released_folders(events)).withColumn("branch", F.lit(MAIN_BRANCH))
     files = read_branch(spark, source)
     with store.transaction() as pending:
         _, published = publish_folders(pending, current_registry(store, source), files, due=due)
-        missing = due.join(published, "name", "left").where("outcome IS NULL")
-        pending.append(OUTCOMES, missing.fillna({"branch": MAIN_BRANCH, "outcome": "missing"}))
+        missing = due.join(published, list(FOLDER_KEY), "left").where("outcome IS NULL")
+        pending.append(OUTCOMES, missing.fillna({"outcome": "missing"}))
     return store.read(OUTCOMES).select("name", "outcome", "title", "matches", "matched_id")
 
 

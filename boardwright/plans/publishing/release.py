@@ -51,20 +51,25 @@ STAGES = (
 
 
 def release_cycle(
-    spark: SparkSession, source: Source, output: str | None = None, cycle: str = "first"
+    spark: SparkSession, source: Source, output: str | None = None, cycle: str | None = None
 ) -> DataFrame:
     """Publish the main branch, then the previews, then clean up; return the outcomes' counts.
 
-    Running the same ``cycle`` on the same ``output`` again resumes it. Name another to start anew.
+    A run on the same ``output`` resumes an unfinished cycle, and otherwise starts the next. A
+    ``cycle`` with a name runs only once, so a scheduler may repeat it safely.
     """
     store = TableStore(spark, output)
     run_stages(store, source, cycle)
     return reduce(DataFrame.unionByName, (_outcome_counts(store, stage) for stage in STAGES))
 
 
-def run_stages(store: TableStore, source: Source, cycle: str = "first") -> None:
+def run_stages(store: TableStore, source: Source, cycle: str | None = None) -> None:
     """Run the cycle's unfinished stages. Each commits its registry and outcomes together."""
-    sizes = store.progress["registry_rows"] if store.progress.get("cycle") == cycle else {}
+    sizes, last_cycle = store.progress.get("registry_rows", {}), store.progress.get("cycle")
+    if cycle is None and len(sizes) < len(STAGES):
+        cycle = last_cycle
+    elif cycle is None or cycle != last_cycle:
+        sizes = {}
     for stage in STAGES:
         if stage.name in sizes:
             continue

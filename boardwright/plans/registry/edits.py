@@ -16,6 +16,7 @@ from boardwright.operators.registry import METADATA_FIELDS
 from boardwright.plans.stored_registry import current_registry, write_registry
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_table, scan_registry
+from boardwright.sources.workspace import materialize
 
 
 def parse_edit_ids(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def parse_edit_ids(spark: SparkSession, source: Source, output: str | None = Non
     """
     store = TableStore(spark, output)
     edits = read_table(spark, source, "registry_edits")
-    statuses = edit_statuses(edits, current_registry(store, source))
+    statuses = materialize(edit_statuses(edits, current_registry(store, source)))
     store.save("rejected_edits", statuses.where("status <> 'known'"))
     return statuses.select("edit_id", "uuid", "status")
 
