@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from boardwright.functions.calendar import calendar_seconds
+from boardwright.operators.incremental import add_to_totals
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
@@ -14,34 +14,24 @@ from boardwright.streaming.orders import DAYS_UNTIL_LATE
 from boardwright.streaming.sinks import commit_batches
 
 
-def maintain_order_delays(
-    orders: DataFrame, store: TableStore, disorder: str = "1 day"
-) -> DataStreamWriter:
+def maintain_order_delays(orders: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``order_delays`` current, with one row for each day on which order rows arrived.
 
-    The windows are those of ``loaded_at``, which only moves forward however late an order is. So a
-    watermark can drop old state without dropping a row, as long as no file of the feed is
-    overtaken by more than ``disorder``.
+    Each batch is added to the stored days, so a file counts however long it was held up.
     """
     days_late = F.datediff("loaded_at", "order_date")
-    per_day = (
-        orders.withColumn("arrival", F.timestamp_seconds(calendar_seconds("loaded_at")))
-        .withWatermark("arrival", disorder)
-        .groupBy(F.window("arrival", "1 day"), F.to_date("loaded_at").alias("day"))
-        .agg(
+
+    def merge(batch: DataFrame, pending: Transaction) -> None:
+        per_day = batch.groupBy(F.to_date("loaded_at").alias("day")).agg(
             F.count("*").alias("received"),
             F.count_if(F.col("order_date").isNull()).alias("undated"),
             F.count_if(days_late < 0).alias("postdated"),
             F.count_if(days_late > DAYS_UNTIL_LATE).alias("late"),
             F.max(days_late).alias("most_days_late"),
         )
-        .drop("window")
-    )
-
-    def merge(changed_days: DataFrame, pending: Transaction) -> None:
-        pending.upsert("order_delays", changed_days, ["day"])
+        add_to_totals(pending, "order_delays", per_day, ["day"], maxima=["most_days_late"])
 
-    return commit_batches(per_day, store, merge)
+    return commit_batches(orders.select("order_date", "loaded_at"), store, merge)
 
 
 def stream_order_delays(

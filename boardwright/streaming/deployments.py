@@ -22,7 +22,12 @@ from boardwright.functions.reports import (
 )
 from boardwright.operators.events import DELETE, MERGE, PUSH, is_release, is_type
 from boardwright.operators.joins import lookup_join
-from boardwright.operators.manifests import FOLDER_KEY, incoming_contents, incoming_reports
+from boardwright.operators.manifests import (
+    FOLDER_KEY,
+    files_of,
+    incoming_contents,
+    incoming_reports,
+)
 from boardwright.operators.registry import REGISTRY_COLUMNS, delete_previews, upsert_by_title
 from boardwright.plans.stored_registry import REGISTRY, write_registry
 from boardwright.sources.store import TableStore, Transaction
@@ -32,12 +37,17 @@ from boardwright.streaming.event_log import log_entries, log_unseen, newly_delet
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
 from boardwright.streaming.sinks import commit_batches
 
+_TITLES = "folder_titles"
+
 
 def maintain_deployments(events: DataFrame, source: Source, store: TableStore) -> DataStreamWriter:
     """Deploy to the stored registry, which starts out as that of ``source`` if there is none.
 
     Every batch reads the source's ``report_files`` anew, so a push publishes what its branch holds
     by then. ``deployments`` logs each folder's outcome per ``batch``, in the registry's commit.
+
+    A branch's manifests are all parsed when it first deploys. From then on, ``folder_titles`` tells
+    which folders claim a title, and a batch parses only the folders that its events name.
     """
     if REGISTRY not in store:
         store.save(REGISTRY, scan_registry(store.spark, source))
@@ -72,8 +82,9 @@ def _deploy(source: Source, batch: DataFrame, pending: Transaction) -> None:
     registry = pending.read(REGISTRY).select(REGISTRY_COLUMNS)
     kept, removed = delete_previews(registry, newly_deleted(new))
     files = read_table(pending.spark, source, "report_files")
-    incoming = _with_rivals(files, materialize(_due_folders(new, pending)))
-    deployed, _ = upsert_by_title(kept, incoming, incoming_contents(files), record=log)
+    due = materialize(_due_folders(new, pending))
+    contents = incoming_contents(files_of(files, due))
+    deployed, _ = upsert_by_title(kept, _with_rivals(files, due, pending), contents, record=log)
     write_registry(pending, deployed, F.col("change") != "none", removed)
 
 
@@ -84,13 +95,22 @@ def _due_folders(new: DataFrame, pending: Transaction) -> DataFrame:
     return previews.unionByName(releases).selectExpr("branch", "explode(names) AS name").distinct()
 
 
-def _with_rivals(files: DataFrame, due: DataFrame) -> DataFrame:
+def _with_rivals(files: DataFrame, due: DataFrame, pending: Transaction) -> DataFrame:
     """What the ``due`` folders would publish, and the other folders that claim the same titles."""
-    concerned = lookup_join(files, due.select("branch").distinct(), ["branch"], "left_semi")
-    folders = materialize(_titled_for_branch(incoming_reports(concerned)))
-    called, others = (folders.join(due, list(FOLDER_KEY), how) for how in ("semi", "anti"))
-    rivals = lookup_join(others, called.select("title").distinct(), ["title"], "left_semi")
-    return materialize(called.unionByName(rivals))
+    branches = due.select("branch").distinct()
+    unseen = lookup_join(files, branches, ["branch"], "left_semi")
+    if _TITLES in pending:
+        new = branches.subtract(pending.read(_TITLES).select("branch").distinct())
+        unseen = lookup_join(files, new, ["branch"], "left_semi").union(files_of(files, due))
+    folders = materialize(_titled_for_branch(incoming_reports(unseen)))
+    claims = folders.select(*FOLDER_KEY, F.when(F.isnull("error"), F.col("title")).alias("title"))
+    pending.upsert(_TITLES, claims, FOLDER_KEY, deleted=due)
+
+    wanted = claims.join(due, list(FOLDER_KEY), "left_semi").select("title").distinct()
+    claimants = lookup_join(pending.read(_TITLES), wanted, ["title"], "left_semi")
+    rivals = claimants.join(due, list(FOLDER_KEY), "left_anti")
+    called = folders.join(due, list(FOLDER_KEY), "left_semi")
+    return materialize(called.unionByName(rivals, allowMissingColumns=True))
 
 
 def _titled_for_branch(folders: DataFrame) -> DataFrame:

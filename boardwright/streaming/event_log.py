@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.functions.reports import folder_names
-from boardwright.operators.events import DELETE, is_type, pushes_after
+from boardwright.operators.events import DELETE, PUSH, event_order, is_type
 from boardwright.operators.joins import lookup_join, since_first_day
 from boardwright.sources.store import Transaction
 
@@ -52,8 +52,16 @@ def pushes_to_apply(new: DataFrame, pending: Transaction) -> DataFrame:
     A push from before the earliest new entry precedes every new delete, and such a delete every new
     push. So the older part of the log isn't read.
     """
-    recent, deleted = logged_since(pending, new, "day"), newly_deleted(new)
-    candidates = lookup_join(new, deleted, ["branch"], "left_anti").unionByName(
-        lookup_join(recent, deleted, ["branch"], "left_semi")
+    recent = logged_since(pending, new, "day").withColumn("is_new", F.lit(False))
+    entries = new.withColumn("is_new", F.lit(True)).unionByName(recent)
+    ends = (
+        entries.where(is_type(DELETE))
+        .groupBy("branch")
+        .agg(F.max(event_order()).alias("ended"), F.bool_or("is_new").alias("is_recounted"))
+    )
+    return (
+        lookup_join(entries.where(is_type(PUSH)), ends, ["branch"])
+        .where(F.isnull("ended") | (event_order() > F.col("ended")))
+        .where("is_new <> (is_recounted IS TRUE)")
+        .select(new.columns)
     )
-    return pushes_after(candidates, recent.where(is_type(DELETE)))

@@ -19,10 +19,16 @@ DEFAULT_BATCHES = 3
 _SCHEDULE = "schedule.json"
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows delivered anywhere below ``folder``, as a stream with their declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+def read_feed(
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """The rows delivered anywhere below ``folder``, as a stream with their declared schema.
+
+    A backlog is worked off in batches of whole files with ``max_batch_bytes`` at most, or of one
+    larger file.
+    """
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def interleave(orders: DataFrame, lines: DataFrame) -> DataFrame:

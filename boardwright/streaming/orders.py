@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from boardwright.functions.money import zero_fill
 from boardwright.operators.incremental import add_to_totals
+from boardwright.operators.joins import in_key_range
 from boardwright.sources.store import TableStore, Transaction
 from boardwright.sources.tables import Source
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay
@@ -14,35 +16,25 @@ from boardwright.streaming.sinks import append_to_folder, commit_batches
 
 DAYS_UNTIL_LATE = 3
 
+_GROUP = ["day", "ship_country"]
+_LOG = "counted_orders"
+
 
 def maintain_daily_orders(orders: DataFrame, store: TableStore) -> list[DataStreamWriter]:
     """Keep ``daily_orders`` per day and country current, and set rows without id or date aside.
 
-    Resent rows are recognised by an aggregation that notes in which batches an order was seen.
-    Unlike ``dropDuplicates`` it combines a flood of copies before the shuffle.
+    Resent rows are recognised by ``counted_orders``, a stored log of what each order has added to
+    the counts. A batch reads only its own range of ids from it, and the stream keeps no state.
     """
     is_usable = F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
-    on_time = F.datediff("loaded_at", "order_date") <= DAYS_UNTIL_LATE
-    batch_time = F.col("batch_time")
-    sightings = (
-        orders.where(is_usable)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.to_date("order_date").alias("day"), "ship_country", "order_id")
-        .agg(
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            (F.min(F.when(on_time, batch_time)) == F.max(batch_time)).alias("is_newly_on_time"),
-        )
+    sightings = orders.where(is_usable).select(
+        F.to_date("order_date").alias("day"),
+        "ship_country",
+        "order_id",
+        (F.datediff("loaded_at", "order_date") > DAYS_UNTIL_LATE).alias("is_late"),
     )
-
-    def merge(batch: DataFrame, pending: Transaction) -> None:
-        increments = batch.groupBy("day", "ship_country").agg(
-            F.count_if("is_new").alias("orders"),
-            (F.count_if("is_new") - F.count_if("is_newly_on_time")).alias("late_orders"),
-        )
-        add_to_totals(pending, "daily_orders", increments, ["day", "ship_country"])
-
     return [
-        commit_batches(sightings, store, merge),
+        commit_batches(sightings, store, _count_new_orders),
         append_to_folder(orders.where(~is_usable), store, "rejected_orders"),
     ]
 
@@ -59,3 +51,31 @@ def stream_daily_orders(
     replay = Replay(spark, source, store.root, batches)
     replay.run(*maintain_daily_orders(replay.stream("sales_orders"), store))
     return store.read("daily_orders")
+
+
+def _count_new_orders(batch: DataFrame, pending: Transaction) -> None:
+    """An order counts when it is first seen, and ceases to be late if it is ever seen on time."""
+    nothing = batch.selectExpr(*_GROUP, "order_id", "0L AS orders", "0L AS late_orders").limit(0)
+    counted = pending.read(_LOG, nothing).where(in_key_range(batch, "order_id"))
+    changes = (
+        batch.unionByName(counted, allowMissingColumns=True)
+        .groupBy(*_GROUP, "order_id")
+        .agg(
+            F.bool_and("is_late").alias("is_late"),
+            zero_fill(F.sum("orders")).alias("was_counted"),
+            zero_fill(F.sum("late_orders")).alias("was_late"),
+        )
+        .where("was_counted = 0 OR was_late = 1 AND NOT is_late")
+        .selectExpr(
+            *_GROUP,
+            "order_id",
+            "1 - was_counted AS orders",
+            "int(is_late) - was_late AS late_orders",
+        )
+    )
+    increments = (
+        pending.append(_LOG, changes)
+        .groupBy(_GROUP)
+        .agg(F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"))
+    )
+    add_to_totals(pending, "daily_orders", increments, _GROUP)

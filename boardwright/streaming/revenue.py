@@ -14,7 +14,7 @@ from boardwright.operators.dashboard import (
     monthly_line,
     revenue_in_millions,
 )
-from boardwright.operators.incremental import merge_into_summary
+from boardwright.operators.incremental import add_to_totals, merge_into_summary
 from boardwright.operators.joins import in_key_range
 from boardwright.operators.sales import (
     category_totals,
@@ -30,7 +30,8 @@ from boardwright.sources.tables import Source
 from boardwright.streaming.feeds import DEFAULT_BATCHES, Replay, interleave
 from boardwright.streaming.sinks import commit_batches
 
-_LINE_COLUMNS = ["order_id", "unit_price", "quantity", "discount"]
+_FACTORS = ["unit_price", "quantity", "discount"]
+_LINE_COLUMNS = ["order_id", *_FACTORS]
 
 
 def maintain_sales_kpis(lines: DataFrame, orders: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -75,17 +76,20 @@ def maintain_category_revenue(
 ) -> DataStreamWriter:
     """Keep ``category_revenue`` current as ``lines`` arrive, rewriting only changed categories.
 
-    The stream's state is one exact total per product. A best seller is thus a single row when it
-    meets the catalogue, and a refiled product takes its whole history along.
+    A batch is reduced to one row per product before it meets the catalogue, and is then added to
+    the exact ``category_totals``. So its cost depends on no earlier batch, and a line stays in the
+    category that its product had when it arrived.
     """
 
-    def merge(per_product: DataFrame, pending: Transaction) -> None:
-        totals = category_totals(per_product, products, categories)
+    def merge(batch: DataFrame, pending: Transaction) -> None:
+        gains = category_totals(revenue_by(batch, ["product_id"]), products, categories)
+        add_to_totals(pending, "category_totals", gains, ["category_name"])
+        totals = pending.read("category_totals")
         bars = totals.select("category_name", "lines", revenue_in_millions(1))
         changed = bars.subtract(pending.read("category_revenue", bars.limit(0)))
         pending.upsert("category_revenue", changed, ["category_name"])
 
-    return commit_batches(revenue_by(lines, ["product_id"]), store, merge, "complete")
+    return commit_batches(lines.select("product_id", *_FACTORS), store, merge)
 
 
 def stream_sales_kpis(

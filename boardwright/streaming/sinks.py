@@ -15,10 +15,7 @@ _log = logging.getLogger(__name__)
 
 
 def commit_batches(
-    stream: DataFrame,
-    store: TableStore,
-    merge: Callable[[DataFrame, Transaction], None],
-    output_mode: str = "update",
+    stream: DataFrame, store: TableStore, merge: Callable[[DataFrame, Transaction], None]
 ) -> DataStreamWriter:
     """Run ``merge`` on each batch in a transaction that also records the batch's number.
 
@@ -39,11 +36,8 @@ def commit_batches(
         with temporary_results(), store.transaction(batch=number) as pending:
             merge(batch, pending)
 
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(commit)
-        .option("checkpointLocation", f"{store.root}/checkpoints/tables")
-    )
+    writer = stream.writeStream.foreachBatch(commit)
+    return writer.option("checkpointLocation", f"{store.root}/checkpoints/tables")
 
 
 def append_to_folder(stream: DataFrame, store: TableStore, name: str) -> DataStreamWriter:

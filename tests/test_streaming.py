@@ -11,6 +11,7 @@ from boardwright.streaming.bursts import maintain_push_bursts
 from boardwright.streaming.delays import maintain_order_delays
 from boardwright.streaming.deployments import maintain_deployments
 from boardwright.streaming.feeds import read_feed
+from boardwright.streaming.orders import maintain_daily_orders
 from boardwright.streaming.previews import maintain_live_previews
 from boardwright.streaming.registry import maintain_registry
 from boardwright.streaming.unmatched import give_up_waiting, maintain_unmatched_lines
@@ -38,9 +39,9 @@ class Inbox:
     def __init__(self, spark, root):
         self._spark, self._root, self._deliveries = spark, root, 0
 
-    def stream(self, table):
+    def stream(self, table, **options):
         (self._root / table).mkdir(parents=True)
-        return read_feed(self._spark, str(self._root / table), table)
+        return read_feed(self._spark, str(self._root / table), table, **options)
 
     def deliver(self, writer, **tables):
         self._deliveries += 1
@@ -71,8 +72,7 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward
     assert_matches_definition(job(spark, awkward, output, batches=4), name, awkward)
 
     store = TableStore(spark, output)
-    # Two of the periods have orders. Each advances a watermark, for which Spark runs another batch.
-    assert store.progress["batch"] == (5 if name == "stream_order_delays" else 3)
+    assert store.progress["batch"] == 3
     if name == "stream_daily_orders":
         unusable = "SELECT * FROM sales_orders WHERE order_id IS NULL OR order_date IS NULL"
         assert_same_rows(
@@ -146,18 +146,27 @@ def test_alerts_wait_for_a_lagging_feed_and_old_orders_are_forgotten(inbox, stor
     assert alerts() == [2, 3]
 
 
-def test_old_days_leave_the_state_but_no_late_order_is_dropped(inbox, store):
+def test_a_file_that_was_overtaken_by_a_week_still_counts(inbox, store):
     writer = maintain_order_delays(inbox.stream("sales_orders"), store)
-    for day in (1, 2, 10):
-        inbox.deliver(writer, sales_orders=[order(day, "2024-01-01", loaded=f"2024-01-{day:02d}")])
-    query = inbox.deliver(writer, sales_orders=[order(0, "2023-01-10", loaded="2024-01-10")])
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    inbox.deliver(writer, sales_orders=[order(0, "2023-01-10", loaded="2024-01-10")])
+    for day in (10, 2):
+        rows = [order(day, "2024-01-01", loaded=f"2024-01-{day:02d}")]
+        assert inbox.deliver(writer, sales_orders=rows).lastProgress["stateOperators"] == []
     assert_same_rows(
         store.read("order_delays").selectExpr("day(day)", "received", "late", "most_days_late"),
-        [(1, 1, 0, 0), (2, 1, 0, 1), (10, 2, 2, 365)],
+        [(2, 1, 0, 1), (10, 2, 2, 365)],
     )
 
 
+def test_a_backlog_is_taken_in_bounded_batches_without_state(inbox, store, tmp_path):
+    writer, _ = maintain_daily_orders(inbox.stream("sales_orders", max_batch_bytes=1), store)
+    late = [order(1, loaded="2024-02-01"), order(2, loaded="2024-02-01")]
+    write_table(tmp_path / "inbox/sales_orders/0.parquet", "sales_orders", late)
+    query = inbox.deliver(writer, sales_orders=[order(1), late[1], order(3)])
+    assert store.progress["batch"] == 1 and query.lastProgress["stateOperators"] == []
+    assert rows_of(store.read("daily_orders").select("orders", "late_orders")) == [(3, 1)]
+
+
 def test_an_older_edit_loses_even_after_another_job_changed_the_registry(
     spark, make_source, inbox, output
 ):
@@ -208,3 +217,19 @@ def test_the_registry_follows_a_branch_from_push_to_merge_and_delete(
             (1, "impostor", "invalid", None),
         ],
     )
+
+
+def test_stored_titles_find_the_rivals_of_later_batches(make_source, inbox, store):
+    def merge(number, titles, *names):
+        files = [file for name, title in titles.items() for file in folder(name, manifest(title))]
+        write_table(Path(source, "report_files.parquet"), "report_files", files)
+        inbox.deliver(writer, repo_events=[event(number, "merge", "fix", "2024-01-01", names)])
+
+    source = make_source()
+    writer = maintain_deployments(inbox.stream("repo_events"), source, store)
+    merge(1, {"a": "A", "quiet": "B", "gone": "C"}, "a")
+    merge(2, {"a": "B", "quiet": "B", "heir": "C"}, "a", "gone", "heir")
+    assert_same_rows(
+        store.read("deployments").where("batch = 1").select("name", "outcome"),
+        [("a", "conflict"), ("quiet", "conflict"), ("heir", "create")],
+    )
