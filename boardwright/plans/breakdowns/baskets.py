@@ -41,7 +41,7 @@ def product_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) ->
     pairs = _shared_baskets(ordinary, huge, frequent, min_baskets).where(is_frequent)
     for side in "ab":
         counts = frequent.toDF(f"product_{side}", f"baskets_{side}")
-        pairs = pairs.join(counts, f"product_{side}")
+        pairs = lookup_join(pairs, counts, [f"product_{side}"], "inner")
 
     all_baskets = ordinary.count() + huge.select("order_id").distinct().count()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
@@ -54,12 +54,13 @@ def _split_baskets(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = sold.groupBy("order_id").agg(F.count("*").alias("size"))
     huge_orders = materialize(sizes.where(F.col("size") > ORDINARY_BASKET_LINES))
     ordinary = (
-        sold.join(huge_orders, "order_id", "left_anti")
+        lookup_join(sold, huge_orders, ["order_id"], "left_anti")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         .select("products")
     )
-    return materialize(ordinary), materialize(sold.join(huge_orders, "order_id").distinct())
+    huge = lookup_join(sold, huge_orders, ["order_id"], "inner").distinct()
+    return materialize(ordinary), materialize(huge)
 
 
 def _shared_baskets(
@@ -73,7 +74,7 @@ def _shared_baskets(
     """
     if huge.isEmpty():
         return _counted(_ordinary_pairs(ordinary))
-    members = huge.join(frequent, "product_id", "left_semi")
+    members = lookup_join(huge, frequent, ["product_id"], "left_semi")
     largest = top_per_group(members, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
     aside = materialize(
         largest.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
@@ -81,17 +82,15 @@ def _shared_baskets(
     pairs = _counted(_ordinary_pairs(ordinary).unionByName(_huge_pairs(members, aside)))
     for side in "ab":
         product = f"product_{side}"
-        pairs = pairs.join(aside.toDF(product, f"aside_{side}"), product, "left")
+        pairs = lookup_join(pairs, aside.toDF(product, f"aside_{side}"), [product])
     both_aside = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
     return pairs.select("product_a", "product_b", (F.col("baskets") + both_aside).alias("baskets"))
 
 
 def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
-    return (
-        baskets.withColumn("product_a", F.explode("products"))
-        .select("product_a", F.explode("products").alias("product_b"))
-        .where("product_a < product_b")
-    )
+    firsts = baskets.selectExpr("products", "posexplode(products) AS (place, product_a)")
+    later = "slice(products, place + 2, size(products))"
+    return firsts.selectExpr("product_a", f"explode({later}) AS product_b")
 
 
 def _huge_pairs(members: DataFrame, aside: DataFrame) -> DataFrame:

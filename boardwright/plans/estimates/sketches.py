@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwright.functions.calendar import months_apart, trailing_months
 from boardwright.functions.money import zero_fill
 from boardwright.operators.dashboard import headline_figures
-from boardwright.operators.sales import join_order_lines, order_month, order_revenue
+from boardwright.operators.sales import join_order_lines, order_month, order_revenue, revenue_by
 from boardwright.operators.timeseries import unnest_series
 from boardwright.plans import REPORTING_DATE
 from boardwright.sources.shares import SalesTables
@@ -21,6 +21,9 @@ from boardwright.sources.workspace import materialize
 # 2**15 HyperLogLog registers: at most 32 KB per sketch, with a standard error of 0.6%.
 HLL_PRECISION = 15
 
+# About this many rows with one order id are too many to join in one task.
+CROWDED_ORDER_ROWS = 30_000
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -33,13 +36,18 @@ TASKS_PER_MERGE = 1_000
 def approx_country_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Exact revenue per country, with the number of orders estimated by a sketch.
 
-    ``orders_estimate`` has a standard error of 0.6%, and ``avg_order_value`` is based on it.
+    ``orders_estimate`` has a standard error of 0.6%, and ``avg_order_value`` is based on it. The
+    sketch ignores repeats, which saves the aggregation and the shuffle that fold an order's copies
+    for the exact figures. They are folded only if a sample shows an id with too many for one task.
     """
     sales = SalesTables(spark, source)
+    if _has_crowded_id(sales.orders):
+        paired = order_revenue(sales.orders, sales.lines, ["ship_country"])
+    else:
+        paired = join_order_lines(sales.orders, revenue_by(sales.lines, ["order_id"]).hint("merge"))
     orders = _distinct_estimate(F.hll_sketch_agg("order_id", HLL_PRECISION))
     return (
-        order_revenue(sales.orders, sales.lines, ["ship_country"])
-        .groupBy("ship_country")
+        paired.groupBy("ship_country")
         .agg(F.sum("revenue").alias("revenue"), orders.alias("orders_estimate"))
         .select("ship_country", *headline_figures("orders_estimate"))
     )
@@ -141,6 +149,12 @@ def approx_frequent_products(spark: SparkSession, source: Source, limit: int = 1
     )
 
 
+def _has_crowded_id(orders: DataFrame) -> bool:
+    sightings = min(CROWDED_ORDER_ROWS, 30)
+    sample = orders.select("order_id").dropna().sample(sightings / CROWDED_ORDER_ROWS, seed=0)
+    return not sample.groupBy("order_id").count().where(F.col("count") >= sightings).isEmpty()
+
+
 def _distinct_estimate(sketch: Column) -> Column:
     """The number of distinct values in a sketch, whatever their order and partitioning.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.reports import MAIN_BRANCH, REPORTS_FOLDER, folder_name
@@ -46,8 +46,7 @@ def read_text_files(spark: SparkSession, source: Source, tree: str | None = None
     Each ``reports/NAME/NAME.tsx`` gives its ``path``, ``name``, ``size_bytes`` and its ``content``
     byte for byte, also if it is empty or its name starts with ``_`` or ``.``.
     """
-    root = tree or check_out(spark, source)
-    return file_tree.read_text_files(spark, root, REPORTS_FOLDER, is_source()).select(
+    return _read_tree(spark, source, tree, is_source()).select(
         "path",
         folder_name("path").alias("name"),
         "content",
@@ -62,10 +61,17 @@ def read_manifests(
 
     They are stored as ``manifests``, where the unreadable ones keep their raw text.
     """
-    root = tree or check_out(spark, source)
-    manifests = manifests_of(file_tree.read_text_files(spark, root, REPORTS_FOLDER, is_manifest()))
+    manifests = manifests_of(_read_tree(spark, source, tree, is_manifest()))
     if_unreadable = F.when(~F.col("parsed"), F.col("raw_manifest"))
     stored = TableStore(spark, output).save(
         "manifests", manifests.withColumn("raw_manifest", if_unreadable)
     )
     return stored.select("name", "parsed", "id", "title", "description", "resource_count")
+
+
+def _read_tree(spark: SparkSession, source: Source, tree: str | None, wanted: Column) -> DataFrame:
+    """The ``wanted`` files of a tree. The paths of a new checkout are known, so it isn't listed."""
+    if tree:
+        return file_tree.read_text_files(spark, tree, REPORTS_FOLDER, wanted)
+    paths = read_branch(spark, source).where(wanted).select("path")
+    return file_tree.read_files(file_tree.spread_paths(paths), check_out(spark, source))

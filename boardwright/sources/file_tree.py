@@ -6,10 +6,11 @@ writers choose the file names. Neither will do for a repository, so tasks use Ar
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import batched, chain
@@ -114,15 +115,18 @@ def _expand(
     """Replace each folder among the entries by what it holds."""
     files, root = open_folder(uri)
 
-    def expanded(entry: dict) -> list[dict]:
+    def expanded(entry: dict) -> Iterable[dict]:
         if not entry["is_folder"]:
             return [entry]
         folder = posixpath.join(root, entry["path"])
-        selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-        return [
-            {"path": info.path[len(root) + 1 :], "is_folder": info.type == FileType.Directory}
-            for info in files.get_file_info(selector)
-        ]
+        if isinstance(files, LocalFileSystem) and not recursive and os.path.isdir(folder):
+            # Unlike Arrow's listing, this one comes a page at a time.
+            found = ((item.path, item.is_dir()) for item in os.scandir(folder))
+        else:
+            selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
+            infos = files.get_file_info(selector)
+            found = ((info.path, info.type == FileType.Directory) for info in infos)
+        return ({"path": path[len(root) + 1 :], "is_folder": nested} for path, nested in found)
 
     with _requests(files) as request_each:
         for batch in _small_batches(batches):

@@ -10,6 +10,7 @@ from boardwright import jobs
 from boardwright.operators.joins import lookup_join, since_first_day
 from boardwright.operators.ordered import sorted_slices
 from boardwright.plans.breakdowns import baskets
+from boardwright.plans.estimates import sketches
 from boardwright.sources.tables import read_table
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 
@@ -142,6 +143,33 @@ def test_validation_shuffles_no_source_text(spark, sample, written_plans):
     assert "max(raw_manifest" in written_plans[0] and "max(source" not in written_plans[0]
 
 
+@pytest.mark.parametrize("name", ["publish_changed_reports", "stream_deployments"])
+def test_only_the_files_of_due_folders_are_cleaned_or_shuffled(spark, awkward, written_plans, name):
+    getattr(jobs, name)(spark, awkward)
+    steps = [step for plan in written_plans for step in plan.splitlines()]
+    scans = [at for at, step in enumerate(steps) if re.search(r"FileScan .*path#.*content#", step)]
+    assert scans and any("REQUIRED_DATABASES" in step for step in steps)
+    for scan in scans:
+        later_steps = "\n".join(reversed(steps[:scan]))
+        assert re.search("LeftSemi|Exchange|REQUIRED_DATABASES", later_steps)[0] == "LeftSemi"
+
+
+def test_the_estimate_needs_fewer_shuffles_unless_an_order_is_hot(spark, sample, monkeypatch):
+    def shuffles(rows):
+        return plan_of(rows).count("Exchange hashpartitioning")
+
+    estimate, exact = jobs.approx_country_kpis(spark, sample), jobs.country_kpi_tiles(spark, sample)
+    monkeypatch.setattr(sketches, "CROWDED_ORDER_ROWS", 2)
+    folded_first = jobs.approx_country_kpis(spark, sample)
+    assert shuffles(estimate) < shuffles(exact) == shuffles(folded_first)
+    assert_same_rows(estimate, rows_of(folded_first))
+
+
+def test_a_new_checkout_is_read_without_listing_its_folders(spark, awkward):
+    plan = plan_of(jobs.read_text_files(spark, awkward))
+    assert plan.count("MapInArrow") == 1 and "Range" not in plan
+
+
 def test_duplicates_are_digested_before_any_shuffle(spark, as_if_large, sample, written_plans):
     jobs.duplicate_titles(spark, sample)
     [plan] = written_plans
