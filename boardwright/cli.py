@@ -28,6 +28,7 @@ def _assignment(text: str) -> tuple[str, str]:
 _OPTIONS_BY_TYPE = {
     "str": {},
     "str | None": {},
+    "DataFrame | str": {},
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},

@@ -34,9 +34,13 @@ from boardwright.plans.estimates.sketches import (
     approx_order_value_quantiles,
     approx_trailing_products,
 )
-from boardwright.plans.lineage.columns import report_column_lineage, share_column_usage
+from boardwright.plans.lineage.columns import (
+    report_column_lineage,
+    share_column_usage,
+    studio_column_lineage,
+)
 from boardwright.plans.lineage.comparison import preview_result_changes
-from boardwright.plans.lineage.execution import run_report_queries
+from boardwright.plans.lineage.execution import run_report_queries, run_studio_queries
 from boardwright.plans.lineage.shares import (
     repoint_share,
     report_share_groups,
@@ -54,12 +58,14 @@ from boardwright.plans.models.categories import predict_product_category
 from boardwright.plans.models.forecast import forecast_category_revenue
 from boardwright.plans.models.seasons import product_season_segments
 from boardwright.plans.publishing.export import export_reports
+from boardwright.plans.publishing.manifest_ids import fill_manifest_ids
 from boardwright.plans.publishing.publish import (
     delete_previews,
     publish_changed_reports,
     publish_previews,
     publish_reports,
 )
+from boardwright.plans.publishing.registration import deploy_registered_folders
 from boardwright.plans.publishing.release import release_cycle
 from boardwright.plans.quality.audit import sales_quality_audit
 from boardwright.plans.quality.double_counting import repeated_key_inflation, revenue_reconciliation
@@ -152,6 +158,8 @@ __all__ = [
     "publish_changed_reports",
     "publish_previews",
     "delete_previews",
+    "deploy_registered_folders",
+    "fill_manifest_ids",
     "release_cycle",
     "export_reports",
     "parse_edit_ids",
@@ -166,8 +174,10 @@ __all__ = [
     "resolve_table_references",
     "report_share_groups",
     "report_column_lineage",
+    "studio_column_lineage",
     "share_column_usage",
     "run_report_queries",
+    "run_studio_queries",
     "preview_result_changes",
     "preview_comments",
     "preview_comment_pages",

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from boardwright import jobs
+from boardwright.plans.publishing.manifest_ids import with_id
 from boardwright.plans.repository.checkout import check_out
+from boardwright.sources.layers import LayeredSource
 from boardwright.sources.store import TableStore
-from tests.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
 from tests.stops import stop_at_commit
 from tests.tables import RESOURCES, at, edit, event, folder, manifest, report, report_id
 
@@ -150,7 +152,7 @@ def test_cleanup_removes_a_deleted_branchs_previews_once(spark, repository, outp
 
 def test_a_stopped_release_resumes_with_the_ids_it_gave(spark, repository, output):
     with stop_at_commit(2):
-        jobs.release_cycle(spark, repository, output)
+        jobs.release_cycle(spark, repository, output, cycle="first")
     ids_before = dict(stored(spark, output, "report_registry", "title", "id"))
     assert "a" in ids_before and "N:fix (Preview)" not in ids_before
 
@@ -158,12 +160,83 @@ def test_a_stopped_release_resumes_with_the_ids_it_gave(spark, repository, outpu
     assert_matches_definition(counts, "release_cycle", repository)
     assert dict(stored(spark, output, "report_registry", "title", "id"))["a"] == ids_before["a"]
 
-    assert_same_rows(jobs.release_cycle(spark, repository, output), rows_of(counts))
+    assert_same_rows(jobs.release_cycle(spark, repository, output, "first"), rows_of(counts))
     assert TableStore(spark, output).version == 3
     next_cycle = jobs.release_cycle(spark, repository, output, cycle="second")
     assert next_cycle.where("stage = 'main' AND outcome = 'create'").first().total == 0
 
 
+def test_a_release_after_a_finished_one_publishes_what_is_new(spark, make_source, output):
+    for title in ("A", "B"):
+        jobs.release_cycle(spark, make_source(report_files=folder("one", manifest(title))), output)
+    assert_same_rows(stored(spark, output, "report_registry", "title"), [("A",), ("B",)])
+
+
+def test_only_changes_that_a_filter_matches_are_deployed(spark, make_source, output):
+    titles = {"a+(b)*": "A", "twin": "A", "sources": "S", "docs": "D"}
+    files = [file for name, title in titles.items() for file in folder(name, manifest(title))]
+    source = make_source(
+        report_registry=[report(1, "A")],
+        report_files=[*files, *folder("sources", manifest("S"), branch="fix")],
+        repo_events=[
+            *[event(1, "merge", "old", "2024-01-01", [*titles, "gone"])] * 2,
+            event(2, "merge", "old", "2024-01-02", ["twin"]),
+            event(3, "pull_request", "fix", "2024-01-02", ["sources"]),
+            event(4, "pull_request", "main", "2024-01-02", ["twin"]),
+            event(5, "merge", "stacked", "2024-01-02", ["twin"], base="fix"),
+        ],
+    )
+    endings = {"a+(b)*": "**", "gone": "**", "sources": "**/*.ts?", "docs": "*.md"}
+    patterns = [(name, f"reports/{name}/{ending}") for name, ending in endings.items()]
+    filters = spark.createDataFrame([*patterns * 2, ("twin", None)], "name string, pattern string")
+    assert_same_rows(
+        jobs.deploy_registered_folders(spark, source, output, filters),
+        [
+            ("main", "a+(b)*", 1, "update", "A", report_id(1)),
+            ("main", "twin", 2, "unregistered", None, None),
+            ("main", "sources", 1, "create", "S", None),
+            ("main", "docs", 1, "unregistered", None, None),
+            ("main", "gone", 1, "missing", None, None),
+            ("fix", "sources", 1, "create", "S:fix (Preview)", None),
+        ],
+    )
+    assert stored(spark, output, "report_registry", "content") == [("new",)] * 3
+    assert stored(spark, output, "preview_links", "branch") == [("fix",)]
+
+
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('{"a": {"id": ""}, "id" : null, "b": 1.50}', '{"a": {"id": ""}, "id" : "X", "b": 1.50}'),
+        (r'{"\u0069d":[7],"t":"\"id\":","id":""}', r'{"\u0069d":"X","t":"\"id\":","id":"X"}'),
+        (' {\n  "title": "é"\n}\n', ' {\n  "id": "X",\n  "title": "é"\n}\n'),
+        ("{ }", '{ "id": "X"}'),
+    ],
+)
+def test_setting_an_id_changes_nothing_else(before, after):
+    assert with_id(before, "X") == after
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_filled_ids_are_those_of_the_registry_and_are_filled_once(spark, request, output, tables):
+    source = request.getfixturevalue(tables)
+    result = jobs.fill_manifest_ids(spark, source, output)
+    assert_matches_definition(result.drop("id", "manifest"), "manifest_id_actions", source)
+
+    titles = dict(stored(spark, output, "report_registry", "id", "title"))
+    files = {row[:2]: row[2] for row in sql_rows(source, "SELECT * FROM report_files")}
+    filled = result.where("action = 'filled'").collect()
+    for row in filled:
+        key = f"reports/{row.name}/report_metadata.json", "main"
+        members = {**json.loads(files[key]), "id": row.id}
+        assert json.loads(row.manifest) == members and titles[row.id] == members["title"]
+        files[key] = row.manifest
+    assert filled and {row[:2]: row[2] for row in stored(spark, output, "report_files")} == files
+
+    again = jobs.fill_manifest_ids(spark, LayeredSource(spark, source, [output]))
+    assert again.where("action = 'filled' OR outcome = 'create'").isEmpty()
+
+
 def test_the_export_writes_plain_files_and_lists_what_it_skips(spark, make_source, output):
     source = make_source(report_registry=[report(1, 'é "x"', "a\r\n", None), report(2, "B", None)])
     for _ in range(2):

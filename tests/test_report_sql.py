@@ -1,21 +1,30 @@
 """Running and tracing the SQL inside published reports. All queries are made up for the tests."""
 
 import json
-import re
+from datetime import date, datetime
+from decimal import Decimal
 
+import duckdb
 import pytest
 
 from boardwright import jobs
+from boardwright.functions.report_sql import embedded_queries
+from boardwright.operators.report_sql import report_queries
+from boardwright.plans.lineage import execution
 from boardwright.plans.lineage.execution import stored_rows
 from boardwright.sources.report_session import (
     RefusedStatement,
     ReportSession,
     SharedTable,
+    UnsupportedStatement,
     query_shares,
 )
+from boardwright.sources.schemas import SCHEMAS
 from boardwright.sources.shares import Share
 from boardwright.sources.store import TableStore
+from boardwright.sources.tables import read_table
 from tests.compare import assert_same_rows, connect, rows_of, sql_rows
+from tests.stops import stop_at_commit
 from tests.tables import line, order, report, report_id
 
 SALES = "share:trade/core"
@@ -26,49 +35,159 @@ ORDERS, LINES = '"shop"."main"."sales_orders"', '"shop"."main"."order_details"'
 def publish(make_source):
     """A source with one report per query."""
 
-    def build(*queries):
+    def build(*queries, listed=("sales_orders", "order_details"), lines=((1, 2), (1, 3), (2, 4))):
         shares = {"shop": SALES, "Other": SALES, "far": "share:far", "gone": "share:gone"}
         resources = [{"url": url, "alias": alias} for alias, url in shares.items()]
         return make_source(
             report_registry=[
-                report(number, "Report", f"useRows(`{sql}`)", resources=resources)
+                report(number, "Report", f"useRows({json.dumps(sql)})", resources=resources)
                 for number, sql in enumerate(queries)
             ],
             share_tables=[
                 *((SALES, "main", table) for table in ("sales_orders", "order_details", "lost")),
                 ("share:far", "main", "visits"),
             ],
+            share_columns=[
+                (SALES, "main", table, name.title(), position, "any")
+                for table in listed
+                for position, name in enumerate(SCHEMAS[table].names, 1)
+            ],
             sales_orders=[order(1, "2024-01-05", "DE"), order(2, "2024-03-31", "FR")],
-            order_details=[line(1, quantity=2), line(1, quantity=3), line(2, quantity=4)],
+            order_details=[line(key, quantity=units) for key, units in lines],
         )
 
     return build
 
 
-def run(spark, source, output):
+def run(spark, source, output, job=jobs.run_report_queries):
     """Each query's run, in the order of the reports, with the rows that it returned."""
-    runs = jobs.run_report_queries(spark, source, output).orderBy("id", "query_number").collect()
+    runs = job(spark, source, output).orderBy("id", "query_number").collect()
     results = TableStore(spark, output).read("query_results").dropna(subset="row").collect()
     by_statement = {}
-    for result in results:
-        values = tuple(json.loads(result.row).values())
+    for result in sorted(results, key=lambda result: result.row_order):
+        values = tuple(value for _name, value in json.loads(result.row, object_pairs_hook=list))
         by_statement.setdefault(result.statement_id, []).append(values)
     return [(outcome, by_statement.get(outcome.statement_id, [])) for outcome in runs]
 
 
-def test_sample_reports_return_what_duckdb_returns(spark, sample, output):
-    contents = dict(sql_rows(sample, "SELECT id, content FROM report_registry"))
-    runs = run(spark, sample, output)
-    assert len(runs) == sum(text.count("`") // 2 for text in contents.values() if text)
-    distinct = {outcome.statement_id: (outcome, rows) for outcome, rows in runs if rows}
-    assert len(distinct) > 3
+def as_in_json(rows):
+    def plain(value):
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
+        return {Decimal: float, date: str}.get(type(value), lambda same: same)(value)
+
+    return [tuple(map(plain, row)) for row in rows]
+
+
+def as_numbers(rows):
+    return [tuple(float(v) if type(v) is int else v for v in row) for row in as_in_json(rows)]
+
+
+def attach(database, table):
+    """Give DuckDB a share's table under the name that a report uses for it."""
+    schema = f'"{table["alias"]}"."{table.schema_name}"'
+    own = f"url = '{table.url}' AND lower(schema_name || '.' || table_name)"
+    own += f" = '{table.schema_name}.{table.table_name}'"
+    listed = f"SELECT string_agg(column_name ORDER BY position) FROM share_columns WHERE {own}"
+    rows = f"SELECT {database.sql(listed).fetchall()[0][0]} FROM memory.main."
+    rows += table.table_name if table.url == SALES else f"share_rows WHERE {own}"
+    database.sql(f"ATTACH IF NOT EXISTS ':memory:' AS \"{table['alias']}\"")
+    database.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    database.sql(f'CREATE OR REPLACE VIEW {schema}."{table.table_name}" AS {rows}')
+
+
+def test_every_call_gives_a_query_and_nothing_else_does(spark):
+    expected = {
+        "useRows(`/* a */ select 1`); useRows(`(select 2)`)": ["/* a */ select 1", "(select 2)"],
+        'useRows("from \\"t\\"\\nselect \\u00e9\\x41 \\\\ \\\n;")': ['from "t"\nselect éA \\ ;'],
+        "useRows<Row>( // first\n 'select \\'$\\'', options)": ["select '$'"],
+        "// a stray ` here\nuseRows(`select\r\n1`,\r\n)": ["select\n1"],
+        "<p>a stray ` or ' here</p>\n{useRows(\n`select '//'`)}": ["select '//'"],
+        "/* useRows(`select 1`) */ const a = 'useRows(`x`)', b = `select 2`; // useRows('y')": [],
+        "useRows(sql); useRows(`limit ${n}`); useRows('a' + b); useRows(``)": [None] * 3 + [""],
+        "function useRows(sql) {} reuseRows(`select 1`)": [],
+        "useRows(`" + "select \\` 1 " * 20_000 + "`)": ["select ` 1 " * 20_000],
+    }
+    sources = spark.createDataFrame([(text,) for text in expected], "content string")
+    assert dict(sources.select("content", embedded_queries("content")).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(jobs.run_report_queries, "report_registry"), (jobs.run_studio_queries, "studio_reports")],
+)
+def test_sample_reports_return_what_duckdb_returns(spark, sample, output, job, table):
+    queries = report_queries(read_table(spark, sample, table)).orderBy("id", "query_number")
+    runs = list(zip(queries.collect(), run(spark, sample, output, job), strict=True))
+    distinct = {outcome.statement_id: (query, outcome, rows) for query, (outcome, rows) in runs}
+    del distinct[None]
+    assert len(distinct) > 30
     with connect(sample) as database:
-        for outcome, rows in distinct.values():
-            sql = contents[outcome.id].split("`")[2 * outcome.query_number - 1]
-            expected = database.sql(re.sub(r'"\w+"\."\w+"\.', "", sql)).fetchall()
-            assert outcome.result_rows == len(rows) == len(expected)
-            figures = [sorted(float(row[1] or 0) for row in table) for table in (rows, expected)]
-            assert figures[0] == pytest.approx(figures[1], abs=1e-4)
+        for query, outcome, rows in distinct.values():
+            for shared in query.tables:
+                attach(database, shared)
+            try:
+                expected = database.sql(query.sql).fetchall()
+            except duckdb.Error:
+                assert outcome.status == "failed", query.sql
+            else:
+                assert (outcome.error, outcome.result_rows) == (None, len(expected)), query.sql
+                assert_same_rows(as_numbers(rows), as_numbers(expected))
+
+
+def test_a_query_returns_what_duckdb_returns_or_is_unsupported(spark, publish, output):
+    agreeing = [
+        "12.7::BIGINT, (-12.5)::BIGINT, '12.0'::BIGINT, ' 12.5 '::BIGINT, (order_id * 1.5)::BIGINT",
+        "order_id / 3, 1.00 * 2 / 3, 7 % -3, order_id::BIGINT, 1.50::VARCHAR",
+        "avg(order_id * 0.01 + 0.001), avg(distinct 0.10 * order_id), round(2.345, 2)",
+        "'prices reflect discounts', order_id as identifier, 'it''s ${env:HOME} \\n' as \"a\"\"`\"",
+        "strftime(order_date, '%d %B %y'), date_trunc('month', order_date), ship_country || null",
+        "case when ship_country like 'D_' then 1 end big, rank() over (order by order_id)",
+        "count(*) filter (where order_id > 1), count(distinct ship_country)",
+    ]
+    unsupported = {
+        "concat(ship_country, null)": "concat",
+        "log(100)": "log",
+        "2^3": "^",
+        "7 // 2": "//",
+        "dayofweek(order_date)": "dayofweek",
+        "regexp_replace('aaa', 'a', 'b')": "regexp_replace",
+        "strftime(order_date, '%j %-d %%')": "strftime",
+        "cast(12.7 as bigint)": "cast",
+        "12.7::INTEGER": "INTEGER",
+        "(5 / 2)::BIGINT": "BIGINT",
+        "left(ship_country, -1)": "left",
+        "order_id isnull": "isnull",
+        "unnest(generate_series(3, 1))": "generate_series",
+        "1_000": "1_000",
+    }
+    queries = [f"select {items} from {ORDERS}" for items in [*agreeing, *unsupported]]
+    queries[:0] = [
+        f'/* not "gone"."main"."x" */ (select 1 from {ORDERS}) union all (select 2); -- end',
+        f"from {ORDERS} select ship_country, count(*) group by all",
+        f"from {ORDERS}",
+    ]
+    source = publish(*queries)
+    runs = run(spark, source, output)
+    for sql, (outcome, rows) in zip(queries, runs[: -len(unsupported)]):
+        assert outcome.error is None, sql
+        assert_same_rows(rows, as_in_json(sql_rows(source, sql.replace(ORDERS, "sales_orders"))))
+    assert [(outcome.status, outcome.error) for outcome, _ in runs[-len(unsupported) :]] == [
+        ("unsupported", word) for word in unsupported.values()
+    ]
+
+
+def test_a_stopped_run_goes_on_and_a_finished_one_starts_anew(spark, publish, output, monkeypatch):
+    planned, query = [], ReportSession.query
+    monkeypatch.setattr(execution, "STATEMENTS_PER_JOB", 1)
+    monkeypatch.setattr(ReportSession, "query", lambda *call: planned.append(call) or query(*call))
+    source = publish(*(f"select {number} where {number} > 1" for number in range(3)))
+    with stop_at_commit(3, just_after=True):
+        jobs.run_report_queries(spark, source, output)
+    for statements_left in (1, 3):
+        planned.clear()
+        assert [rows for _, rows in run(spark, source, output)] == [[], [], [(2,)]]
+        assert len(planned) == statements_left
 
 
 def test_queries_in_duckdbs_dialect_run_unchanged(spark, publish, output):
@@ -106,11 +225,12 @@ def test_a_single_query_can_be_tried_against_declared_shares(spark, publish):
     assert rows_of(query_shares(spark, shares, units)) == [("FR", 4), ("DE", 5)]
     with pytest.raises(LookupError, match="nobody"):
         query_shares(spark, shares, 'select * from "nobody"."main"."visits"')
+    with pytest.raises(UnsupportedStatement, match="log"):
+        query_shares(spark, [], "select log(100)")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_nulls_are_sorted_where_duckdb_sorts_them(spark, publish, output):
+    queries = [
         "select quantity from {} order by 1 limit 2",
         "select quantity from {} order by quantity desc offset 1",
         "select quantity, order_id from {} order by quantity nulls first, coalesce(order_id, null)",
@@ -119,13 +239,11 @@ def test_a_single_query_can_be_tried_against_declared_shares(spark, publish):
         "select max(quantity) from (select quantity from {} order by quantity limit 2)",
         "select quantity, sum(quantity) over (order by quantity rows 1 preceding)"
         " from {} order by 1, 2",
-    ],
-)
-def test_nulls_are_sorted_where_duckdb_sorts_them(spark, make_source, query):
-    keys_and_units = [(1, None), (None, None), (2, 5), (3, 2)]
-    source = make_source(order_details=[line(key, quantity=units) for key, units in keys_and_units])
-    result = query_shares(spark, [Share(SALES, "shop", source)], query.format(LINES))
-    assert rows_of(result) == sql_rows(source, query.format("order_details"))
+    ]
+    lines = [(1, None), (None, None), (2, 5), (3, 2)]
+    source = publish(*(query.format(LINES) for query in queries), lines=lines)
+    expected = [sql_rows(source, query.format("order_details")) for query in queries]
+    assert [rows for _, rows in run(spark, source, output)] == expected
 
 
 def test_another_share_keeps_its_own_columns_under_a_sales_tables_name(spark, output):
@@ -149,6 +267,9 @@ def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publi
         f"select missing from {ORDERS}": "failed",
         f"select ship_country::BIGINT from {ORDERS}": "failed",
         "select (1": "failed",
+        'select 1 from "far"."main"."visits", "nobody"."main"."visits"': "undeclared_alias",
+        f"delete from {ORDERS}": "not_a_query",
+        "-- nothing yet": "not_a_query",
     }
     runs = run(spark, publish(*expected), output)
     assert dict(zip(expected, (outcome.status for outcome, _ in runs))) == expected
@@ -161,21 +282,27 @@ def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publi
 def test_a_query_cannot_reach_beyond_its_shares(spark, publish, output, tmp_path):
     spark.range(1).createOrReplaceGlobalTempView("private")
     spark.range(1).write.parquet(str(tmp_path / "private"))
-    attempts = [
-        "select * from global_temp.private",
-        f"select (select max(id) from global_temp.private) from {ORDERS}",
-        "with x as (select * from global_temp.private) select * from x",
-        "select * from identifier('global_temp' || '.private')",
-        f'select * from parquet."{tmp_path}/private"',
-        "select '${env:HOME}'",
-        "select reflect('java.lang.System', 'getProperty', 'user.home')",
-        f"select transform(order_id) using 'touch {tmp_path}/made' from {ORDERS}",
-        f"with x as (select 1) insert overwrite directory '{tmp_path}/made' using csv table x",
-        "select 1) union all (select * from global_temp.private",
-    ]
+    made = tmp_path / "made"
+    attempts = {
+        "select * from global_temp.private": "failed",
+        f"select (select max(id) from global_temp.private) from {ORDERS}": "failed",
+        "with x as (select * from global_temp.private) select * from x": "failed",
+        "select * from identifier('global_temp' || '.private')": "unsupported",
+        f'select * from parquet."{tmp_path}/private"': "failed",
+        'select 1 as "${env:HOME}"': "unsupported",
+        "select reflect('java.lang.System', 'getProperty', 'user.home')": "unsupported",
+        "select \"reflect\"('java.lang.System', 'getProperty', 'user.home')": "unsupported",
+        f"select transform(order_id) using 'touch {made}' from {ORDERS}": "unsupported",
+        f"from {ORDERS} o map order_id using 'touch {made}'": "failed",
+        f"with x as (select 1) insert overwrite directory '{made}' using csv table x": (
+            "unsupported"
+        ),
+        "with x as (select 1) insert overwrite global_temp.private select * from x": "failed",
+        "select 1) union all (select * from global_temp.private": "failed",
+    }
     runs = run(spark, publish(*attempts), output)
-    assert [(outcome.status, rows) for outcome, rows in runs] == [("failed", [])] * len(attempts)
-    assert not (tmp_path / "made").exists()
+    assert dict(zip(attempts, (outcome.status for outcome, _ in runs))) == attempts
+    assert not made.exists() and not any(rows for _, rows in runs)
 
 
 def test_a_query_cannot_use_the_view_of_another(spark, publish):
@@ -193,68 +320,99 @@ def traced(spark, source):
 
 
 def test_lineage_of_columns(spark, publish):
-    lineage = traced(
-        spark,
-        publish(
-            f"""SELECT o.ship_country, 'a, b.c' AS note, count(*) n, -- from x.y
-                       round(sum(d.unit_price * d.quantity::BIGINT), 2) AS Gross
-                FROM {ORDERS} AS o JOIN {LINES} d ON d.order_id = o.order_id GROUP BY ALL""",
-            f"select extract(year from order_date) as placed, * from {ORDERS} where order_id > 0",
-            f'select quantity from {LINES} join "nobody"."main"."x" using (order_id)',
-            f"with big as (select d.quantity from {LINES} d) select big.quantity from big",
-        ),
-    )
-    assert_same_rows(
-        lineage(0),
-        [
-            (1, "ship_country", "sales_orders", "ship_country", "ok"),
+    orders, lines = "sales_orders", "order_details"
+    expected = {
+        f"""SELECT o.ship_country, 'a, b.c' AS note, count(*) n, -- from x.y
+                   round(sum(d.unit_price * d.quantity::BIGINT), 2) AS Gross
+            FROM {ORDERS} AS o JOIN {LINES} d ON d.order_id = o.order_id GROUP BY ALL""": [
+            (1, "ship_country", orders, "ship_country", "ok"),
             (2, "note", None, None, "constant"),
             (3, "n", None, None, "constant"),
-            (4, "gross", "order_details", "unit_price", "ok"),
-            (4, "gross", "order_details", "quantity", "ok"),
-            (None, None, "order_details", "order_id", "ok"),
-            (None, None, "sales_orders", "order_id", "ok"),
+            (4, "gross", lines, "unit_price", "ok"),
+            (4, "gross", lines, "quantity", "ok"),
+            (None, None, lines, "order_id", "ok"),
+            (None, None, orders, "order_id", "ok"),
         ],
-    )
-    assert_same_rows(
-        lineage(1),
-        [
-            (1, "placed", "sales_orders", "order_date", "ok"),
-            (2, "*", "sales_orders", "*", "ok"),
-            (None, None, "sales_orders", "order_id", "ok"),
+        f"""select (d.quantity) units, sum(d.quantity) as "Total, Units", max("Discount"),
+                   case when unit_price > 1 then 'y' end big, units + 1 as more
+            from {LINES} d group by all order by big""": [
+            (1, "units", lines, "quantity", "ok"),
+            (2, "total, units", lines, "quantity", "ok"),
+            (3, 'max("discount")', lines, "discount", "ok"),
+            (4, "big", lines, "unit_price", "ok"),
+            (5, "more", None, "units", "derived"),
         ],
-    )
-    assert_same_rows(
-        lineage(2),
-        [
-            (1, "quantity", "order_details", "quantity", "ambiguous"),
-            (1, "quantity", "x", "quantity", "ambiguous"),
-            (None, None, "order_details", "order_id", "ambiguous"),
-            (None, None, "x", "order_id", "ambiguous"),
+        f"select extract(year from order_date) placed, *, 1 one from {ORDERS} where order_id > 0": [
+            (1, "placed", orders, "order_date", "ok"),
+            *((n, name, orders, name, "ok") for n, name in enumerate(SCHEMAS[orders].names, 2)),
+            (6, "one", None, None, "constant"),
+            (None, None, orders, "order_id", "ok"),
         ],
-    )
-    assert_same_rows(
-        lineage(3),
-        [
-            (1, "quantity", None, "quantity", "derived"),
-            (None, None, "order_details", "quantity", "ok"),
+        f"from {ORDERS}": [
+            (n, name, orders, name, "ok") for n, name in enumerate(SCHEMAS[orders].names, 1)
         ],
-    )
+        f"""from {LINES} join {ORDERS} using (order_id)
+            select quantity, loaded_at, sales_orders.kg""": [
+            (1, "quantity", lines, "quantity", "ok"),
+            (2, "loaded_at", lines, "loaded_at", "ambiguous"),
+            (2, "loaded_at", orders, "loaded_at", "ambiguous"),
+            (3, "kg", orders, "kg", "unknown_column"),
+            (None, None, lines, "order_id", "ok"),
+            (None, None, orders, "order_id", "ok"),
+        ],
+        f'select count(*), x.kg from {LINES}, "nobody"."main"."x"': [
+            (1, "count(*)", None, None, "constant"),
+            (2, "kg", "x", "kg", "undeclared_alias"),
+            (None, None, lines, None, "ok"),
+        ],
+        f"""with t as (select sum(quantity) as quantity, count(*) as amount from {LINES})
+            select t.quantity, amount from t""": [
+            (None, None, lines, None, "unsettled"),
+            (None, None, lines, "quantity", "unsettled"),
+        ],
+        f"select * exclude (order_id) from {ORDERS}": [
+            (None, None, orders, None, "unsettled"),
+            (None, None, orders, "order_id", "unsettled"),
+        ],
+        f"select a from {ORDERS} o(a)": [(None, None, orders, None, "unsettled")],
+    }
+    lineage = traced(spark, publish(*expected))
+    for number, rows in enumerate(expected.values()):
+        assert_same_rows(lineage(number), rows)
 
 
 def test_lineage_names_the_same_tables_as_the_table_check(spark, sample):
     columns = ("id", "url", "schema_name", "table_name", "status")
     from_columns = jobs.report_column_lineage(spark, sample).select(*columns)
     from_tables = jobs.resolve_table_references(spark, sample).select(*columns)
-    assert set(rows_of(from_columns)) == set(rows_of(from_tables))
+    of_the_table = from_columns.replace("unknown_column", "ok", "status")
+    assert set(rows_of(of_the_table)) == set(rows_of(from_tables))
+
+
+def test_lineage_leaves_no_query_out_and_invents_no_column(spark, sample):
+    lineage = jobs.studio_column_lineage(spark, sample).collect()
+    queries = report_queries(read_table(spark, sample, "studio_reports")).collect()
+    assert {row[:2] for row in lineage} == {(row.id, row.query_number) for row in queries}
+    assert {(*row[:2], row.table_name) for row in lineage if row.table_name} == {
+        (row.id, row.query_number, table.table_name)
+        for row in queries
+        for table in row.tables or ()
+    }
+    listed = "SELECT url, lower(COLUMNS('_name$')) FROM share_columns"
+    found = {row[4:8] for row in lineage if row.column_name and row.status in ("ok", "unsettled")}
+    assert len(found) > 50 and found <= set(sql_rows(sample, listed))
 
 
-def test_column_usage_counts_each_report_once(spark, publish):
+@pytest.mark.parametrize("listed", [(), ("order_details",)])
+def test_column_usage_counts_stars_and_unsettled_queries_too(spark, publish, listed):
     source = publish(
-        f"select min(d.quantity), max(d.quantity) from {LINES} d where d.discount > 0",
+        f"select min(d.quantity), max(d.quantity) units from {LINES} d where d.discount > 0",
         f"select quantity from {LINES}",
+        f"select * from {LINES}",
+        f"with t as (from {LINES}) select count(*) as amount from t",
+        listed=listed,
     )
-    assert_same_rows(
-        jobs.share_column_usage(spark, source).drop("schema_name"),
-        [(SALES, "order_details", "quantity", 2, 3), (SALES, "order_details", "discount", 1, 0)],
-    )
+    usage = {row.column_name: row[4:] for row in jobs.share_column_usage(spark, source).collect()}
+    assert usage.pop("quantity") == (4, 4, 2 + len(listed))
+    assert usage.pop("discount") == (3, 1, 1 + len(listed))
+    assert list(usage.values()) == [(2, 1, 1)] * 4 * len(listed)
