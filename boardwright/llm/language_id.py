@@ -29,6 +29,7 @@ from boardwright.llm.training import (
     class_sizes,
     collect_examples,
     draw_evenly,
+    excerpt,
     sigmoid,
     sums_by,
     symbol_rows,
@@ -94,8 +95,9 @@ def train_language_model(
     """
     labelled = docs.select("text", F.col("lang").cast("string").alias("label"))
     labelled = labelled.where("label IS NOT NULL")
-    chosen = balanced_sample(labelled, class_sizes(labelled), max_examples)
-    texts, labels = collect_examples(chosen.where(_has_letter()), max_examples, max_example_bytes)
+    examples = labelled.where(_has_letter()).select(excerpt(max_example_bytes), "label")
+    chosen = balanced_sample(examples, class_sizes(labelled), max_examples)
+    texts, labels = collect_examples(chosen, max_examples)
     if not labels:
         _log.warning("no text has a language to learn from, so all will be undetermined")
         return LanguageModel((), {})

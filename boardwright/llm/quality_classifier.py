@@ -26,6 +26,7 @@ from boardwright.llm.training import (
     class_sizes,
     collect_examples,
     draw_evenly,
+    excerpt,
     sigmoid,
     sums_by,
     symbol_rows,
@@ -82,8 +83,9 @@ def train_quality_model(
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     sizes = class_sizes(known)
     chosen = F.broadcast(balanced_sample(known, sizes, max_examples))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts, classes = collect_examples(examples, max_examples, max_example_bytes)
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    examples = labelled.select(excerpt(max_example_bytes), "label")
+    texts, classes = collect_examples(examples, max_examples)
     prior = math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
     steps = steps if len(set(classes)) == 2 else 0
     return QualityModel(fit(texts, np.array(classes), filters, steps, seed), prior)

@@ -42,16 +42,17 @@ def balanced_sample(rows: DataFrame, sizes: dict, max_rows: int) -> DataFrame:
     return rows.where(expected_rank < max_rows).distinct().orderBy(expected_rank).limit(max_rows)
 
 
-def collect_examples(rows: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, list]:
-    """The texts and labels of a sample, in a fixed order and within a fixed size.
-
-    A text above ``max_bytes`` gives an excerpt, from a place that its hash picks.
-    """
+def excerpt(max_bytes: int) -> Column:
+    """A text's bytes or, if it has more than ``max_bytes``, those at a place its hash picks."""
     text = text_bytes()
     places = F.greatest(F.length(text) - max_bytes + 1, F.lit(1))
-    excerpt = F.substring(text, (F.pmod(F.xxhash64(text), places) + 1).cast("int"), max_bytes)
-    examples = rows.select(excerpt.alias("excerpt"), "label").distinct()
-    found = examples.orderBy(F.xxhash64("excerpt", "label")).limit(max_rows).collect()
+    start = F.pmod(F.xxhash64(text), places).cast("int") + 1
+    return F.substring(text, start, max_bytes).alias("excerpt")
+
+
+def collect_examples(rows: DataFrame, max_rows: int) -> tuple[pa.Array, list]:
+    """The ``excerpt`` and ``label`` of at most ``max_rows`` distinct rows, in a fixed order."""
+    found = rows.distinct().orderBy(F.xxhash64("excerpt", "label")).limit(max_rows).collect()
     return pa.array([row.excerpt for row in found], pa.binary()), [row.label for row in found]
 
 

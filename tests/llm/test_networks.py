@@ -9,7 +9,13 @@ from boardwright.llm import language_id, quality_classifier
 from boardwright.llm.filter_jobs import in_fold, language_predictions, quality_scores
 from boardwright.llm.language_id import identify_languages, train_language_model
 from boardwright.llm.quality_classifier import score_quality, train_quality_model
-from boardwright.llm.training import PADDING, balanced_sample, class_sizes, collect_examples
+from boardwright.llm.training import (
+    PADDING,
+    balanced_sample,
+    class_sizes,
+    collect_examples,
+    excerpt,
+)
 from tests.llm.corpus import assert_other_columns_survive, documents, odd_rows, plan_of, prose
 
 # Two languages that are made up for the test.
@@ -54,7 +60,8 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     rows = spark.range(3000).selectExpr("repeat(id || ' ', 40) AS text", "int(id < 300) AS label")
 
     def examples(table):
-        return collect_examples(balanced_sample(table, class_sizes(table), 200), 200, 30)
+        chosen = balanced_sample(table.select(excerpt(30), "label"), class_sizes(table), 200)
+        return collect_examples(chosen, 200)
 
     texts, labels = examples(rows)
     assert 160 < len(labels) <= 200 and 0.4 < np.mean(labels) < 0.6
