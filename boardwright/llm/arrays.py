@@ -37,8 +37,8 @@ def flat_ids(token_bytes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def python_bytes(strings: pa.Array) -> list[bytes]:
-    """The same as ``to_pylist``, several times faster."""
-    return strings.to_numpy(zero_copy_only=False).tolist()
+    """Each string as bytes, several times faster than by ``to_pylist``."""
+    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def lengths_of(strings: pa.Array) -> np.ndarray:
