@@ -4,25 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
+from urllib.parse import unquote, urlsplit
 
 import pytest
 
 from boardwright.sources.folder import Folder
 
+_write_once = Folder.write_once
+_stops: dict[str, bool] = {}
+_patching = Lock()
+
 
 @contextmanager
-def stop_at_commit(version: int, just_after: bool = False) -> Iterator[None]:
-    """Expect the block to die just before, or just after, a store makes commit ``version``."""
-    write_once = Folder.write_once
-
-    def write_or_stop(folder: Folder, name: str, text: str) -> None:
-        is_due = name == f"commits/{version:08d}.json"
-        if just_after or not is_due:
-            write_once(folder, name, text)
-        if is_due:
-            raise InterruptedError("stopped by the test")
-
-    expect_stop = pytest.raises(Exception, match="stopped by the test")
-    with pytest.MonkeyPatch.context() as patch, expect_stop:
-        patch.setattr(Folder, "write_once", write_or_stop)
-        yield
+def stop_at_commit(output: str, version: int, just_after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, the store in ``output`` makes a commit.
+
+    Blocks for different folders may run side by side.
+    """
+    commit = f"{Path(output).resolve()}/commits/{version:08d}.json"
+    with _patching:
+        _stops[commit] = just_after
+        Folder.write_once = _write_or_stop
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        with _patching:
+            del _stops[commit]
+            if not _stops:
+                Folder.write_once = _write_once
+
+
+def _write_or_stop(folder: Folder, name: str, text: str) -> None:
+    just_after = _stops.get(f"{Path(unquote(urlsplit(folder.uri).path)).resolve()}/{name}")
+    if just_after is not False:
+        _write_once(folder, name, text)
+    if just_after is not None:
+        raise InterruptedError("stopped by the test")

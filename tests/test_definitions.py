@@ -1,12 +1,11 @@
 """Every job whose result plain SQL can state returns exactly that result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from boardwright import jobs
 from boardwright.definitions import has_sql_definition
 from tests.compare import assert_matches_definition
+from tests.together import side_by_side
 
 DEFINED_JOBS = [name for name in jobs.__all__ if has_sql_definition(name)]
 
@@ -19,15 +18,10 @@ UNUSUAL_SETTINGS = {
 
 
 def check_together(request, spark, folder):
-    """Check the selected tests' jobs side by side, since each alone leaves most cores idle."""
-
     def check(name):
         assert_matches_definition(getattr(jobs, name)(spark, folder), name, folder)
 
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        names = (test.callspec.params["name"] for test in tests)
-        return {name: pool.submit(check, name) for name in names}
+    return side_by_side(request, check)
 
 
 @pytest.fixture(scope="module")

@@ -32,7 +32,7 @@ def test_deliveries_are_appended_once_across_stops_and_reruns(spark, make_source
     first = make_source(order_details=existing, staged_details=FIRST_NIGHT)
     both = make_source(order_details=existing, staged_details=FIRST_NIGHT + SECOND_NIGHT)
     jobs.load_staged_lines(spark, first, output)
-    with stop_at_commit(2):
+    with stop_at_commit(output, 2):
         jobs.load_staged_lines(spark, both, output)
     for _ in range(2):
         account = jobs.load_staged_lines(spark, both, output)
@@ -62,7 +62,7 @@ def test_order_loads_may_come_in_any_order_and_twice(spark, awkward, output):
 
 
 def test_the_summary_counts_no_load_twice_after_a_stop(spark, awkward, output):
-    with stop_at_commit(2):
+    with stop_at_commit(output, 2):
         jobs.refresh_revenue_summary(spark, awkward, output)
     for _ in range(2):
         summary = jobs.refresh_revenue_summary(spark, awkward, output)

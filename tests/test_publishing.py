@@ -151,7 +151,7 @@ def test_cleanup_removes_a_deleted_branchs_previews_once(spark, repository, outp
 
 
 def test_a_stopped_release_resumes_with_the_ids_it_gave(spark, repository, output):
-    with stop_at_commit(2):
+    with stop_at_commit(output, 2):
         jobs.release_cycle(spark, repository, output, cycle="first")
     ids_before = dict(stored(spark, output, "report_registry", "title", "id"))
     assert "a" in ids_before and "N:fix (Preview)" not in ids_before

@@ -26,6 +26,7 @@ from boardwright.sources.tables import read_table
 from tests.compare import assert_same_rows, connect, rows_of, sql_rows
 from tests.stops import stop_at_commit
 from tests.tables import line, order, report, report_id
+from tests.together import side_by_side
 
 SALES = "share:trade/core"
 ORDERS, LINES = '"shop"."main"."sales_orders"', '"shop"."main"."order_details"'
@@ -112,13 +113,17 @@ def test_every_call_gives_a_query_and_nothing_else_does(spark):
     assert dict(sources.select("content", embedded_queries("content")).collect()) == expected
 
 
-@pytest.mark.parametrize(
-    "job, table",
-    [(jobs.run_report_queries, "report_registry"), (jobs.run_studio_queries, "studio_reports")],
-)
-def test_sample_reports_return_what_duckdb_returns(spark, sample, output, job, table):
-    queries = report_queries(read_table(spark, sample, table)).orderBy("id", "query_number")
-    runs = list(zip(queries.collect(), run(spark, sample, output, job), strict=True))
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample, tmp_path_factory):
+    root = tmp_path_factory.mktemp("runs")
+    job = {"report_registry": jobs.run_report_queries, "studio_reports": jobs.run_studio_queries}
+    return side_by_side(request, lambda name: run(spark, sample, str(root / name), job[name]))
+
+
+@pytest.mark.parametrize("name", ["report_registry", "studio_reports"])
+def test_sample_reports_return_what_duckdb_returns(spark, sample, sample_runs, name):
+    queries = report_queries(read_table(spark, sample, name)).orderBy("id", "query_number")
+    runs = list(zip(queries.collect(), sample_runs[name].result(), strict=True))
     distinct = {outcome.statement_id: (query, outcome, rows) for query, (outcome, rows) in runs}
     del distinct[None]
     assert len(distinct) > 30
@@ -182,7 +187,7 @@ def test_a_stopped_run_goes_on_and_a_finished_one_starts_anew(spark, publish, ou
     monkeypatch.setattr(execution, "STATEMENTS_PER_JOB", 1)
     monkeypatch.setattr(ReportSession, "query", lambda *call: planned.append(call) or query(*call))
     source = publish(*(f"select {number} where {number} > 1" for number in range(3)))
-    with stop_at_commit(3, just_after=True):
+    with stop_at_commit(output, 3, just_after=True):
         jobs.run_report_queries(spark, source, output)
     for statements_left in (1, 3):
         planned.clear()

@@ -29,6 +29,7 @@ from tests.tables import (
     report_id,
     write_table,
 )
+from tests.together import side_by_side
 
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 
@@ -62,14 +63,28 @@ def store(spark, output):
     return TableStore(spark, output)
 
 
+@pytest.fixture(scope="module")
+def resumed_streams(request, spark, awkward, tmp_path_factory):
+    """Each stream's output folder and result after it was stopped twice."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def stop_and_resume(name):
+        job, output = getattr(jobs, name), str(root / name)
+        with stop_at_commit(output, 2):
+            job(spark, awkward, output, batches=4)
+        with stop_at_commit(output, 3, just_after=True):
+            job(spark, awkward, output, batches=4)
+        return output, job(spark, awkward, output, batches=4)
+
+    return side_by_side(request, stop_and_resume)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward, output, name):
-    job = getattr(jobs, name)
-    with stop_at_commit(2):
-        job(spark, awkward, output, batches=4)
-    with stop_at_commit(3, just_after=True):
-        job(spark, awkward, output, batches=4)
-    assert_matches_definition(job(spark, awkward, output, batches=4), name, awkward)
+def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(
+    spark, awkward, resumed_streams, name
+):
+    output, result = resumed_streams[name].result()
+    assert_matches_definition(result, name, awkward)
 
     store = TableStore(spark, output)
     assert store.progress["batch"] == 3
@@ -84,7 +99,7 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, awkward
 
 
 def test_a_resumed_replay_keeps_the_periods_it_began_with(spark, awkward, output):
-    with stop_at_commit(2):
+    with stop_at_commit(output, 2):
         jobs.stream_sales_kpis(spark, awkward, output, batches=2)
     result = jobs.stream_sales_kpis(spark, awkward, output, batches=5)
     assert_matches_definition(result, "stream_sales_kpis", awkward)
