@@ -41,53 +41,51 @@ def loads_of(table: DataFrame, cutoffs: Sequence[date]) -> list[Load]:
 class Feed:
     """A growing table, whose rows a store takes in exactly once however far it lags behind others.
 
-    The store notes how many rows it took, and the newest ``loaded_at`` among them. It also keeps
-    the rows of that very moment, since more of them may still come.
+    The store's mark is the newest ``loaded_at`` that it took, with the number of older rows. It
+    also keeps the rows of that very moment, since more of them may still come.
     """
 
     def __init__(self, store: TableStore, name: str, rows: DataFrame, stops: Sequence[datetime]):
         self._store, self._name, self._rows = store, name, rows
         arrived = F.col("loaded_at")
         before = [F.when(arrived < moment_literal(stop), arrived) for stop in stops]
-        *sizes, self._settled = rows.agg(
-            *(F.struct(F.count(moments), F.max(moments)) for moments in before),
-            F.count_if(arrived < moment_literal(self._mark(store).newest)),
+        *extents, self._older_rows = rows.agg(
+            *(F.struct(F.max(moments), F.count(moments)) for moments in before),
+            F.count_if(arrived < moment_literal(self._mark[0])),
         ).first()
-        self._sizes = dict(zip(stops, sizes))
+        self._extents = dict(zip(stops, extents))
 
     def was_backdated(self) -> bool:
         """Whether rows have appeared that are older than the newest one taken."""
-        return self._settled > self._mark(self._store).settled
+        return self._older_rows > self._mark[1]
 
     def has_rows_before(self, stop: datetime) -> bool:
         """Whether any row before one of the ``stops`` is still to be taken."""
-        return self._sizes[stop][0] > self._mark(self._store).taken
+        newest, taken_until = self._extents[stop][0], self._mark[0]
+        if newest == taken_until:
+            return not self._stragglers().isEmpty()
+        return newest is not None and newest > taken_until
 
     def take(self, pending: Transaction, stop: datetime) -> DataFrame:
         """The rows before ``stop`` that were not taken yet. With the commit, they are."""
-        if not self.has_rows_before(stop):
+        newest, count = self._extents[stop]
+        if newest is None or newest < self._mark[0]:
             return self._rows.limit(0)
-        count, newest = self._sizes[stop]
-        mark, last_rows = self._mark(pending), f"newest_{self._name}"
-        rows = Load(mark.newest, newest + timedelta.resolution).rows_of(self._rows)
-        if mark.taken:
-            is_at_mark = F.col("loaded_at") == moment_literal(mark.newest)
-            stragglers = rows.where(is_at_mark).exceptAll(pending.read(last_rows))
-            rows = rows.where(~is_at_mark).union(stragglers)
-        at_new_mark = self._rows.where(F.col("loaded_at") == moment_literal(newest))
-        settled = count - pending.replace(last_rows, at_new_mark).count()
+        older = count - pending.replace(f"newest_{self._name}", self._rows_at(newest)).count()
         marks = pending.progress.get(MARKS, {})
-        pending.progress[MARKS] = {**marks, self._name: [newest.isoformat(), count, settled]}
-        return rows
-
-    def _mark(self, tables: TableStore | Transaction) -> _Mark:
-        newest, *counts = tables.progress.get(MARKS, {}).get(self._name, ["0001-01-01", 0, 0])
-        return _Mark(datetime.fromisoformat(newest), *counts)
-
-
-class _Mark(NamedTuple):
-    """The ``newest`` moment of the rows ``taken``, and how many of those are older: ``settled``."""
-
-    newest: datetime
-    taken: int
-    settled: int
+        pending.progress[MARKS] = {**marks, self._name: [newest.isoformat(), older]}
+        later = Load(self._mark[0] + timedelta.resolution, stop).rows_of(self._rows)
+        return later.union(self._stragglers())
+
+    @property
+    def _mark(self) -> tuple[datetime, int]:
+        newest, older = self._store.progress.get(MARKS, {}).get(self._name, (None, 0))
+        return datetime.fromisoformat(newest) if newest else datetime.min, older
+
+    def _stragglers(self) -> DataFrame:
+        """The rows that have the moment of the mark, but came after it was set."""
+        taken = self._store.read(f"newest_{self._name}", self._rows.limit(0))
+        return self._rows_at(self._mark[0]).exceptAll(taken)
+
+    def _rows_at(self, moment: datetime) -> DataFrame:
+        return self._rows.where(F.col("loaded_at") == moment_literal(moment))

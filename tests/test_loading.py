@@ -91,6 +91,14 @@ def test_the_summary_loses_no_row_of_a_lagging_feed(spark, make_source, output):
         assert len(TableStore(spark, output).progress["loads"]) == (len(lines) - 1) % 3 + 1
 
 
+def test_the_summary_goes_on_when_the_source_has_let_go_of_old_rows(spark, make_source, output):
+    first = make_source(sales_orders=[order(1)], order_details=[line(1), line(1)])
+    jobs.refresh_revenue_summary(spark, first, output, cutoffs=[])
+    only_new = make_source(order_details=[line(1, loaded="2024-02-01")])
+    summary = jobs.refresh_revenue_summary(spark, only_new, output, cutoffs=[])
+    assert rows_of(summary.select("lines", "orders")) == [(3, 1)]
+
+
 def test_the_fact_table_is_divided_by_month_and_replaced_on_a_rerun(spark, make_source, output):
     source = make_source(sales_orders=[order(1, "2024-02-29")], order_details=[line(1), line(2)])
     for _ in range(2):
