@@ -86,6 +86,8 @@ def _agrees() -> Column:
     word, kind, query = F.col("word"), F.col("kind"), Window.partitionBy("query_id")
     # The two print floating-point numbers differently, and round their halves differently.
     has_floats = F.bool_or(word.rlike(r"\A(/|avg|double|[\d.]+e.*)\z")).over(query)
+    # Besides, || binds as tightly as + and - in Spark only.
+    may_join_texts = ~has_floats & ~F.bool_or(word.isin("+", "-")).over(query)
     aliases = F.collect_set(F.when(kind == "alias", F.col("name"))).over(query)
     casts_a_stored_value = near(-2).rlike(r"\A('|[\d.]+\z)") | (
         (near(-2, "kind") == "column") & ~F.array_contains(aliases, near(-2, "name"))
@@ -101,7 +103,7 @@ def _agrees() -> Column:
         F.when(word == "like", near(1).rlike(r"\A'[^\\]*\z") & (near(2) != "||"))
         .when(kind == "keyword", word.isin(PLAIN_KEYWORDS + NESTING_KEYWORDS + ["over", "filter"]))
         .when((word == ")") & (F.col("caller") == "strftime"), is_plain_format & (near(-2) == ","))
-        .when(kind == "symbol", word.isin(PLAIN_SYMBOLS) & ~((word == "||") & has_floats))
+        .when(kind == "symbol", word.isin(PLAIN_SYMBOLS) & ((word != "||") | may_join_texts))
         .when(kind == "constant", word.rlike(r"\A([a-z].*|[\d.]+(e[+-]?\d+)?)\z"))
         .when(kind == "text", near(1, "kind") != "text")
         .when((kind == "type") & ~(word.isin(*_TYPES) & (near(-1) == "::")), False)

@@ -26,6 +26,7 @@ _SETTINGS = {
 }
 
 _SCRIPT = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
+_CONVERSION = re.compile(r":: (DECIMAL|STRING)|\|\|")
 _READS = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE | re.DOTALL)
 
 
@@ -62,7 +63,7 @@ class ReportSession:
     ) -> None:
         self._parent = parent
         self._mounts = mounts
-        self._views: set[str] = set()
+        self._float_columns: dict[str, list[str]] = {}
         self._attaching = Lock()
         self.spark = parent.newSession()
         for key, value in {**parent.conf.getAll, **_SETTINGS}.items():
@@ -83,17 +84,23 @@ class ReportSession:
             if not may_be_own or self.spark.catalog.tableExists(name):
                 raise RefusedStatement(f"{name.replace(', ', '.')} is in no declared share")
         for table in tables:
-            self._attach(table)
+            for column in self._attach(table):
+                if _CONVERSION.search(statement) and column.lower() in statement.lower():
+                    raise UnsupportedStatement(f"a cast beside the floating-point column {column}")
         result = self.spark.sql(statement)
         if any("interval" in kind for _name, kind in result.dtypes):
             raise UnsupportedStatement("an interval, such as a difference of dates, as a result")
         return result
 
-    def _attach(self, table: SharedTable) -> None:
+    def _attach(self, table: SharedTable) -> list[str]:
+        """Give a table its view unless it has it, and return its floating-point columns."""
         with self._attaching:
-            if table.view not in self._views:
-                self._rows_of(table).createTempView(table.view)
-                self._views.add(table.view)
+            if table.view not in self._float_columns:
+                rows = self._rows_of(table)
+                rows.createTempView(table.view)
+                floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+                self._float_columns[table.view] = floats
+        return self._float_columns[table.view]
 
     def _rows_of(self, table: SharedTable) -> DataFrame:
         _view, url, schema, name, columns = table

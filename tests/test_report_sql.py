@@ -155,6 +155,7 @@ def test_a_query_returns_what_duckdb_returns_or_is_unsupported(spark, publish, o
         "log(100)": "log",
         "2^3": "^",
         "7 // 2": "//",
+        "'2' || 9 + 1": "||",
         "dayofweek(order_date)": "dayofweek",
         "regexp_replace('aaa', 'a', 'b')": "regexp_replace",
         "strftime(order_date, '%j %-d %%')": "strftime",
@@ -256,6 +257,8 @@ def test_another_share_keeps_its_own_columns_under_a_sales_tables_name(spark, ou
     shares = [Share("share:depot", "depot", output)]
     everything = query_shares(spark, shares, 'select * from "depot"."main"."products"')
     assert rows_of(everything) == [("P-1", 2.5)]
+    with pytest.raises(UnsupportedStatement, match="kg"):
+        query_shares(spark, shares, 'select kg::BIGINT from "depot"."main"."products"')
 
 
 def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publish, output):
