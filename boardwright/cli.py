@@ -10,6 +10,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from boardwright import jobs
 from boardwright.session import build_session
@@ -44,8 +45,8 @@ _OPTIONS_BY_TYPE = {
 _PRESENT_BY_DEFAULT = ("as_of", "now")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(catalogue: ModuleType = jobs) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job that a module exports."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="a folder of TABLE.parquet, or catalog:DATABASE")
     common.add_argument(
@@ -57,10 +58,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=_assignment, action="append", metavar="KEY=VALUE", help="a Spark setting"
     )
 
-    parser = argparse.ArgumentParser(prog="boardwright")
+    parser = argparse.ArgumentParser(prog=catalogue.__package__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name in catalogue.__all__:
+        job = getattr(catalogue, name)
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -80,10 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, catalogue: ModuleType = jobs) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
-    options = vars(build_parser().parse_args(arguments))
-    job, destination = getattr(jobs, options.pop("job")), options.pop("save")
+    options = vars(build_parser(catalogue).parse_args(arguments))
+    job, destination = getattr(catalogue, options.pop("job")), options.pop("save")
     if options.get("mounts"):
         options["mounts"] = dict(options["mounts"])
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -26,7 +26,8 @@ def fill_manifest_ids(spark: SparkSession, source: Source, output: str | None =
     right id), ``mismatch`` (it has another, which stays) or ``skipped`` (it wasn't published).
 
     The registry is stored together with ``manifest_actions`` and the updated ``report_files``, in
-    which nothing but those ids differs. Returns each manifest as read back from there.
+    which nothing but those ids differs. Returns each manifest as read back from there. A run
+    that reads those files, as with ``--after OUTPUT``, creates and fills nothing.
     """
     store = TableStore(spark, output)
     files = read_table(spark, source, "report_files")
