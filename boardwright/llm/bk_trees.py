@@ -5,18 +5,20 @@ A search at distance d from a node follows only the edges from d - radius to d +
 over all fingerprints would still visit a fixed share of them, so they are sharded first: with the
 bits cut into radius + k blocks, close fingerprints agree in k whole blocks (Manku et al., 2007).
 For every choice of k blocks there is one tree per value of those bits, and no link is missed.
+Where very many fingerprints have the same value, the same argument parts them by their other bits.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.llm.arrays import numbered
@@ -31,6 +33,11 @@ _PROBES_PER_SEARCH = 256
 # Sending a fingerprint to one more tree costs about as much as visiting this many nodes.
 _VISITS_PER_COPY = 256
 
+# A shard that would need more forests than this gets longer masks instead, but only so often:
+# fingerprints that are all close to each other can't be parted.
+_MAX_PARTS = 8
+_MAX_LENGTHENINGS = 2
+
 _SHARD = ["mask", "shard"]
 _FORESTS = "mask bigint, shard bigint, part bigint, nodes binary, edges binary"
 
@@ -79,25 +86,15 @@ class Forest(NamedTuple):
 def hamming_links(fingerprints: DataFrame, radius: int, forest_size: int = 4096) -> DataFrame:
     """Links that connect the distinct values of ``fingerprint`` as all pairs within ``radius`` do.
 
-    Small trees share a forest of about ``forest_size`` nodes at most, and a crowded shard is cut
+    Small trees share a forest of about ``forest_size`` nodes at most, and a large shard is cut
     into several, which search each other. Forests are broadcast if their measured size allows it,
     and otherwise shuffled. A search returns at most one link per fingerprint, never all pairs.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must lie between 0 and 63")
     use_small_batches(fingerprints.sparkSession)
-    count = fingerprints.count()
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in block_masks(count, radius)))
-    shard = F.pmod(F.xxhash64(F.expr("fingerprint & mask")), 2 * count // forest_size + 1)
-    copies = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    copies = copies.withColumn("shard", shard)
-    parts = copies.groupBy(*_SHARD).agg(F.ceil(F.count("*") / forest_size).alias("parts"))
-    forests = materialize(
-        lookup_join(copies, materialize(parts.where("parts > 1")), _SHARD)
-        .selectExpr(*_SHARD, "pmod(xxhash64(fingerprint), nvl(parts, 1)) AS part", "fingerprint")
-        .groupBy(*_SHARD, "part")
-        .applyInArrow(_plant, _FORESTS)
-    )
+    placed = _assign_forests(fingerprints, radius, forest_size)
+    forests = materialize(placed.groupBy(*_SHARD, "part").applyInArrow(_plant, _FORESTS))
     probes = forests.selectExpr(*_SHARD, "explode(sequence(0L, part)) AS part", "nodes AS probes")
     trees = broadcast_if_small(forests, F.length("nodes") + F.length("edges"))
     return probes.join(trees, [*_SHARD, "part"]).mapInArrow(
@@ -119,7 +116,46 @@ def block_masks(count: int, radius: int) -> list[int]:
     equal = min(range(1, 65 - radius), key=cost)
     bounds = [64 * block // (radius + equal) for block in range(radius + equal + 1)]
     blocks = [(1 << high) - (1 << low) for low, high in pairwise(bounds)]
-    return np.array([*map(sum, combinations(blocks, equal))], np.uint64).view(np.int64).tolist()
+    return [_signed(sum(chosen)) for chosen in combinations(blocks, equal)]
+
+
+def longer_masks(mask: int, radius: int) -> list[int]:
+    """Fingerprints within ``radius`` that are equal under ``mask`` are so under one of these."""
+    others = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    return [_signed(mask | sum(others[block :: radius + 1])) for block in range(radius + 1)]
+
+
+def _assign_forests(fingerprints: DataFrame, radius: int, forest_size: int) -> DataFrame:
+    """Each fingerprint once for every ``mask``, ``shard`` and ``part`` whose forest holds it."""
+    count = fingerprints.count()
+    masks = block_masks(count, radius)
+    copies = fingerprints.select("fingerprint", F.explode(_array_of(masks)).alias("mask"))
+    shard = F.pmod(F.xxhash64(F.expr("fingerprint & mask")), 2 * count // forest_size + 1)
+    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    assigned = []
+    for lengthenings in range(_MAX_LENGTHENINGS + 1):
+        copies = copies.withColumn("shard", shard)
+        sizes = copies.groupBy(*_SHARD).agg(F.ceil(F.count("*") / forest_size).alias("parts"))
+        large = materialize(sizes.where("parts > 1"))
+        copies = lookup_join(copies, large, _SHARD).fillna({"parts": 1})
+        is_crowded = (F.col("parts") > _MAX_PARTS) & F.lit(lengthenings < _MAX_LENGTHENINGS)
+        assigned.append(copies.where(~is_crowded).withColumn("part", part).drop("parts"))
+        if large.where(is_crowded).isEmpty():
+            break
+        longer = [longer_masks(mask, radius) for mask in masks]
+        by_mask = F.map_from_arrays(_array_of(masks), F.array(*map(_array_of, longer)))
+        crowded = materialize(copies.where(is_crowded).select("fingerprint", "mask"))
+        copies = crowded.withColumn("mask", F.explode(by_mask[F.col("mask")]))
+        masks = sorted({mask for some in longer for mask in some})
+    return reduce(DataFrame.union, assigned)
+
+
+def _signed(bits: int) -> int:
+    return (bits + 2**63) % 2**64 - 2**63
+
+
+def _array_of(masks: list[int]) -> Column:
+    return F.lit(masks).cast("array<bigint>")
 
 
 def _plant(rows: pa.Table) -> pa.Table:

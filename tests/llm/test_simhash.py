@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from boardwright.llm.bk_trees import Forest, block_masks, hamming_links
+from boardwright.llm import bk_trees
+from boardwright.llm.bk_trees import Forest, block_masks, hamming_links, longer_masks
 from boardwright.llm.duplicate_jobs import near_copies
 from boardwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import assert_other_columns_survive, documents, odd_rows, plan_of, prose
@@ -63,7 +64,8 @@ def test_close_fingerprints_share_a_tree_at_every_size(count, radius):
     masks, draw = block_masks(count, radius), random.Random(0)
     for _ in range(500):
         flips = sum(1 << bit for bit in draw.sample(range(64), radius))
-        assert any(mask & flips == 0 for mask in masks)
+        shared = next(mask for mask in masks if mask & flips == 0)
+        assert any(mask & flips == 0 for mask in longer_masks(shared, radius))
     assert all(count >> (mask % 2**64).bit_count() < 1000 for mask in masks)
 
 
@@ -85,6 +87,12 @@ def test_crowded_shards_lose_no_link(spark, settings, threshold, join):
     assert components(values, links.collect()) == components(values, close_pairs(values, 4))
 
 
+def test_a_common_value_of_one_block_is_parted_by_the_other_bits(spark):
+    common = spark.range(3000).selectExpr("shiftleft(xxhash64(id), 12) AS fingerprint")
+    forests = bk_trees._assign_forests(common, radius=4, forest_size=100)
+    assert forests.selectExpr("max(part) <= 1", "count(*)").first() == (True, 9 * 3000)
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark, expected):
     found = near_copies(spark, {"documents": documents(spark, ROWS)}).collect()
     assert max(len(group) for *_, group in expected) > 2
