@@ -82,15 +82,14 @@ def column_mentions(templates: DataFrame) -> DataFrame:
         F.bool_or("is_star").alias("has_star"),
     )
     join_keys = F.flatten(F.collect_list("join_keys"))
+    # USING takes its columns out of a star.
+    is_settled = F.bool_and("is_plain") & ~(F.bool_or("has_star") & (F.size(join_keys) > 0))
     mentions = F.transform(
-        F.when(F.size("mentions") > 0, F.col("mentions")).otherwise(F.array(F.get("mentions", 0))),
+        F.expr("if(item IS NOT NULL AND size(mentions) = 0, array(NULL), mentions)"),
         lambda mention: F.struct(item, F.col("title"), mention.alias("mention")),
     )
     return items.groupBy("query_id").agg(
-        # USING takes its columns out of a star.
-        (F.bool_and("is_plain") & ~(F.bool_or("has_star") & (F.size(join_keys) > 0))).alias(
-            "is_settled"
-        ),
+        is_settled.alias("is_settled"),
         F.flatten(F.collect_list("short_names")).alias("short_names"),
         F.collect_list("alias").alias("aliases"),
         join_keys.alias("join_keys"),

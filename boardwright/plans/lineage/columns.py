@@ -38,9 +38,9 @@ def report_column_lineage(
     queries = materialize(templates.select(*QUERY_KEY, "tables", "tokens", "query_id"))
     mentions = column_mentions(queries.select("query_id", "tokens").dropna().distinct())
     candidates = _candidates(lookup_join(queries.drop("tokens"), mentions, ["query_id"]))
-    checked = with_table_status(candidates, read_table(spark, source, "share_tables"))
     listed = offered_columns(read_if_present(spark, source, "share_columns"))
-    return _resolved(lookup_join(checked, listed, TABLE_KEY))
+    share_tables = read_table(spark, source, "share_tables")
+    return _resolved(with_table_status(lookup_join(candidates, listed, TABLE_KEY), share_tables))
 
 
 def studio_column_lineage(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,6 +29,7 @@ JOBS = {
     "category_revenue_growth": {},
     "build_sales_fact": {},
     "approx_trailing_products": {},
+    "studio_column_lineage": {},
     "deploy_registered_folders": {},
     "stream_preview_lifecycle": {"batches": 1},
     "stream_deployments": {"batches": 1},
@@ -48,10 +49,19 @@ AS_IF_LARGE = {
 
 
 def lopsided_tables(spark):
-    """One order, one product and one branch each hold a third of their table."""
+    """One order, one product, one branch and one share each hold a third of their table."""
     numbers = spark.range(ROWS, numPartitions=8)
     moment = "TIMESTAMP_NTZ '2024-01-01'"
+    shares = numbers.selectExpr("'share:' || id AS url", "'s' AS schema_name", "'t' AS table_name")
+    reports = numbers.selectExpr(
+        "string(id) AS id",
+        """'useRows(`select c from "a"."s"."t"`)' AS content""",
+        "array(struct('share:' || if(id % 3 = 0, 0, id) AS url, 'a' AS alias)) required_resources",
+    )
     return {
+        "studio_reports": reports.unionByName(no_rows(spark, SCHEMAS["studio_reports"]), True),
+        "share_tables": shares,
+        "share_columns": shares.selectExpr("*", "'c' AS column_name", "1 AS position"),
         "order_details": numbers.selectExpr(
             "if(id % 3 = 0, 0, id) AS order_id",
             "if(id % 3 = 1, 0, id) AS product_id",
@@ -124,5 +134,7 @@ def rows_read(tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_no_task_reads_most_of_the_hot_key(rows_read, name):
     assert max(map(sum, rows_read[name].values())) >= ROWS / 2
+    # Lineage joins two rows per report: one for its table and one for its column.
+    hot_rows = ROWS / 3 * (2 if name == "studio_column_lineage" else 1)
     largest = {stage: max(tasks) for stage, tasks in rows_read[name].items()}
-    assert {stage: rows for stage, rows in largest.items() if rows > ROWS / 4} == {}
+    assert {stage: rows for stage, rows in largest.items() if rows > 0.75 * hot_rows} == {}
