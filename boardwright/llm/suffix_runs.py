@@ -17,6 +17,9 @@ from boardwright.llm.arrays import byte_matrix, flat_bytes, lengths_of, python_b
 from boardwright.llm.loser_tree import merge_runs
 from boardwright.llm.suffix_anchors import anchor_places
 
+# Runs are nearly all that is shuffled. Higher levels cost much more and gain about one percent.
+_COMPRESSION_LEVEL = 4
+
 _DOCUMENT = {"id": pa.int64(), "checksum": pa.int32()}
 
 SPANS = pa.schema({**_DOCUMENT, "start": pa.int64(), "end": pa.int64()})
@@ -51,7 +54,7 @@ def front_coded_runs(rows: pa.RecordBatch, tasks: np.ndarray) -> Iterator[tuple[
     rests = substrings(data, offsets[order] + shared, np.diff(offsets)[order] - shared)
     others = rows.drop_columns("suffix").take(order)
     coded = pa.record_batch([rests, *others.columns, shared], schema=_RUN)
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
     for task, first, count in zip(targets.tolist(), firsts, counts):
         yield task, compressor.compress(coded.slice(first, count).serialize())
 
