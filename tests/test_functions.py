@@ -155,6 +155,6 @@ def test_folders_of_paths(apply):
 
 
 def test_queries_and_tables_in_a_source(apply):
-    source = 'f(`$${n}M`) select g(` -- top\n SELECT 1 FROM "A"."b"."c"."d"."e"`) `selection`'
+    source = 'f(`$${n}M`) select useRows(` -- top\n SELECT 1 FROM "A"."b"."c"."d"."e"`) `selection`'
     assert apply(F.size(embedded_queries("x")), "string", [source]) == [1]
     assert apply(table_names("x"), "string", [source]) == [['"a"."b"."c"']]
