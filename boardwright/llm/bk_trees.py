@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.llm.arrays import numbered
-from boardwright.llm.documents import broadcast_if_small, use_small_batches
+from boardwright.llm.documents import broadcast_if_small, map_batches
 from boardwright.operators.graphs import united
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.workspace import materialize
@@ -92,12 +92,12 @@ def hamming_links(fingerprints: DataFrame, radius: int, forest_size: int = 4096)
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must lie between 0 and 63")
-    use_small_batches(fingerprints.sparkSession)
     placed = _assign_forests(fingerprints, radius, forest_size)
     forests = materialize(placed.groupBy(*_SHARD, "part").applyInArrow(_plant, _FORESTS))
     probes = forests.selectExpr(*_SHARD, "explode(sequence(0L, part)) AS part", "nodes AS probes")
     trees = broadcast_if_small(forests, F.length("nodes") + F.length("edges"))
-    return probes.join(trees, [*_SHARD, "part"]).mapInArrow(
+    return map_batches(
+        probes.join(trees, [*_SHARD, "part"]),
         lambda batches: (_link(row, radius) for batch in batches for row in batch.to_pylist()),
         "fingerprint bigint, neighbour bigint",
     )

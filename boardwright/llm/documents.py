@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Batches = Iterator[pa.RecordBatch]
+
+BATCH_BYTES = 4 << 20
 BROADCAST_BYTES = 32 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -54,7 +56,23 @@ def use_small_batches(spark: SparkSession) -> None:
     Working memory is a multiple of the batch, and Spark's default suits short rows only.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` over small batches, between which unused memory is given back."""
+    use_small_batches(rows.sparkSession)
+
+    def released(batches: Batches) -> Batches:
+        for batch in batches:
+            _release_memory()
+            yield batch
+
+    def run(batches: Batches) -> Batches:
+        yield from function(released(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def annotate(
@@ -66,10 +84,12 @@ def annotate(
     """Add the columns named by ``types``, which ``compute`` makes of each batch of ``argument``."""
     use_small_batches(rows.sparkSession)
     names = list(types)
-    function = F.arrow_udf(
-        lambda batch: pa.StructArray.from_arrays(compute(batch), names),
-        ", ".join(f"{name} {kind}" for name, kind in types.items()),
-    )
+
+    def columns_of(batch):
+        _release_memory()
+        return pa.StructArray.from_arrays(compute(batch), names)
+
+    function = F.arrow_udf(columns_of, ", ".join(f"{name} {kind}" for name, kind in types.items()))
     # Otherwise the optimiser would run the function once more for each filter on its result.
     once = function.asNondeterministic()
     together = rows.drop(*names).withColumn(names[0], once(argument))
@@ -92,3 +112,9 @@ def once_per_worker[T](
         return state["built"]
 
     return built
+
+
+def _release_memory() -> None:
+    """A worker serves one job after another, and each allocator would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.llm.arrays import TOKEN_ID, binary_array, flat_ids, offsets_of, portions
-from boardwright.llm.documents import text_bytes
+from boardwright.llm.documents import BATCH_BYTES, map_batches, text_bytes
 from boardwright.llm.tokenizing import document_encoder
 
 _PIECES = (
@@ -68,13 +68,14 @@ def pack_documents(
         for rows in portions(encoded, "ids", tokens_per_round * TOKEN_ID.itemsize):
             sizes = np.diff(flat_ids(rows["ids"])[1]).tolist()
             windows = top_up(sum_of_squares(sizes, window), window, tolerated_padding)
-            yield _piece_rows(rows, windows, (rows["task"][0].as_py() << 32) + closed)
+            pieces = _piece_rows(rows, windows, (rows["task"][0].as_py() << 32) + closed)
+            yield from portions([pieces], "token_bytes", BATCH_BYTES)
             closed += len(windows)
 
     # The order makes a task that is run again return what it returned before.
     ordered = docs.select(text_bytes().alias("text"), F.col("doc_id").cast("bigint"))
     ordered = ordered.sortWithinPartitions("doc_id", "text")
-    return ordered.withColumn("task", F.spark_partition_id()).mapInArrow(pack, _PIECES)
+    return map_batches(ordered.withColumn("task", F.spark_partition_id()), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -31,9 +31,9 @@ from boardwright.llm.documents import (
     annotate,
     broadcast_if_small,
     document_key,
+    map_batches,
     text_bytes,
     unused_name,
-    use_small_batches,
 )
 from boardwright.llm.suffix_anchors import MAX_LENGTH, anchor_places, anchored_suffixes, narrowed
 from boardwright.llm.suffix_runs import SPANS, front_coded_runs, merged, repeats_in, sort_and_fold
@@ -64,7 +64,6 @@ def remove_repeated_spans(
     """
     if not 1 <= length <= MAX_LENGTH or fan_out < 2:
         raise ValueError(f"the length must lie between 1 and {MAX_LENGTH}, the fan-out above 1")
-    use_small_batches(docs.sparkSession)
     texts = docs.where(F.octet_length("text") >= length).select(
         document_key().alias("key"), text_bytes().alias("text")
     )
@@ -154,13 +153,12 @@ def _repeats(texts: DataFrame, length: int, bytes_per_task: int, fan_out: int) -
     sort = _Sort(length, bytes_per_task, width, rounds, _stock_keys(texts, length, bytes_per_task))
 
     # The order makes a task that is run again send what it sent before.
-    messages = texts.sortWithinPartitions("id", "checksum").mapInArrow(sort.start, _MESSAGES)
+    messages = map_batches(texts.sortWithinPartitions("id", "checksum"), sort.start, _MESSAGES)
     for digits in range(2, rounds + 1):
         received = messages.repartitionById(sort.tasks, "task")
-        messages = received.mapInArrow(partial(sort.relay, digits), _MESSAGES)
-    return messages.repartitionById(sort.tasks, "task").mapInArrow(
-        sort.finish, "id bigint, checksum int, start bigint, end bigint"
-    )
+        messages = map_batches(received, partial(sort.relay, digits), _MESSAGES)
+    received = messages.repartitionById(sort.tasks, "task")
+    return map_batches(received, sort.finish, "id bigint, checksum int, start bigint, end bigint")
 
 
 def _stock_keys(texts: DataFrame, length: int, bytes_per_task: int) -> np.ndarray:
@@ -180,7 +178,7 @@ def _stock_keys(texts: DataFrame, length: int, bytes_per_task: int) -> np.ndarra
 
     common = (
         texts.sample(fraction, seed=0)
-        .mapInArrow(under_all_keys, "key bigint, before binary, suffix binary")
+        .transform(map_batches, under_all_keys, "key bigint, before binary, suffix binary")
         .groupBy("key")
         .agg(F.count_distinct(F.xxhash64("before", "suffix")).alias("surroundings"))
         .where(F.col("surroundings") >= too_many * fraction)

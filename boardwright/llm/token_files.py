@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from boardwright.llm.addressable_codes import LEVEL_TYPES, Level, encode, values_at
 from boardwright.llm.arrays import TOKEN_ID, binary_array, flat_ids, offsets_of, portions
-from boardwright.llm.documents import text_bytes
+from boardwright.llm.documents import map_batches, text_bytes
 from boardwright.llm.tokenizing import document_encoder
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.ordered import running_totals
@@ -81,7 +81,7 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("task", F.spark_partition_id())
-        .mapInArrow(write, _FILES)
+        .transform(map_batches, write, _FILES)
     )
     manifest = running_totals(written, [], ["task", "number"], ["n_tokens"]).selectExpr(
         "path", "n_documents", "n_tokens", "running_n_tokens - n_tokens AS start"

@@ -21,7 +21,7 @@ from boardwright.llm.arrays import (
     offsets_of,
     python_bytes,
 )
-from boardwright.llm.documents import once_per_worker, use_small_batches
+from boardwright.llm.documents import once_per_worker
 
 # From strings to their token ids, each row as little-endian 32-bit integers.
 Encoder = Callable[[pa.Array], pa.BinaryArray]
@@ -56,7 +56,6 @@ def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> E
     No special token is added, and the name of one within a text is ordinary text. The file is
     read here and broadcast, so executors need no copy of it.
     """
-    use_small_batches(spark)
     encoder = once_per_worker(spark, library_encoder, Path(tokenizer_file).read_bytes())
     ending = np.array(end_id, TOKEN_ID).tobytes()
     return lambda texts: pc.binary_join_element_wise(encoder()(texts), ending, b"")
