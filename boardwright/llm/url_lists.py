@@ -89,26 +89,21 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each distinct ``capture`` with every ``pattern`` that covers it and was ever listed."""
-    # No longer pattern can match, so a very deep address costs no more than others.
-    most_labels, most_segments = intervals.agg(
-        F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))
-    ).first()
-    label_counts = F.expr(f"sequence(1, least(size(labels), {most_labels or 1}))")
-    segment_counts = F.expr(f"sequence(0, least(size(segments), {most_segments or 0}))")
-    covering = _pattern(F.expr("slice(labels, -n, n)"), F.expr("slice(segments, 1, m)"))
+    # Only the few depths that the list uses are tried, so a very deep address costs no more.
+    sizes = F.struct(F.size(_labels("pattern")).alias("n"), F.size(_segments("pattern")).alias("m"))
+    depths = materialize(intervals.agg(F.collect_set(sizes).alias("depths"))).scalar()
+    fitting = F.expr("filter(depths, depth -> depth.n <= size(labels) AND depth.m <= size(path))")
+    covering = _pattern(F.expr("slice(labels, -depth.n, depth.n)"), F.slice("path", 1, "depth.m"))
+    # Unlike a projection, a generator isn't copied into every expression that uses its result.
+    parts = F.struct(_labels("url").alias("labels"), _segments("url").alias("path"), "depths")
     candidates = (
         captures.where("fetched_at IS NOT NULL")
         .select("url", "fetched_at")
         .distinct()
-        .withColumns({"labels": _labels("url"), "segments": _segments("url")})
-        .where("size(labels) > 0")
-        .withColumn("n", F.explode(label_counts))
-        .withColumn("m", F.explode(segment_counts))
-        .select(
-            covering.alias("pattern"),
-            F.struct("url", "fetched_at").alias("capture"),
-            F.struct("n", "m").alias("depth"),
-        )
+        .withColumn("depths", depths)
+        .select(F.struct("url", "fetched_at").alias("capture"), F.inline(F.array(parts)))
+        .withColumn("depth", F.explode(fitting))
+        .select(covering.alias("pattern"), "capture", "depth")
     )
     return lookup_join(candidates, intervals.select("pattern").distinct(), ["pattern"], "left_semi")
 

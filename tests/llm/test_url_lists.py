@@ -81,7 +81,9 @@ def test_timelines_that_span_many_tasks_equal_a_replay(spark, settings):
 
 
 def test_odd_captures(spark):
+    deep = "a." * 20_000 + "test" + "/x" * 20_000
     expected = [
+        (f"http://www.{deep}/page", day(1), "blocked", False),
         (" HTTPS://me:pw@WWW.Site.Test.:8080//ads/?q=/a#b ", day(1), "blocked", False),
         ("site.test/ads/" + "deep/" * 50_000, day(1), "blocked", False),
         ("http://[::1]:80/", day(1), "blocked", False),
@@ -93,7 +95,7 @@ def test_odd_captures(spark):
         *((url, day(1), "invalid_url", False) for url in (None, "", "http:///ads", "no address")),
     ] * 2
     captures = with_clashes(spark.createDataFrame([row[:2] for row in expected], CAPTURES))
-    entries = [(pattern, "block", day(1), None) for pattern in ("site.test/ads", "[::1]")]
+    entries = [(pattern, "block", day(1), None) for pattern in ("site.test/ads", "[::1]", deep)]
     judged = judge_captures(captures, spark.createDataFrame(entries, ENTRIES))
     assert_same_rows(judged.select("url", "fetched_at", "status", "kept"), expected)
     assert_other_columns_survive(judged, "status", "kept")
