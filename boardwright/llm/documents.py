@@ -13,6 +13,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 4 << 20
+
+# More than Spark would broadcast, because the alternative is to shuffle whole texts.
 BROADCAST_BYTES = 32 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -38,13 +40,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session has left broadcast joins on."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
     """Measure a written table, and mark it for broadcast if it has :data:`BROADCAST_BYTES` at most.
 
-    That is more than Spark would broadcast, because the alternative is to shuffle whole texts.
     Larger tables, and all in a session that turned broadcasts off, are joined by shuffle.
     """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not may_broadcast(table.sparkSession):
         return table
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.llm.arrays import binary_array, flat_bytes
-from boardwright.llm.documents import broadcast_if_small, text_bytes, use_small_batches
+from boardwright.llm.documents import text_bytes, use_small_batches
+from boardwright.llm.findings import join_findings
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.workspace import materialize
 
@@ -62,14 +63,13 @@ def mark_exact_duplicates(
         F.coalesce(content_hash(normalize(text_bytes())), F.lit(b"")).alias("hash"),
     )
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    repeated = broadcast_if_small(repeated, F.lit(_HASH_ROW_BYTES))
 
-    suspects = lookup_join(hashed, repeated, ["hash"], "left_semi")
+    suspects = join_findings(hashed, repeated, "hash", "left_semi", F.lit(_HASH_ROW_BYTES))
     suspects = materialize(suspects.withColumn("number", F.monotonically_increasing_id()))
     members = _follow_leaders(suspects, normalize(text_bytes("row.text")), keep)
     sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
 
-    alone = lookup_join(hashed, repeated, ["hash"], "left_anti").selectExpr(
+    alone = join_findings(hashed, repeated, "hash", "left_anti", F.lit(_HASH_ROW_BYTES)).selectExpr(
         "row.*", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
     grouped = lookup_join(members, sizes, ["leader"], "inner").selectExpr(

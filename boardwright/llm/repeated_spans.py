@@ -27,14 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.llm.arrays import portions
-from boardwright.llm.documents import (
-    annotate,
-    broadcast_if_small,
-    document_key,
-    map_batches,
-    text_bytes,
-    unused_name,
-)
+from boardwright.llm.documents import annotate, document_key, map_batches, text_bytes, unused_name
+from boardwright.llm.findings import join_findings
 from boardwright.llm.suffix_anchors import MAX_LENGTH, anchor_places, anchored_suffixes, narrowed
 from boardwright.llm.suffix_runs import SPANS, front_coded_runs, merged, repeats_in, sort_and_fold
 from boardwright.sources.workspace import materialize
@@ -70,8 +64,8 @@ def remove_repeated_spans(
     found = _repeats(texts.select("key.*", "text"), length, bytes_per_task, fan_out)
     key = unused_name(docs, "key")
     spans = materialize(_maximal_spans(found)).toDF(key, "spans")
-    spans = broadcast_if_small(spans, 64 + 32 * F.size("spans"))
-    marked = docs.drop("spans").withColumn(key, document_key()).join(spans, key, "left").drop(key)
+    keyed = docs.drop("spans").withColumn(key, document_key())
+    marked = join_findings(keyed, spans, key, "left", 64 + 32 * F.size("spans")).drop(key)
 
     affected = F.when(F.col("spans").isNotNull(), F.struct(text_bytes().alias("text"), "spans"))
     return annotate(marked, affected, _cut, kept_bytes="binary", kept_text="string").withColumns(

@@ -16,13 +16,8 @@ from xxhash import xxh64_intdigest
 
 from boardwright.llm.arrays import python_bytes
 from boardwright.llm.bk_trees import hamming_links
-from boardwright.llm.documents import (
-    annotate,
-    broadcast_if_small,
-    document_key,
-    text_bytes,
-    unused_name,
-)
+from boardwright.llm.documents import annotate, document_key, text_bytes, unused_name
+from boardwright.llm.findings import join_findings
 from boardwright.operators.graphs import connected_components
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.workspace import materialize
@@ -67,7 +62,7 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, document_key())
 
     def join(keys: DataFrame, how: str) -> DataFrame:
-        return keyed.join(broadcast_if_small(keys.select(key), F.lit(_KEY_ROW_BYTES)), key, how)
+        return join_findings(keyed, keys.select(key), key, how, F.lit(_KEY_ROW_BYTES))
 
     kept = join(affected, "left_anti")
     if not (repeated_leaders := affected.where("leads")).isEmpty():
