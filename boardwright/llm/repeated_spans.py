@@ -10,7 +10,8 @@ and the sort that of Bingmann, Sanders and Schimek, "Communication-Efficient Str
    part of the suffix array with the common prefix of all neighbours, from which the repeats follow.
 
 Equal passages are folded before they are sent. A stock phrase, which occurs in too many different
-surroundings for one task, is sorted by longer keys instead. Neither changes the result.
+surroundings for one task, is sorted by longer keys instead. Runs get shorter as tasks multiply, so
+they are compressed with a dictionary that all tasks share. None of this changes the result.
 """
 
 from __future__ import annotations
@@ -30,7 +31,15 @@ from boardwright.llm.arrays import portions
 from boardwright.llm.documents import annotate, document_key, map_batches, text_bytes, unused_name
 from boardwright.llm.findings import join_findings
 from boardwright.llm.suffix_anchors import MAX_LENGTH, anchor_places, anchored_suffixes, narrowed
-from boardwright.llm.suffix_runs import SPANS, front_coded_runs, merged, repeats_in, sort_and_fold
+from boardwright.llm.suffix_runs import (
+    SPANS,
+    front_coded_runs,
+    merged,
+    repeats_in,
+    run_dictionary,
+    sort_and_fold,
+)
+from boardwright.llm.training import excerpt
 from boardwright.sources.workspace import materialize
 
 # A message is a run of suffixes, or spans that are known to repeat and only pass through.
@@ -40,6 +49,11 @@ _SPAN_LIST = "array<struct<start: bigint, end: bigint>>"
 _SIGHTINGS_OF_A_STOCK_PHRASE = 16
 _MAX_STOCK_PHRASES = 100_000
 
+# The compression dictionary is learned from about a megabyte. Runs for fewer tasks don't need one.
+_DICTIONARY_TEXTS = 1024
+_DICTIONARY_TEXT_BYTES = 1024
+_WIDTH_FOR_A_DICTIONARY = 16
+
 
 def remove_repeated_spans(
     docs: DataFrame, length: int = 200, bytes_per_task: int = 8 << 20, fan_out: int = 8192
@@ -89,6 +103,7 @@ class _Sort:
     width: int
     rounds: int
     stock_keys: np.ndarray
+    dictionary: bytes
 
     @property
     def tasks(self) -> int:
@@ -117,7 +132,7 @@ class _Sort:
             sender = batch["task"][0].as_py()
             yield batch.filter(~np.asarray(batch["is_run"]))
         if runs:
-            yield self._runs_message(merged(runs)[0], sender, digits)
+            yield self._runs_message(merged(runs, self.dictionary)[0], sender, digits)
 
     def finish(self, messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge the runs that a task received, and return all spans."""
@@ -128,23 +143,24 @@ class _Sort:
             else:
                 yield pa.ipc.read_record_batch(message["content"], SPANS)
         if runs:
-            yield repeats_in(*merged(runs), self.length)
+            yield repeats_in(*merged(runs, self.dictionary), self.length)
 
     def _runs_message(self, rows: pa.RecordBatch, sender: int, digits: int) -> pa.RecordBatch:
-        # Only this much of a key matters from now on, and it takes less room.
-        keys = rows["key"].to_numpy() % self.tasks
-        rows = rows.set_column(rows.schema.get_field_index("key"), "key", pa.array(keys))
-        settled = self.width**digits
-        tasks, runs = zip(*front_coded_runs(rows, sender - sender % settled + keys % settled))
+        rows, settled = _with_short_keys(rows, self.tasks), self.width**digits
+        targets = sender - sender % settled + rows["key"].to_numpy() % settled
+        tasks, runs = zip(*front_coded_runs(rows, targets, self.dictionary))
         return _message(tasks, True, runs)
 
 
 def _repeats(texts: DataFrame, length: int, bytes_per_task: int, fan_out: int) -> DataFrame:
     """Spans that together cover all repeated bytes. They may overlap."""
-    tasks = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / bytes_per_task)
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
+    tasks = math.ceil((n_bytes or 1) / bytes_per_task)
     rounds = next(rounds for rounds in count(1) if fan_out**rounds >= tasks)
     width = math.ceil(tasks ** (1 / rounds))
-    sort = _Sort(length, bytes_per_task, width, rounds, _stock_keys(texts, length, bytes_per_task))
+    stock_keys = _stock_keys(texts, length, bytes_per_task)
+    dictionary = _dictionary(texts, n_texts, length) if width >= _WIDTH_FOR_A_DICTIONARY else b""
+    sort = _Sort(length, bytes_per_task, width, rounds, stock_keys, dictionary)
 
     # The order makes a task that is run again send what it sent before.
     messages = map_batches(texts.sortWithinPartitions("id", "checksum"), sort.start, _MESSAGES)
@@ -182,6 +198,25 @@ def _stock_keys(texts: DataFrame, length: int, bytes_per_task: int) -> np.ndarra
     return np.array([row.key for row in common.collect()], np.int64)
 
 
+def _dictionary(texts: DataFrame, n_texts: int, length: int) -> bytes:
+    """A dictionary for the runs, from a bounded sample. Any dictionary gives the same result."""
+    sample = (
+        texts.sample(min(_DICTIONARY_TEXTS / n_texts, 1.0), seed=0)
+        .withColumn("text", excerpt(max(_DICTIONARY_TEXT_BYTES, length)))
+        .limit(_DICTIONARY_TEXTS)
+        .toArrow()
+    )
+    blocks = [rows for docs in sample.to_batches() for rows in anchored_suffixes(docs, length)]
+    rows = _with_short_keys(sort_and_fold(pa.concat_batches(blocks))[0], _DICTIONARY_TEXTS)
+    return run_dictionary(rows, rows["key"].to_numpy())
+
+
+def _with_short_keys(rows: pa.RecordBatch, tasks: int) -> pa.RecordBatch:
+    """Keep only as much of each key as names its task, which takes less room."""
+    keys = pa.array(rows["key"].to_numpy() % tasks)
+    return rows.set_column(rows.schema.get_field_index("key"), "key", keys)
+
+
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """Each document's ``key`` and the union of its spans, of which it has fewer than bytes."""
     bounds = (

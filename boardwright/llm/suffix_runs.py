@@ -19,6 +19,7 @@ from boardwright.llm.suffix_anchors import anchor_places
 
 # Runs are nearly all that is shuffled. Higher levels cost much more and gain about one percent.
 _COMPRESSION_LEVEL = 4
+_DICTIONARY_BYTES = 128 << 10
 
 _DOCUMENT = {"id": pa.int64(), "checksum": pa.int32()}
 
@@ -44,24 +45,32 @@ def sort_and_fold(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]
     return rows.filter(~is_copy[:-1]), spans
 
 
-def front_coded_runs(rows: pa.RecordBatch, tasks: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Cut sorted rows into one run for each of their ``tasks``."""
-    order = np.argsort(tasks, kind="stable")
-    targets, firsts, counts = np.unique(tasks[order], return_index=True, return_counts=True)
-    shared = common_prefixes(rows["suffix"], np.roll(order, 1), order)
-    shared[firsts] = 0
-    data, offsets = flat_bytes(rows["suffix"])
-    rests = substrings(data, offsets[order] + shared, np.diff(offsets)[order] - shared)
-    others = rows.drop_columns("suffix").take(order)
-    coded = pa.record_batch([rests, *others.columns, shared], schema=_RUN)
-    compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
-    for task, first, count in zip(targets.tolist(), firsts, counts):
-        yield task, compressor.compress(coded.slice(first, count).serialize())
+def front_coded_runs(
+    rows: pa.RecordBatch, tasks: np.ndarray, dictionary: bytes = b""
+) -> Iterator[tuple[int, bytes]]:
+    """Cut sorted rows into one compressed run for each of their ``tasks``."""
+    known = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, known)
+    for task, run in _plain_runs(rows, tasks):
+        yield task, compressor.compress(run)
+
+
+def run_dictionary(rows: pa.RecordBatch, tasks: np.ndarray) -> bytes:
+    """What runs like these have in common. With it, short runs compress almost like long ones.
+
+    It is empty if there are too few runs to learn from.
+    """
+    runs = [run.to_pybytes() for _task, run in _plain_runs(rows, tasks)]
+    try:
+        # Fixed sizes of segments and matches spare the search for the best ones.
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, runs, k=256, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
-def merged(runs: Sequence[bytes]) -> tuple[pa.RecordBatch, np.ndarray]:
+def merged(runs: Sequence[bytes], dictionary: bytes = b"") -> tuple[pa.RecordBatch, np.ndarray]:
     """The rows of all runs in suffix order, and how much each suffix shares with the one before."""
-    decompressor = zstandard.ZstdDecompressor()
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     coded = [pa.ipc.read_record_batch(decompressor.decompress(run), _RUN) for run in runs]
     streams = [zip(run["shared"].to_numpy().tolist(), python_bytes(run["suffix"])) for run in coded]
     sources, shared, suffixes = zip(*merge_runs(streams))
@@ -112,6 +121,19 @@ def common_prefixes(strings: pa.Array, these: np.ndarray, those: np.ndarray) ->
     return np.minimum(differs.argmax(axis=1), limits)
 
 
+def _plain_runs(rows: pa.RecordBatch, tasks: np.ndarray) -> Iterator[tuple[int, pa.Buffer]]:
+    order = np.argsort(tasks, kind="stable")
+    targets, firsts, counts = np.unique(tasks[order], return_index=True, return_counts=True)
+    shared = common_prefixes(rows["suffix"], np.roll(order, 1), order)
+    shared[firsts] = 0
+    data, offsets = flat_bytes(rows["suffix"])
+    rests = substrings(data, offsets[order] + shared, np.diff(offsets)[order] - shared)
+    others = rows.drop_columns("suffix").take(order)
+    coded = pa.record_batch([rests, *others.columns, shared], schema=_RUN)
+    for task, first, count in zip(targets.tolist(), firsts, counts):
+        yield task, coded.slice(first, count).serialize()
+
+
 def _spans(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """The union of what lies within reach of each anchor that reaches to the right at all."""
     found = np.flatnonzero(right)

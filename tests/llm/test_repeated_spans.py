@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -14,7 +15,13 @@ from boardwright.llm.duplicate_jobs import repeated_passages
 from boardwright.llm.loser_tree import merge_runs
 from boardwright.llm.repeated_spans import remove_repeated_spans
 from boardwright.llm.suffix_anchors import anchor_places, anchored_suffixes, narrowed
-from boardwright.llm.suffix_runs import front_coded_runs, merged, repeats_in, sort_and_fold
+from boardwright.llm.suffix_runs import (
+    front_coded_runs,
+    merged,
+    repeats_in,
+    run_dictionary,
+    sort_and_fold,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_other_columns_survive, documents, odd_rows, prose
 
@@ -97,8 +104,27 @@ def test_few_suffixes_are_sorted_and_longer_keys_part_a_stock_phrase():
     assert commonest(rows) > 100 and commonest(narrowed(rows, 200, 29)) < 5
 
 
+def test_a_dictionary_from_other_texts_shrinks_short_runs_and_loses_nothing():
+    vocabulary = prose(0, 2000).encode().split()
+
+    def routed(seeds):
+        texts = [b" ".join(random.Random(seed).choices(vocabulary, k=300)) for seed in seeds]
+        rows, _spans = sort_and_fold(suffixes_of(texts, 200))
+        return rows, rows["key"].to_numpy() % 500
+
+    dictionary = run_dictionary(*routed(range(300)))
+    rows, tasks = routed(range(300, 500))
+    plain, shrunk = (
+        [run for _task, run in front_coded_runs(rows, tasks, known)] for known in (b"", dictionary)
+    )
+    assert sum(map(len, shrunk)) < 0.9 * sum(map(len, plain))
+    assert merged(shrunk, dictionary)[0] == merged(plain)[0]
+    assert run_dictionary(rows[:1], tasks[:1]) == b""
+
+
 @pytest.mark.parametrize(
-    "threshold, options", [("1", {}), ("-1", {"bytes_per_task": 10_000, "fan_out": 3})]
+    "threshold, options",
+    [("1", {}), ("1", {"bytes_per_task": 5000}), ("-1", {"bytes_per_task": 10_000, "fan_out": 3})],
 )
 def test_odd_rows_in_one_round_and_in_several(spark, settings, threshold, options):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
