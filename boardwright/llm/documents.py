@@ -26,10 +26,12 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """Twelve bytes, never null, that also tell apart texts with a repeated or null ``doc_id``."""
+    """Twelve bytes, never null, that also tell apart texts with a repeated or null ``doc_id``.
+
+    All of them depend on the text, since one id may have more texts than 32 bits can tell apart.
+    """
     return F.struct(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("id"),
-        F.hash("text").alias("checksum"),
+        F.xxhash64("doc_id", "text").alias("id"), F.hash("doc_id", "text").alias("checksum")
     )
 
 
