@@ -96,7 +96,7 @@ def run_queries(
     """Run the queries of ``reports``, store their results and runs, and return the runs."""
     spark = store.spark
     mounts = {SALES_SHARE_URL: source} if mounts is None else mounts
-    hosted = with_lowered_names(read_if_present(spark, source, "share_rows"))
+    hosted = ordered_by_table(read_if_present(spark, source, "share_rows"))
     bound = materialize(bind_to_views(report_queries(reports)).drop("sql", "required_resources"))
     share_tables = read_table(spark, source, "share_tables")
     queries = materialize(_with_problems(bound, share_tables, mounts, hosted))
@@ -126,6 +126,15 @@ def stored_rows(store: TableStore, report_id: str, query_number: int = 1) -> Dat
     return rows.orderBy("row_order").select("row")
 
 
+def ordered_by_table(share_rows: DataFrame) -> DataFrame:
+    """Write the rows of many shared tables in order, so that a scan for one skips the others.
+
+    Otherwise every statement would read them all. A large table still spreads over many files.
+    """
+    ranges = with_lowered_names(share_rows).repartitionByRange(*TABLE_KEY, "row_id")
+    return materialize(ranges.sortWithinPartitions(*TABLE_KEY))
+
+
 def _with_problems(
     queries: DataFrame, share_tables: DataFrame, mounts: Mapping[str, Source], hosted: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from boardwright import jobs
 from boardwright.functions.report_sql import embedded_queries
 from boardwright.operators.report_sql import report_queries
 from boardwright.plans.lineage import execution
-from boardwright.plans.lineage.execution import stored_rows
+from boardwright.plans.lineage.execution import ordered_by_table, stored_rows
 from boardwright.sources.report_session import (
     RefusedStatement,
     ReportSession,
@@ -261,6 +261,16 @@ def test_another_share_keeps_its_own_columns_under_a_sales_tables_name(spark, ou
         query_shares(spark, shares, 'select kg::BIGINT from "depot"."main"."products"')
 
 
+def test_a_hosted_table_lies_in_few_files_and_a_large_one_in_several(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    name = "if(id % 3 = 0, 'Large', concat('t', id % 40)) AS table_name"
+    mixed = spark.range(6000).selectExpr("id AS row_id", "'u' AS url", "'s' AS schema_name", name)
+    placed = ordered_by_table(mixed).selectExpr("table_name", "input_file_name()")
+    files = dict(placed.distinct().groupBy("table_name").count().collect())
+    assert placed.count() == 6000
+    assert files.pop("large") > 2 and max(files.values()) <= 2
+
+
 def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publish, output):
     expected = {
         f"select count(*) from {ORDERS}": "ok",
