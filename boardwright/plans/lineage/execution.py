@@ -231,7 +231,9 @@ def _plan(session: ReportSession, statement: Row) -> DataFrame:
 def _outcome(statement_id: str, error: Exception | None) -> dict[str, str]:
     if error is None:
         return {"id": statement_id, "status": "ok"}
-    status = "unsupported" if isinstance(error, UnsupportedStatement) else "failed"
+    # In the reports' dialect such a quotient is infinite, so the query isn't at fault.
+    by_zero = isinstance(error, PySparkException) and error.getCondition() == "DIVIDE_BY_ZERO"
+    status = "unsupported" if by_zero or isinstance(error, UnsupportedStatement) else "failed"
     return {"id": statement_id, "status": status, "error": str(error).strip().partition("\n")[0]}
 
 

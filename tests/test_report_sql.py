@@ -284,6 +284,7 @@ def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publi
         'select 1 from "shop"."main"."lost"': "failed",
         f"select missing from {ORDERS}": "failed",
         f"select ship_country::BIGINT from {ORDERS}": "failed",
+        f"select 1 / (order_id - 1) from {ORDERS}": "unsupported",
         "select (1": "failed",
         'select 1 from "far"."main"."visits", "nobody"."main"."visits"': "undeclared_alias",
         f"delete from {ORDERS}": "not_a_query",
