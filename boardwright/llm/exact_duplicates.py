@@ -6,33 +6,35 @@ compared with one leader per hash, so a group of any size spreads over many task
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from functools import reduce
 from typing import Literal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwright.llm.arrays import binary_array, flat_bytes
 from boardwright.llm.documents import text_bytes, use_small_batches
 from boardwright.llm.findings import join_findings
 from boardwright.operators.joins import lookup_join
 from boardwright.sources.workspace import materialize
 
-_HASH_ROW_BYTES = 64
+_KEY_ROW_BYTES = 64
 
+# One character per byte, so that any bytes come back unchanged, valid UTF-8 or not.
+_BYTEWISE = "ISO-8859-1"
 
-def ascii_lower(content: Column) -> Column:
-    """Bytes with A to Z in lower case. Unlike ``lower``, it leaves all other letters alone."""
 
-    def lower(strings: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(strings)
-        is_capital = (data >= ord("A")) & (data <= ord("Z"))
-        return binary_array(data + is_capital * np.uint8(ord("a") - ord("A")), offsets)
+def ascii_lower(content: Column) -> Column:
+    """Bytes with A to Z in lower case. Unlike ``lower``, it leaves all other letters alone.
 
-    return F.arrow_udf(lower, "binary")(content)
+    It stays within Spark, since a task that streams whole texts to Python and back can stall.
+    """
+    text = content.cast("string")
+    is_ascii = (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+    letters = F.decode(content, _BYTEWISE)
+    lowered = F.translate(letters, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text).cast("binary")).otherwise(F.encode(lowered, _BYTEWISE))
 
 
 def md5_bytes(content: Column) -> Column:
@@ -57,19 +59,23 @@ def mark_exact_duplicates(
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     use_small_batches(docs.sparkSession)
-    hashed = docs.drop("keep_id", "group_size", "kept").select(
-        F.struct("*").alias("row"),
-        # Were the key nullable, each join would compute it once more for a filter.
-        F.coalesce(content_hash(normalize(text_bytes())), F.lit(b"")).alias("hash"),
+    rows = docs.drop("keep_id", "group_size", "kept").select(
+        F.struct("*").alias("row"), F.xxhash64(text_bytes()).alias("key")
     )
-    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-
-    suspects = join_findings(hashed, repeated, "hash", "left_semi", F.lit(_HASH_ROW_BYTES))
-    suspects = materialize(suspects.withColumn("number", F.monotonically_increasing_id()))
-    members = _follow_leaders(suspects, normalize(text_bytes("row.text")), keep)
+    content = normalize(text_bytes("row.text"))
+    hashed = F.coalesce(content_hash(content), F.lit(b"")).alias("hash")
+    hashes = materialize(rows.select("key", hashed))
+    repeated = hashes.groupBy("hash").count().where("count > 1").select("hash")
+    # Later scans know a text by the cheap key. One that only shares a key forms a group of one.
+    keys = lookup_join(hashes, repeated, ["hash"], "left_semi").select("key")
+    keys = materialize(keys.distinct())
+
+    suspects = join_findings(rows, keys, "key", "left_semi", F.lit(_KEY_ROW_BYTES))
+    number = F.monotonically_increasing_id().alias("number")
+    members = _follow_leaders(materialize(suspects.select("row", hashed, number)), content, keep)
     sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
 
-    alone = join_findings(hashed, repeated, "hash", "left_anti", F.lit(_HASH_ROW_BYTES)).selectExpr(
+    alone = join_findings(rows, keys, "key", "left_anti", F.lit(_KEY_ROW_BYTES)).selectExpr(
         "row.*", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
     grouped = lookup_join(members, sizes, ["leader"], "inner").selectExpr(

@@ -14,6 +14,9 @@ from boardwright.sources.store import Transaction
 
 ORDER_LEDGER = "order_ledger"
 
+# Spark sizes tasks by shuffled bytes, and a ledger entry takes many times those while it is paired.
+ENTRIES_PER_TASK = 200_000
+
 
 def append_unseen(
     pending: Transaction, table: str, rows: DataFrame, load: DataFrame, key: str
@@ -69,7 +72,8 @@ def merge_into_summary(
     if earlier is not None:
         touched = matching_rows(earlier, new, "order_id")
         history = history.unionByName(touched.withColumn("is_old", F.lit(True)))
-    add_to_totals(pending, table, _summary_increments(history, keys), keys)
+    by_order = history.repartition(new.count() // ENTRIES_PER_TASK + 1, "order_id")
+    add_to_totals(pending, table, _summary_increments(by_order, keys), keys)
 
 
 def _summary_increments(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,8 +86,7 @@ def _summary_increments(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     whole_order = Window.partitionBy("order_id")
     line_figures = ("lines", "old_lines", "revenue", "old_revenue")
     return (
-        history.repartition("order_id")
-        .groupBy("order_id", *keys)
+        history.groupBy("order_id", *keys)
         .agg(*sums("copies"), *sums("lines"), *sums("revenue"))
         .withColumns({name: F.sum(name).over(whole_order) for name in line_figures})
         .where("copies * lines > old_copies * old_lines")

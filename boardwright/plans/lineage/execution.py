@@ -3,6 +3,7 @@
 Spark jobs extract the queries, check them, and bind their table names to shares, whatever alias
 each report uses. Reports that ask the same of the same data thus share one statement, which is
 planned and run once. Statements run in groups, several at a time, and each group is committed.
+A statement reads only the files that hold its tables, so other shares don't add to its cost.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, UnknownException
+from pyspark.errors.exceptions.captured import convert_exception
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +49,12 @@ from boardwright.sources.workspace import materialize
 STATEMENTS_PER_JOB = 24
 CONCURRENT_JOBS = 6
 
+# Only the first and the last file of a hosted table hold rows of others, and at most this many.
+HOSTED_ROWS_PER_FILE = 50_000
+
+# A statement over hosted tables with at most this many rows in all is the work of one task.
+SMALL_STATEMENT_ROWS = 200_000
+
 QUERY_RESULTS = "query_results"
 QUERY_RUNS = "query_runs"
 
@@ -97,9 +106,9 @@ def run_queries(
     spark = store.spark
     mounts = {SALES_SHARE_URL: source} if mounts is None else mounts
     hosted = ordered_by_table(read_if_present(spark, source, "share_rows"))
-    bound = materialize(bind_to_views(report_queries(reports)).drop("sql", "required_resources"))
+    found = materialize(report_queries(reports).drop("sql"))
     share_tables = read_table(spark, source, "share_tables")
-    queries = materialize(_with_problems(bound, share_tables, mounts, hosted))
+    queries = materialize(_bind_runnable(_with_problems(found, share_tables, mounts, hosted)))
 
     if not store.progress.get("running_queries"):
         with store.transaction(running_queries=True) as pending:
@@ -108,9 +117,10 @@ def run_queries(
     finished = store.read(QUERY_RESULTS).dropna(subset="status").selectExpr("statement_id query_id")
     waiting = queries.where("problem IS NULL").select("query_id", "tokens", "tables")
     waiting = waiting.dropDuplicates(["query_id"]).join(finished, "query_id", "left_anti")
-    statements = _statements(materialize(waiting), read_if_present(spark, source, "share_columns"))
-    session = ReportSession(spark, mounts, hosted)
-    for results in _run_groups(session, statements.toLocalIterator()):
+    share_columns = read_if_present(spark, source, "share_columns")
+    statements = _statements(materialize(waiting), share_columns, mounts, hosted)
+    sessions = {small: ReportSession(spark, mounts, hosted, small) for small in (False, True)}
+    for results in _run_groups(sessions, statements.toLocalIterator()):
         with store.transaction() as pending:
             pending.append(QUERY_RESULTS, results)
 
@@ -132,7 +142,8 @@ def ordered_by_table(share_rows: DataFrame) -> DataFrame:
     Otherwise every statement would read them all. A large table still spreads over many files.
     """
     ranges = with_lowered_names(share_rows).repartitionByRange(*TABLE_KEY, "row_id")
-    return materialize(ranges.sortWithinPartitions(*TABLE_KEY))
+    in_order = ranges.sortWithinPartitions(*TABLE_KEY)
+    return materialize(in_order, maxRecordsPerFile=HOSTED_ROWS_PER_FILE)
 
 
 def _with_problems(
@@ -163,22 +174,55 @@ def _with_problems(
     return queries.join(of_tables, QUERY_KEY, "left").withColumn("problem", F.expr(of_text))
 
 
-def _statements(queries: DataFrame, share_columns: DataFrame) -> DataFrame:
-    """Distinct queries in Spark's dialect, with the :class:`SharedTable` of each that they read."""
+def _bind_runnable(queries: DataFrame) -> DataFrame:
+    """Bind the queries without a ``problem``. The others go on without their tokens and tables."""
+    needed = {name: F.when(F.isnull("problem"), F.col(name)) for name in ("tokens", "tables")}
+    return bind_to_views(queries.withColumns(needed)).drop("required_resources")
+
+
+def _statements(
+    queries: DataFrame, share_columns: DataFrame, mounts: Mapping[str, Source], hosted: DataFrame
+) -> DataFrame:
+    """Distinct queries in Spark's dialect, with the :class:`SharedTable` of each that they read.
+
+    Those that are ``small`` come last, and those that read the same tables follow each other.
+    """
+    extents = (
+        hosted.select(*TABLE_KEY, F.input_file_name().alias("file"))
+        .groupBy(*TABLE_KEY, "file")
+        .count()
+        .groupBy(TABLE_KEY)
+        .agg(F.sort_array(F.collect_list("file")).alias("files"), F.sum("count").alias("rows"))
+    )
     tables = queries.select("query_id", F.inline("tables"))
+    in_use = share_columns.join(materialize(tables.select("url").distinct()), "url", "left_semi")
+    all_hosted = ~F.bool_or(F.col("url").isin(list(mounts)))
     attachments = (
-        lookup_join(tables, offered_columns(share_columns), TABLE_KEY)
+        lookup_join(tables, offered_columns(in_use), TABLE_KEY)
+        .transform(lookup_join, extents, TABLE_KEY)
+        .withColumn("files", F.coalesce("files", F.array()))
         .groupBy("query_id")
-        .agg(F.collect_set(F.struct(*SharedTable._fields)).alias("tables"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct(*SharedTable._fields))).alias("tables"),
+            (all_hosted & (zero_fill(F.sum("rows")) <= SMALL_STATEMENT_ROWS)).alias("small"),
+        )
     )
-    return spark_statements(queries).join(attachments, "query_id", "left")
+    statements = spark_statements(queries).join(attachments, "query_id", "left")
+    return materialize(statements.fillna({"small": False})).orderBy("small", "tables.view")
 
 
-def _run_groups(session: ReportSession, statements: Iterable[Row]) -> Iterator[DataFrame]:
+def _run_groups(
+    sessions: Mapping[bool, ReportSession], statements: Iterable[Row]
+) -> Iterator[DataFrame]:
     """The results of one group after another. Only the groups that are running are in memory."""
+    groups = (
+        (sessions[small], group)
+        for small, alike in groupby(statements, lambda statement: statement.small)
+        for group in batched(alike, STATEMENTS_PER_JOB)
+    )
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = deque()
-        for group in batched(statements, STATEMENTS_PER_JOB):
+        for session, group in groups:
             running.append(pool.submit(copy_context().run, _run_group, session, group))
             if len(running) > CONCURRENT_JOBS:
                 yield running.popleft().result()
@@ -198,9 +242,10 @@ def _run_group(session: ReportSession, statements: Sequence[Row]) -> DataFrame:
         """Run statements together. If one fails on the data, halve them until it stands alone."""
         try:
             return [materialize(reduce(DataFrame.union, map(planned.get, ids)))] if ids else []
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
+            fault = _statement_fault(error)
             if len(ids) == 1:
-                errors[ids[0]] = error
+                errors[ids[0]] = fault
                 return []
         return written(ids[: len(ids) // 2]) + written(ids[len(ids) // 2 :])
 
@@ -215,6 +260,20 @@ def _run_group(session: ReportSession, statements: Sequence[Row]) -> DataFrame:
     return reduce(DataFrame.union, results, marks.coalesce(1))
 
 
+def _statement_fault(error: PySparkException | Py4JJavaError) -> PySparkException:
+    """What a statement did wrong. Any other error, such as a lost executor, is raised again.
+
+    If several stages fail at once, Spark wraps the first error in one that PySpark doesn't know.
+    """
+    if isinstance(error, PySparkException):
+        return error
+    cause = error.java_exception
+    while (cause := cause.getCause()) is not None:
+        if not isinstance(fault := convert_exception(cause), UnknownException):
+            return fault
+    raise error
+
+
 def _plan(session: ReportSession, statement: Row) -> DataFrame:
     if statement.unsupported:
         raise UnsupportedStatement(statement.unsupported)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from threading import Lock
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +26,31 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Over a few rows, broadcasting a table or compiling a stage takes longer than the query itself.
+_SMALL_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    # Otherwise queries that run together would all share one task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 _SCRIPT = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
 _CONVERSION = re.compile(r":: (DECIMAL|STRING)|\|\|")
 _READS = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE | re.DOTALL)
 
 
 class SharedTable(NamedTuple):
-    """A table of a share, with the ``view`` under which a query reads it and its listed columns."""
+    """A table of a share, with the ``view`` under which a query reads it and its listed columns.
+
+    If a hosted table's ``files`` are given, as URIs, no others are read for it.
+    """
 
     view: str
     url: str
     schema_name: str
     table_name: str
     columns: Sequence[str] | None = None
+    files: Sequence[str] | None = None
 
 
 class RefusedStatement(ValueError):
@@ -52,6 +65,7 @@ class ReportSession:
     """Runs queries over shares, without touching the settings or views of ``parent``.
 
     A share's tables are where ``mounts`` says, or else among the ``hosted_rows`` of many shares.
+    With ``small_tables``, each hosted table is one partition, so that a query needs no shuffle.
     Several threads may use one session.
     """
 
@@ -60,13 +74,16 @@ class ReportSession:
         parent: SparkSession,
         mounts: Mapping[str, Source],
         hosted_rows: DataFrame | None = None,
+        small_tables: bool = False,
     ) -> None:
         self._parent = parent
         self._mounts = mounts
+        self._small_tables = small_tables
         self._float_columns: dict[str, list[str]] = {}
         self._attaching = Lock()
         self.spark = parent.newSession()
-        for key, value in {**parent.conf.getAll, **_SETTINGS}.items():
+        tuning = _SMALL_TABLE_SETTINGS if small_tables else {}
+        for key, value in {**parent.conf.getAll, **_SETTINGS, **tuning}.items():
             if self.spark.conf.isModifiable(key):
                 self.spark.conf.set(key, value)
         self._parser = self.spark._jsparkSession.sessionState().sqlParser()
@@ -94,23 +111,29 @@ class ReportSession:
 
     def _attach(self, table: SharedTable) -> list[str]:
         """Give a table its view unless it has it, and return its floating-point columns."""
-        with self._attaching:
-            if table.view not in self._float_columns:
-                rows = self._rows_of(table)
-                rows.createTempView(table.view)
-                floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-                self._float_columns[table.view] = floats
+        if table.view not in self._float_columns:
+            rows = self._rows_of(table)
+            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+            with self._attaching:
+                if table.view not in self._float_columns:
+                    rows.createTempView(table.view)
+                    self._float_columns[table.view] = floats
         return self._float_columns[table.view]
 
     def _rows_of(self, table: SharedTable) -> DataFrame:
-        _view, url, schema, name, columns = table
+        _view, url, schema, name, columns, files = table
         if url in self._mounts:
             return self._adopt(read_shared(self._parent, url, self._mounts[url], schema, name))
         if not columns:
             raise LookupError(f"{url} lists no columns for {schema}.{name}")
         rows = self._hosted_rows
+        if files:
+            rows = self.spark.read.schema(rows.schema).parquet(*map(unquote, files))
+        elif files is not None:
+            rows = rows.limit(0)
         is_own = (rows.url == url) & (rows.schema_name == schema) & (rows.table_name == name)
-        return rows.where(is_own).select(*columns)
+        own = rows.where(is_own).select(*columns)
+        return own.coalesce(1) if self._small_tables else own
 
     def _adopt(self, rows: DataFrame) -> DataFrame:
         """Global views are the one way to hand a DataFrame from one session to another."""

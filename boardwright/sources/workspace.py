@@ -38,16 +38,17 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/boardwright/outputs/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute ``rows`` once into a written table and read it back.
 
     This cuts the lineage and gives the planner the true size, which decides about broadcasts.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, f"{shared_folder(spark)}/boardwright/scratch")
     if cleanup := _cleanup.get():
         cleanup.callback(scratch.remove)
-    rows.write.parquet(scratch.path)
+    rows.write.options(**options).parquet(scratch.path)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 

@@ -2,9 +2,17 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from boardwright.llm import exact_duplicates
 from boardwright.llm.duplicate_jobs import exact_copies
 from boardwright.llm.exact_duplicates import ascii_lower, mark_exact_duplicates
-from tests.llm.corpus import assert_matches_sql, assert_other_columns_survive, documents, odd_rows
+from boardwright.sources.workspace import materialize
+from tests.llm.corpus import (
+    assert_matches_sql,
+    assert_other_columns_survive,
+    documents,
+    odd_rows,
+    plan_of,
+)
 
 ROWS = [*odd_rows(), (20, "Élan"), (21, "élan"), (22, "éLAN"), (None, "élan"), (23, "élan ")]
 
@@ -40,6 +48,32 @@ def test_texts_whose_hashes_collide_stay_apart(spark):
     assert_grouped_like_a_dictionary(marked, rows)
 
 
+def test_no_text_passes_through_python(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(
+        exact_duplicates, "materialize", lambda rows: steps.append(rows) or materialize(rows)
+    )
+    steps.append(mark_exact_duplicates(documents(spark, ROWS), ascii_lower))
+    assert not any("Python" in plan_of(step) for step in steps)
+    assert "md5" not in plan_of(steps[-1])
+
+
+def test_only_a_to_z_are_lowered_in_any_bytes(spark):
+    # Byte strings that are made up for the test; many are no valid UTF-8.
+    contents = [b"", bytes(range(128)), bytes(range(256)), *(b"Q%cZ" % n for n in range(256))]
+    contents += [text.encode() for _, text in ROWS if text]
+    rows = spark.createDataFrame([(content,) for content in contents], "content binary")
+    lowered = rows.select(ascii_lower(rows.content)).collect()
+    assert [content for [content] in lowered] == [content.lower() for content in contents]
+
+
+def test_texts_that_only_share_a_key_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    rows = list(enumerate(["ab", "cd", "AB", "xyz"]))
+    marked = mark_exact_duplicates(documents(spark, rows), ascii_lower)
+    assert_grouped_like_a_dictionary(marked, rows, bytes.lower)
+
+
 def test_no_documents_give_no_groups(spark):
     assert mark_exact_duplicates(documents(spark, []), ascii_lower).collect() == []
 

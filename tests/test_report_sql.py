@@ -271,6 +271,52 @@ def test_a_hosted_table_lies_in_few_files_and_a_large_one_in_several(spark, sett
     assert files.pop("large") > 2 and max(files.values()) <= 2
 
 
+@pytest.fixture
+def host(spark, publish):
+    """A source with one report per query, and a hosted share with tables of several sizes."""
+    share = "'share:far' AS url", "'main' AS schema_name"
+    name = "if(id % 3 = 0, 'Large', concat('t', id % 40)) AS table_name"
+    rows = spark.range(6000).selectExpr("id AS row_id", *share, name, "id AS ref")
+    tables = rows.select("table_name").distinct().union(spark.sql("SELECT 'vacant'"))
+    tables = tables.selectExpr(*share, "table_name")
+    return lambda *queries: {
+        "report_registry": read_table(spark, publish(*queries), "report_registry"),
+        "share_rows": rows,
+        "share_tables": tables,
+        "share_columns": tables.selectExpr("*", "'ref' AS column_name", "1 AS position"),
+    }
+
+
+def test_a_query_reads_its_own_files_and_shuffles_only_if_large(spark, host, output, monkeypatch):
+    planned, query = [], ReportSession.query
+    monkeypatch.setattr(execution, "HOSTED_ROWS_PER_FILE", 200, raising=False)
+    monkeypatch.setattr(execution, "SMALL_STATEMENT_ROWS", 1000, raising=False)
+    monkeypatch.setattr(
+        ReportSession, "query", lambda *call: planned.append(rows := query(*call)) or rows
+    )
+    pairs = 'select count(*) {0} from "far"."main"."{0}" a join "far"."main"."{0}" b using (ref)'
+    runs = run(spark, host(*map(pairs.format, ("t7", "large", "vacant"))), output)
+    assert [rows for _, rows in runs] == [[(100,)], [(2000,)], [(0,)]]
+    large, small, vacant = sorted(planned, key=lambda rows: rows.columns)
+    assert len(vacant.inputFiles()) == 0 < len(small.inputFiles()) <= 2 < len(large.inputFiles())
+    plans = (rows._jdf.queryExecution().executedPlan().toString() for rows in (small, large))
+    assert ["Exchange" in plan for plan in plans] == [False, True]
+
+
+def test_only_what_can_run_is_bound_and_given_its_columns(spark, host, output, monkeypatch):
+    made = {}
+    for name in ("bind_to_views", "offered_columns"):
+        step = getattr(execution, name)
+        monkeypatch.setattr(execution, name, lambda rows, f=step: made.setdefault(f, f(rows)))
+    source = host('select count(*) from "far"."main"."t7"', 'select 1 from "gone"."main"."t7"')
+    unread = source["share_columns"].replace("share:far", "share:unread")
+    source["share_columns"] = source["share_columns"].union(unread)
+    assert [outcome.status for outcome, _ in run(spark, source, output)] == ["ok", "unknown_share"]
+    bound, columns = made.values()
+    assert rows_of(bound.dropna(subset="tokens").select("id")) == [(report_id(0),)]
+    assert rows_of(columns.select("url").distinct()) == [("share:far",)]
+
+
 def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publish, output):
     expected = {
         f"select count(*) from {ORDERS}": "ok",
@@ -298,6 +344,15 @@ def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publi
     assert "`missing`" in runs[9][0].error
 
 
+def test_casts_that_fail_at_the_same_time_fail_only_their_queries(spark, publish, output):
+    casts = [f"select sum(ship_country::BIGINT + {number}) from {ORDERS}" for number in range(16)]
+    faulty = [" union all ".join(casts), *casts[:4]]
+    *runs, (sound, rows) = run(spark, publish(*faulty, f"select count(*) from {ORDERS}"), output)
+    assert (sound.status, rows) == ("ok", [(2,)])
+    faults = [(outcome.status, outcome.error.split()[0]) for outcome, _ in runs]
+    assert faults == [("failed", "[CAST_INVALID_INPUT]")] * len(faulty)
+
+
 def test_a_query_cannot_reach_beyond_its_shares(spark, publish, output, tmp_path):
     spark.range(1).createOrReplaceGlobalTempView("private")
     spark.range(1).write.parquet(str(tmp_path / "private"))

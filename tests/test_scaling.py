@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boardwright import jobs
+from boardwright.operators import incremental
 from boardwright.operators.joins import lookup_join, since_first_day
 from boardwright.operators.ordered import sorted_slices
 from boardwright.plans.breakdowns import baskets
@@ -138,6 +139,17 @@ def written_plans(monkeypatch):
     return plans
 
 
+def test_a_larger_load_is_paired_in_more_tasks(spark, lopsided, written_plans, monkeypatch):
+    monkeypatch.setattr(incremental, "ENTRIES_PER_TASK", 1_000, raising=False)
+    tables = "sales_orders", "order_details"
+    for orders in (900, 9_300):
+        load = {name: lopsided[name].where(f"order_id < {orders}") for name in tables}
+        summary = jobs.refresh_revenue_summary(spark, load, cutoffs=())
+        assert summary.agg(F.sum("orders")).first()[0] == orders * 2 // 3 + 1
+    pairing = r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM"
+    assert re.findall(pairing, "".join(written_plans)) == ["2", "16"]
+
+
 def test_validation_shuffles_no_source_text(spark, sample, written_plans):
     jobs.validate_manifests(spark, sample)
     assert "max(raw_manifest" in written_plans[0] and "max(source" not in written_plans[0]
