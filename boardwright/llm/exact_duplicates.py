@@ -58,13 +58,16 @@ def mark_exact_duplicates(
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+
+    def hashed(content: Column) -> Column:
+        return F.coalesce(content_hash(content), F.lit(b"")).alias("hash")
+
     use_small_batches(docs.sparkSession)
     rows = docs.drop("keep_id", "group_size", "kept").select(
         F.struct("*").alias("row"), F.xxhash64(text_bytes()).alias("key")
     )
     content = normalize(text_bytes("row.text"))
-    hashed = F.coalesce(content_hash(content), F.lit(b"")).alias("hash")
-    hashes = materialize(rows.select("key", hashed))
+    hashes = materialize(rows.select("key", hashed(content)))
     repeated = hashes.groupBy("hash").count().where("count > 1").select("hash")
     # Later scans know a text by the cheap key. One that only shares a key forms a group of one.
     keys = lookup_join(hashes, repeated, ["hash"], "left_semi").select("key")
@@ -72,7 +75,8 @@ def mark_exact_duplicates(
 
     suspects = join_findings(rows, keys, "key", "left_semi", F.lit(_KEY_ROW_BYTES))
     number = F.monotonically_increasing_id().alias("number")
-    members = _follow_leaders(materialize(suspects.select("row", hashed, number)), content, keep)
+    suspects = materialize(suspects.select("row", content.alias("content"), number))
+    members = _follow_leaders(suspects.select("*", hashed(F.col("content"))), keep)
     sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
 
     alone = join_findings(rows, keys, "key", "left_anti", F.lit(_KEY_ROW_BYTES)).selectExpr(
@@ -84,7 +88,7 @@ def mark_exact_duplicates(
     return alone.union(grouped)
 
 
-def _follow_leaders(suspects: DataFrame, content: Column, keep: str) -> DataFrame:
+def _follow_leaders(suspects: DataFrame, keep: str) -> DataFrame:
     """Give each row the ``leader`` that has its bytes, and the leader's id as ``keep_id``.
 
     Rows that differ from the leader of their hash are collisions, and choose again among them.
@@ -94,16 +98,16 @@ def _follow_leaders(suspects: DataFrame, content: Column, keep: str) -> DataFram
     candidate = F.struct(nulls_lose(doc_id).alias("precedence"), doc_id, "number", "content")
     rounds = []
     while not rounds or not suspects.isEmpty():
-        rows = suspects.select("row", "hash", "number", content.alias("content"))
-        leaders = rows.groupBy("hash").agg(best(candidate).alias("best"))
+        leaders = suspects.groupBy("hash").agg(best(candidate).alias("best"))
         compared = materialize(
-            lookup_join(rows, leaders, ["hash"], "inner").selectExpr(
+            lookup_join(suspects, leaders, ["hash"], "inner").selectExpr(
                 "row",
                 "hash",
                 "number",
                 "best.number AS leader",
                 "best.doc_id AS keep_id",
                 "content = best.content AS is_copy",
+                "nullif(content, best.content) AS content",
             )
         )
         rounds.append(compared.where("is_copy"))

@@ -58,6 +58,15 @@ def test_no_text_passes_through_python(spark, monkeypatch):
     assert "md5" not in plan_of(steps[-1])
 
 
+def test_a_repeated_text_is_normalized_once_for_all_comparisons(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(
+        exact_duplicates, "materialize", lambda rows: steps.append(rows) or materialize(rows)
+    )
+    steps.append(mark_exact_duplicates(documents(spark, ROWS), ascii_lower))
+    assert sum("translate" in plan_of(step) for step in steps) == 2
+
+
 def test_only_a_to_z_are_lowered_in_any_bytes(spark):
     # Byte strings that are made up for the test; many are no valid UTF-8.
     contents = [b"", bytes(range(128)), bytes(range(256)), *(b"Q%cZ" % n for n in range(256))]
