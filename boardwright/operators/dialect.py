@@ -42,10 +42,18 @@ _FUNCTIONS = (
 ).split()
 _RENAMED_FUNCTIONS = {"unnest": "explode", "generate_series": "sequence"}
 _PERIODS = "'year' 'quarter' 'month' 'week' 'day' 'hour' 'minute'".split()
+_OWN_PLAN_WORDS = ["order by", *"limit offset over left right full union except intersect".split()]
 
 # Spark's own cast to an integer cuts a fraction off, and refuses it in text. Reports round it.
 _TYPES = {"bigint": "DECIMAL(38, 0) :: BIGINT", "varchar": "STRING", "double": "DOUBLE"}
 
+VIEW_NAME = "shared_[0-9a-f]{32}"
+
+
+def view_name(*table_key: Column | str) -> Column:
+    """The name under which statements read the table with this URL, schema and name."""
+    return F.concat(F.lit("shared_"), F.md5(F.concat_ws("/", *table_key)))
+
 
 def bind_to_views(queries: DataFrame) -> DataFrame:
     """Name each of the ``tables`` by a ``view`` that stands for its share, not the report's alias.
@@ -54,7 +62,7 @@ def bind_to_views(queries: DataFrame) -> DataFrame:
     """
 
     def view(table: Column) -> Column:
-        return F.concat(F.lit("shared_"), F.md5(F.concat_ws("/", *(table[k] for k in TABLE_KEY))))
+        return view_name(*(table[part] for part in TABLE_KEY))
 
     def bound(token: Column) -> Column:
         table = declared_table(F.lower(token))
@@ -67,20 +75,41 @@ def bind_to_views(queries: DataFrame) -> DataFrame:
 
 
 def spark_statements(queries: DataFrame) -> DataFrame:
-    """For each distinct bound query, Spark's ``statement`` and any first ``unsupported`` word."""
+    """For each distinct bound query, Spark's ``statement`` and any first ``unsupported`` word.
+
+    Unless it needs its ``own_plan``, one plan can answer it for many tables at once.
+    """
     offence = F.when(F.col("word") == ")", F.col("caller")).otherwise(F.col("token"))
     return (
         sql_words(queries)
-        .select("query_id", "place", _respelled().alias("text"), F.when(~_agrees(), offence))
-        .toDF("query_id", "place", "text", "offence")
+        .select("query_id", "place", _respelled(), F.when(~_agrees(), offence), _needs_own_plan())
+        .toDF("query_id", "place", "text", "offence", "own_plan")
         .groupBy("query_id")
         .agg(
             F.array_join(in_order(F.col("text")), " ").alias("statement"),
             F.get(in_order(F.col("offence")), 0).alias("unsupported"),
+            F.bool_or("own_plan").alias("own_plan"),
         )
     )
 
 
+def _needs_own_plan() -> Column:
+    """Whether a token asks for unnamed columns, an order, or what a lateral join does badly."""
+    word, before_a_table = F.col("word"), near(1, "kind") == "table"
+    is_star = (word == "*") & ~near(-1, "kind").isin("column", "constant") & (near(-1) != ")")
+    counts_rows = (near(-2) == "count") & (near(-1) == "(")
+    passes_on = (near(1) == "from") & (near(2, "kind") != "table") & (near(3) == ")")
+    opens_a_query = F.col("clause") != "select"
+    in_expression = ~F.col("caller").isin("", "(", "from", "join", "as")
+    return (
+        is_star & ~counts_rows & ~passes_on
+        | (word == "from") & opens_a_query & ~(before_a_table & (near(2) == "select"))
+        | (word == "select") & in_expression
+        | word.isin(_OWN_PLAN_WORDS)
+        | (F.col("kind") != "table") & word.rlike(VIEW_NAME)
+    )
+
+
 def _agrees() -> Column:
     """Whether a token is known to mean the same in both dialects."""
     word, kind, query = F.col("word"), F.col("kind"), Window.partitionBy("query_id")

@@ -4,15 +4,15 @@ Spark jobs extract the queries, check them, and bind their table names to shares
 each report uses. Reports that ask the same of the same data thus share one statement, which is
 planned and run once. Statements run in groups, several at a time, and each group is committed.
 A statement reads only the files that hold its tables, so other shares don't add to its cost.
+Those that ask the same of different small tables form a family, which has a single plan.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import reduce
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardwright.functions.money import zero_fill
-from boardwright.operators.dialect import bind_to_views, spark_statements
+from boardwright.operators.dialect import VIEW_NAME, bind_to_views, spark_statements, view_name
 from boardwright.operators.joins import lookup_join
 from boardwright.operators.report_sql import (
     QUERY_KEY,
@@ -35,6 +35,7 @@ from boardwright.operators.report_sql import (
     with_table_status,
 )
 from boardwright.sources.report_session import (
+    HOSTED_VIEW,
     RefusedStatement,
     ReportSession,
     SharedTable,
@@ -45,7 +46,7 @@ from boardwright.sources.store import TableStore
 from boardwright.sources.tables import Source, read_if_present, read_table, scan_registry
 from boardwright.sources.workspace import materialize
 
-# Statements that run as one Spark job, in which they share their common scans and shuffles.
+# Statements or families that run as one Spark job, in which they share common scans and shuffles.
 STATEMENTS_PER_JOB = 24
 CONCURRENT_JOBS = 6
 
@@ -55,6 +56,11 @@ HOSTED_ROWS_PER_FILE = 50_000
 # A statement over hosted tables with at most this many rows in all is the work of one task.
 SMALL_STATEMENT_ROWS = 200_000
 
+# A family is the work of one task too. For a very small one, separate plans are quicker.
+FAMILY_ROWS = 1_000_000
+LARGEST_FAMILY = 200
+SMALLEST_FAMILY = 4
+
 QUERY_RESULTS = "query_results"
 QUERY_RUNS = "query_runs"
 
@@ -66,6 +72,9 @@ _JSON_OPTIONS = (
     "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',"
     " 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 )
+_SPARK_ERRORS = PySparkException, Py4JJavaError
+
+_Planned = tuple[list[Row], DataFrame]
 
 
 def run_report_queries(
@@ -143,7 +152,8 @@ def ordered_by_table(share_rows: DataFrame) -> DataFrame:
     """
     ranges = with_lowered_names(share_rows).repartitionByRange(*TABLE_KEY, "row_id")
     in_order = ranges.sortWithinPartitions(*TABLE_KEY)
-    return materialize(in_order, maxRecordsPerFile=HOSTED_ROWS_PER_FILE)
+    named = in_order.withColumn(HOSTED_VIEW, view_name(*TABLE_KEY))
+    return materialize(named, maxRecordsPerFile=HOSTED_ROWS_PER_FILE)
 
 
 def _with_problems(
@@ -185,7 +195,8 @@ def _statements(
 ) -> DataFrame:
     """Distinct queries in Spark's dialect, with the :class:`SharedTable` of each that they read.
 
-    Those that are ``small`` come last, and those that read the same tables follow each other.
+    Those that are ``small`` come last. Those that differ in their tables only follow each other,
+    so a fault that they share spoils few groups.
     """
     extents = (
         hosted.select(*TABLE_KEY, F.input_file_name().alias("file"))
@@ -205,10 +216,57 @@ def _statements(
         .agg(
             F.sort_array(F.collect_set(F.struct(*SharedTable._fields))).alias("tables"),
             (all_hosted & (zero_fill(F.sum("rows")) <= SMALL_STATEMENT_ROWS)).alias("small"),
+            F.sum("rows").alias("rows"),
         )
     )
     statements = spark_statements(queries).join(attachments, "query_id", "left")
-    return materialize(statements.fillna({"small": False})).orderBy("small", "tables.view")
+    statements = materialize(statements.fillna({"small": False, "rows": 0}))
+    return _with_families(statements, hosted).orderBy("small", "template", "family", "tables.url")
+
+
+def _with_families(statements: DataFrame, hosted: DataFrame) -> DataFrame:
+    """Add the ``template``, a statement without its tables, and the ``family`` with one plan."""
+    text = F.col("statement")
+
+    def named_columns(view: Column) -> Column:
+        table = F.get(F.filter("tables", lambda table: table["view"] == view), 0)
+        return F.sort_array(F.filter(table["columns"], lambda name: F.lower(text).contains(name)))
+
+    def is_stored(table: Column) -> Column:
+        return F.forall(table["columns"], lambda name: name.isin(*map(str.lower, hosted.columns)))
+
+    named = F.to_json(F.transform(F.regexp_extract_all(text, F.lit(VIEW_NAME), 0), named_columns))
+    may_share = F.col("small") & ~F.col("own_plan") & F.forall("tables", is_stored)
+    # A table's alias matters only if some name is qualified.
+    mention = F.when(text.contains(" . "), VIEW_NAME).otherwise(rf"{VIEW_NAME}( AS `\w+`(?= ))?")
+    return statements.withColumns(
+        {
+            "template": F.sha2(F.to_json(F.split(text, mention)), 256),
+            "family": F.when(may_share, named).otherwise(F.col("query_id")),
+        }
+    )
+
+
+def _families(statements: Iterable[Row]) -> Iterator[list[Row]]:
+    """Sorted statements, divided into those that have one plan."""
+    for _key, alike in groupby(statements, lambda row: (row.template, row.family)):
+        for family in _portions(alike, LARGEST_FAMILY, lambda row: row.rows, FAMILY_ROWS):
+            yield from [family] if len(family) >= SMALLEST_FAMILY else ([row] for row in family)
+
+
+def _portions[T](
+    items: Iterable[T], most: int, weight: Callable[[T], int], heaviest: int
+) -> Iterator[list[T]]:
+    """Consecutive items, as many at a time as their number and their total weight allow."""
+    portion, total = [], 0
+    for item in items:
+        if portion and (len(portion) == most or total + weight(item) > heaviest):
+            yield portion
+            portion, total = [], 0
+        portion.append(item)
+        total += weight(item)
+    if portion:
+        yield portion
 
 
 def _run_groups(
@@ -218,7 +276,7 @@ def _run_groups(
     groups = (
         (sessions[small], group)
         for small, alike in groupby(statements, lambda statement: statement.small)
-        for group in batched(alike, STATEMENTS_PER_JOB)
+        for group in _portions(_families(alike), STATEMENTS_PER_JOB, len, 2 * LARGEST_FAMILY)
     )
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = deque()
@@ -229,43 +287,60 @@ def _run_groups(
         yield from (job.result() for job in running)
 
 
-def _run_group(session: ReportSession, statements: Sequence[Row]) -> DataFrame:
+def _run_group(session: ReportSession, families: Sequence[list[Row]]) -> DataFrame:
     """The written rows of some statements, and for each one further row with its status."""
-    planned, errors = {}, {}
-    for statement in statements:
-        try:
-            planned[statement.query_id] = _plan(session, statement)
-        except (PySparkException, RefusedStatement, UnsupportedStatement, LookupError) as error:
-            errors[statement.query_id] = error
+    outcomes = {row.query_id: _outcome(row.query_id, None) for rows in families for row in rows}
 
-    def written(ids: list[str]) -> list[DataFrame]:
-        """Run statements together. If one fails on the data, halve them until it stands alone."""
+    def planned(family: list[Row]) -> Iterator[_Planned]:
+        try:
+            rows = _plan(session, family)
+        except (*_SPARK_ERRORS, RefusedStatement, UnsupportedStatement, LookupError) as error:
+            yield from parted(family, error)
+        else:
+            yield family, rows
+
+    def parted(family: list[Row], error: Exception) -> Iterator[_Planned]:
+        """An error counts against a statement only once that has a plan of its own."""
+        if len(family) == 1:
+            outcomes[family[0].query_id] = _outcome(family[0].query_id, _statement_fault(error))
+        else:
+            for statement in family:
+                yield from planned([statement])
+
+    def written(plans: Sequence[_Planned]) -> list[DataFrame]:
+        """Run plans together. If one fails on the data, halve them until it stands alone."""
         try:
-            return [materialize(reduce(DataFrame.union, map(planned.get, ids)))] if ids else []
-        except (PySparkException, Py4JJavaError) as error:
-            fault = _statement_fault(error)
-            if len(ids) == 1:
-                errors[ids[0]] = fault
-                return []
-        return written(ids[: len(ids) // 2]) + written(ids[len(ids) // 2 :])
-
-    results = written(list(planned))
-    outcomes = pa.Table.from_pylist(
-        [_outcome(row.query_id, errors.get(row.query_id)) for row in statements],
+            return [materialize(_union([rows for _family, rows in plans]))]
+        except _SPARK_ERRORS as error:
+            fault = error
+        if len(plans) == 1:
+            return [rows for plan in parted(plans[0][0], fault) for rows in written([plan])]
+        return written(plans[: len(plans) // 2]) + written(plans[len(plans) // 2 :])
+
+    plans = (plan for family in families for plan in planned(family))
+    results = [rows for some in batched(plans, STATEMENTS_PER_JOB) for rows in written(some)]
+    statuses = pa.Table.from_pylist(
+        list(outcomes.values()),
         pa.schema(dict.fromkeys(("id", "status", "error"), pa.string())),
     )
-    marks = session.spark.createDataFrame(outcomes).selectExpr(
+    marks = session.spark.createDataFrame(statuses).selectExpr(
         "id AS statement_id", "bigint(NULL) AS row_order", "string(NULL) AS row", "status", "error"
     )
-    return reduce(DataFrame.union, results, marks.coalesce(1))
+    return _union([marks.coalesce(1), *results])
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """United by halves, since Spark analyses all that a union holds once more."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
 
 
-def _statement_fault(error: PySparkException | Py4JJavaError) -> PySparkException:
+def _statement_fault(error: Exception) -> Exception:
     """What a statement did wrong. Any other error, such as a lost executor, is raised again.
 
     If several stages fail at once, Spark wraps the first error in one that PySpark doesn't know.
     """
-    if isinstance(error, PySparkException):
+    if not isinstance(error, Py4JJavaError):
         return error
     cause = error.java_exception
     while (cause := cause.getCause()) is not None:
@@ -274,14 +349,21 @@ def _statement_fault(error: PySparkException | Py4JJavaError) -> PySparkExceptio
     raise error
 
 
-def _plan(session: ReportSession, statement: Row) -> DataFrame:
-    if statement.unsupported:
-        raise UnsupportedStatement(statement.unsupported)
-    tables = [SharedTable(*table) for table in statement.tables or ()]
-    return session.query(statement.statement, tables).selectExpr(
-        f"'{statement.query_id}' AS statement_id",
+def _plan(session: ReportSession, family: Sequence[Row]) -> DataFrame:
+    first = family[0]
+    if first.unsupported:
+        raise UnsupportedStatement(first.unsupported)
+    tables = [SharedTable(*table) for member in family for table in member.tables or ()]
+    ids = ", ".join(f"'{member.query_id}'" for member in family)
+    if len(family) == 1:
+        rows, own_id, row = session.query(first.statement, tables), ids, "struct(*)"
+    else:
+        rows = session.query_each([member.statement for member in family], tables)
+        own_id, row = f"array({ids})[number]", "row"
+    return rows.selectExpr(
+        f"{own_id} AS statement_id",
         "monotonically_increasing_id() AS row_order",
-        f"to_json(struct(*), {_JSON_OPTIONS}) AS row",
+        f"to_json({row}, {_JSON_OPTIONS}) AS row",
         "string(NULL) AS status",
         "string(NULL) AS error",
     )

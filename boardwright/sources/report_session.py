@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from threading import Lock
 from typing import NamedTuple
@@ -12,11 +13,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwright.operators.dialect import DATE_CODES, bind_to_views, spark_statements
+from boardwright.operators.dialect import DATE_CODES, VIEW_NAME, bind_to_views, spark_statements
 from boardwright.operators.report_sql import TABLE_KEY, with_tokens
 from boardwright.sources.shares import Share, read_shared
 from boardwright.sources.tables import Source
 
+# The column that tells under which view a hosted row is read.
+HOSTED_VIEW = "_view"
+
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
@@ -32,6 +36,10 @@ _SMALL_TABLE_SETTINGS = {
     "spark.sql.codegen.wholeStage": "false",
     # Otherwise queries that run together would all share one task.
     "spark.sql.unionOutputPartitioning": "false",
+    # The rows were counted, whereas Spark estimates a join as the product of its sides.
+    "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _SCRIPT = re.compile(r"^[ :+-]*'?ScriptTransformation\b", re.MULTILINE)
@@ -109,6 +117,33 @@ class ReportSession:
             raise UnsupportedStatement("an interval, such as a difference of dates, as a result")
         return result
 
+    def query_each(self, statements: Sequence[str], tables: Sequence[SharedTable]) -> DataFrame:
+        """Each ``row`` of many statements, with its statement's ``number``, from a single plan.
+
+        They must differ in their hosted tables only, which have the same of the columns that they
+        name, and none may need its ``own_plan``. Their text is joined laterally to their numbers.
+        """
+        by_view = {table.view: table for table in tables}
+        reads = [[by_view[view] for view in re.findall(VIEW_NAME, text)] for text in statements]
+        first = self.query(statements[0], reads[0])
+        # No statement can know this name, so none can reach the rows of another through it.
+        name = f"each_{uuid.uuid4().hex}"
+        places = (_numbered_rows(name, alike, statements[0]) for alike in zip(*reads))
+        body = re.sub(VIEW_NAME, lambda _view: next(places), statements[0])
+        files = sorted({file for table in tables for file in table.files})
+        self._hosted_in(files).coalesce(1).createTempView(name)
+        try:
+            result = self.spark.sql(
+                f"SELECT int({name}_wanted) AS number, struct(result.*) AS row"
+                f" FROM range(0, {len(statements)}, 1, 1) AS {name}_numbers({name}_wanted),"
+                f" LATERAL (SELECT /*+ COALESCE(1) */ * FROM ({body})) AS result"
+            )
+        finally:
+            self.spark.catalog.dropTempView(name)
+        if result.schema["row"].dataType.simpleString() != first.schema.simpleString():
+            raise UnsupportedStatement("other columns within a lateral join")
+        return result
+
     def _attach(self, table: SharedTable) -> list[str]:
         """Give a table its view unless it has it, and return its floating-point columns."""
         if table.view not in self._float_columns:
@@ -126,15 +161,16 @@ class ReportSession:
             return self._adopt(read_shared(self._parent, url, self._mounts[url], schema, name))
         if not columns:
             raise LookupError(f"{url} lists no columns for {schema}.{name}")
-        rows = self._hosted_rows
-        if files:
-            rows = self.spark.read.schema(rows.schema).parquet(*map(unquote, files))
-        elif files is not None:
-            rows = rows.limit(0)
+        rows = self._hosted_rows if files is None else self._hosted_in(files)
         is_own = (rows.url == url) & (rows.schema_name == schema) & (rows.table_name == name)
         own = rows.where(is_own).select(*columns)
         return own.coalesce(1) if self._small_tables else own
 
+    def _hosted_in(self, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return self._hosted_rows.limit(0)
+        return self.spark.read.schema(self._hosted_rows.schema).parquet(*map(unquote, files))
+
     def _adopt(self, rows: DataFrame) -> DataFrame:
         """Global views are the one way to hand a DataFrame from one session to another."""
         handover = f"handover_{uuid.uuid4().hex}"
@@ -154,6 +190,20 @@ class ReportSession:
         )
 
 
+def _numbered_rows(name: str, tables: Sequence[SharedTable], statement: str) -> str:
+    """A subquery for the table with the wanted number, with the columns that a statement names."""
+    numbers = defaultdict(list)
+    for number, table in enumerate(tables):
+        numbers[f"'{table.view}'"].append(f"{number}L")
+    readers = ", ".join(f"{view}, array({', '.join(own)})" for view, own in numbers.items())
+    named = [f"`{column}`" for column in tables[0].columns if column in statement.lower()]
+    return f"""(
+        SELECT {", ".join(named) or f"1 AS {name}_row"}
+        FROM (SELECT *, explode(map({readers})[{HOSTED_VIEW}]) AS {name}_reader
+              FROM {name} WHERE {HOSTED_VIEW} IN ({", ".join(numbers)}))
+        WHERE {name}_reader = {name}_wanted)"""
+
+
 def query_shares(spark: SparkSession, shares: Sequence[Share], sql: str) -> DataFrame:
     """The result of one report's query over ``shares``, for trying it out before publishing."""
     entries = (F.struct(F.lit(share.url), F.lit(share.alias)) for share in shares)
@@ -163,7 +213,7 @@ def query_shares(spark: SparkSession, shares: Sequence[Share], sql: str) -> Data
     tables = bound.first().tables
     if undeclared := [table["alias"] for table in tables if not table.declared]:
         raise LookupError(f"no share is declared under the alias {undeclared[0]!r}")
-    _id, statement, unsupported = spark_statements(bound).first()
+    _id, statement, unsupported, _own_plan = spark_statements(bound).first()
     if unsupported:
         raise UnsupportedStatement(unsupported)
     session = ReportSession(spark, {share.url: share.location for share in shares})
