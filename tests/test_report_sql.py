@@ -303,6 +303,85 @@ def test_a_query_reads_its_own_files_and_shuffles_only_if_large(spark, host, out
     assert ["Exchange" in plan for plan in plans] == [False, True]
 
 
+BRANCHES = {
+    "north": ("ref team units", [(1, "1", 5), (1, "2", None), (2, None, 7), (None, "1", 1)]),
+    "south": ("units ref team", [(1, "1", 2), (3, "3", 4), (3, "3", 4)]),
+    "east": ("team units ref", [(2, "no number", 1)]),
+    "west": ("ref units team", []),
+    "old": ("ref team", [(1, "4", 9)]),
+}
+
+
+def ask_every_branch(spark, publish, templates):
+    """Each template's query for every table, a source with them, and a DuckDB with the tables."""
+    names, share, key = list(BRANCHES), ("share:far", "main"), "url schema_name table_name".split()
+    full = [f'"far"."main"."{name}"' for name in names]
+    queries = [template.format(name, full[0]) for template in templates for name in full]
+    rows = [(*share, name, *row) for name in names for row in BRANCHES[name][1]]
+    listed = [(*share, name, *at) for name in names for at in enumerate(BRANCHES[name][0].split())]
+    database = duckdb.connect()
+    database.sql("ATTACH ':memory:' AS far")
+    database.sql("CREATE TABLE hosted (name TEXT, ref BIGINT, team TEXT, units BIGINT)")
+    database.executemany("INSERT INTO hosted VALUES (?, ?, ?, ?)", [row[2:] for row in rows])
+    for name, (columns, _rows) in BRANCHES.items():
+        own = f"SELECT {columns.replace(' ', ', ')} FROM hosted WHERE name = '{name}'"
+        database.sql(f'CREATE TABLE far.main."{name}" AS {own}')
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    source = {
+        "report_registry": read_table(spark, publish(*queries), "report_registry"),
+        "share_rows": spark.createDataFrame(numbered, ["row_id", *key, "ref", "team", "units"]),
+        "share_tables": spark.createDataFrame([(*share, name) for name in names], key),
+        "share_columns": spark.createDataFrame(listed, [*key, "position", "column_name"]),
+    }
+    return queries, source, database
+
+
+def test_the_same_question_to_many_tables_has_one_plan(spark, publish, output, monkeypatch):
+    shared, query_each = [], ReportSession.query_each
+    monkeypatch.setattr(
+        ReportSession, "query_each", lambda *call: shared.append(rows := query_each(*call)) or rows
+    )
+    together = [
+        "select t.team, sum(t.units) from {0} t group by all",
+        "select t.team, count(t.units) from {0} t join {0} u on u.ref = t.ref group by all",
+        "select b.team, avg(a.units) from {0} a join {1} b using (ref) group by 1",
+        "select count(*) from {0} a, {1} b",
+        "select 'all' as note, count(ref), coalesce(max(units), -1) from {0} where units > 4",
+        "select sum(units) from {0} having count(*) < 2",
+        "select count(*), avg(total) from (select team, sum(units) total from {0} group by 1) s",
+        "with x as (select distinct team, units * 2 as twice from {0}) select * from x",
+        "from {0} select ref, team",
+    ]
+    apart = [
+        "(select team, count(distinct ref) from {0} group by 1) union all (select 'none', 0)",
+        "select * from {0}",
+        "select count(*) from (from {0} union from {0})",
+        "select a.ref, b.units from {1} a left join {0} b using (ref)",
+        "select ref from {0} order by 1 desc limit 1",
+    ]
+    queries, source, database = ask_every_branch(spark, publish, together + apart)
+    for sql, (outcome, rows) in zip(queries, run(spark, source, output), strict=True):
+        try:
+            expected = database.sql(sql).fetchall()
+        except duckdb.Error:
+            assert outcome.status == "failed", sql
+        else:
+            assert (outcome.error, outcome.result_rows) == (None, len(expected)), sql
+            assert_same_rows(as_numbers(rows), as_numbers(expected))
+    assert len(shared) == len(together) and all(rows.collect() for rows in shared)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in shared]
+    assert [rows.dtypes for rows, plan in zip(shared, plans) if "Exchange hash" in plan] == []
+
+
+def test_a_bad_value_in_one_table_spares_the_same_query_of_others(spark, publish, output):
+    cast = "select sum(team::BIGINT) from {0}"
+    _queries, source, _database = ask_every_branch(spark, publish, [cast])
+    source["studio_reports"] = source.pop("report_registry")
+    runs = run(spark, source, output, jobs.run_studio_queries)
+    assert [rows for _, rows in runs] == [[(4,)], [(7,)], [], [(None,)], [(4,)]]
+    assert [outcome.status for outcome, _ in runs] == ["ok", "ok", "failed", "ok", "ok"]
+
+
 def test_only_what_can_run_is_bound_and_given_its_columns(spark, host, output, monkeypatch):
     made = {}
     for name in ("bind_to_views", "offered_columns"):
