@@ -3,6 +3,7 @@
 import json
 
 from boardwright import jobs
+from boardwright.sources.report_session import ReportSession
 from boardwright.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import DECLARATION, RESOURCES, folder, line, manifest, report, report_id
@@ -134,3 +135,31 @@ def test_previews_are_compared_with_live_reports_by_their_rows(spark, make_sourc
             ("move", 4, "same_rows", 3, 3),
         ],
     )
+
+
+def test_previews_that_read_other_tables_share_a_plan(spark, make_source, monkeypatch):
+    planned, query = [], ReportSession.query
+    monkeypatch.setattr(ReportSession, "query", lambda *call: planned.append(call) or query(*call))
+    units = {"live": [1, 2], "copy": [2, 1], "more": [1, 2, 2], "edit": [1, 3]}
+
+    def published(number, name):
+        title = f"A:{name} (Preview)" if number else "A"
+        content = f'useRows(`select units from "far"."main"."{name}"`)'
+        return report(number, title, content, resources=[{"url": "far", "alias": "far"}])
+
+    registry = make_source(report_registry=[published(*entry) for entry in enumerate(units)])
+    key = ["url", "schema_name", "table_name"]
+    rows = [("far", "main", name, value) for name in units for value in units[name]]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    tables = spark.createDataFrame([("far", "main", name) for name in units], key)
+    source = {
+        "report_registry": read_table(spark, registry, "report_registry"),
+        "share_rows": spark.createDataFrame(numbered, ["row_id", *key, "units"]),
+        "share_tables": tables,
+        "share_columns": tables.selectExpr("*", "'units' AS column_name", "1 AS position"),
+    }
+    assert_same_rows(
+        jobs.preview_result_changes(spark, source).select("branch", "change", "preview_rows"),
+        [("copy", "same_rows", 2), ("more", "other_rows", 3), ("edit", "other_rows", 2)],
+    )
+    assert len(planned) == 1
