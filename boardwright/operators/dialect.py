@@ -101,10 +101,13 @@ def _needs_own_plan() -> Column:
     passes_on = (near(1) == "from") & (near(2, "kind") != "table") & (near(3) == ")")
     opens_a_query = F.col("clause") != "select"
     in_expression = ~F.col("caller").isin("", "(", "from", "join", "as")
+    is_grouped = F.bool_or(word == "group by").over(Window.partitionBy("query_id", "level"))
+    joins = F.count_if(F.col("kind") == "table").over(Window.partitionBy("query_id")) > 1
     return (
         is_star & ~counts_rows & ~passes_on
         | (word == "from") & opens_a_query & ~(before_a_table & (near(2) == "select"))
         | (word == "select") & in_expression
+        | word.isin("avg", "count", "max", "min", "sum") & joins & ~is_grouped
         | word.isin(_OWN_PLAN_WORDS)
         | (F.col("kind") != "table") & word.rlike(VIEW_NAME)
     )
