@@ -55,7 +55,11 @@ def offered_columns(share_columns: DataFrame) -> DataFrame:
 
 
 def with_table_status(tables: DataFrame, share_tables: DataFrame) -> DataFrame:
-    """Add the ``status`` of tables that are described by the fields of ``declared_table``."""
+    """Add the ``status`` of tables that are described by the fields of ``declared_table``.
+
+    The list of tables is never broadcast. Its files are so well compressed that Spark takes it for
+    small long after it has outgrown memory.
+    """
     offered = offered_tables(share_tables).withColumn("table_exists", F.lit(True))
     shares = share_tables.select("url").distinct().withColumn("share_exists", F.lit(True))
     status = (
@@ -65,7 +69,8 @@ def with_table_status(tables: DataFrame, share_tables: DataFrame) -> DataFrame:
         .otherwise("undeclared_alias")
     )
     return (
-        lookup_join(lookup_join(tables, shares, ["url"]), offered, TABLE_KEY)
+        lookup_join(tables, shares.hint("merge"), ["url"])
+        .transform(lookup_join, offered.hint("merge"), TABLE_KEY)
         .withColumn("status", status)
         .drop("declared", "share_exists", "table_exists")
     )

@@ -9,9 +9,8 @@ Those that ask the same of different small tables form a family, which has a sin
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from contextvars import copy_context
 from itertools import batched, groupby
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, UnknownException
 from pyspark.errors.exceptions.captured import convert_exception
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -272,19 +271,20 @@ def _portions[T](
 def _run_groups(
     sessions: Mapping[bool, ReportSession], statements: Iterable[Row]
 ) -> Iterator[DataFrame]:
-    """The results of one group after another. Only the groups that are running are in memory."""
+    """The results of each group once it ends. Only the groups that are running are in memory."""
     groups = (
         (sessions[small], group)
         for small, alike in groupby(statements, lambda statement: statement.small)
         for group in _portions(_families(alike), STATEMENTS_PER_JOB, len, 2 * LARGEST_FAMILY)
     )
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = deque()
+        running = set()
         for session, group in groups:
-            running.append(pool.submit(copy_context().run, _run_group, session, group))
+            running.add(pool.submit(copy_context().run, _run_group, session, group))
             if len(running) > CONCURRENT_JOBS:
-                yield running.popleft().result()
-        yield from (job.result() for job in running)
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (job.result() for job in ended)
+        yield from (job.result() for job in as_completed(running))
 
 
 def _run_group(session: ReportSession, families: Sequence[list[Row]]) -> DataFrame:

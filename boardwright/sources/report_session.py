@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from threading import Lock
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -21,6 +22,9 @@ from boardwright.sources.tables import Source
 # The column that tells under which view a hosted row is read.
 HOSTED_VIEW = "_view"
 
+# A view holds a listing of its files and a copy of all settings, so only this many are kept idle.
+IDLE_VIEWS = 200
+
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
@@ -88,6 +92,7 @@ class ReportSession:
         self._mounts = mounts
         self._small_tables = small_tables
         self._float_columns: dict[str, list[str]] = {}
+        self._readers: Counter[str] = Counter()
         self._attaching = Lock()
         self.spark = parent.newSession()
         tuning = _SMALL_TABLE_SETTINGS if small_tables else {}
@@ -108,11 +113,11 @@ class ReportSession:
             may_be_own = re.fullmatch(r"(?i)(?!shared_\w{32})\w+", name)
             if not may_be_own or self.spark.catalog.tableExists(name):
                 raise RefusedStatement(f"{name.replace(', ', '.')} is in no declared share")
-        for table in tables:
-            for column in self._attach(table):
+        with self._attached(tables) as float_columns:
+            for column in float_columns:
                 if _CONVERSION.search(statement) and column.lower() in statement.lower():
                     raise UnsupportedStatement(f"a cast beside the floating-point column {column}")
-        result = self.spark.sql(statement)
+            result = self.spark.sql(statement)
         if any("interval" in kind for _name, kind in result.dtypes):
             raise UnsupportedStatement("an interval, such as a difference of dates, as a result")
         return result
@@ -144,6 +149,22 @@ class ReportSession:
             raise UnsupportedStatement("other columns within a lateral join")
         return result
 
+    @contextmanager
+    def _attached(self, tables: Sequence[SharedTable]) -> Iterator[list[str]]:
+        """Keep the tables' views for the block, which gets their floating-point columns."""
+        views = Counter(table.view for table in tables)
+        with self._attaching:
+            self._readers += views
+        try:
+            yield [column for table in tables for column in self._attach(table)]
+        finally:
+            with self._attaching:
+                self._readers -= views
+                idle = [view for view in reversed(self._float_columns) if view not in self._readers]
+                for view in idle[IDLE_VIEWS:]:
+                    self.spark.catalog.dropTempView(view)
+                    del self._float_columns[view]
+
     def _attach(self, table: SharedTable) -> list[str]:
         """Give a table its view unless it has it, and return its floating-point columns."""
         if table.view not in self._float_columns:
@@ -164,7 +185,8 @@ class ReportSession:
         rows = self._hosted_rows if files is None else self._hosted_in(files)
         is_own = (rows.url == url) & (rows.schema_name == schema) & (rows.table_name == name)
         own = rows.where(is_own).select(*columns)
-        return own.coalesce(1) if self._small_tables else own
+        # Judging by a few columns of compressed files, Spark would broadcast millions of rows.
+        return own.coalesce(1) if self._small_tables else own.hint("merge")
 
     def _hosted_in(self, files: Sequence[str]) -> DataFrame:
         if not files:

@@ -9,9 +9,10 @@ import pytest
 
 from boardwright import jobs
 from boardwright.functions.report_sql import embedded_queries
-from boardwright.operators.report_sql import report_queries
+from boardwright.operators.report_sql import report_queries, with_table_status
 from boardwright.plans.lineage import execution
 from boardwright.plans.lineage.execution import ordered_by_table, stored_rows
+from boardwright.sources import report_session
 from boardwright.sources.report_session import (
     RefusedStatement,
     ReportSession,
@@ -303,6 +304,36 @@ def test_a_query_reads_its_own_files_and_shuffles_only_if_large(spark, host, out
     assert ["Exchange" in plan for plan in plans] == [False, True]
 
 
+def test_the_list_of_shared_tables_is_not_broadcast(spark, publish):
+    names = [(SALES, "sales_orders"), (SALES, "visits"), ("share:gone", "visits")]
+    named = spark.createDataFrame(names, ["url", "table_name"])
+    tables = named.selectExpr("*", "'main' AS schema_name", "true AS declared")
+    judged = with_table_status(tables, read_table(spark, publish(), "share_tables"))
+    statuses = {(row.url, row.table_name): row.status for row in judged.collect()}
+    assert statuses == dict(zip(names, ["ok", "unknown_table", "unknown_share"]))
+    assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_hosted_table_is_not_broadcast(spark, host):
+    session = ReportSession(spark, {}, ordered_by_table(host()["share_rows"]))
+    large = SharedTable("large", "share:far", "main", "large", ["ref"])
+    for pairing in ("join large b using (ref)", "where ref in (select ref from large)"):
+        pairs = session.query(f"select count(*) from large a {pairing}", [large])
+        assert rows_of(pairs) == [(2000,)]
+        assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_session_keeps_few_views_however_many_tables_it_reads(spark, host, monkeypatch):
+    monkeypatch.setattr(report_session, "IDLE_VIEWS", 1, raising=False)
+    session = ReportSession(spark, {}, host()["share_rows"], small_tables=True)
+    counts = []
+    for names in (("t1", "t2"), ("t3", "t4"), ("t5", "t1")):
+        tables = [SharedTable(name, "share:far", "main", name, ["ref"]) for name in names]
+        counts.append(session.query(f"select count(*) from {', '.join(names)}", tables))
+    assert sum(view.isTemporary for view in session.spark.catalog.listTables()) == 1
+    assert [rows_of(count) for count in counts] == [[(10_000,)]] * 3
+
+
 BRANCHES = {
     "north": ("ref team units", [(1, "1", 5), (1, "2", None), (2, None, 7), (None, "1", 1)]),
     "south": ("units ref team", [(1, "1", 2), (3, "3", 4), (3, "3", 4)]),
