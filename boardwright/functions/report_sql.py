@@ -22,6 +22,10 @@ _CALL = (
 )
 # A stray backtick must not pair up with the one that opens a query.
 _OTHER_TEMPLATE = rf"`(?:(?!{QUERY_CALL}\s*\(\s*`)(?:[^`\\]|\\[\s\S]))*+`"
+# Testing one character first spares most places in a source the trial of every alternative.
+_CALL_OR_TEXT = (
+    rf"""(?=[{QUERY_CALL[0]}/"'`])(?:({_CALL})|{_COMMENT}|{_STRING}|{_OTHER_TEMPLATE})"""
+)
 _TEXT_OR_ESCAPE = r"[^\\]++|(?:\\u\p{XDigit}{4}|\\x\p{XDigit}{2})++|\\[\s\S]"
 
 _UNIT = r"(?:year|month|day|hour|minute|second)s?\b"
@@ -48,15 +52,15 @@ def embedded_queries(source: Column | str) -> Column:
 
     What only looks like a call, in a comment or a string, is none.
     """
-    calls = _find_all(source, f"({_CALL})|{_COMMENT}|{_STRING}|{_OTHER_TEMPLATE}", 1)
+    calls = _find_all(source, _CALL_OR_TEXT, 1)
     literals = F.transform(F.array_remove(calls, ""), lambda call: F.regexp_extract(call, _CALL, 1))
     return F.transform(literals, lambda literal: F.when(literal != "", _unquoted(literal)))
 
 
 def sql_tokens(sql: Column | str) -> Column:
     """A query's names, literals, fixed phrases and symbols, without comments and a final ``;``."""
-    found = _find_all(sql, "(?i)" + "|".join(_SQL_TOKENS))
-    tokens = F.filter(found, lambda token: ~token.rlike(r"\A(--|/\*)"))
+    found = _find_all(sql, rf"(?i)(?=\S)(?:{'|'.join(_SQL_TOKENS)})")
+    tokens = F.filter(found, lambda token: ~token.startswith("--") & ~token.startswith("/*"))
 
     def without_ending(whole: Column) -> Column:
         is_ended = F.try_element_at(whole, F.lit(-1)).eqNullSafe(";")
@@ -67,7 +71,7 @@ def sql_tokens(sql: Column | str) -> Column:
 
 def is_table_name(token: Column) -> Column:
     """Whether one of the :func:`sql_tokens` is an ``"alias"."schema"."table"``."""
-    return token.rlike(rf"\A{TABLE_NAME}\z")
+    return token.startswith('"') & token.rlike(rf"\A{TABLE_NAME}\z")
 
 
 def table_names(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwright.functions.report_sql import (
@@ -39,7 +39,13 @@ def with_tokens(queries: DataFrame) -> DataFrame:
 
 def with_lowered_names(rows: DataFrame) -> DataFrame:
     """Rows about shared tables, with the schema and table in lower case."""
-    return rows.withColumns({name: ascii_lower(name) for name in ("schema_name", "table_name")})
+
+    def lowered(name: str) -> Column:
+        """For a name that is all ASCII, ``lower`` gives the same and is much quicker."""
+        is_ascii = F.octet_length(name) == F.length(name)
+        return F.when(is_ascii, F.lower(name)).otherwise(ascii_lower(name))
+
+    return rows.withColumns({name: lowered(name) for name in ("schema_name", "table_name")})
 
 
 def offered_tables(share_tables: DataFrame) -> DataFrame:

@@ -113,10 +113,10 @@ def run_queries(
     """Run the queries of ``reports``, store their results and runs, and return the runs."""
     spark = store.spark
     mounts = {SALES_SHARE_URL: source} if mounts is None else mounts
-    hosted = ordered_by_table(read_if_present(spark, source, "share_rows"))
+    share_rows = read_if_present(spark, source, "share_rows")
     found = materialize(report_queries(reports).drop("sql"))
     share_tables = read_table(spark, source, "share_tables")
-    queries = materialize(_bind_runnable(_with_problems(found, share_tables, mounts, hosted)))
+    queries = materialize(_bind_runnable(_with_problems(found, share_tables, mounts, share_rows)))
 
     if not store.progress.get("running_queries"):
         with store.transaction(running_queries=True) as pending:
@@ -125,8 +125,11 @@ def run_queries(
     finished = store.read(QUERY_RESULTS).dropna(subset="status").selectExpr("statement_id query_id")
     waiting = queries.where("problem IS NULL").select("query_id", "tokens", "tables")
     waiting = waiting.dropDuplicates(["query_id"]).join(finished, "query_id", "left_anti")
-    share_columns = read_if_present(spark, source, "share_columns")
-    statements = _statements(materialize(waiting), share_columns, mounts, hosted)
+    waiting = materialize(waiting)
+    in_use = materialize(waiting.select(F.inline("tables")).select(TABLE_KEY).distinct())
+    hosted = ordered_by_table(_of_tables(share_rows, in_use))
+    share_columns = _of_tables(read_if_present(spark, source, "share_columns"), in_use)
+    statements = _statements(waiting, share_columns, mounts, hosted)
     sessions = {small: ReportSession(spark, mounts, hosted, small) for small in (False, True)}
     for results in _run_groups(sessions, statements.toLocalIterator()):
         with store.transaction() as pending:
@@ -155,12 +158,17 @@ def ordered_by_table(share_rows: DataFrame) -> DataFrame:
     return materialize(named, maxRecordsPerFile=HOSTED_ROWS_PER_FILE)
 
 
+def _of_tables(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The rows that belong to some shared tables, whatever the case of their names."""
+    return with_lowered_names(rows).join(tables, TABLE_KEY, "left_semi")
+
+
 def _with_problems(
     queries: DataFrame, share_tables: DataFrame, mounts: Mapping[str, Source], hosted: DataFrame
 ) -> DataFrame:
     """Add the ``problem`` of each query that can't run. A fault goes before an unmounted share."""
     mentions = queries.select(*QUERY_KEY, F.posexplode("tables").alias("place", "table"))
-    hosts = hosted.select("url").distinct().withColumn("is_hosted", F.lit(True))
+    hosts = materialize(hosted.select("url").distinct()).withColumn("is_hosted", F.lit(True))
     exists = F.col("status") == "ok"
     problem = F.struct(
         F.when(exists, "share_not_mounted").otherwise(F.col("status")).alias("status"),
@@ -205,10 +213,9 @@ def _statements(
         .agg(F.sort_array(F.collect_list("file")).alias("files"), F.sum("count").alias("rows"))
     )
     tables = queries.select("query_id", F.inline("tables"))
-    in_use = share_columns.join(materialize(tables.select("url").distinct()), "url", "left_semi")
     all_hosted = ~F.bool_or(F.col("url").isin(list(mounts)))
     attachments = (
-        lookup_join(tables, offered_columns(in_use), TABLE_KEY)
+        lookup_join(tables, offered_columns(share_columns), TABLE_KEY)
         .transform(lookup_join, extents, TABLE_KEY)
         .withColumn("files", F.coalesce("files", F.array()))
         .groupBy("query_id")

@@ -3,6 +3,7 @@
 import json
 
 from boardwright import jobs
+from boardwright.plans.lineage import execution
 from boardwright.sources.report_session import ReportSession
 from boardwright.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
@@ -163,3 +164,29 @@ def test_previews_that_read_other_tables_share_a_plan(spark, make_source, monkey
         [("copy", "same_rows", 2), ("more", "other_rows", 3), ("edit", "other_rows", 2)],
     )
     assert len(planned) == 1
+
+
+def test_only_the_tables_that_previews_compare_are_rewritten(spark, make_source, monkeypatch):
+    rewritten, order = [], execution.ordered_by_table
+    monkeypatch.setattr(
+        execution, "ordered_by_table", lambda rows: rewritten.append(rows) or order(rows)
+    )
+    titles = {"Live": "A", "Edit": "A:edit (Preview)", "Other": "B"}
+    resources = [{"url": "far", "alias": "far"}]
+    reports = [
+        report(number, title, f'useRows(`from "far"."main"."{name}"`)', resources=resources)
+        for number, (name, title) in enumerate(titles.items())
+    ]
+    key = ["url", "schema_name", "table_name"]
+    rows = [(number, "far", "main", name, number) for number, name in enumerate(titles)]
+    hosted = spark.createDataFrame(rows, ["row_id", *key, "units"])
+    registry = make_source(report_registry=reports)
+    source = {
+        "report_registry": read_table(spark, registry, "report_registry"),
+        "share_rows": hosted,
+        "share_tables": hosted.select(key),
+        "share_columns": hosted.selectExpr(*key, "'units' AS column_name", "1 AS position"),
+    }
+    changes = jobs.preview_result_changes(spark, source)
+    assert rows_of(changes.select("change", "preview_rows", "live_rows")) == [("other_rows", 1, 1)]
+    assert_same_rows(rewritten[0].select("row_id"), [(0,), (1,)])

@@ -9,7 +9,7 @@ import pytest
 
 from boardwright import jobs
 from boardwright.functions.report_sql import embedded_queries
-from boardwright.operators.report_sql import report_queries, with_table_status
+from boardwright.operators.report_sql import report_queries, with_lowered_names, with_table_status
 from boardwright.plans.lineage import execution
 from boardwright.plans.lineage.execution import ordered_by_table, stored_rows
 from boardwright.sources import report_session
@@ -427,6 +427,11 @@ def test_only_what_can_run_is_bound_and_given_its_columns(spark, host, output, m
     assert rows_of(columns.select("url").distinct()) == [("share:far",)]
 
 
+def test_only_ascii_letters_of_table_names_are_lowered(spark):
+    names = spark.createDataFrame([("Main", "ÉTÉS"), (None, "")], ["schema_name", "table_name"])
+    assert rows_of(with_lowered_names(names)) == [("main", "ÉtÉs"), (None, "")]
+
+
 def test_each_fault_stays_with_its_query_and_equal_queries_run_once(spark, publish, output):
     expected = {
         f"select count(*) from {ORDERS}": "ok",
