@@ -11,6 +11,7 @@ from boardwright.functions.money import zero_fill
 from boardwright.operators.joins import in_key_range, matching_rows, null_safe_join
 from boardwright.operators.sales import order_copies, revenue_by
 from boardwright.sources.store import Transaction
+from boardwright.sources.task_sizes import in_bounded_tasks
 
 ORDER_LEDGER = "order_ledger"
 
@@ -56,24 +57,37 @@ def add_to_totals(
 
 
 def merge_into_summary(
-    pending: Transaction, table: str, orders: DataFrame, lines: DataFrame, keys: Sequence[str]
+    pending: Transaction,
+    table: str,
+    orders: DataFrame,
+    lines: DataFrame,
+    keys: Sequence[str],
+    load_rows: int | None = None,
 ) -> None:
     """Fold new orders and lines into ``lines``, ``orders`` and ``revenue`` by order ``keys``.
 
     An order and its lines may come in different loads, either one first. So a ledger keeps what
     each load brought for each order id, and only the ids of the new load are paired anew.
+
+    ``load_rows``, about how many orders and lines there are, sizes the tasks and saves a count.
     """
+    if load_rows is None:
+        load_rows = orders.select("order_id").union(lines.select("order_id")).count()
     entries = order_copies(orders, keys).unionByName(
         revenue_by(lines, ["order_id"]), allowMissingColumns=True
     )
     earlier = pending.read(ORDER_LEDGER) if ORDER_LEDGER in pending else None
+    entries = in_bounded_tasks(entries, load_rows)
     new = pending.append(ORDER_LEDGER, entries.where(F.col("order_id").isNotNull()))
     history = new.withColumn("is_old", F.lit(False))
     if earlier is not None:
         touched = matching_rows(earlier, new, "order_id")
         history = history.unionByName(touched.withColumn("is_old", F.lit(True)))
-    by_order = history.repartition(new.count() // ENTRIES_PER_TASK + 1, "order_id")
-    add_to_totals(pending, table, _summary_increments(by_order, keys), keys)
+    added = new.count()
+    by_order = history.repartition(added // ENTRIES_PER_TASK + 1, "order_id")
+    searched = 0 if earlier is None else earlier.count()
+    increments = in_bounded_tasks(_summary_increments(by_order, keys), searched + added)
+    add_to_totals(pending, table, increments, keys)
 
 
 def _summary_increments(history: DataFrame, keys: Sequence[str]) -> DataFrame:

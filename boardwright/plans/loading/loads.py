@@ -54,6 +54,7 @@ class Feed:
             F.count_if(arrived < moment_literal(self._mark[0])),
         ).first()
         self._extents = dict(zip(stops, extents))
+        self._passed_rows = self._older_rows
 
     def was_backdated(self) -> bool:
         """Whether rows have appeared that are older than the newest one taken."""
@@ -66,12 +67,17 @@ class Feed:
             return not self._stragglers().isEmpty()
         return newest is not None and newest > taken_until
 
+    def most_rows_before(self, stop: datetime) -> int:
+        """An upper bound of the number of rows before one of the ``stops`` that are to be taken."""
+        return max(self._extents[stop][1] - self._passed_rows, 0)
+
     def take(self, pending: Transaction, stop: datetime) -> DataFrame:
         """The rows before ``stop`` that were not taken yet. With the commit, they are."""
         newest, count = self._extents[stop]
         if newest is None or newest < self._mark[0]:
             return self._rows.limit(0)
         older = count - pending.replace(f"newest_{self._name}", self._rows_at(newest)).count()
+        self._passed_rows = older
         marks = pending.progress.get(MARKS, {})
         pending.progress[MARKS] = {**marks, self._name: [newest.isoformat(), older]}
         later = Load(self._mark[0] + timedelta.resolution, stop).rows_of(self._rows)

@@ -81,10 +81,11 @@ def refresh_revenue_summary(
     for stop in stops:
         if _SUMMARY in store and not any(feed.has_rows_before(stop) for feed in feeds):
             continue
+        load_rows = sum(feed.most_rows_before(stop) for feed in feeds)
         with store.transaction() as pending:
             orders, lines = (feed.take(pending, stop) for feed in feeds)
             dated = orders.select("*", order_month())
-            merge_into_summary(pending, _SUMMARY, dated, lines, SUMMARY_KEYS)
+            merge_into_summary(pending, _SUMMARY, dated, lines, SUMMARY_KEYS, load_rows)
             done = pending.progress.get("loads", [])
             pending.progress["loads"] = [*done, pending.progress.get(MARKS, {})]
     return store.read(_SUMMARY).select(*SUMMARY_KEYS, "lines", "orders", as_double("revenue"))

@@ -18,6 +18,7 @@ from boardwright.operators.dialect import DATE_CODES, VIEW_NAME, bind_to_views,
 from boardwright.operators.report_sql import TABLE_KEY, with_tokens
 from boardwright.sources.shares import Share, read_shared
 from boardwright.sources.tables import Source
+from boardwright.sources.task_sizes import hand_over, session_like
 
 # The column that tells under which view a hosted row is read.
 HOSTED_VIEW = "_view"
@@ -94,13 +95,10 @@ class ReportSession:
         self._float_columns: dict[str, list[str]] = {}
         self._readers: Counter[str] = Counter()
         self._attaching = Lock()
-        self.spark = parent.newSession()
         tuning = _SMALL_TABLE_SETTINGS if small_tables else {}
-        for key, value in {**parent.conf.getAll, **_SETTINGS, **tuning}.items():
-            if self.spark.conf.isModifiable(key):
-                self.spark.conf.set(key, value)
+        self.spark = session_like(parent, {**_SETTINGS, **tuning})
         self._parser = self.spark._jsparkSession.sessionState().sqlParser()
-        self._hosted_rows = None if hosted_rows is None else self._adopt(hosted_rows)
+        self._hosted_rows = None if hosted_rows is None else hand_over(hosted_rows, self.spark)
         self._define_strftime()
 
     def query(self, statement: str, tables: Sequence[SharedTable]) -> DataFrame:
@@ -179,7 +177,8 @@ class ReportSession:
     def _rows_of(self, table: SharedTable) -> DataFrame:
         _view, url, schema, name, columns, files = table
         if url in self._mounts:
-            return self._adopt(read_shared(self._parent, url, self._mounts[url], schema, name))
+            mounted = read_shared(self._parent, url, self._mounts[url], schema, name)
+            return hand_over(mounted, self.spark)
         if not columns:
             raise LookupError(f"{url} lists no columns for {schema}.{name}")
         rows = self._hosted_rows if files is None else self._hosted_in(files)
@@ -193,15 +192,6 @@ class ReportSession:
             return self._hosted_rows.limit(0)
         return self.spark.read.schema(self._hosted_rows.schema).parquet(*map(unquote, files))
 
-    def _adopt(self, rows: DataFrame) -> DataFrame:
-        """Global views are the one way to hand a DataFrame from one session to another."""
-        handover = f"handover_{uuid.uuid4().hex}"
-        rows.createGlobalTempView(handover)
-        database = self.spark.conf.get("spark.sql.globalTempDatabase")
-        adopted = self.spark.table(f"{database}.{handover}")
-        self.spark.catalog.dropGlobalTempView(handover)
-        return adopted
-
     def _define_strftime(self) -> None:
         body = "pattern"
         for code, pattern in DATE_CODES.items():

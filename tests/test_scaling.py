@@ -12,6 +12,8 @@ from boardwright.operators.joins import lookup_join, since_first_day
 from boardwright.operators.ordered import sorted_slices
 from boardwright.plans.breakdowns import baskets
 from boardwright.plans.estimates import sketches
+from boardwright.sources import task_sizes
+from boardwright.sources.store import TableStore
 from boardwright.sources.tables import read_table
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 
@@ -150,6 +152,20 @@ def test_a_larger_load_is_paired_in_more_tasks(spark, lopsided, written_plans, m
     assert re.findall(pairing, "".join(written_plans)) == ["2", "16"]
 
 
+def test_a_large_load_enters_the_ledger_in_small_tasks(spark, lopsided, output, monkeypatch):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 5_000)
+    early = F.expr("loaded_at - make_interval(0, 0, 0, int(order_id % 2))")
+    lopsided["sales_orders"] = lopsided["sales_orders"].withColumn("loaded_at", early)
+    own_settings = spark.conf.getAll
+    summary = jobs.refresh_revenue_summary(spark, lopsided, output)
+    totals = summary.agg(F.sum("lines"), F.sum("orders"), F.sum("revenue"))
+    assert rows_of(totals) == [(120_000, 80_001, sum(range(120_000)))]
+    ledger = TableStore(spark, output).read(incremental.ORDER_LEDGER)
+    files = ledger.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert files.agg(F.max("count")).first()[0] <= 5_000
+    assert spark.conf.getAll == own_settings
+
+
 def test_validation_shuffles_no_source_text(spark, sample, written_plans):
     jobs.validate_manifests(spark, sample)
     assert "max(raw_manifest" in written_plans[0] and "max(source" not in written_plans[0]
