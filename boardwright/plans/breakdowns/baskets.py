product_pairs: count pairs in tasks sized by their number

Symptom: The tasks that count product pairs held more as the order lines grew, until they spilled to disk.
Evidence: On 5.0 million lines, six tasks sized by basket bytes held up to 336 MB each and shuffled 18.8 million counted pairs, of which 314,437 were frequent.
Fix: Baskets are built in tasks sized by lines. Each product's list of partners then goes to one of a number of tasks that grows with the pairs, where rare pairs are dropped; popular products are split over several tasks. Results are unchanged.
Effect: at 1 GB of input CPU 949 -> 715 s, shuffle 2.25 -> 2.39 GB, spill 1.34 -> 0.00 GB, read 0.77 -> 1.17 GB, longest task 40 -> 5 s, peak JVM execution memory of a task 805 -> 285 MB; at 6 GB of input CPU 4031 -> 3238 s, shuffle 14.00 -> 17.40 GB, spill 8.91 -> 0.00 GB, read 4.74 -> 6.61 GB, longest task 177 -> 10 s, peak JVM execution memory of a task 2986 -> 604 MB; with hot keys, at 1 GB of input CPU 732 -> 688 s, shuffle 1.43 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.25 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1007 -> 294 MB.

@@ -1,8 +1,12 @@
 """Products that are ordered together.
 
-An ordinary basket is small enough to be one row, whose pairs are counted before any shuffle.
+An ordinary basket is small enough to be one row. Each of its products takes the list of its later
+ones to the task that counts its pairs, so a rare pair is dropped without crossing a shuffle.
 A huge basket stays one row per product. Its pairs are formed only as far as they can be frequent,
 and in many tasks. Both ways are exact.
+
+Pairs far outnumber the baskets that they come from, and a task holds each pair that it counts. So
+those tasks are sized by the number of pairs, which is known beforehand, rather than by bytes read.
 """
 
 from __future__ import annotations
@@ -14,11 +18,18 @@ from boardwright.operators.joins import block_join, lookup_join
 from boardwright.operators.ordered import top_per_group
 from boardwright.sources.shares import SalesTables
 from boardwright.sources.tables import Source
+from boardwright.sources.task_sizes import hand_over, in_bounded_tasks, tasks_for
 from boardwright.sources.workspace import materialize
 
 # An order with more lines than this is a huge basket.
 ORDINARY_BASKET_LINES = 1_000
 
+# A popular product has its pairs counted in parts, so small that this many make up a task's share.
+PARTS_PER_TASK = 4
+
+# As entries of a list, about this many pairs take the memory of one row.
+_LISTED_PAIRS_PER_ROW = 4
+
 
 def product_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` orders, with their lift.
@@ -38,12 +49,22 @@ def product_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) ->
         items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(is_frequent)
     )
 
-    pairs = _shared_baskets(ordinary, huge, frequent, min_baskets).where(is_frequent)
+    huge_baskets = huge.select("order_id").distinct().count()
+    size = F.array_size("products").cast("bigint")
+    totals = ordinary.agg(F.count("*"), F.sum(size), F.sum(F.floor(size * (size - 1) / 2))).first()
+    ordinary_baskets, item_count, pair_count = (total or 0 for total in totals)
+
+    # The huge baskets may still lift a pair that falls short in the ordinary ones.
+    at_least = min_baskets - huge_baskets
+    candidates = _ordinary_pairs(ordinary, item_count, pair_count, frequent, at_least)
+    shared = _shared_baskets(candidates, pair_count, huge, frequent, min_baskets)
+    # Once written, the pairs no longer depend on the settings that they were counted with.
+    pairs = hand_over(materialize(shared.where(is_frequent)), spark)
     for side in "ab":
         counts = frequent.toDF(f"product_{side}", f"baskets_{side}")
         pairs = lookup_join(pairs, counts, [f"product_{side}"], "inner")
 
-    all_baskets = ordinary.count() + huge.select("order_id").distinct().count()
+    all_baskets = ordinary_baskets + huge_baskets
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = (F.col("baskets") * float(all_baskets) / by_chance).alias("lift")
     return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift)
@@ -52,52 +73,98 @@ def product_pairs(spark: SparkSession, source: Source, min_baskets: int = 3) ->
 def _split_baskets(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sorted ``products`` of each ordinary basket, and each product of a huge one as a row."""
     sizes = sold.groupBy("order_id").agg(F.count("*").alias("size"))
-    huge_orders = materialize(sizes.where(F.col("size") > ORDINARY_BASKET_LINES))
+    # Each huge order keeps its row. All other orders are summed up in one row without an id.
+    huge_id = F.when(F.col("size") > ORDINARY_BASKET_LINES, F.col("order_id")).alias("order_id")
+    totals = materialize(sizes.groupBy(huge_id).agg(F.sum("size").alias("size")))
+    huge_orders = totals.where("order_id IS NOT NULL")
+    ordinary_lines = totals.where("order_id IS NULL").agg(F.sum("size")).first()[0] or 0
     ordinary = (
         lookup_join(sold, huge_orders, ["order_id"], "left_anti")
+        .repartition(tasks_for(sold.sparkSession, ordinary_lines), "order_id")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        .select("products")
     )
     huge = lookup_join(sold, huge_orders, ["order_id"], "inner").distinct()
     return materialize(ordinary), materialize(huge)
 
 
 def _shared_baskets(
-    ordinary: DataFrame, huge: DataFrame, frequent: DataFrame, min_baskets: int
+    candidates: DataFrame, pair_count: int, huge: DataFrame, frequent: DataFrame, min_baskets: int
 ) -> DataFrame:
     """The exact number of ``baskets`` of at least every pair that reaches ``min_baskets``.
 
+    ``candidates`` are the counts from ordinary baskets, in ``pair_count`` rows at most.
+
     Each product sets its ``min_baskets - 1`` largest huge baskets aside and starts pairs only in
     the others, of which a frequent pair must share at least one (prefix filtering: Chaudhuri et
     al., 2006). Baskets that both products set aside are counted by comparing the two short lists.
     """
     if huge.isEmpty():
-        return _counted(_ordinary_pairs(ordinary))
+        return in_bounded_tasks(_counted(candidates), pair_count)
     members = lookup_join(huge, frequent, ["product_id"], "left_semi")
     largest = top_per_group(members, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
     aside = materialize(
         largest.groupBy("product_id").agg(F.collect_list("order_id").alias("aside"))
     )
-    pairs = _counted(_ordinary_pairs(ordinary).unionByName(_huge_pairs(members, aside)))
+    marked = materialize(_mark_starters(members, aside))
+    pairs = _counted(candidates.unionByName(_huge_pairs(marked)))
     for side in "ab":
         product = f"product_{side}"
         pairs = lookup_join(pairs, aside.toDF(product, f"aside_{side}"), [product])
     both_aside = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
-    return pairs.select("product_a", "product_b", (F.col("baskets") + both_aside).alias("baskets"))
+    pairs = pairs.select("product_a", "product_b", (F.col("baskets") + both_aside).alias("baskets"))
+    huge_pairs = _most_huge_pairs(marked)
+    return in_bounded_tasks(pairs, pair_count + huge_pairs, merge=huge_pairs == 0)
+
+
+def _ordinary_pairs(
+    baskets: DataFrame, item_count: int, pair_count: int, frequent: DataFrame, at_least: int
+) -> DataFrame:
+    """How many ``baskets`` hold each pair: one row, or one per part if ``product_a`` is popular.
+
+    A pair is left out if it is known to be in fewer than ``at_least`` of them.
+    """
+    spark = baskets.sparkSession
+    tasks = tasks_for(spark, pair_count)
+    baskets_per_part = item_count // (tasks * PARTS_PER_TASK) + 1
+    parts = F.ceil(F.col("baskets") / baskets_per_part).alias("parts")
+    popular = materialize(
+        frequent.select(F.col("product_id").alias("product_a"), parts).where("parts > 1")
+    )
+    firsts = (
+        baskets.where("size(products) > 1")
+        .repartition(tasks_for(spark, pair_count // _LISTED_PAIRS_PER_ROW), "order_id")
+        .selectExpr("order_id", "products", "posexplode(products) AS (place, product_a)")
+        .where("place + 1 < size(products)")
+        .selectExpr("order_id", "product_a", "slice(products, place + 2, size(products)) AS later")
+    )
+    return (
+        lookup_join(firsts, popular, ["product_a"])
+        .selectExpr("product_a", "pmod(xxhash64(order_id), parts) AS part", "later")
+        .repartition(tasks, "product_a", "part")
+        .selectExpr("product_a", "part", "explode(later) AS product_b")
+        .groupBy("product_a", "part", "product_b")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("part").isNotNull() | (F.col("baskets") >= at_least))
+        .drop("part")
+    )
+
 
+def _mark_starters(members: DataFrame, aside: DataFrame) -> DataFrame:
+    """Add whether a product ``starts_pairs`` in its huge basket."""
+    starts_pairs = F.expr("aside IS NULL OR NOT array_contains(aside, order_id)")
+    marked = lookup_join(members, aside, ["product_id"]).withColumn("starts_pairs", starts_pairs)
+    return marked.drop("aside")
 
-def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
-    firsts = baskets.selectExpr("products", "posexplode(products) AS (place, product_a)")
-    later = "slice(products, place + 2, size(products))"
-    return firsts.selectExpr("product_a", f"explode({later}) AS product_b")
 
+def _most_huge_pairs(marked: DataFrame) -> int:
+    """How many rows :func:`_huge_pairs` returns at most."""
+    baskets = marked.groupBy("order_id").agg(F.expr("count_if(starts_pairs) * count(*) AS pairs"))
+    return baskets.agg(F.sum("pairs")).first()[0] or 0
 
-def _huge_pairs(members: DataFrame, aside: DataFrame) -> DataFrame:
+
+def _huge_pairs(marked: DataFrame) -> DataFrame:
     """Each pair once per huge basket that at least one of the two has not set aside."""
-    marked = lookup_join(members, aside, ["product_id"]).withColumn(
-        "starts_pairs", F.expr("aside IS NULL OR NOT array_contains(aside, order_id)")
-    )
     starters = marked.where("starts_pairs").selectExpr("order_id", "size", "product_id AS starter")
     return (
         block_join(starters, marked, "order_id", "product_id", "size")
@@ -105,9 +172,10 @@ def _huge_pairs(members: DataFrame, aside: DataFrame) -> DataFrame:
         .select(
             F.least("starter", "product_id").alias("product_a"),
             F.greatest("starter", "product_id").alias("product_b"),
+            F.lit(1).alias("baskets"),
         )
     )
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("baskets"))
+    return pairs.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))

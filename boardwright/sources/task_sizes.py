@@ -15,15 +15,21 @@ _MERGED_BYTES_PER_ROW = 8
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def in_bounded_tasks(result: DataFrame, input_rows: int) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """One task for every :data:`ROWS_PER_TASK` ``rows``, and no fewer than a shuffle has anyway."""
+    return max(rows // ROWS_PER_TASK + 1, int(spark.conf.get(_PARTITIONS)))
+
+
+def in_bounded_tasks(result: DataFrame, input_rows: int, merge: bool = True) -> DataFrame:
     """``result`` with a shuffle partition for every :data:`ROWS_PER_TASK` of its ``input_rows``.
 
     Unlike ``repartition``, this lets Spark reduce rows before it shuffles them, hot keys included.
+    Turn ``merge`` off if a join multiplies shuffled rows, whose bytes then understate the work.
     """
     if input_rows <= ROWS_PER_TASK:
         return result
     spark = result.sparkSession
-    tasks = max(input_rows // ROWS_PER_TASK + 1, int(spark.conf.get(_PARTITIONS)))
+    tasks = tasks_for(spark, input_rows)
     merged_bytes = str(ROWS_PER_TASK * _MERGED_BYTES_PER_ROW)
     settings = {
         _PARTITIONS: str(tasks),
@@ -31,6 +37,8 @@ def in_bounded_tasks(result: DataFrame, input_rows: int) -> DataFrame:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": merged_bytes,
     }
+    if not merge:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     return hand_over(result, session_like(spark, settings))
 
 

@@ -16,6 +16,7 @@ from boardwright.sources import task_sizes
 from boardwright.sources.store import TableStore
 from boardwright.sources.tables import read_table
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.tables import line
 
 
 def plan_of(rows):
@@ -152,6 +153,39 @@ def test_a_larger_load_is_paired_in_more_tasks(spark, lopsided, written_plans, m
     assert re.findall(pairing, "".join(written_plans)) == ["2", "16"]
 
 
+def test_more_product_pairs_are_counted_in_more_tasks(
+    spark, make_source, written_plans, monkeypatch
+):
+    """The same number of lines gives 1,140 pairs in six baskets, and 2,340 in three."""
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 100)
+    own_settings = spark.conf.getAll
+    for size in (20, 40):
+        source = make_source(order_details=[line(*divmod(number, size)) for number in range(120)])
+        pairs = jobs.product_pairs(spark, source)
+        assert pairs.count() == size * (size - 1) // 2
+    counting = r"hashpartitioning\(product_a#\w+, part#\w+, (\d+)\)"
+    assert re.findall(counting, "".join(written_plans)) == ["12", "24"]
+    assert pairs.sparkSession is spark and spark.conf.getAll == own_settings
+
+
+@pytest.mark.parametrize("parts", [1, 100])
+def test_a_pair_adds_up_over_parts_and_huge_baskets_despite_odd_lines(
+    spark, settings, make_source, monkeypatch, parts
+):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(baskets, "PARTS_PER_TASK", parts)
+    monkeypatch.setattr(baskets, "ORDINARY_BASKET_LINES", 4)
+    orders = {1: [1, 2, 2, 3], 2: [1, 2, None], 3: [1, 2, 3, 4, 5], 4: [3], 5: [None], None: [1, 3]}
+    lines = [line(order, product) for order, products in orders.items() for product in products]
+    pairs = jobs.product_pairs(spark, make_source(order_details=lines))
+    assert_same_rows(pairs, [(1, 2, 3, 3, 3, 4 / 3)])
+
+
+def test_lines_without_keys_make_no_pairs(spark, make_source):
+    source = make_source(order_details=[line(None, 1), line(1, None)])
+    assert jobs.product_pairs(spark, source, min_baskets=1).isEmpty()
+
+
 def test_a_large_load_enters_the_ledger_in_small_tasks(spark, lopsided, output, monkeypatch):
     monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 5_000)
     early = F.expr("loaded_at - make_interval(0, 0, 0, int(order_id % 2))")
