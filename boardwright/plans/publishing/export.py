@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwright.functions.reports import (
+    SOURCE_SUFFIX,
     folder_name,
     manifest_path,
     manifest_text,
@@ -43,30 +44,34 @@ def export_reports(
     files = _folder_files(registry.where("content IS NOT NULL"))
     write_files(files, store.root)
     store.save("skipped_reports", registry.where("content IS NULL").select("id", "title"))
-    return _reports_in(read_files(spread_paths(files.select("path")), store.root))
+    columns = {"manifest_path": "manifest", "source_path": "content"}
+    return _reports_in(read_files(_paths_by_folder(files), store.root, columns))
 
 
 def _folder_files(reports: DataFrame) -> DataFrame:
     manifest = manifest_text(*map(F.col, ("id", "title", "description", "required_resources")))
     # Escaping leaves a UUID as it is, and keeps any other id from naming a different folder.
     name = F.replace(F.url_encode("id"), F.lit("."), F.lit("%2E"))
-    files = F.create_map(source_path(name), F.col("content"), manifest_path(name), manifest)
-    return reports.select(F.explode(files).alias("path", "content"))
+    path = F.explode(F.array(source_path(name), manifest_path(name)))
+    content = F.when(F.col("path").endswith(SOURCE_SUFFIX), F.col("content")).otherwise(manifest)
+    return reports.withColumn("path", path).select("path", content.alias("content"))
 
 
-def _reports_in(files: DataFrame) -> DataFrame:
-    content = F.col("content")
-    return (
-        files.groupBy(folder_name("path"))
-        .agg(
-            F.from_json(F.max(F.when(is_manifest(), content)), _MANIFEST).alias("manifest"),
-            F.max(F.when(is_source(), content)).alias("content"),
-        )
-        .select(
-            "manifest.id",
-            "manifest.title",
-            "manifest.description",
-            "content",
-            resources_text("manifest.requiredResources"),
-        )
+def _paths_by_folder(files: DataFrame) -> DataFrame:
+    """Each folder's two paths. Pairing them before the files are read leaves the texts in place."""
+    path = F.col("path")
+    paths = spread_paths(files.select(folder_name(path).alias("folder"), path), "folder")
+    return paths.groupBy("folder").agg(
+        F.max(F.when(is_manifest(), path)).alias("manifest_path"),
+        F.max(F.when(is_source(), path)).alias("source_path"),
+    )
+
+
+def _reports_in(folders: DataFrame) -> DataFrame:
+    return folders.withColumn("manifest", F.from_json("manifest", _MANIFEST)).select(
+        "manifest.id",
+        "manifest.title",
+        "manifest.description",
+        "content",
+        resources_text("manifest.requiredResources"),
     )

@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 import posixpath
 import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+import secrets
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwright.functions.reports import manifest_path, source_path
 from boardwright.sources.folder import Folder
 
 _REQUESTS_PER_TASK = 8
@@ -28,11 +30,11 @@ _PATHS_PER_BATCH = 10_000
 _LISTING = "path string, is_folder boolean"
 
 
-def spread_paths(rows: DataFrame) -> DataFrame:
-    """Deal rows out by ``path`` to a fixed number of tasks: each file is a slow request."""
+def spread_paths(rows: DataFrame, by: str = "path") -> DataFrame:
+    """Deal rows out ``by`` a column to a fixed number of tasks: each file is a slow request."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), "path")
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), by)
 
 
 def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
@@ -57,13 +59,16 @@ def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     )
 
 
-def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """The ``path`` and whole ``content`` of each given path below ``root``, byte for byte."""
+def read_files(paths: DataFrame, root: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """The ``path`` and whole ``content`` of each given path below ``root``, byte for byte.
+
+    If a row names several files, ``columns`` maps each path column to the name of its content.
+    """
+    columns = columns or {"path": "content"}
     uri = Folder(paths.sparkSession, root).uri
-    contents = paths.select("path").mapInArrow(
-        lambda batches: _read(batches, uri), "path string, content binary"
-    )
-    return contents.withColumn("content", F.col("content").cast("string"))
+    schema = ", ".join(f"{path} string, {content} binary" for path, content in columns.items())
+    files = paths.select(*columns).mapInArrow(lambda batches: _read(batches, uri, columns), schema)
+    return files.withColumns({name: F.col(name).cast("string") for name in columns.values()})
 
 
 def read_text_files(
@@ -82,7 +87,8 @@ def write_files(files: DataFrame, root: str) -> None:
     tree = Folder(files.sparkSession, root)
     tree.create(".")
     uri = tree.uri
-    encoded = spread_paths(files.select("path", F.col("content").cast("binary")))
+    grouped = files.select("path", F.col("content").cast("binary"), _write_group().alias("group"))
+    encoded = spread_paths(grouped, "group").drop("group")
     written = encoded.mapInArrow(lambda batches: _write(batches, uri), "files bigint")
     written.write.format("noop").mode("append").save()
 
@@ -92,16 +98,27 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def write_whole(files: FileSystem, path: str, content: bytes) -> None:
+def write_whole(files: FileSystem, path: str, content: bytes, make_folder: bool = True) -> None:
     """Within a task: write a file that gets its name only once it is complete."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    files.create_dir(folder)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{secrets.token_hex(16)}.draft"
+    if make_folder:
+        files.create_dir(folder)
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     files.move(draft, path)
 
 
+def _write_group() -> Column:
+    """Equal for a report's source and manifest, so that one task makes their folder.
+
+    Other files go by their own paths, because a folder may hold any number of them.
+    """
+    path = F.col("path")
+    name = F.substring_index(F.substring_index(path, "/", 2), "/", -1)
+    return F.hash(F.when(path == manifest_path(name), source_path(name)).otherwise(path))
+
+
 @contextmanager
 def _requests(files: FileSystem) -> Iterator[Callable[..., Iterator]]:
     """A ``map`` that overlaps the waits for remote storage. A disk is faster without threads."""
@@ -135,7 +152,9 @@ def _expand(
                 yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
-def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read(
+    batches: Iterator[pa.RecordBatch], uri: str, columns: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
     files, root = open_folder(uri)
 
     def read(path: str) -> bytes:
@@ -143,30 +162,34 @@ def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatc
             return stream.readall()
 
     with _requests(files) as request_each:
-        for batch in _small_batches(batches):
-            contents = pa.array(request_each(read, batch["path"].to_pylist()), pa.binary())
-            yield pa.record_batch({"path": batch["path"], "content": contents})
+        for batch in _small_batches(batches, _FILES_PER_BATCH // len(columns)):
+            found = {}
+            for path, content in columns.items():
+                found[path] = batch[path]
+                found[content] = pa.array(request_each(read, batch[path].to_pylist()), pa.binary())
+            yield pa.record_batch(found)
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     files, root = open_folder(uri)
-
-    def write(file: dict) -> None:
-        write_whole(files, _inside(root, file["path"]), file["content"])
-
+    write = partial(write_whole, files, make_folder=False)
     with _requests(files) as request_each:
         for batch in _small_batches(batches):
-            written = list(request_each(write, batch.to_pylist()))
+            paths = [_inside(root, path) for path in batch["path"].to_pylist()]
+            list(request_each(files.create_dir, {path.rpartition("/")[0] for path in paths}))
+            written = list(request_each(write, paths, batch["content"].to_pylist()))
             yield pa.record_batch({"files": [len(written)]})
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _small_batches(
+    batches: Iterator[pa.RecordBatch], rows: int = _FILES_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            yield batch.slice(start, _FILES_PER_BATCH)
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def _inside(root: str, path: str) -> str:
-    if any(part in ("", ".", "..") for part in path.split("/")):
+    if not {"", ".", ".."}.isdisjoint(path.split("/")):
         raise ValueError(f"not a plain relative path: {path!r}")
     return f"{root}/{path}"

@@ -259,6 +259,13 @@ def test_an_id_that_looks_like_a_path_gets_a_folder_of_its_own(spark, make_sourc
     assert len(list(Path(output, "reports").iterdir())) == 3
 
 
+def test_the_export_has_one_row_per_folder_and_keeps_null_apart_from_empty(spark, make_source):
+    twice, bare = report(1, "", "", "", []), report(2, None, "b", None, None)
+    source = make_source(report_registry=[twice, bare, twice, report(3, "C", None)])
+    expected = [(report_id(1), "", "", "", ""), (report_id(2), None, None, "b", "")]
+    assert_same_rows(jobs.export_reports(spark, source), expected)
+
+
 def test_refused_folders_and_unreadable_manifests_keep_their_text(spark, repository, output):
     jobs.validate_manifests(spark, repository, output)
     refused = dict(stored(spark, output, "refused_folders", "name", "raw_manifest"))

@@ -232,6 +232,13 @@ def test_a_new_checkout_is_read_without_listing_its_folders(spark, awkward):
     assert plan.count("MapInArrow") == 1 and "Range" not in plan
 
 
+def test_exported_texts_are_neither_shuffled_nor_sorted_once_read_back(spark, awkward):
+    plan = plan_of(jobs.export_reports(spark, awkward))
+    after_reading, before_reading = plan.split("MapInArrow")
+    assert not re.search(r"Exchange|Sort \[", after_reading)
+    assert "description" not in before_reading
+
+
 def test_duplicates_are_digested_before_any_shuffle(spark, as_if_large, sample, written_plans):
     jobs.duplicate_titles(spark, sample)
     [plan] = written_plans

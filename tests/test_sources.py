@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -78,6 +79,36 @@ def test_overlapping_requests_to_remote_storage_mix_no_files_up(spark, tmp_path,
     assert_same_rows(file_tree.read_text_files(spark, str(tmp_path)), rows_of(files))
 
 
+def test_several_files_of_a_row_stay_with_their_paths(spark, tmp_path):
+    numbers = spark.range(1_000, numPartitions=1)
+    file_tree.write_files(numbers.selectExpr("string(id) path", "hex(id) content"), str(tmp_path))
+    rows = numbers.selectExpr("string(id) a", "hex(id)", "string(999 - id) b", "hex(999 - id)")
+    found = file_tree.read_files(rows, str(tmp_path), {"a": "in_a", "b": "in_b"})
+    assert_same_rows(found, rows_of(rows))
+
+
+def test_a_report_folder_is_made_once_and_a_crowded_one_by_many_tasks(spark, tmp_path, monkeypatch):
+    log = tmp_path / "folders.log"
+
+    class Logged:
+        def __getattr__(self, name):
+            return getattr(LocalFileSystem(), name)
+
+        def create_dir(self, folder):
+            with log.open("a") as lines:
+                lines.write(f"{Path(folder).name}\n")
+            LocalFileSystem().create_dir(folder)
+
+    monkeypatch.setattr(file_tree, "open_folder", lambda uri: (Logged(), str(tmp_path)))
+    paths = [f"reports/{n}/{f}" for n in range(50) for f in (f"{n}.tsx", "report_metadata.json")]
+    paths += [f"reports/crowded/{n}.md" for n in range(200)]
+    files = spark.createDataFrame([(path, path) for path in paths], "path string, content string")
+    file_tree.write_files(files, str(tmp_path))
+    made = Counter(log.read_text().split())
+    assert made.pop("crowded") > 4 and made == {str(n): 1 for n in range(50)}
+    assert all((tmp_path / path).read_text() == path for path in paths)
+
+
 def test_only_wanted_files_below_the_subfolder_are_read(spark, tmp_path):
     for path in ("in/a.txt", "in/deep/b.txt", "in/c.md", "out/d.txt"):
         (tmp_path / path).parent.mkdir(exist_ok=True, parents=True)
